@@ -1,0 +1,71 @@
+"""Four classifiers on one shared split."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitwright.functions.values import as_column
+from fitwright.models.classifiers import Forest, fit_boosted_trees, fit_kernel_svm, side_by_side
+from fitwright.models.entropy_tree import EntropyTree
+from fitwright.operators.lookups import lookup
+from fitwright.operators.metrics import accuracy
+from fitwright.operators.scaling import fit_standard
+from fitwright.operators.splitting import TEST, TRAIN, in_split
+from fitwright.sources.workspace import checkpoint
+
+MODEL_NAMES = ("tree", "forest", "boosted", "svm")
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """`predictions` has every input row with `<model>_code` for each of `MODEL_NAMES`."""
+
+    predictions: DataFrame
+    tree: EntropyTree
+    label: str
+
+    def test_accuracy(self) -> DataFrame:
+        """One row per model_name with its accuracy on the test rows."""
+        codes = [F.col(f"{name}_code").alias(name) for name in MODEL_NAMES]
+        tested = self.predictions.where(in_split(TEST))
+        stacked = tested.unpivot([self.label], codes, "model_name", "predicted_code")
+        return accuracy(stacked, self.label, "predicted_code", by=["model_name"])
+
+
+def compare_classifiers(
+    df: DataFrame,
+    id_columns: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    n_classes: int,
+    n_trees: int = 100,
+    seed: int = 0,
+) -> Comparison:
+    """Fit an entropy tree, a forest, boosted trees and a kernel SVM on the rows marked 'train'.
+
+    Features must be numbers without gaps. The models are fitted at the same time, and each scores
+    a distinct combination of features only once, however many rows share it.
+    """
+    rows = checkpoint(df)
+    as_given = F.array(*map(as_column, features)).cast("array<double>")
+    train = rows.where(in_split(TRAIN)).withColumn("features", as_given)
+    scaler = fit_standard(train, features)
+    standardized = F.array(*map(scaler.column, features))
+    scaled_train = train.withColumn("features", standardized)
+    tree, forest, boosted, svm = side_by_side(
+        df.sparkSession,
+        [
+            lambda: EntropyTree.fit(train, features, label, n_classes),
+            lambda: Forest.fit(train, id_columns, label, n_classes, n_trees, seed=seed),
+            lambda: fit_boosted_trees(train, label, n_classes, n_trees, seed=seed),
+            lambda: fit_kernel_svm(scaled_train, label, n_classes, len(features), seed=seed),
+        ],
+    )
+
+    cases = rows.select(*map(as_column, features)).distinct().withColumn("features", as_given)
+    for name, model in (("tree", tree), ("forest", forest), ("boosted", boosted)):
+        cases = model.predict(cases, f"{name}_code")
+    cases = svm.predict(cases.withColumn("features", standardized), "svm_code")
+    return Comparison(lookup(rows, checkpoint(cases.drop("features")), features), tree, label)
