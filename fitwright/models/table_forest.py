@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from fitwright.sources.workspace import ResultFolder
 
 MAX_INDICATORS = 20_000
 
+_CONTENTS_SCHEMA = "text_columns array<string>, has_trees boolean"
+
 
 @dataclass(frozen=True)
 class TableFeatures:
@@ -73,15 +76,19 @@ class TableForest:
 
     def save(self, folder: ResultFolder) -> None:
         """Store fill values, levels and trees."""
-        levels = self.features.one_hot.levels
-        self.forest.save(folder.path("forest"))
+        levels, trees = self.features.one_hot.levels, self.forest.model
+        if trees is not None:
+            trees.write().overwrite().save(folder.path("forest"))
         folder.write("fill_values", self.features.fills.to_table(folder.spark))
         folder.write("levels", levels.table)
-        folder.write("text_columns", small_table(folder.spark, [[levels.columns]], "names array<string>"))
+        contents = [(levels.columns, trees is not None)]
+        folder.write("contents", small_table(folder.spark, contents, _CONTENTS_SCHEMA))
 
     @classmethod
     def load(cls, folder: ResultFolder) -> "TableForest":
         """Restore a model from its folder alone."""
-        levels = Levels(folder.read("levels"), folder.read("text_columns").first().names)
+        text_columns, has_trees = folder.read("contents").first()
+        levels = Levels(folder.read("levels"), text_columns)
         features = TableFeatures(Scaler.from_table(folder.read("fill_values")), OneHot(levels))
-        return cls(features, Forest.load(folder.spark, folder.path("forest")))
+        reader = RandomForestClassificationModel.read().session(folder.spark)
+        return cls(features, Forest(reader.load(folder.path("forest")) if has_trees else None))

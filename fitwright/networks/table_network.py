@@ -134,8 +134,11 @@ def stored_scaler(weights: Weights, prefix: str, columns: Sequence[str]) -> Scal
 
 
 def _part_of(scales: Mapping[str, Scale], columns: Sequence[str]) -> Scaler:
-    """Some columns' scales. A column that had no training values is filled with 0 and not scaled."""
-    return Scaler({n: Scale(fill=0.0) if scales[n].offset is None else scales[n] for n in columns})
+    """Some columns' scales. A column that had no training values is filled with 0.
+
+    They are rounded to the precision in which they are saved, so a reloaded network predicts alike.
+    """
+    return Scaler({n: Scale(*(float(np.float32(x or 0)) for x in scales[n])) for n in columns})
 
 
 def _scaled_array(scaler: Scaler) -> Column:

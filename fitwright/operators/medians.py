@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.values import finite
+from fitwright.functions.vectors import array_literal
 
 GRID_STEPS = 1000
 # The sketch's rank error is one part in SKETCH_ACCURACY, a quarter of a grid step.
@@ -61,9 +62,10 @@ class _Bracket:
         """Aggregate: the arguments of `narrow`."""
         value = _number(self.column)
         inside = F.when((value > self.low) & (value < self.high), value)
-        shares = ", ".join(f"{step / GRID_STEPS}D" for step in range(GRID_STEPS + 1))
-        grid = F.percentile_approx(inside, F.expr(f"array({shares})"), SKETCH_ACCURACY)
-        return F.struct(F.count(value), F.count_if(value <= self.low), F.count(inside), grid)
+        shares = array_literal([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "double")
+        grid = F.percentile_approx(inside, shares, SKETCH_ACCURACY)
+        counts = [F.count(value), F.count_if(value <= self.low), F.count(inside)]
+        return F.struct(*counts, grid).alias("sketch")
 
     def narrow(self, n_values: int, n_before: int, n_inside: int, grid: list[float] | None) -> None:
         """Move the ends to grid points one whole step beyond the middle ranks."""

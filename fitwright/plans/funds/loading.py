@@ -42,26 +42,19 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
     )
 
 
-def merge_price_deliveries(
-    spark: SparkSession, source: str, output: str | None = None
-) -> DataFrame:
-    """Keep one current bar per fund and day, merging every delivery in the folder `source`.
+def merge_price_deliveries(spark: SparkSession, inbox: str, output: str | None = None) -> DataFrame:
+    """Keep one current bar per fund and day, merging every delivery in the folder `inbox`.
 
     A delivery is a file or folder that ends in .parquet or .csv. Finished deliveries are skipped,
     so a rerun goes on with the first unfinished one, and their order does not matter. Writes
     `current_bars`, which it returns, and `quarantine`.
     """
     results = ResultFolder.open(spark, output, "merge_price_deliveries")
-    return merge_deliveries(results, find_paths(spark, f"{source}/*.{{parquet,csv}}"))
-
-
-def merge_deliveries(results: ResultFolder, paths: Sequence[str]) -> DataFrame:
-    """Merge the deliveries at these paths, one after the other, and return the current bars."""
     table = current_bars(results)
-    for path in paths:
+    for path in find_paths(spark, f"{inbox}/*.{{parquet,csv}}"):
         if table.has_merged(path):
             continue
-        raw = read_table(results.spark, path, "fund_prices")
+        raw = read_table(spark, path, "fund_prices")
         faulty = raw.withColumn("reason", bar_fault()).where(F.col("reason").isNotNull())
         results.write(f"quarantine/delivery={delivery_tag(path)}", faulty)
         table.merge(usable_bars(raw), path)

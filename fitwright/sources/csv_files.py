@@ -12,11 +12,13 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -44,7 +46,7 @@ def read_csv(
     over all rows infers the types. Pass `multiline=False` if no field holds a line break: only
     then can Spark divide one large file among tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, **_STRICT)
     if schema is not None:
         schema = as_struct(schema)
         reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -31,6 +32,16 @@ def stored_tensors(folder: str, model_name: str) -> dict[str, np.ndarray]:
     }
 
 
+def write_as_csv(folder: str, name: str, target: Path, encoding: str = "utf-8") -> str:
+    """Export a table as one CSV file with CRLF line ends, as another program would."""
+    rows = stored_rows(folder, name)
+    with open(target / f"{name}.csv", "w", encoding=encoding, newline="") as file:
+        writer = csv.DictWriter(file, list(rows[0]))
+        writer.writeheader()
+        writer.writerows(rows)
+    return file.name
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as `explain` prints it."""
     return df._jdf.queryExecution().executedPlan().toString()
