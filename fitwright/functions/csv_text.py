@@ -29,21 +29,18 @@ def without_carriage_return(line: ColumnOrName) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_record(line: ColumnOrName) -> Column:
-    """A record's fields, still in their quotes; null if its quoting is broken."""
+def record_fields(line: ColumnOrName) -> Column:
+    """The texts of a record's fields, with null for missing ones; null if its quoting is broken."""
     line = as_column(line)
     is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
     is_record = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_plain, F.split(line, ",")).when(is_record, fields)
+    return F.transform(F.when(is_plain, F.split(line, ",")).when(is_record, fields), _field_text)
 
 
-def field_text(field: ColumnOrName) -> Column:
-    """What a field of `split_record` says: its text without quoting, or null if it is missing."""
-    field = as_column(field)
+def _field_text(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_missing = field.isin(*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS))
-    return F.when(is_missing, None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), unless_missing(inner)).otherwise(unless_missing(field))
 
 
 def unless_missing(text: ColumnOrName) -> Column:

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The calendar has no year 0000.
-ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PLAIN_AMOUNT = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 
 
@@ -50,7 +48,17 @@ def finite(column: ColumnOrName) -> Column:
 def parse_date(column: ColumnOrName, strict: bool = False) -> Column:
     """A real date written exactly yyyy-MM-dd. Other text gives null, or an error if `strict`."""
     text = as_column(column).cast("string")
-    date = F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    # The cast checks digits and calendar, but would let signs, spaces, times and year 0000 pass.
+    # These comparisons rule them out several times faster than a regular expression.
+    is_laid_out = all_of(
+        [
+            F.octet_length(text) == 10,
+            text >= "0001",
+            *(F.substring(text, place, 1) == "-" for place in (5, 8)),
+            F.ascii(F.substring(text, 10, 1)).between(ord("0"), ord("9")),
+        ]
+    )
+    date = F.when(is_laid_out, text.try_cast("date"))
     if not strict:
         return date
     complaint = F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), text))

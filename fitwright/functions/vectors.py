@@ -21,14 +21,21 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def place_in(texts: Sequence[str], text: ColumnOrName) -> Column:
+    """The 0-based place of a text in a short list of distinct texts, or null."""
+    places = json.dumps({known: place for place, known in enumerate(texts)})
+    return F.try_element_at(F.from_json(F.lit(places), "map<string, bigint>"), as_column(text))
+
+
 def elements(vector: ColumnOrName, width: int) -> list[Column]:
     """The first `width` elements as separate expressions, null where the array is shorter."""
     return [F.get(as_column(vector), index) for index in range(width)]
 
 
 def has_no_nulls(vector: ColumnOrName) -> Column:
-    """True for an array that is not null and holds no null."""
-    return F.coalesce(F.forall(as_column(vector), lambda item: item.isNotNull()), F.lit(False))
+    """True for an array of integers that is not null and holds no null."""
+    # No integer is NaN, and a search that finds nothing gives null exactly if it passed a null.
+    return F.array_contains(as_column(vector), float("nan")).isNotNull()
 
 
 def is_finite_vector(vector: ColumnOrName, width: int) -> Column:
@@ -58,7 +65,7 @@ def softmax(scores: ColumnOrName, width: int, log: bool = False) -> Column:
     return F.array(*(logs if log else map(F.exp, logs)))
 
 
-def indicator_array(place: ColumnOrName, width: int) -> Column:
+def indicator_array(place: ColumnOrName, width: Column | int) -> Column:
     """`width` zeros with a 1 at the 0-based place; only zeros if it is null or out of range."""
     place = as_column(place)
     before = place.cast("int")

@@ -30,8 +30,8 @@ from fitwright.operators.arrow_tasks import to_arrow, to_matrix
 from fitwright.sources.workspace import checkpoint
 
 # A fitted forest is copied to every task. Its depth bounds its size whatever the number of rows.
-FOREST_DEPTH = 12
-MAX_BINS = 64
+FOREST_DEPTH = 10
+BOOSTING_BINS = 64
 MAX_ROWS_PER_TASK = 1_000_000
 MAX_CONCURRENT_FITS = 8
 
@@ -65,7 +65,6 @@ class Forest:
             impurity=impurity,
             featureSubsetStrategy="sqrt",
             maxDepth=max_depth,
-            maxBins=MAX_BINS,
             seed=seed,
         )
         vectors = array_to_vector(F.col("features")).alias("features")
@@ -115,7 +114,7 @@ def fit_boosted_trees(
         maxIter=n_trees,
         maxDepth=max_depth,
         stepSize=learning_rate,
-        maxBins=MAX_BINS,
+        maxBins=BOOSTING_BINS,
         weightCol="weight",
         seed=seed,
     )

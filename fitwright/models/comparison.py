@@ -13,7 +13,7 @@ from fitwright.operators.lookups import lookup
 from fitwright.operators.metrics import accuracy
 from fitwright.operators.scaling import fit_standard
 from fitwright.operators.splitting import TEST, TRAIN, in_split
-from fitwright.sources.workspace import checkpoint
+from fitwright.sources.workspace import checkpoint, materialize
 
 MODEL_NAMES = ("tree", "forest", "boosted", "svm")
 
@@ -48,7 +48,7 @@ def compare_classifiers(
     Features must be numbers without gaps. The models are fitted at the same time, and each scores
     a distinct combination of features only once, however many rows share it.
     """
-    rows = checkpoint(df)
+    rows = materialize(df)
     as_given = F.array(*map(as_column, features)).cast("array<double>")
     train = rows.where(in_split(TRAIN)).withColumn("features", as_given)
     scaler = fit_standard(train, features)

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.values import as_column, sum_of
-from fitwright.functions.vectors import argmax, array_literal, elements
-from fitwright.models.splits import GAIN_TOLERANCE, best_splits, count_columns, entropy
+from fitwright.functions.vectors import argmax, array_literal
+from fitwright.models.splits import GAIN_TOLERANCE, best_splits, bits_of, count_columns, size_of
 from fitwright.operators.arrow_tasks import to_matrix
 from fitwright.operators.lookups import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup, measure_bytes
 from fitwright.operators.selection import drop_missing
-from fitwright.sources.workspace import checkpoint
+from fitwright.sources.workspace import checkpoint, materialize
 
 ROOT = "T"
 MAX_TASK_CELLS = 50_000
@@ -35,7 +35,6 @@ class EntropyTree:
 
     nodes: DataFrame
     features: Sequence[str]
-    n_classes: int
 
     @classmethod
     def fit(
@@ -53,25 +52,26 @@ class EntropyTree:
         n_classes = max(n_classes, 1)
         classes = count_columns(n_classes)
         usable = drop_missing(df, features).where(as_column(label).between(0, n_classes - 1))
-        cells = usable.groupBy(_values(features).alias("values")).agg(
+        counts = usable.groupBy(*map(as_column, features)).agg(
             *(F.count_if(as_column(label) == code).alias(name) for code, name in enumerate(classes))
         )
-        cells, parts, limit = cells.withColumn("node_path", F.lit(ROOT)), [], 1
+        root = F.lit(ROOT).alias("node_path")
+        cells, parts, limit = counts.select(root, _values(features).alias("values"), *classes), [], 1
         while cells is not None:
-            finished, cells = _grow_level(checkpoint(cells), len(features), classes, limit)
+            finished, cells = _grow_level(materialize(cells), classes, limit)
             parts, limit = parts + finished, max_task_cells
-        return cls(checkpoint(reduce(DataFrame.unionByName, parts)), tuple(features), n_classes)
+        return cls(checkpoint(reduce(DataFrame.unionByName, parts)), tuple(features))
 
     def to_table(self) -> DataFrame:
         """One readable row per node. Feature, threshold and children are null in leaves."""
-        counts = elements("class_counts", self.n_classes)
+        counts, n_rows = F.col("class_counts"), F.col("n_rows")
         is_split = F.col("column_no").isNotNull()
-        return self.nodes.select(
+        return self.nodes.withColumn("n_rows", size_of(counts)).select(
             "node_path",
             array_literal(self.features, "string")[F.col("column_no")].alias("feature"),
             "threshold",
-            entropy(counts).alias("entropy"),
-            sum_of(counts).alias("n_rows"),
+            (bits_of(counts, n_rows) / n_rows).alias("entropy"),
+            "n_rows",
             "class_counts",
             argmax("class_counts").alias("majority_code"),
             F.array_max("class_counts").alias("n_majority"),
@@ -111,7 +111,7 @@ def _step(values: Column, column_no: Column, threshold: Column) -> Column:
 
 
 def _grow_level(
-    cells: DataFrame, n_features: int, classes: list[str], max_task_cells: int
+    cells: DataFrame, classes: list[str], max_task_cells: int
 ) -> tuple[list[DataFrame], DataFrame | None]:
     """Settle the nodes that `cells` lie in. Returns finished nodes and the next level's cells."""
     totals = [F.sum(name) for name in classes]
@@ -147,7 +147,7 @@ def _grow_level(
         .groupBy("node_path", "column_no", "value")
         .agg(*(F.sum(name).alias(name) for name in classes))
     )
-    winners = best_splits(counts, "node_path", len(classes), n_features * bytes_by_size["large"])
+    winners = best_splits(counts, "node_path", len(classes))
     splits = checkpoint(winners.select("node_path", "column_no", "threshold"))
     finished.append(nodes_of("large").join(splits, "node_path"))
     divided = lookup(cells, splits, "node_path", "inner", bytes_by_size["large"])

@@ -6,13 +6,12 @@ value and accumulated in value order across the cluster, so no feature has to fi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitwright.functions.values import as_column, sum_of
+from fitwright.functions.values import as_column
 from fitwright.functions.vectors import array_literal
-from fitwright.operators.lookups import ROW_OVERHEAD_BYTES, lookup
-from fitwright.operators.ordering import with_preceding
+from fitwright.operators.ordering import running_totals
 from fitwright.operators.selection import stack_columns
 from fitwright.operators.statistics import distinct_values
 from fitwright.sources.small_tables import collect_at_most
@@ -27,10 +26,18 @@ def count_columns(n_classes: int) -> list[str]:
     return [f"class{number}" for number in range(n_classes)]
 
 
-def entropy(counts: Sequence[Column]) -> Column:
-    """The entropy in bits of a set with these class counts."""
-    total = sum_of(counts)
-    return sum_of(F.when(n > 0, n / total * F.log2(total / n)).otherwise(0.0) for n in counts)
+def size_of(counts: Column) -> Column:
+    """The sum of an array of class counts."""
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+
+def bits_of(counts: Column, size: Column) -> Column:
+    """The entropy in bits of a set with these class counts, times its size."""
+    return F.aggregate(
+        counts,
+        F.lit(0.0),
+        lambda bits, count: F.when(count > 0, bits + count * F.log2(size / count)).otherwise(bits),
+    )
 
 
 def split_gains(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -39,16 +46,16 @@ def split_gains(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
     A feature is judged on the labelled rows in which it is finite. One that has fewer than two
     distinct values gives no row.
     """
-    classes = sorted(collect_at_most(distinct_values(df, label), MAX_CLASSES, "classes")) or [[None]]
+    found = collect_at_most(distinct_values(df, label), MAX_CLASSES, "classes")
+    classes = sorted(value for (value,) in found) or [None]
     stacked = stack_columns(df.dropna(subset=[label]), features, "double", keep=[label])
     counts = stacked.groupBy("column_no", "value").agg(
         *(
             F.count_if(as_column(label) == value).alias(name)
-            for name, (value,) in zip(count_columns(len(classes)), classes)
+            for name, value in zip(count_columns(len(classes)), classes)
         )
     )
-    n_bytes = len(features) * (ROW_OVERHEAD_BYTES + 8 * (len(classes) + 1))
-    return best_splits(counts, "column_no", len(classes), n_bytes).select(
+    return best_splits(counts, "column_no", len(classes)).select(
         array_literal(features, "string")[F.col("column_no")].alias("feature"),
         "n_rows",
         "threshold",
@@ -57,32 +64,35 @@ def split_gains(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
     )
 
 
-def best_splits(counts: DataFrame, contest: str, n_classes: int, n_bytes: int) -> DataFrame:
+def best_splits(counts: DataFrame, contest: str, n_classes: int) -> DataFrame:
     """The winning split for each value of `contest`: column_no, threshold, gain, n_left, n_rows.
 
     `counts` has the `count_columns` for each contest, column_no and distinct value. Thresholds lie
     midway between neighbouring values. Of tied gains the earlier column wins, then the lower
-    threshold. `n_bytes` bounds the size of a table of class counts per contest and column.
+    threshold.
     """
-    series, classes = list(dict.fromkeys([contest, "column_no"])), count_columns(n_classes)
-    ordered = with_preceding(counts, series, "value", {f"left_{c}": c for c in classes}, "lower")
-    totals = ordered.groupBy(*series).agg(*(F.sum(c).alias(f"total_{c}") for c in classes))
-
-    left, whole = ([F.col(f"{side}_{c}") for c in classes] for side in ("left", "total"))
-    right = [total - part for total, part in zip(whole, left)]
-    remaining = (sum_of(left) * entropy(left) + sum_of(right) * entropy(right)) / sum_of(whole)
-    midpoint = F.col("lower") / 2 + F.col("value") / 2
+    series = list(dict.fromkeys([contest, "column_no"]))
+    left, whole, n_left, n_rows = map(F.col, ("before", "total", "n_left", "n_rows"))
+    right = F.zip_with(whole, left, lambda total, part: total - part)
+    saved_bits = bits_of(whole, n_rows) - bits_of(left, n_left) - bits_of(right, n_rows - n_left)
+    midpoint = F.col("previous") / 2 + F.col("value") / 2
+    # Between two adjacent doubles the midpoint can round up to the higher one.
+    threshold = F.when(midpoint < F.col("value"), midpoint).otherwise(F.col("previous"))
     candidates = (
-        lookup(ordered.where(F.col("lower").isNotNull()), totals, series, n_bytes=n_bytes)
-        # Between two adjacent doubles the midpoint can round up to the higher one.
-        .withColumn("threshold", F.when(midpoint < F.col("value"), midpoint).otherwise(F.col("lower")))
-        .withColumns(
-            {"gain": entropy(whole) - remaining, "n_left": sum_of(left), "n_rows": sum_of(whole)}
-        )
+        running_totals(counts, series, "value", count_columns(n_classes))
+        .where(F.col("previous").isNotNull())
+        .withColumns({"n_left": size_of(left), "n_rows": size_of(whole), "threshold": threshold})
+        .withColumn("gain", F.greatest(saved_bits / n_rows, F.lit(0.0)))
     )
-    best = candidates.groupBy(contest).agg(F.max("gain").alias("best_gain"))
-    tied = lookup(candidates, best, contest, n_bytes=n_bytes).where(
-        F.col("gain") >= F.col("best_gain") - GAIN_TOLERANCE
-    )
-    winner = F.min(F.struct(*series[1:], "threshold", "gain", "n_left", "n_rows"))
-    return tied.groupBy(contest).agg(winner.alias("winner")).select(contest, "winner.*")
+
+    # Each range passes on only the first split for each gain that ties with its own best.
+    split = F.struct(*series[1:], "threshold", "gain", "n_left", "n_rows")
+    leaders = _near_best(candidates, ["block", *series])
+    finalists = leaders.groupBy(contest, "gain").agg(F.min(split).alias("split"))
+    winners = _near_best(finalists, [contest]).groupBy(contest).agg(F.min("split").alias("split"))
+    return winners.select(contest, "split.*")
+
+
+def _near_best(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
+    shortfall = F.max("gain").over(Window.partitionBy(*groups)) - F.col("gain")
+    return candidates.withColumn("shortfall", shortfall).where(F.col("shortfall") <= GAIN_TOLERANCE)

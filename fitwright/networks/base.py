@@ -56,7 +56,9 @@ class Pass:
             return slope @ weight
 
         self.on_way_back(back)
-        return x @ weight.T + self.weights[f"{name}.bias"]
+        y = x @ weight.T
+        y += self.weights[f"{name}.bias"]
+        return y
 
     def relu(self, x: np.ndarray) -> np.ndarray:
         """Zero for negative values."""
@@ -121,7 +123,7 @@ def cross_entropy(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     own_scores = slope[rows, labels]
     np.exp(slope, out=slope)
     totals = slope.sum(axis=1)
-    slope /= totals[:, None]
+    slope *= 1 / totals[:, None]
     slope[rows, labels] -= 1
     return np.log(totals) - own_scores, slope
 

@@ -113,12 +113,13 @@ class TableNetwork:
             [self.inputs.column(name).isNotNull() for name in self.inputs.scales]
             + [F.col(f"{name}_code").between(0, size - 1) for name, size in sizes.items()]
         )
+        is_usable = F.col("_usable")
         no_numbers = F.array_repeat(F.lit(0.0), self.network.n_numbers)
-        return df.withColumns(
+        no_codes = F.array_repeat(F.lit(0), len(sizes))
+        return df.withColumn("_usable", usable).withColumns(
             {
-                "_usable": usable,
-                "numbers": F.when(usable, _scaled_array(self.inputs)).otherwise(no_numbers),
-                "codes": F.when(usable, self._codes()).otherwise(F.array_repeat(F.lit(0), len(sizes))),
+                "numbers": F.when(is_usable, _scaled_array(self.inputs)).otherwise(no_numbers),
+                "codes": F.when(is_usable, self._codes()).otherwise(no_codes),
             }
         )
 

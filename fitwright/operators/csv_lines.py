@@ -11,9 +11,8 @@ from pyspark.sql.types import StructType
 
 from fitwright.functions.csv_text import (
     TYPE_PATTERNS,
-    field_text,
     fits_type,
-    split_record,
+    record_fields,
     without_carriage_return,
 )
 from fitwright.functions.vectors import array_literal, elements
@@ -30,9 +29,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     line = without_carriage_return("raw_line")
     skip_reason = F.when(F.col("line_no") == 1, "header").when(F.nvl(line, F.lit("")) == "", "blank")
-    split = lines.select("*", skip_reason.alias("_skip_reason"), _once(split_record(line), "_fields"))
-    texts = zip(schema.names, elements("_fields", len(schema)))
-    split = split.withColumns({name: field_text(field) for name, field in texts})
+    split = lines.select("*", skip_reason.alias("_skip_reason"), _once(record_fields(line), "_fields"))
+    split = split.withColumns(dict(zip(schema.names, elements("_fields", len(schema)))))
 
     fault = F.when(F.col("_fields").isNull(), "broken_quoting")
     fault = fault.when(F.size("_fields") != len(schema), "wrong_field_count")
@@ -53,7 +51,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def mismatched_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """file_name and header of the files whose first line does not list exactly these names."""
     header = F.regexp_replace(without_carriage_return("raw_line"), f"^{BYTE_ORDER_MARK}", "")
-    found = F.transform(split_record("header"), lambda field: field_text(field))
+    found = record_fields("header")
     headers = lines.where(F.col("line_no") == 1).select("file_name", header.alias("header"))
     return headers.where(~found.eqNullSafe(array_literal(names, "string")))
 
@@ -66,10 +64,9 @@ def infer_file_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     fields = (
         lines.where(F.col("line_no") > 1)
-        .select("file_name", _once(split_record(without_carriage_return("raw_line")), "fields"))
+        .select("file_name", _once(record_fields(without_carriage_return("raw_line")), "fields"))
         .where(F.size("fields") == len(names))
-        .select("file_name", F.posexplode("fields").alias("place", "field"))
-        .withColumn("text", field_text("field"))
+        .select("file_name", F.posexplode("fields").alias("place", "text"))
     )
     n_records, n_values = F.count("*"), F.count("text")
     inferred = F.when(n_values == 0, "double")

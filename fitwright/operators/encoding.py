@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.values import as_column
-from fitwright.functions.vectors import array_literal, indicator_array
+from fitwright.functions.vectors import array_literal, indicator_array, place_in
 from fitwright.operators.lookups import ROW_OVERHEAD_BYTES, lookup
 from fitwright.operators.ordering import number_rows
 from fitwright.operators.selection import columns_of_kind, require_columns, stack_columns
@@ -44,13 +44,13 @@ class Levels:
         """Collect the levels of `columns`, by default of all text columns. Null is no level."""
         columns = tuple(columns_of_kind(df, "text") if columns is None else columns)
         counts = stack_columns(df, columns, "string").groupBy("column_no", "value").count()
-        table = number_rows(counts, ["value"], "level_code", within=["column_no"]).select(
+        levels = counts.select(
             array_literal(columns, "string")[F.col("column_no")].alias("column_name"),
             F.col("value").alias("level_text"),
-            "level_code",
             F.col("count").alias("n_rows"),
         )
-        return cls(table, columns)
+        coded = number_rows(levels, ["level_text"], "level_code", within=["column_name"])
+        return cls(coded.select("column_name", "level_text", "level_code", "n_rows"), columns)
 
     def n_levels(self, column: str) -> int:
         """How many levels a column has."""
@@ -65,8 +65,7 @@ class Levels:
         codes = {}
         for number, name in enumerate(self.columns):
             if name in self._inlined:
-                place = F.array_position(array_literal(self._inlined[name], "string"), as_column(name))
-                codes[name + suffix] = F.when(place > 0, place - 1)
+                codes[name + suffix] = place_in(self._inlined[name], name)
                 continue
             entries = self._entries(name).select(
                 F.col("level_text").alias(name),
@@ -151,12 +150,10 @@ class OneHot:
 
     def as_array(self, df: DataFrame, name: str = "indicators") -> DataFrame:
         """The dense form: add one array of zeros and ones with all indicators in slot order."""
-        parts = [
-            indicator_array(self._place(f"{column}_level"), width)
-            for column, width in self._widths.items()
-        ]
+        places = F.array(*(self._place(f"{column}_level") for column in self._widths))
+        widths = array_literal(self._widths.values(), "int")
+        indicators = F.flatten(F.zip_with(places.cast("array<bigint>"), widths, indicator_array))
         encoded = self.levels.encode(df, suffix="_level")
-        indicators = F.concat(F.array().cast("array<int>"), *parts)
         return encoded.select(*map(as_column, df.columns), indicators.alias(name))
 
     def as_columns(self, df: DataFrame, max_width: int = MAX_DENSE_INDICATORS) -> DataFrame:

@@ -95,7 +95,8 @@ def _salted_join(
     it to the same place. Rows that are alike in all of these are left to Spark's skew handling.
     """
     key_hash = F.xxhash64(*map(as_column, keys))
-    commonest = counts.orderBy(F.desc("_frequency"), key_hash).limit(HOT_KEYS)
+    repeated = counts.where(F.col("_frequency") > HOT_KEY_SHARES)
+    commonest = repeated.orderBy(F.desc("_frequency"), key_hash).limit(HOT_KEYS)
     is_hot = key_hash.isin([row[0] for row in commonest.select(key_hash).collect()])
     lacks_key = ~all_of(as_column(key).isNotNull() for key in keys)
 

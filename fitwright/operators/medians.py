@@ -1,105 +1,87 @@
-"""Exact medians in bounded memory.
+"""Medians in bounded memory.
 
-Spark's `median` gathers all distinct values of a column in one task. Here a quantile sketch
-brackets the middle of every column instead, and further scans narrow the brackets until they hold
-few enough values to count one by one. Up to about ten million rows take two scans in all, a
-trillion take five, and no scan shuffles more than a sketch or a bracket.
+Spark's `median` gathers all distinct values of a column in one task. Here each scan counts values
+in ordered buckets instead, and the next scan looks only inside the bucket that holds the middle.
+A few hundred thousand distinct values take two scans and a trillion about four. Each scan is a
+plain hash aggregate, many times faster than a quantile sketch, and shuffles only the counts.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.values import finite
 from fitwright.functions.vectors import array_literal
+from fitwright.operators.selection import stack_columns
 
-GRID_STEPS = 1000
-# The sketch's rank error is one part in SKETCH_ACCURACY, a quarter of a grid step.
-SKETCH_ACCURACY = 4 * GRID_STEPS
-MAX_BRACKET_VALUES = 50_000
+# The first scan knows no range, so its buckets are logarithmic. Doubles span 2,100 powers of two.
+BUCKETS_PER_DOUBLING = 64
+BUCKETS_PER_RANGE = 4096
+_LOWEST_EXPONENT = -1075
 
 
-def approximate_median(column: str, accuracy: int = 10_000) -> Column:
-    """Aggregate: a finite value whose rank is within 1 / `accuracy` of the middle."""
-    return F.percentile_approx(_number(column), 0.5, accuracy)
-
-
-def exact_medians(
-    df: DataFrame, columns: Sequence[str], max_bracket_values: int = MAX_BRACKET_VALUES
+def medians(
+    df: DataFrame, columns: Sequence[str], rank_error: float = 0.0
 ) -> dict[str, float | None]:
-    """The median of each column's finite values, midway between the middle two; None if none."""
-    brackets = [_Bracket(name) for name in columns]
-    while wide := [bracket for bracket in brackets if bracket.n_inside > max_bracket_values]:
-        sketches = df.agg(*(bracket.sketch() for bracket in wide)).first()
-        for bracket, sketch in zip(wide, sketches):
-            bracket.narrow(*sketch)
-
-    medians = dict.fromkeys(columns)
-    if filled := [bracket for bracket in brackets if bracket.n_values]:
-        stacked = df.select(F.posexplode(F.array(*(bracket.collapsed() for bracket in filled))))
-        counts = stacked.where(F.col("col").isNotNull()).groupBy("pos", "col").count().collect()
-        for number, bracket in enumerate(filled):
-            own = sorted((value, count) for place, value, count in counts if place == number)
-            medians[bracket.column] = bracket.median(own)
-    return medians
+    """The median of each column's finite values, midway between the middle two; None if none.
+
+    With a `rank_error`, the result is instead a value of the column whose rank differs from the
+    middle by at most that share of the values, which takes fewer scans.
+    """
+    searches = [_Search(name, rank_error) for name in columns]
+    unfinished, bucketed = searches, _by_magnitude
+    while unfinished:
+        values = stack_columns(df, [search.column for search in unfinished], "double")
+        buckets = bucketed(values, unfinished).groupBy("column_no", "bucket")
+        counts = sorted(buckets.agg(F.count("*"), F.min("value"), F.max("value")).collect())
+        for number, search in enumerate(unfinished):
+            search.narrow([row[2:] for row in counts if row.column_no == number])
+        unfinished, bucketed = [search for search in unfinished if not search.is_done], _within_range
+    return {search.column: search.median for search in searches}
 
 
 @dataclass
-class _Bracket:
-    """A closed range that is known to hold both middle values of a column."""
+class _Search:
+    """The range from `low` to `high` holds both middle values, and `n_below` values lie below."""
 
     column: str
-    low: float = -inf
-    high: float = inf
+    rank_error: float
     n_values: int = 0
-    # An upper bound on the values strictly between the ends, which may each repeat without limit.
-    n_inside: float = inf
-
-    def sketch(self) -> Column:
-        """Aggregate: the arguments of `narrow`."""
-        value = _number(self.column)
-        inside = F.when((value > self.low) & (value < self.high), value)
-        shares = array_literal([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "double")
-        grid = F.percentile_approx(inside, shares, SKETCH_ACCURACY)
-        counts = [F.count(value), F.count_if(value <= self.low), F.count(inside)]
-        return F.struct(*counts, grid).alias("sketch")
-
-    def narrow(self, n_values: int, n_before: int, n_inside: int, grid: list[float] | None) -> None:
-        """Move the ends to grid points one whole step beyond the middle ranks."""
-        self.n_values, self.n_inside = n_values, 0
-        lower, upper = (rank - n_before for rank in self._middle_ranks())
-        if upper < 0:
-            self.high = self.low
-        elif lower >= n_inside:
-            self.low = self.high
-        elif n_inside:
-            first = max(lower * GRID_STEPS // n_inside - 1, 0)
-            last = min((upper + 1) * GRID_STEPS // n_inside + 2, GRID_STEPS)
-            if lower >= 0:
-                self.low = grid[first]
-            if upper < n_inside:
-                self.high = grid[last]
-            self.n_inside = min(n_inside * (last - first + 1) / GRID_STEPS, n_inside - 1)
-
-    def collapsed(self) -> Column:
-        """The value inside the range, minus infinity below it and null above it."""
-        value = _number(self.column)
-        return F.when(value < self.low, -inf).when(value <= self.high, value)
-
-    def median(self, counts: list[tuple[float, int]]) -> float:
-        """Read the median from the sorted counts of the collapsed values."""
-        middle, passed = [], 0
-        for value, count in counts:
-            middle += [value for rank in self._middle_ranks() if passed <= rank < passed + count]
-            passed += count
-        return middle[0] if middle[0] == middle[1] else middle[0] / 2 + middle[1] / 2
-
-    def _middle_ranks(self) -> tuple[int, int]:
-        return (self.n_values - 1) // 2, self.n_values // 2
-
-
-def _number(column: str) -> Column:
-    return finite(column).cast("double")
+    n_below: int = 0
+    low: float | None = None
+    high: float | None = None
+    median: float | None = None
+    is_done: bool = False
+
+    def narrow(self, buckets: list[tuple[int, float, float]]) -> None:
+        """Take in the size, minimum and maximum of each bucket of the range, in order."""
+        self.n_values = self.n_values or sum(size for size, _, _ in buckets)
+        self.is_done = True
+        for number, (size, low, high) in enumerate(buckets):
+            lower, upper = ((self.n_values - odd) // 2 - self.n_below for odd in (1, 0))
+            if lower >= size:
+                self.n_below += size
+                continue
+            if upper == size:
+                self.median = high if self.rank_error else high / 2 + buckets[number + 1][1] / 2
+            elif low == high or upper <= self.rank_error * self.n_values:
+                self.median = low
+            else:
+                self.low, self.high, self.is_done = low, high, False
+            return
+
+
+def _by_magnitude(values: DataFrame, _: Sequence[_Search]) -> DataFrame:
+    size = F.floor((F.log2(F.abs("value")) - _LOWEST_EXPONENT) * BUCKETS_PER_DOUBLING)
+    bucket = F.when(F.col("value") > 0, size).when(F.col("value") < 0, -size).otherwise(0)
+    return values.withColumn("bucket", bucket)
+
+
+def _within_range(values: DataFrame, searches: Sequence[_Search]) -> DataFrame:
+    def by_column(numbers) -> Column:
+        return array_literal(numbers, "double")[F.col("column_no")]
+
+    low, high = by_column([s.low for s in searches]), by_column([s.high for s in searches])
+    bucket = F.floor((F.col("value") - low) / (high - low) * BUCKETS_PER_RANGE)
+    return values.where(F.col("value").between(low, high)).withColumn("bucket", bucket)

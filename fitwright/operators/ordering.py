@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.values import ColumnOrName, as_column
 from fitwright.sources.small_tables import collect_at_most, small_table
-from fitwright.sources.workspace import checkpoint
+from fitwright.sources.workspace import materialize
 
 # monotonically_increasing_id keeps a row's place in its partition in the lower 33 bits.
 _PLACE_BITS = 33
@@ -37,7 +37,11 @@ def cap_rows(df: DataFrame, n_rows: int, order_by: Sequence[ColumnOrName], rank:
 
 
 def top_k_per_group(
-    df: DataFrame, groups: Sequence[str], order_by: Sequence[ColumnOrName], k: int, rank: str
+    df: DataFrame,
+    groups: Sequence[ColumnOrName],
+    order_by: Sequence[ColumnOrName],
+    k: int,
+    rank: str,
 ) -> DataFrame:
     """Each group's first `k` rows, numbered from 1. Spark applies the limit before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
@@ -47,12 +51,12 @@ def top_k_per_group(
 def latest_per_key(df: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Each key's whole row that is greatest in the `recency` columns.
 
-    This is an aggregate rather than a window, so a task sends on one row per key however often the
+    Spark applies the limit before the shuffle, so a task sends on one row per key however often the
     key repeats.
     """
-    others = F.struct(*(as_column(name) for name in df.columns if name not in keys))
-    newest = df.groupBy(*keys).agg(F.max_by(others, F.struct(*recency)).alias("_newest"))
-    return newest.select(*keys, "_newest.*").select(*map(as_column, df.columns))
+    # Sorts compare a prefix of the first column before whole rows. A hash makes it decisive.
+    groups = [F.xxhash64(*keys), *keys]
+    return top_k_per_group(df, groups, [F.desc(name) for name in recency], 1, "_rank").drop("_rank")
 
 
 def number_rows(
@@ -65,11 +69,11 @@ def number_rows(
     """Number the rows without gaps, in an order that breaks all ties.
 
     Numbering starts anew for each value of the `within` columns, which must be few and not null.
-    The rows are sorted across the cluster and checkpointed. A row's number is then its place in
-    its partition plus the size of the partitions before it.
+    The rows are sorted across the cluster and stored. A row's number is then its place in its
+    partition plus the size of the partitions before it.
     """
     ordered = df.orderBy(*within, *order_by)
-    placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_block", F.shiftright("_place", _PLACE_BITS))
     span_keys = ["_block", *within]
     spans = placed.groupBy(*span_keys).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
@@ -84,43 +88,46 @@ def number_rows(
     return shifted.select(*map(as_column, df.columns), number.alias(name))
 
 
-def with_preceding(
-    df: DataFrame,
-    groups: Sequence[str],
-    order_by: str,
-    sums: Mapping[str, str],
-    previous: str,
+def running_totals(
+    df: DataFrame, groups: Sequence[str], order_by: str, counts: Sequence[str]
 ) -> DataFrame:
-    """Add running totals over a group's earlier rows, for groups of any size.
+    """Accumulate integer `counts` in the order of a column, within groups of any size.
 
-    `sums` maps each new column to the integer column that it totals, and `previous` names a new
-    column for the preceding value of `order_by`. That column must be unique within a group, and
-    group columns must not be null.
+    Adds the arrays `before`, the sums over the group's earlier rows, and `total`, the sums over the
+    whole group, and the `previous` value of `order_by`. That column must be unique within a group,
+    and group columns must not be null.
 
-    Rows are cut into ranges of even size, each scanned by a window of its own. Only a group that
-    crosses into the next range carries anything over, so there is at most one carry per range.
+    Rows are cut into ranges of even size, numbered in `block`, and each is scanned by a window of
+    its own. Only the first and the last group of a range can reach into other ranges, so the table
+    of what to carry over has at most two rows per range.
     """
     ranged = df.repartitionByRange(*groups, order_by)
-    blocks = checkpoint(ranged.withColumn("_block", F.spark_partition_id()))
-    aggregates = {name: (F.sum, source) for name, source in sums.items()}
-    aggregates[previous] = (F.max, order_by)
+    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
+    block_keys = ["block", *groups]
+
+    def accumulated(partition: Sequence[str]) -> Column:
+        ordered = Window.partitionBy(*partition).orderBy(order_by)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.struct(
+            F.array(*(F.nvl(F.sum(name).over(earlier), F.lit(0)) for name in counts)).alias("before"),
+            F.array(*(F.sum(name).over(whole) for name in counts)).alias("total"),
+            F.max(order_by).over(earlier).alias("previous"),
+            F.count("*").over(whole).alias("n_rows"),
+        )
 
-    def over_earlier(partition: Sequence[str], order: str) -> dict[str, Column]:
-        frame = Window.partitionBy(*partition).orderBy(order)
-        frame = frame.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: total(source).over(frame) for name, (total, source) in aggregates.items()}
-
-    block_keys = ["_block", *groups]
     block_totals = blocks.groupBy(*block_keys).agg(
-        *(total(source).alias(source) for total, source in aggregates.values())
+        F.max(order_by).alias(order_by), *(F.sum(name).alias(name) for name in counts)
+    )
+    own, carry = F.col("_own"), F.col("_carry")
+    carries = block_totals.select(*block_keys, accumulated(groups).alias("_carry"))
+    joined = blocks.withColumn("_own", accumulated(block_keys)).join(
+        F.broadcast(carries.where(carry["n_rows"] > 1)), block_keys, "left"
+    )
+    with_carry = F.zip_with(carry["before"], own["before"], lambda far, near: far + near)
+    return joined.select(
+        *blocks.columns,
+        F.coalesce(with_carry, own["before"]).alias("before"),
+        F.coalesce(carry["total"], own["total"]).alias("total"),
+        F.coalesce(own["previous"], carry["previous"]).alias("previous"),
     )
-    carried = [value.alias(name) for name, value in over_earlier(groups, "_block").items()]
-    carries = block_totals.select(*block_keys, F.struct(*carried).alias("_carry"))
-    carry = F.col("_carry")
-    carries = carries.where(carry[previous].isNotNull())
-
-    inside = over_earlier(block_keys, order_by)
-    results = {name: F.nvl(inside[name], F.lit(0)) + F.nvl(carry[name], F.lit(0)) for name in sums}
-    results[previous] = F.coalesce(inside[previous], carry[previous])
-    joined = blocks.join(F.broadcast(carries), block_keys, "left")
-    return joined.withColumns(results).drop("_block", "_carry")

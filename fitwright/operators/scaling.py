@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.values import finite, population_deviation
-from fitwright.operators.medians import approximate_median, exact_medians
+from fitwright.operators.medians import medians
 from fitwright.operators.selection import columns_of_kind, require_columns
 from fitwright.sources.small_tables import collect_at_most, small_table
 
 FILL_METHODS = ("mean", "median", "approximate_median")
+MEDIAN_RANK_ERROR = 0.0005
 _MAX_COLUMNS = 100_000
 
 
@@ -63,10 +64,10 @@ def fit_fill(df: DataFrame, method: str, columns: Sequence[str] | None = None) -
     if method not in FILL_METHODS:
         raise ValueError(f"method must be one of {', '.join(FILL_METHODS)}, not {method!r}")
     columns = columns_of_kind(df, "numeric") if columns is None else columns
-    if method == "median":
-        fills = exact_medians(df, columns)
+    if method == "mean":
+        fills = _per_column(df, columns, _mean)
     else:
-        fills = _per_column(df, columns, _mean if method == "mean" else approximate_median)
+        fills = medians(df, columns, 0.0 if method == "median" else MEDIAN_RANK_ERROR)
     return Scaler({name: Scale(fill) for name, fill in fills.items()})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.values import as_column, finite, population_deviation, sample_deviation
 from fitwright.functions.vectors import array_literal
-from fitwright.operators.medians import exact_medians
+from fitwright.operators.medians import medians
 from fitwright.operators.selection import (
     columns_of_kind,
     is_complete,
@@ -39,7 +39,7 @@ def profile(df: DataFrame) -> DataFrame:
 
 def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: mean, exact median, population deviation and range of finite values."""
-    medians = exact_medians(df, columns)
+    middles = medians(df, columns)
 
     def describe(name: str) -> Column:
         value = finite(name).cast("double")
@@ -48,7 +48,7 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.count(value).alias("n_values"),
             (F.count("*") - F.count(value)).alias("n_missing"),
             F.avg(value).alias("mean_value"),
-            F.lit(medians[name]).cast("double").alias("median_value"),
+            F.lit(middles[name]).cast("double").alias("median_value"),
             population_deviation(value).alias("std_value"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),

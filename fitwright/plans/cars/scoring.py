@@ -14,7 +14,7 @@ from fitwright.plans.cars.samples import (
     NUMBERS,
     TARGETS,
 )
-from fitwright.sources.tables import read_code_list, read_table
+from fitwright.sources.tables import read_code_list, read_spread, read_table
 from fitwright.sources.weights import load_weights, read_weights, vector_table
 from fitwright.sources.workspace import ResultFolder
 
@@ -43,7 +43,7 @@ def car_price_scoring(
     """
     tensors = load_weights(read_weights(spark, source, weights), REGRESSOR)
     model = TableNetwork.stored(tensors, CONDITION, CATEGORIES, TARGETS)
-    estimates = model.estimate(read_table(spark, source, "used_cars"), tensors, ["car_id"])
+    estimates = model.estimate(read_spread(spark, source, "used_cars"), tensors, ["car_id"])
     results = ResultFolder.open(spark, output, "car_price_scoring")
     return results.write("predictions", estimates.withColumnsRenamed(ESTIMATE_NAMES))
 
@@ -52,7 +52,7 @@ def car_seller_scoring(spark: SparkSession, source: str, *, weights: str | None
     """Predict every car's seller type, or null if it lacks an input."""
     tensors = load_weights(read_weights(spark, source, weights), CLASSIFIER)
     model = TableNetwork.stored(tensors, NUMBERS, CLASSIFIER_CATEGORIES)
-    scored = model.classify(read_table(spark, source, "used_cars"), tensors, ["car_id"])
+    scored = model.classify(read_spread(spark, source, "used_cars"), tensors, ["car_id"])
     sellers = read_code_list(spark, source, "seller")
     named = with_name(scored, sellers, "predicted_code", "predicted_name")
     return named.select("car_id", "predicted_code", "predicted_name", "probability")

@@ -8,7 +8,7 @@ from fitwright.models.entropy_tree import EntropyTree
 from fitwright.operators.metrics import accuracy
 from fitwright.operators.selection import drop_missing
 from fitwright.operators.splitting import TEST, TRAIN, in_split, train_test_split
-from fitwright.sources.tables import read_table
+from fitwright.sources.tables import read_table, spread
 from fitwright.sources.workspace import ResultFolder
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
@@ -31,7 +31,7 @@ def flower_entropy_tree(
     tree = EntropyTree.fit(flowers.where(in_split(TRAIN)), MEASURES, "species_code", N_SPECIES)
     results = ResultFolder.open(spark, output, "flower_entropy_tree")
     results.write("tree_nodes", tree.to_table())
-    return _report(tree.predict(flowers, "predicted_code"), results)
+    return _report(tree.predict(spread(flowers), "predicted_code"), results)
 
 
 def flower_boosted_trees(
@@ -50,7 +50,7 @@ def flower_boosted_trees(
     train = flowers.where(in_split(TRAIN))
     model = fit_boosted_trees(train, "species_code", N_SPECIES, n_trees, max_depth, learning_rate, seed)
     results = ResultFolder.open(spark, output, "flower_boosted_trees")
-    return _report(model.predict(flowers, "predicted_code"), results)
+    return _report(model.predict(spread(flowers), "predicted_code"), results)
 
 
 def flower_entropy_forest(
@@ -67,7 +67,7 @@ def flower_entropy_forest(
     train = flowers.where(in_split(TRAIN))
     forest = Forest.fit(train, ["flower_id"], "species_code", N_SPECIES, n_trees, "entropy", seed=seed)
     results = ResultFolder.open(spark, output, "flower_entropy_forest")
-    return _report(forest.predict(flowers, "predicted_code"), results)
+    return _report(forest.predict(spread(flowers), "predicted_code"), results)
 
 
 def _split_flowers(spark: SparkSession, source: str, test_size: float, seed: int) -> DataFrame:

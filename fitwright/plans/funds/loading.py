@@ -9,7 +9,7 @@ from fitwright.functions.values import is_finite, month_of, parse_date
 from fitwright.plans.funds.bars import BAR_KEYS, BAR_RECENCY, bar_fault, usable_bars
 from fitwright.sources.merged_table import MergedTable, delivery_tag
 from fitwright.sources.tables import read_table
-from fitwright.sources.workspace import ResultFolder, checkpoint, find_paths
+from fitwright.sources.workspace import ResultFolder, materialize, find_paths
 
 CURRENT_BAR_SCHEMA = """
     fund_symbol string, price_date date, open_price double, high_price double, low_price double,
@@ -26,7 +26,7 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
     """
     results = ResultFolder.open(spark, output, "fund_price_load")
     raw = read_table(spark, source, "fund_prices")
-    rows = checkpoint(_with_status(raw))
+    rows = materialize(_with_status(raw))
 
     is_loaded = F.col("status") == "loaded"
     loaded = rows.where(is_loaded).withColumn("price_date", parse_date("price_date"))

@@ -11,7 +11,7 @@ from fitwright.operators.selection import filter_date_range, null_non_finite
 from fitwright.operators.statistics import group_volatility
 from fitwright.plans.funds.bars import BAR_KEYS, BAR_RECENCY, PRICE_COLUMNS, usable_bars
 from fitwright.sources.tables import read_table
-from fitwright.sources.workspace import ResultFolder, checkpoint
+from fitwright.sources.workspace import ResultFolder, checkpoint, materialize
 
 START, END = "2021-10-01", "2021-11-01"
 
@@ -35,7 +35,7 @@ def fund_volatility_screen(
     results.write("quarantine", raw.where(parse_date("price_date").isNull()))
 
     leaders = _bars_of_leaders(_bars_between(raw, start, end), n_funds)
-    chosen = checkpoint(leaders.select("feed_id", *BAR_KEYS, *PRICE_COLUMNS, "volume"))
+    chosen = materialize(leaders.select("feed_id", *BAR_KEYS, *PRICE_COLUMNS, "volume"))
     scaled = fit_min_max(chosen, PRICE_COLUMNS).transform(chosen)
     results.write_csv("scaled_prices", scaled)
     return scaled

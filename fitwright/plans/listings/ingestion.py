@@ -12,7 +12,7 @@ from fitwright.operators.csv_lines import (
 )
 from fitwright.sources.small_tables import as_struct
 from fitwright.sources.tables import read_spread
-from fitwright.sources.workspace import ResultFolder, checkpoint
+from fitwright.sources.workspace import ResultFolder, materialize
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, raw_line string"
 # The fields of an export, in file order.
@@ -28,7 +28,7 @@ LISTING_RECENCY = ("file_name", "line_no", "line_id")
 
 def parse_listings(lines: DataFrame) -> DataFrame:
     """Every line with its status and typed fields, parsed once however often it is then read."""
-    return checkpoint(parse_lines(lines, as_struct(LISTING_SCHEMA)))
+    return materialize(parse_lines(lines, as_struct(LISTING_SCHEMA)))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from fitwright.plans.listings.ingestion import (
 )
 from fitwright.sources.tables import read_spread
 from fitwright.sources.weights import weights_table
-from fitwright.sources.workspace import ResultFolder, checkpoint
+from fitwright.sources.workspace import ResultFolder, materialize
 
 UNPRICED = "unpriced"
 # Beyond this many values, those of one field share vectors, which bounds the network's size.
@@ -45,14 +45,14 @@ def listing_price_prediction(
     results.write("quarantine", rejected_lines(parsed))
     identified = accepted_lines(parsed).where(F.col("sample_id").isNotNull())
     latest = latest_per_key(identified, ["sample_id"], LISTING_RECENCY)
-    listings = checkpoint(latest.drop(*LISTING_RECENCY))
+    listings = materialize(latest.drop(*LISTING_RECENCY))
 
     has_price = F.col("price_eur").isNotNull()
     priced = train_test_split(listings.where(has_price), ["sample_id"], train_size=0.7, seed=seed)
     split = priced.unionByName(listings.where(~has_price).withColumn("split", F.lit(UNPRICED)))
     levels = Levels.fit(priced.where(in_split(TRAIN)), columns_of_kind(listings, "text"))
     measured = feature_columns(listings, "price_eur", exclude=["sample_id", *levels.columns])
-    samples = _as_samples(split, levels, measured)
+    samples = materialize(_as_samples(split, levels, measured))
 
     train = samples.where(in_split(TRAIN))
     sizes = {name: min(levels.n_levels(name), MAX_VECTORS_PER_FIELD) + 1 for name in levels.columns}
@@ -69,7 +69,7 @@ def listing_price_prediction(
     low, high = train.agg(F.min("log_price"), F.max("log_price")).first()
     bounded = F.greatest(F.least("predicted_log_price", F.lit(high or 0.0)), F.lit(low or 0.0))
     scored = model.estimate(samples, trained.weights, split.columns)
-    estimates = checkpoint(scored.select(*split.columns, F.sinh(bounded).alias("predicted_price")))
+    estimates = materialize(scored.select(*split.columns, F.sinh(bounded).alias("predicted_price")))
     results.write_csv("unpriced", estimates.where(in_split(UNPRICED)).drop("split", "price_eur"))
     return estimates.select("sample_id", "price_eur", "split", "predicted_price")
 

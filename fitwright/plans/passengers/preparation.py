@@ -8,11 +8,14 @@ from fitwright.operators.encoding import Levels, OneHot
 from fitwright.operators.scaling import impute
 from fitwright.operators.selection import columns_of_kind, drop_missing
 from fitwright.sources.csv_files import read_csv
+from fitwright.sources.small_tables import small_table
 from fitwright.sources.tables import read_table, table_path
-from fitwright.sources.workspace import ResultFolder
+from fitwright.sources.workspace import ResultFolder, materialize
 
 METHODS = ("drop", "median", "mean")
 SEX_CODES = {"male": 0, "female": 1}
+SHAPES_SCHEMA = """
+    n_rows_before bigint, n_columns_before bigint, n_rows_after bigint, n_columns_after bigint"""
 
 
 def clean_passengers(passengers: DataFrame, method: str) -> DataFrame:
@@ -38,20 +41,15 @@ def prepare_passengers(
     """
     cleaned = clean_passengers(read_table(spark, source, "passengers"), method)
     one_hot = OneHot(Levels.fit(cleaned))
-    encoded = one_hot.as_slots(cleaned)
+    encoded = materialize(one_hot.as_slots(cleaned))
 
     results = ResultFolder.open(spark, output, "prepare_passengers")
     input_name = table_path(spark, source, "passengers").rpartition("/")[2]
     results.write_csv(f"processed_{input_name.removesuffix('.parquet')}", encoded)
     results.write("indicators", one_hot.indicators())
     n_encoded = len(cleaned.columns) - len(one_hot.levels.columns) + one_hot.width
-    shapes = cleaned.agg(
-        F.count("*").alias("n_rows_before"),
-        F.lit(len(cleaned.columns)).cast("bigint").alias("n_columns_before"),
-        F.count("*").alias("n_rows_after"),
-        F.lit(n_encoded).cast("bigint").alias("n_columns_after"),
-    )
-    results.write("shapes", shapes)
+    shapes = [(cleaned.count(), len(cleaned.columns), encoded.count(), n_encoded)]
+    results.write("shapes", small_table(spark, shapes, SHAPES_SCHEMA))
     return encoded
 
 

@@ -8,7 +8,7 @@ from fitwright.operators.scaling import fit_standard
 from fitwright.operators.selection import columns_of_kind, null_non_finite, require_columns
 from fitwright.operators.splitting import TEST, TRAIN, in_split, train_test_split
 from fitwright.sources.tables import read_table
-from fitwright.sources.workspace import ResultFolder, checkpoint
+from fitwright.sources.workspace import ResultFolder, materialize
 
 CHURN_CODES = {"No": 0, "Yes": 1}
 AMOUNTS = ("tenure", "monthly_charges", "total_charges")
@@ -19,7 +19,7 @@ def clean_customers(subscribers: DataFrame) -> DataFrame:
     """One row per customer, with total_charges as a number and non-finite numbers as null."""
     require_columns(subscribers, ["customer_id", "total_charges"])
     parsed = subscribers.withColumn("total_charges", parse_amount("total_charges"))
-    return checkpoint(null_non_finite(parsed).distinct())
+    return materialize(null_non_finite(parsed).distinct())
 
 
 def churned() -> Column:
@@ -71,7 +71,7 @@ def subscriber_train_test_split(
     seed: int = 42,
 ) -> DataFrame:
     """Split customers into sets of exact size. Writes their whole rows to `train` and `test`."""
-    customers = checkpoint(read_table(spark, source, "subscribers").distinct())
+    customers = materialize(read_table(spark, source, "subscribers").distinct())
     split = train_test_split(customers, ["customer_id"], test_size=test_size, seed=seed)
     results = ResultFolder.open(spark, output, "subscriber_train_test_split")
     for side in (TRAIN, TEST):

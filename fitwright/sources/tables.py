@@ -72,15 +72,18 @@ def read_side_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, so that every core gets some of them.
+    """Read a table whose rows are costly to process, and `spread` it."""
+    return spread(read_table(spark, source, name))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Make sure that every core gets some rows of a scan.
 
     A table that fills less than one wave of tasks often has all its rows in one file block and
     is dealt out by its first column, the id. A larger one is left as it is and never shuffled.
     """
-    table = read_table(spark, source, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = table.rdd.getNumPartitions() <= cores
-    return table.repartition(cores, table.columns[0]) if is_small else table
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_code_list(spark: SparkSession, source: str, list_name: str) -> DataFrame:

@@ -33,11 +33,19 @@ def _local_folder() -> TemporaryDirectory:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, safe from lost executors."""
+    """Compute the rows once and keep them in the shared folder, safe from lost executors.
+
+    Partitions and row order stay as they are. For large tables `materialize` is faster.
+    """
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that later scans read only what they need."""
+    return ResultFolder.open(df.sparkSession, None, "stage").write("rows", df)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
     context = spark.sparkContext

@@ -31,6 +31,8 @@ def test_only_finite_numbers_are_kept(apply):
 
 def test_dates_must_be_real_and_written_exactly(apply):
     malformed = ["2021-02-29", "2021-1-05", " 2021-01-05", "2021-01-05T00", "2021-01-05\n", None]
+    malformed += ["2021-01-5 ", "2021-01-5T", "2021-01- 5", "+021-01-05", "-021-01-05", "0000-01-05"]
+    malformed += ["2021- 1-05", "2021-1 -05", "2021-1T-05", " 021-01-05", "\x7f021-01-05"]
     parsed = apply(values.parse_date("x"), ["2020-02-29", *malformed], "string")
     assert parsed == [date(2020, 2, 29)] + [None] * len(malformed)
 
@@ -91,7 +93,7 @@ def test_huber_loss_turns_linear_at_delta(apply):
 
 @pytest.mark.parametrize("line", ['a,"b', 'a,b"c', '"a"b,c', ' "a",b', "a\rb"])
 def test_broken_quoting_is_no_record(apply, line):
-    assert apply(csv_text.split_record("x"), [line], "string") == [None]
+    assert apply(csv_text.record_fields("x"), [line], "string") == [None]
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -102,6 +104,5 @@ def test_records_split_as_the_standard_library_writes_them(apply, records):
         csv.writer(text).writerow(record)
         return text.getvalue().removesuffix("\r\n")
 
-    fields = F.transform(csv_text.split_record("x"), lambda field: csv_text.field_text(field))
     expected = [[field or None for field in record] for record in records]
-    assert apply(fields, map(written, records), "string") == expected
+    assert apply(csv_text.record_fields("x"), map(written, records), "string") == expected

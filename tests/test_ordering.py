@@ -45,12 +45,14 @@ def test_an_empty_table_can_be_numbered(skewed):
 
 
 def test_running_totals_carry_over_between_ranges(skewed, skewed_rows):
-    totals = ordering.with_preceding(skewed, ["g"], "v", {"before": "n"}, previous="last")
+    totals = ordering.running_totals(skewed, ["g"], "v", ["n"])
     expected = []
     for group in ("a", "hot", "z"):
         values, counts = zip(*sorted((v, n) for g, v, n in skewed_rows if g == group))
-        expected += [(group, *r) for r in zip(values, accumulate(counts, initial=0), (None, *values))]
-    assert rows_of(totals, "g", "v", "before", "last") == expected
+        for value, before, previous in zip(values, accumulate(counts, initial=0), (None, *values)):
+            expected.append((group, value, [before], [sum(counts)], previous))
+    assert rows_of(totals, "g", "v", "before", "total", "previous") == expected
+    assert totals.where("g = 'hot'").select("block").distinct().count() > 4
 
 
 def test_top_k_puts_nulls_last_and_needs_no_full_sort(spark):
@@ -78,3 +80,4 @@ def test_the_latest_row_wins_whole_even_with_nulls(spark):
     df = spark.createDataFrame(rows, "key string, time int, id int, note string")
     latest = ordering.latest_per_key(df, ["key"], ["time", "id"])
     assert rows_of(latest) == [("j", 1, 1, "only"), ("k", 2, 2, None)]
+    assert "Partial" in physical_plan(latest)

@@ -8,13 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fitwright.operators import statistics
-from fitwright.operators.medians import exact_medians
+from fitwright.operators.medians import medians
 from tests.support import rows_of
 
 
 @pytest.mark.parametrize("n_rows", [30_000, 30_001])
-@pytest.mark.parametrize("max_bracket_values", [0, 50_000])
-def test_medians_are_exact_for_any_distribution(spark, n_rows, max_bracket_values):
+def test_medians_are_exact_for_any_distribution(spark, n_rows):
     rng = np.random.default_rng(n_rows)
     halves = np.arange(n_rows) % 2
     columns = pd.DataFrame(
@@ -27,10 +26,16 @@ def test_medians_are_exact_for_any_distribution(spark, n_rows, max_bracket_value
             "two_values": halves * 1.0,
             "ascending": np.arange(n_rows) * 1.0,
             "constant": 3.0,
+            "adjacent_doubles": -1e9 - rng.integers(0, 9000, n_rows) * 2.0**-23,
+            "clustered": 1 + rng.random(n_rows) ** 40 / 1000,
+            "tiny": rng.random(n_rows) * 1e-300,
         }
     )
-    medians = exact_medians(spark.createDataFrame(columns), list(columns), max_bracket_values)
-    assert medians == columns.median().to_dict()
+    df = spark.createDataFrame(columns)
+    assert medians(df, df.columns) == columns.median().to_dict()
+    for name, estimate in medians(df, df.columns, rank_error=0.001).items():
+        assert estimate in columns[name].values
+        assert max((columns[name] < estimate).mean(), (columns[name] > estimate).mean()) <= 0.501
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -38,7 +43,7 @@ def test_medians_are_exact_for_any_distribution(spark, n_rows, max_bracket_value
 def test_medians_ignore_what_is_not_finite(spark, numbers):
     kept = [x for x in numbers if x is not None and np.isfinite(x)]
     df = spark.createDataFrame([(x,) for x in numbers], "x double")
-    assert exact_medians(df, ["x"]) == {"x": np.median(kept) if kept else None}
+    assert medians(df, ["x"]) == {"x": np.median(kept) if kept else None}
 
 
 def test_a_column_without_values_has_null_statistics(spark):
