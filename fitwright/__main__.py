@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="a table, a folder of tables or an inbox")
+        command.add_argument("--input", required=True, help="a table, its folder or an inbox")
         command.add_argument("--output", required=True, help="the folder for all results")
         _add_options(command, job)
     return parser
@@ -46,16 +46,17 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
-        flag, default = "--" + name.replace("_", "-"), parameter.default
-        optional = {"default": default, "help": "default: %(default)s"}
-        if default is parameter.empty:
-            command.add_argument(flag, required=True)
-        elif isinstance(default, bool):
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, **optional)
-        elif isinstance(default, tuple):
-            command.add_argument(flag, nargs="+", **optional)
+        if parameter.default is parameter.empty:
+            settings = {"required": True}
         else:
-            command.add_argument(flag, type=str if default is None else type(default), **optional)
+            settings = {"default": parameter.default, "help": "default: %(default)s"}
+        if parameter.annotation is bool:
+            settings["action"] = argparse.BooleanOptionalAction
+        elif parameter.annotation == Sequence[str]:
+            settings["nargs"] = "+"
+        elif parameter.annotation in (int, float):
+            settings["type"] = parameter.annotation
+        command.add_argument("--" + name.replace("_", "-"), **settings)
 
 
 if __name__ == "__main__":

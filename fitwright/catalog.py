@@ -16,12 +16,23 @@ def all_jobs() -> dict[str, Callable]:
     for package in map(import_module, _JOB_PACKAGES):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
+                if function.__module__ == found.name and _is_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
 
+def table_jobs() -> dict[str, Callable]:
+    """The jobs that need nothing but a session and the folder of the tables."""
+
+    def required(job: Callable) -> list[str]:
+        return [n for n, p in inspect.signature(job).parameters.items() if p.default is p.empty]
+
+    return {name: job for name, job in all_jobs().items() if required(job) == ["spark", "source"]}
+
+
 def _is_job(function: Callable) -> bool:
+    if function.__name__.startswith("_"):
+        return False
     signature = inspect.signature(function)
     result = getattr(signature.return_annotation, "__name__", None)
     return list(signature.parameters)[:2] in _JOB_SIGNATURES and result in _JOB_RESULTS

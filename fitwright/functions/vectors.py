@@ -24,7 +24,8 @@ def array_literal(values: Sequence, element_type: str) -> Column:
 def place_in(texts: Sequence[str], text: ColumnOrName) -> Column:
     """The 0-based place of a text in a short list of distinct texts, or null."""
     places = json.dumps({known: place for place, known in enumerate(texts)})
-    return F.try_element_at(F.from_json(F.lit(places), "map<string, bigint>"), as_column(text))
+    by_text = F.from_json(F.lit(places), "map<string, bigint>")
+    return F.try_element_at(by_text, as_column(text).cast("string"))
 
 
 def elements(vector: ColumnOrName, width: int) -> list[Column]:

@@ -55,11 +55,12 @@ class Forest:
         seed: int = 0,
     ) -> "Forest":
         """Grow the trees. Rows are arranged by id first, so their input order does not matter."""
-        rows = df.select(*id_columns, "features", as_column(label).alias("_label"))
+        ids = [as_column(name) for name in id_columns]
+        rows = df.select(*ids, "features", as_column(label).alias("_label"))
         n_rows = rows.count()
         if not n_rows:
             return cls(None)
-        arranged = _arrange(rows, id_columns, n_rows, min_rows_per_task=2000)
+        arranged = _arrange(rows, ids, n_rows, min_rows_per_task=2000)
         forest = RandomForestClassifier(
             numTrees=n_trees,
             impurity=impurity,
@@ -74,7 +75,8 @@ class Forest:
         """Add an array of each class's probability."""
         if self.model is None:
             return df.withColumn(name, F.array(F.lit(1.0), F.lit(0.0)))
-        scored = _score(self.model, _with_vector(df, F.col("features")), "probabilityCol", "_scores")
+        vectors = _with_vector(df, F.col("features"))
+        scored = _score(self.model, vectors, "probabilityCol", "_scores")
         return scored.select(*map(as_column, df.columns), vector_to_array("_scores").alias(name))
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
@@ -125,20 +127,20 @@ def fit_kernel_svm(
     df: DataFrame,
     label: str,
     n_classes: int,
-    n_features: int,
+    deviations: Sequence[float],
     c: float = 1.0,
     gamma: float | None = None,
     n_waves: int = 128,
     seed: int = 0,
 ) -> MarginClassifier:
-    """A radial-kernel support vector classifier for standardized features.
+    """A radial-kernel support vector classifier on features standardized by their `deviations`.
 
     An exact kernel compares all pairs of rows. Instead, a linear SVM learns from random Fourier
     features (Rahimi and Recht, 2007), whose dot products approximate exp(-gamma * distance ** 2).
-    `gamma` defaults to 1 / `n_features`, which suits features of variance 1.
+    Distances do not depend on the features' means. `gamma` defaults to 1 / number of features.
     """
-    spread = np.sqrt(2 * (gamma or 1 / n_features))
-    frequencies = np.random.default_rng(seed).normal(0, spread, (n_features, n_waves))
+    spreads = np.sqrt(2 * (gamma or 1 / len(deviations))) / np.array(deviations)[:, None]
+    frequencies = np.random.default_rng(seed).normal(0, spreads, (len(deviations), n_waves))
 
     @F.arrow_udf("array<double>")
     def fourier_features(features: pa.Array) -> pa.Array:
@@ -153,7 +155,7 @@ def fit_kernel_svm(
 
 
 def side_by_side(spark: SparkSession, fits: Sequence[Callable]) -> list:
-    """Run independent fits at the same time. Each is a long chain of jobs that leaves cores idle."""
+    """Run independent fits at the same time. Each is a chain of jobs that leaves cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
         return [future.result() for future in futures]
@@ -169,7 +171,7 @@ def _weighted_cells(df: DataFrame, label: str) -> tuple[DataFrame | None, int]:
     return _arrange(cells, ["features", "_label"], n_cells, min_rows_per_task=20_000), n_rows
 
 
-def _arrange(df: DataFrame, order: Sequence[str], n_rows: int, min_rows_per_task: int) -> DataFrame:
+def _arrange(df: DataFrame, order: Sequence, n_rows: int, min_rows_per_task: int) -> DataFrame:
     """Fix the division and order of the rows, with no more tasks than each pass can keep busy."""
     busy = min(n_rows // min_rows_per_task, df.sparkSession.sparkContext.defaultParallelism)
     n_tasks = max(busy, ceil(n_rows / MAX_ROWS_PER_TASK), 2)
@@ -203,6 +205,6 @@ def _with_vector(df: DataFrame, features: Column) -> DataFrame:
 
 def _score(model: Model, df: DataFrame, output: str, name: str) -> DataFrame:
     """Apply a model to `_vector`, asking for just one of its output columns."""
-    silent = [p for p in ("predictionCol", "rawPredictionCol", "probabilityCol") if model.hasParam(p)]
+    silent = filter(model.hasParam, ("predictionCol", "rawPredictionCol", "probabilityCol"))
     columns = {**dict.fromkeys(silent, ""), "featuresCol": "_vector", output: name}
     return model.transform(df, {model.getParam(param): value for param, value in columns.items()})

@@ -25,6 +25,7 @@ from fitwright.sources.workspace import checkpoint, materialize
 
 ROOT = "T"
 MAX_TASK_CELLS = 50_000
+MAX_SUBTREE_TASKS = 20_000
 
 _NODE_SCHEMA = "node_path string, column_no int, threshold double, class_counts array<bigint>"
 
@@ -56,7 +57,9 @@ class EntropyTree:
             *(F.count_if(as_column(label) == code).alias(name) for code, name in enumerate(classes))
         )
         root = F.lit(ROOT).alias("node_path")
-        cells, parts, limit = counts.select(root, _values(features).alias("values"), *classes), [], 1
+        cells = counts.select(root, _values(features).alias("values"), *classes)
+        # The root is never handed to a task, so no task ever holds the whole table.
+        parts, limit = [], 1
         while cells is not None:
             finished, cells = _grow_level(materialize(cells), classes, limit)
             parts, limit = parts + finished, max_task_cells
@@ -117,9 +120,12 @@ def _grow_level(
     totals = [F.sum(name) for name in classes]
     is_leaf = (F.count("*") == 1) | (F.array_max(F.array(*totals)) == sum_of(totals))
     size = F.when(is_leaf, "leaf").when(F.count("*") <= max_task_cells, "small").otherwise("large")
-    nodes = cells.groupBy("node_path").agg(F.array(*totals).alias("class_counts"), size.alias("size"))
+    class_counts = F.array(*totals).alias("class_counts")
+    nodes = cells.groupBy("node_path").agg(class_counts, size.alias("size"))
     node_bytes = F.length("node_path") + ROW_OVERHEAD_BYTES + 8 * (len(classes) + 3)
-    bytes_by_size = dict(nodes.groupBy("size").agg(F.sum(node_bytes)).collect())
+    summary = nodes.groupBy("size").agg(F.count("*"), F.sum(node_bytes)).collect()
+    n_nodes = {size: count for size, count, _ in summary}
+    bytes_by_size = {size: n_bytes for size, _, n_bytes in summary}
 
     def nodes_of(size: str) -> DataFrame:
         return nodes.where(F.col("size") == size).drop("size")
@@ -135,7 +141,7 @@ def _grow_level(
     if "small" in bytes_by_size:
         small = cells_of("small").select("node_path", "values", F.array(*classes).alias("counts"))
         # An explicit count keeps Spark from merging these small but costly partitions.
-        n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(n_nodes["small"] + 5, MAX_SUBTREE_TASKS)
         subtrees = small.repartition(n_tasks, "node_path").groupBy("node_path")
         finished.append(subtrees.applyInPandas(_grow_subtree, _NODE_SCHEMA))
     if "large" not in bytes_by_size:
@@ -152,7 +158,8 @@ def _grow_level(
     finished.append(nodes_of("large").join(splits, "node_path"))
     divided = lookup(cells, splits, "node_path", "inner", bytes_by_size["large"])
     step = _step(F.col("values"), F.col("column_no"), F.col("threshold"))
-    return finished, divided.withColumn("node_path", F.concat("node_path", step)).select(cells.columns)
+    children = divided.withColumn("node_path", F.concat("node_path", step))
+    return finished, children.select(cells.columns)
 
 
 def _grow_subtree(cells: pd.DataFrame) -> pd.DataFrame:

@@ -76,7 +76,7 @@ def best_splits(counts: DataFrame, contest: str, n_classes: int) -> DataFrame:
     right = F.zip_with(whole, left, lambda total, part: total - part)
     saved_bits = bits_of(whole, n_rows) - bits_of(left, n_left) - bits_of(right, n_rows - n_left)
     midpoint = F.col("previous") / 2 + F.col("value") / 2
-    # Between two adjacent doubles the midpoint can round up to the higher one.
+    # Between two adjacent doubles the computed midpoint may be the higher one.
     threshold = F.when(midpoint < F.col("value"), midpoint).otherwise(F.col("previous"))
     candidates = (
         running_totals(counts, series, "value", count_columns(n_classes))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitwright.models.classifiers import Forest
 from fitwright.operators.encoding import Levels, OneHot
 from fitwright.operators.scaling import Scaler, fit_fill
-from fitwright.operators.selection import require_columns
+from fitwright.operators.selection import columns_of_kind, feature_columns, require_columns
 from fitwright.sources.small_tables import small_table
 from fitwright.sources.workspace import ResultFolder
 
@@ -27,8 +27,10 @@ class TableFeatures:
     one_hot: OneHot
 
     @classmethod
-    def fit(cls, df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> "TableFeatures":
-        """Learn the means of the numeric columns and the levels of the text columns."""
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "TableFeatures":
+        """Learn the means of the numeric columns and the levels of all others."""
+        numeric = [name for name in columns_of_kind(df, "numeric") if name in columns]
+        text = [name for name in columns if name not in numeric]
         one_hot = OneHot(Levels.fit(df, text))
         if one_hot.width > MAX_INDICATORS:
             widest = max(text, key=one_hot.levels.n_levels)
@@ -36,7 +38,7 @@ class TableFeatures:
         return cls(fit_fill(df, "mean", numeric), one_hot)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add `features`. Gaps and unseen texts never drop a row, but an absent column is refused."""
+        """Add `features`. Gaps and unseen texts drop no row, but an absent column is refused."""
         require_columns(df, [*self.fills.scales, *self.one_hot.levels.columns])
         numbers = [F.nvl(self.fills.column(name), F.lit(0.0)) for name in self.fills.scales]
         parts = [part.cast("array<double>") for part in (F.array(*numbers), F.col("features"))]
@@ -52,18 +54,11 @@ class TableForest:
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        id_columns: Sequence[str],
-        numeric: Sequence[str],
-        text: Sequence[str],
-        label: str,
-        n_classes: int,
-        **forest_options,
+        cls, train: DataFrame, id_columns: Sequence[str], label: str, n_classes: int, **options
     ) -> "TableForest":
-        """Fit the features and then the forest. `forest_options` go to `Forest.fit`."""
-        features = TableFeatures.fit(train, numeric, text)
-        forest = Forest.fit(features.transform(train), id_columns, label, n_classes, **forest_options)
+        """Learn from all columns but the ids and the label. `options` go to `Forest.fit`."""
+        features = TableFeatures.fit(train, feature_columns(train, label, exclude=id_columns))
+        forest = Forest.fit(features.transform(train), id_columns, label, n_classes, **options)
         return cls(features, forest)
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:

@@ -128,7 +128,7 @@ def cross_entropy(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
     return np.log(totals) - own_scores, slope
 
 
-def uniform_start(rng: np.random.Generator, shape: tuple[int, ...], gain: float = 1.0) -> np.ndarray:
+def uniform_start(rng: np.random.Generator, shape: tuple[int, ...], gain: float) -> np.ndarray:
     """Random weights within gain / sqrt(inputs per output) of zero."""
     bound = gain / np.sqrt(np.prod(shape[1:]))
     return rng.uniform(-bound, bound, shape)

@@ -7,8 +7,9 @@ import numpy as np
 
 from fitwright.networks.replica import unflatten
 from fitwright.networks.training import Measure, Progress, Trainer
+from fitwright.sources.files import find_paths
 from fitwright.sources.weights import load_weights, weights_table
-from fitwright.sources.workspace import ResultFolder, find_paths
+from fitwright.sources.workspace import ResultFolder
 
 # The tensor names of the three rows of a training state: weights and the optimizer's moments.
 _STATE_PREFIXES = ("", "first_moment.", "second_moment.")

@@ -93,7 +93,7 @@ def attention_table(
     keep: Sequence[str],
     layers: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Rows of layer_no, query_pos, key_pos and attention, by default for the first and last block."""
+    """Rows of layer_no, query_pos, key_pos and attention; by default the first and last block's."""
     layers = sorted(set(layers or (0, network.n_layers - 1)))
 
     def compute(trip: Pass, batch: Arrays) -> Arrays:

@@ -77,7 +77,8 @@ class TableNetwork:
             wanted = {"label": as_column(self.label)}
         else:
             wanted = {"targets": _scaled_array(self.targets)}
-        return df.withColumns({"numbers": _scaled_array(self.inputs), "codes": self._codes(), **wanted})
+        inputs = {"numbers": _scaled_array(self.inputs), "codes": self._codes()}
+        return df.withColumns(inputs | wanted)
 
     def with_scaling(self, weights: Weights) -> Weights:
         """The weights and the scaling statistics, which is what `stored` expects."""
@@ -85,7 +86,8 @@ class TableNetwork:
         for prefix, scaler in (("input", self.inputs), ("target", self.targets)):
             if scaler.scales:
                 _, means, deviations = zip(*scaler.scales.values())
-                tensors |= {f"{prefix}.mean": np.array(means), f"{prefix}.std": np.array(deviations)}
+                tensors[f"{prefix}.mean"] = np.array(means)
+                tensors[f"{prefix}.std"] = np.array(deviations)
         return tensors
 
     def estimate(self, df: DataFrame, weights: Weights, keep: Sequence[str]) -> DataFrame:
@@ -126,12 +128,9 @@ class TableNetwork:
 
 def stored_scaler(weights: Weights, prefix: str, columns: Sequence[str]) -> Scaler:
     """The standardization of `columns` that the tensors `<prefix>.mean` and `.std` hold."""
-    return Scaler(
-        {
-            name: Scale(None, float(weights[f"{prefix}.mean"][i]), float(weights[f"{prefix}.std"][i]))
-            for i, name in enumerate(columns)
-        }
-    )
+    means, deviations = (weights.get(f"{prefix}.{part}", ()) for part in ("mean", "std"))
+    scales = zip(columns, means, deviations, strict=True)
+    return Scaler({name: Scale(None, float(mean), float(std)) for name, mean, std in scales})
 
 
 def _part_of(scales: Mapping[str, Scale], columns: Sequence[str]) -> Scaler:

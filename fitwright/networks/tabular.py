@@ -55,12 +55,12 @@ class TabularNetwork(Network):
         """The function between two layers."""
 
     def _embed(self, trip: Pass, batch: Arrays) -> np.ndarray:
-        lookups = [(f"embed.{name}", batch["codes"][:, i]) for i, name in enumerate(self.categories)]
+        lookups = list(zip((f"embed.{name}" for name in self.categories), batch["codes"].T))
 
         def back(slope):
-            starts = range(self.n_numbers, slope.shape[1], self.embedding_width)
-            for (name, codes), start in zip(lookups, starts):
-                np.add.at(trip.gradients[name], codes, slope[:, start : start + self.embedding_width])
+            by_category = slope[:, self.n_numbers :].reshape(len(slope), -1, self.embedding_width)
+            for number, (name, codes) in enumerate(lookups):
+                np.add.at(trip.gradients[name], codes, by_category[:, number])
 
         trip.on_way_back(back)
         parts = [batch["numbers"], *(trip.weights[name][codes] for name, codes in lookups)]

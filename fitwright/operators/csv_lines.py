@@ -28,14 +28,19 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     of fields, or for a field that is not written as its type.
     """
     line = without_carriage_return("raw_line")
-    skip_reason = F.when(F.col("line_no") == 1, "header").when(F.nvl(line, F.lit("")) == "", "blank")
-    split = lines.select("*", skip_reason.alias("_skip_reason"), _once(record_fields(line), "_fields"))
-    split = split.withColumns(dict(zip(schema.names, elements("_fields", len(schema)))))
+    is_blank = line.isNull() | (line == "")
+    skip_reason = F.when(F.col("line_no") == 1, "header").when(is_blank, "blank")
+    split = (
+        lines.withColumn("_skip_reason", skip_reason)
+        .select("*", _once(record_fields(line), "_fields"))
+        .withColumns(dict(zip(schema.names, elements("_fields", len(schema)))))
+    )
 
     fault = F.when(F.col("_fields").isNull(), "broken_quoting")
     fault = fault.when(F.size("_fields") != len(schema), "wrong_field_count")
     for field in schema:
-        fault = fault.when(~fits_type(field.name, field.dataType.simpleString()), f"bad_{field.name}")
+        fits = fits_type(field.name, field.dataType.simpleString())
+        fault = fault.when(~fits, f"bad_{field.name}")
     judged = split.select("*", _once(F.coalesce("_skip_reason", fault), "reason"))
 
     is_accepted = F.col("reason").isNull()

@@ -23,7 +23,7 @@ def embed_categories(
     parts = [F.array(*map(as_column, numbers)).cast("array<double>")]
     embedded = df
     for number, (column, table) in enumerate(vectors.items()):
-        entries = table.select(F.col("code").alias(column), F.col("vector").alias(f"_vector{number}"))
+        entries = table.select("code", "vector").toDF(column, f"_vector{number}")
         embedded = lookup(embedded, entries, column, "inner")
         parts.append(F.col(f"_vector{number}"))
     return embedded.select(*map(as_column, df.columns), F.concat(*parts).alias(name))

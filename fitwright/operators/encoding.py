@@ -68,7 +68,7 @@ class Levels:
                 codes[name + suffix] = place_in(self._inlined[name], name)
                 continue
             entries = self._entries(name).select(
-                F.col("level_text").alias(name),
+                F.col("level_text").cast(df.schema[name].dataType).alias(name),
                 F.col("level_code").alias(f"_code{number}"),
                 F.col("n_rows").alias("_n_rows"),
             )
@@ -157,14 +157,20 @@ class OneHot:
         return encoded.select(*map(as_column, df.columns), indicators.alias(name))
 
     def as_columns(self, df: DataFrame, max_width: int = MAX_DENSE_INDICATORS) -> DataFrame:
-        """The wide form: replace the columns by one 0/1 column per indicator, put at the end."""
+        """The wide form: replace the columns by one 0/1 column per indicator, put at the end.
+
+        Spark ignores case in column names, so a name that is taken gets its slot appended.
+        """
         if self.width > max_width:
             raise ValueError(f"{self.width:,} indicators are too many for columns; use as_slots")
-        flags = [
-            as_column(row.column_name).eqNullSafe(row.level_text).cast("int").alias(row.indicator_name)
-            for row in sorted(self.indicators().collect())
-        ]
-        return df.select(*(as_column(n) for n in df.columns if n not in self.levels.columns), *flags)
+        kept = [name for name in df.columns if name not in self.levels.columns]
+        taken, flags = {name.lower() for name in kept}, []
+        for slot, column, text, name in sorted(self.indicators().collect()):
+            while name.lower() in taken:
+                name = f"{name}_{slot}"
+            taken.add(name.lower())
+            flags.append(as_column(column).eqNullSafe(text).cast("int").alias(name))
+        return df.select(*map(as_column, kept), *flags)
 
     def _place(self, code_column: str) -> Column:
         return as_column(code_column) - int(self.drop_first)

@@ -76,7 +76,10 @@ def running_averages(
     handovers = blocks.where(age == block_size - 1).select(
         *keys, (block + 1).alias("_block"), F.struct(*averages).alias("_handover")
     )
-    inherited = {n: F.nvl(F.pow(decay, age + 1) * F.col("_handover")[n], F.lit(0.0)) for n in averages}
-    return blocks.join(handovers, [*keys, "_block"], "left").select(
-        *df.columns, *((F.col(name) + inherited[name]).alias(name) for name in averages)
-    )
+
+    def with_handover(name: str) -> Column:
+        inherited = F.pow(decay, age + 1) * F.col("_handover")[name]
+        return (F.col(name) + F.nvl(inherited, F.lit(0.0))).alias(name)
+
+    joined = blocks.join(handovers, [*keys, "_block"], "left")
+    return joined.select(*df.columns, *map(with_handover, averages))

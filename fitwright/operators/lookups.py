@@ -51,7 +51,7 @@ def lookup(
 
 def keep_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """The rows of `df` whose key occurs in `keys`."""
-    return lookup(df, keys.select(as_column(on)).distinct(), on, "left_semi")
+    return lookup(df, keys.select(as_column(on)), on, "left_semi")
 
 
 def attach_columns(df: DataFrame, other: DataFrame, id_columns: Sequence[str]) -> DataFrame:

@@ -37,7 +37,8 @@ def medians(
         counts = sorted(buckets.agg(F.count("*"), F.min("value"), F.max("value")).collect())
         for number, search in enumerate(unfinished):
             search.narrow([row[2:] for row in counts if row.column_no == number])
-        unfinished, bucketed = [search for search in unfinished if not search.is_done], _within_range
+        unfinished = [search for search in unfinished if not search.is_done]
+        bucketed = _within_range
     return {search.column: search.median for search in searches}
 
 

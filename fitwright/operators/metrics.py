@@ -66,8 +66,12 @@ def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     correct = F.when(F.col("true_class") == F.col("predicted_class"), n).otherwise(none)
 
     def share(label: str, true: Column, predicted: Column, both: Column) -> Column:
-        named = {"label": F.col(label), "support": true, "n_predicted": predicted, "n_correct": both}
-        return F.struct(*(value.alias(name) for name, value in named.items()))
+        return F.struct(
+            F.col(label).alias("label"),
+            true.alias("support"),
+            predicted.alias("n_predicted"),
+            both.alias("n_correct"),
+        )
 
     shares = F.array(share("true_class", n, none, correct), share("predicted_class", none, n, none))
     totals = [F.sum(name).alias(name) for name in ("support", "n_predicted", "n_correct")]

@@ -1,7 +1,7 @@
 """Operators that depend on a total order, without ever sorting a table or a group in one task."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from fitwright.functions.values import ColumnOrName, as_column
 from fitwright.sources.small_tables import collect_at_most, small_table
 from fitwright.sources.workspace import materialize
 
+MAX_MERGED_ROWS = 100_000
 # monotonically_increasing_id keeps a row's place in its partition in the lower 33 bits.
 _PLACE_BITS = 33
 _MAX_SPANS = 1_000_000
@@ -20,13 +21,17 @@ def top_k(
 ) -> DataFrame:
     """The first `k` rows in an order that breaks all ties; all rows, sorted, if `k` is None.
 
-    `rank` names a column that numbers them from 1. Each task passes on only its own first `k`.
+    `rank` names a column that numbers them from 1. Each task passes on only its own first `k`,
+    unless `k` is too large for one task to merge them. Then all rows are sorted across the cluster.
     """
-    if k is None:
-        return number_rows(df, order_by, rank, start=1) if rank else df.orderBy(*order_by)
-    first = df.orderBy(*order_by).limit(k)
-    # A sorted limit ends as one partition of at most k rows, whose ids count from 0.
-    return first.withColumn(rank, F.monotonically_increasing_id() + 1) if rank else first
+    name = rank or "_rank"
+    if k is not None and k <= MAX_MERGED_ROWS:
+        first = df.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
+        ranked = first.withColumn(name, F.monotonically_increasing_id() + 1)
+    else:
+        ranked = number_rows(df, order_by, name, start=1)
+        ranked = ranked if k is None else ranked.where(F.col(name) <= k)
+    return ranked if rank else ranked.orderBy(name).drop(name)
 
 
 def cap_rows(df: DataFrame, n_rows: int, order_by: Sequence[ColumnOrName], rank: str) -> DataFrame:
@@ -76,7 +81,7 @@ def number_rows(
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_block", F.shiftright("_place", _PLACE_BITS))
     span_keys = ["_block", *within]
-    spans = placed.groupBy(*span_keys).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    spans = placed.groupBy(*span_keys).agg(F.min("_place").alias("_first"), F.count("*"))
 
     numbered, shifts = Counter(), []
     for block, *group, first, size in sorted(collect_at_most(spans, _MAX_SPANS, "sorted ranges")):
@@ -109,8 +114,9 @@ def running_totals(
         ordered = Window.partitionBy(*partition).orderBy(order_by)
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = [F.nvl(F.sum(name).over(earlier), F.lit(0)) for name in counts]
         return F.struct(
-            F.array(*(F.nvl(F.sum(name).over(earlier), F.lit(0)) for name in counts)).alias("before"),
+            F.array(*before).alias("before"),
             F.array(*(F.sum(name).over(whole) for name in counts)).alias("total"),
             F.max(order_by).over(earlier).alias("previous"),
             F.count("*").over(whole).alias("n_rows"),

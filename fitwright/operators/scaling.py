@@ -55,7 +55,7 @@ class Scaler:
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
         """Restore what `to_table` gave."""
-        rows = sorted(collect_at_most(table, _MAX_COLUMNS, "columns"), key=lambda row: row.column_no)
+        rows = collect_at_most(table.orderBy("column_no"), _MAX_COLUMNS, "columns")
         return cls({row.column_name: Scale(row.fill, row.offset, row.divisor) for row in rows})
 
 

@@ -10,6 +10,7 @@ from fitwright.functions.vectors import array_literal
 from fitwright.operators.medians import medians
 from fitwright.operators.selection import (
     columns_of_kind,
+    drop_missing,
     is_complete,
     is_present,
     kind_of,
@@ -66,8 +67,8 @@ def group_volatility(df: DataFrame, keys: Sequence[str], value: str, count: str)
     """Per non-null key, the `count` of finite values and their sample deviation, `volatility`."""
     level = finite(value)
     return (
-        df.dropna(subset=list(keys))
-        .groupBy(*keys)
+        drop_missing(df, keys)
+        .groupBy(*map(as_column, keys))
         .agg(F.count(level).alias(count), sample_deviation(level).alias("volatility"))
     )
 

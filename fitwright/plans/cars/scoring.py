@@ -48,7 +48,9 @@ def car_price_scoring(
     return results.write("predictions", estimates.withColumnsRenamed(ESTIMATE_NAMES))
 
 
-def car_seller_scoring(spark: SparkSession, source: str, *, weights: str | None = None) -> DataFrame:
+def car_seller_scoring(
+    spark: SparkSession, source: str, *, weights: str | None = None
+) -> DataFrame:
     """Predict every car's seller type, or null if it lacks an input."""
     tensors = load_weights(read_weights(spark, source, weights), CLASSIFIER)
     model = TableNetwork.stored(tensors, NUMBERS, CLASSIFIER_CATEGORIES)

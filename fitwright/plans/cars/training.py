@@ -11,7 +11,12 @@ from fitwright.networks.checkpoints import Checkpoints
 from fitwright.networks.scoring import classify
 from fitwright.networks.table_network import TableNetwork
 from fitwright.networks.training import Schedule, Trainer
-from fitwright.operators.metrics import confusion_counts, confusion_matrix, macro_f1, name_predictions
+from fitwright.operators.metrics import (
+    confusion_counts,
+    confusion_matrix,
+    macro_f1,
+    name_predictions,
+)
 from fitwright.operators.selection import is_complete
 from fitwright.operators.splitting import TRAIN, in_split, stratified_split, train_test_split
 from fitwright.plans.cars.samples import (
@@ -149,7 +154,8 @@ def _regression_problem(
 
 def _with_macro_f1(history: DataFrame, n_classes: int) -> DataFrame:
     keys = ["epoch_no", "stage"]
-    counts = history.select(*keys, F.posexplode("confusion").alias("cell", "n_samples")).withColumns(
+    cells = history.select(*keys, F.posexplode("confusion").alias("cell", "n_samples"))
+    counts = cells.withColumns(
         {
             "true_class": F.floor(F.col("cell") / n_classes).cast("int"),
             "predicted_class": F.col("cell") % n_classes,

@@ -48,7 +48,9 @@ def flower_boosted_trees(
     """Classify species with gradient-boosted trees. Writes `predictions` and test `accuracy`."""
     flowers = _split_flowers(spark, source, test_size, seed)
     train = flowers.where(in_split(TRAIN))
-    model = fit_boosted_trees(train, "species_code", N_SPECIES, n_trees, max_depth, learning_rate, seed)
+    model = fit_boosted_trees(
+        train, "species_code", N_SPECIES, n_trees, max_depth, learning_rate, seed
+    )
     results = ResultFolder.open(spark, output, "flower_boosted_trees")
     return _report(model.predict(spread(flowers), "predicted_code"), results)
 
@@ -65,7 +67,9 @@ def flower_entropy_forest(
     """Classify species with a forest of entropy trees. Writes `predictions` and test `accuracy`."""
     flowers = _split_flowers(spark, source, test_size, seed)
     train = flowers.where(in_split(TRAIN))
-    forest = Forest.fit(train, ["flower_id"], "species_code", N_SPECIES, n_trees, "entropy", seed=seed)
+    forest = Forest.fit(
+        train, ["flower_id"], "species_code", N_SPECIES, n_trees, impurity="entropy", seed=seed
+    )
     results = ResultFolder.open(spark, output, "flower_entropy_forest")
     return _report(forest.predict(spread(flowers), "predicted_code"), results)
 
@@ -80,5 +84,6 @@ def _split_flowers(spark: SparkSession, source: str, test_size: float, seed: int
 def _report(predicted: DataFrame, results: ResultFolder) -> DataFrame:
     columns = ["flower_id", "species_code", "split", "predicted_code"]
     stored = results.write("predictions", predicted.select(*columns))
-    results.write("accuracy", accuracy(stored.where(in_split(TEST)), "species_code", "predicted_code"))
+    tested = stored.where(in_split(TEST))
+    results.write("accuracy", accuracy(tested, "species_code", "predicted_code"))
     return stored

@@ -61,7 +61,8 @@ def fruit_class_weights(spark: SparkSession, source: str) -> DataFrame:
     """Count the images of each class and derive its inverse-frequency loss weight."""
     weights = class_weights(read_table(spark, source, "fruit_images"), "class_code")
     named = with_name(weights, read_code_list(spark, source, "fruit"), "class_code", "class_name")
-    return named.select("class_code", "class_name", F.col("n_rows").alias("n_images"), "class_weight")
+    n_images = F.col("n_rows").alias("n_images")
+    return named.select("class_code", "class_name", n_images, "class_weight")
 
 
 def fruit_stratified_split(

@@ -30,7 +30,9 @@ def name_fruit(images: DataFrame, model_name: str, tensors: Weights, names: Data
     return named.select("image_id", "predicted_code", "predicted_name", "probability")
 
 
-def fruit_conv_features(spark: SparkSession, source: str, *, weights: str | None = None) -> DataFrame:
+def fruit_conv_features(
+    spark: SparkSession, source: str, *, weights: str | None = None
+) -> DataFrame:
     """Extract a feature vector from every whole image with the pooled network, less its head."""
     tensors = load_weights(read_weights(spark, source, weights), POOLED)
     images = read_spread(spark, source, "fruit_images").where(is_whole())
@@ -59,14 +61,14 @@ def fruit_checkpoint_evaluation(
     stored = read_weights(spark, source, weights)
     images = read_spread(spark, source, "fruit_images").where(is_whole() & has_class())
     labelled = images.withColumnRenamed("class_code", "label")
-    scored = [
-        classify(labelled, network, load_weights(stored, name), ["label"], labelled=True).withColumn(
-            "model_name", F.lit(name)
-        )
-        for name, network in NETWORKS.items()
-    ]
+
+    def scored_by(name: str) -> DataFrame:
+        tensors = load_weights(stored, name)
+        scored = classify(labelled, NETWORKS[name], tensors, ["label"], labelled=True)
+        return scored.withColumn("model_name", F.lit(name))
+
     losses = class_weighted_loss(
-        reduce(DataFrame.unionByName, scored),
+        reduce(DataFrame.unionByName, map(scored_by, NETWORKS)),
         label="label",
         prediction="predicted_code",
         probability="true_probability",

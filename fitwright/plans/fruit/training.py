@@ -49,7 +49,8 @@ def train_fruit_network(
     split = stratified_split(usable, ["image_id"], "class_code", 0.7, seed, index=labels)
     network = replace(NETWORKS[model_name], class_weights=_weights_by_class(labels))
     schedule = Schedule(epochs, batch_size, learning_rate, max_steps=max_steps, seed=seed)
-    trainer = Trainer(network, split.withColumn("label", F.col("class_code")), ["image_id"], schedule)
+    examples = split.withColumn("label", F.col("class_code"))
+    trainer = Trainer(network, examples, ["image_id"], schedule)
     trained = trainer.fit()
 
     results.write("history", trained.history_table(spark).drop("confusion"))

@@ -1,15 +1,14 @@
 """From the raw price feed to stored tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.values import is_finite, month_of, parse_date
 from fitwright.plans.funds.bars import BAR_KEYS, BAR_RECENCY, bar_fault, usable_bars
+from fitwright.sources.files import find_paths
 from fitwright.sources.merged_table import MergedTable, delivery_tag
 from fitwright.sources.tables import read_table
-from fitwright.sources.workspace import ResultFolder, materialize, find_paths
+from fitwright.sources.workspace import ResultFolder, materialize
 
 CURRENT_BAR_SCHEMA = """
     fund_symbol string, price_date date, open_price double, high_price double, low_price double,
@@ -31,7 +30,8 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
     is_loaded = F.col("status") == "loaded"
     loaded = rows.where(is_loaded).withColumn("price_date", parse_date("price_date"))
     writer = loaded.select(*raw.columns, "price_month").write.partitionBy("price_month")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(results.path("prices"))
+    only_these_months = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    only_these_months.parquet(results.path("prices"))
     results.write("quarantine", rows.where(~is_loaded))
 
     lacking_close = F.when(is_finite("close_price"), 0).otherwise(F.col("n_rows"))
@@ -62,7 +62,7 @@ def merge_price_deliveries(spark: SparkSession, inbox: str, output: str | None =
 
 
 def current_bars(results: ResultFolder) -> MergedTable:
-    """The table of current bars in a job's output folder. A merge rewrites the months it touches."""
+    """The table of current bars in an output folder. A merge rewrites the months it touches."""
     path, month = results.path("current_bars"), month_of("price_date")
     return MergedTable(results.spark, path, CURRENT_BAR_SCHEMA, BAR_KEYS, BAR_RECENCY, month)
 

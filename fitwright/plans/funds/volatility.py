@@ -1,17 +1,17 @@
 """Which funds move the most. Volatility is the sample deviation of closing prices, not returns."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.functions.values import month_of, parse_date
+from fitwright.functions.values import finite, month_of, parse_date
 from fitwright.operators.lookups import lookup
-from fitwright.operators.ordering import latest_per_key, top_k, top_k_per_group
-from fitwright.operators.scaling import fit_min_max
-from fitwright.operators.selection import filter_date_range, null_non_finite
+from fitwright.operators.ordering import latest_per_key, top_k_per_group
+from fitwright.operators.selection import filter_date_range, series_for
 from fitwright.operators.statistics import group_volatility
 from fitwright.plans.funds.bars import BAR_KEYS, BAR_RECENCY, PRICE_COLUMNS, usable_bars
 from fitwright.sources.tables import read_table
-from fitwright.sources.workspace import ResultFolder, checkpoint, materialize
+from fitwright.sources.workspace import ResultFolder, checkpoint
+from fitwright.workflows.screening import most_volatile_first, rank_by_volatility, volatility_screen
 
 START, END = "2021-10-01", "2021-11-01"
 
@@ -34,9 +34,8 @@ def fund_volatility_screen(
     raw = read_table(spark, source, "fund_prices")
     results.write("quarantine", raw.where(parse_date("price_date").isNull()))
 
-    leaders = _bars_of_leaders(_bars_between(raw, start, end), n_funds)
-    chosen = materialize(leaders.select("feed_id", *BAR_KEYS, *PRICE_COLUMNS, "volume"))
-    scaled = fit_min_max(chosen, PRICE_COLUMNS).transform(chosen)
+    bars = raw.select("feed_id", *BAR_KEYS, *PRICE_COLUMNS, "volume")
+    scaled = volatility_screen(bars, *BAR_KEYS, "close_price", PRICE_COLUMNS, start, end, n_funds)
     results.write_csv("scaled_prices", scaled)
     return scaled
 
@@ -45,16 +44,28 @@ def top_fund_close_series(
     spark: SparkSession, source: str, *, start: str = START, end: str = END, n_funds: int = 10
 ) -> DataFrame:
     """List the unscaled closing prices of the most volatile funds, for a chart over time."""
-    bars = _bars_between(read_table(spark, source, "fund_prices"), start, end)
-    rank = F.col("fund_rank").cast("int")
-    return _bars_of_leaders(bars, n_funds).select(rank, *BAR_KEYS, "feed_id", "close_price")
+    bars = _bars_between(spark, source, start, end)
+    ranked = rank_by_volatility(bars, "fund_symbol", "close_price", n_funds)
+    leaders = checkpoint(ranked.select("fund_symbol", F.col("rank").cast("int").alias("fund_rank")))
+    chosen = lookup(bars, leaders, "fund_symbol", "inner")
+    return chosen.select("fund_rank", *BAR_KEYS, "feed_id", "close_price")
+
+
+def fund_close_series(
+    spark: SparkSession, source: str, *, symbol: str, start: str = START, end: str = END
+) -> DataFrame:
+    """List the unscaled closing prices of the fund `symbol`, for a chart of its own."""
+    bars = _bars_between(spark, source, start, end)
+    return series_for(bars, "fund_symbol", symbol, "price_date", "close_price")
 
 
 def fund_volatility_ranking(
     spark: SparkSession, source: str, *, start: str = START, end: str = END
 ) -> DataFrame:
     """Rank every fund by its volatility in a date range. Repeats and corrections all count."""
-    return _ranked_funds(_bars_between(read_table(spark, source, "fund_prices"), start, end), None)
+    bars = _bars_between(spark, source, start, end)
+    ranked = rank_by_volatility(bars, "fund_symbol", "close_price")
+    return ranked.withColumnsRenamed({"n_values": "n_prices", "rank": "fund_rank"})
 
 
 def fund_monthly_volatility_leaders(
@@ -65,27 +76,11 @@ def fund_monthly_volatility_leaders(
     bars = latest_per_key(usable_bars(raw), BAR_KEYS, BAR_RECENCY)
     months = bars.withColumn("price_month", month_of("price_date"))
     funds = group_volatility(months, ["price_month", "fund_symbol"], "close_price", "n_days")
-    leaders = top_k_per_group(
-        funds.where(F.col("n_days") >= 2), ["price_month"], _most_volatile(), n_funds, "fund_rank"
-    )
+    moving, order = funds.where(F.col("n_days") >= 2), most_volatile_first("fund_symbol")
+    leaders = top_k_per_group(moving, ["price_month"], order, n_funds, "fund_rank")
     return leaders.select("price_month", "fund_rank", "fund_symbol", "n_days", "volatility")
 
 
-def _most_volatile() -> list[Column]:
-    # Rounding keeps the order from hanging on the last bits of a distributed sum.
-    return [F.round("volatility", 6).desc_nulls_last(), F.col("fund_symbol")]
-
-
-def _bars_between(raw: DataFrame, start: str, end: str) -> DataFrame:
-    named = raw.where(F.col("fund_symbol").isNotNull())
-    return null_non_finite(filter_date_range(named, "price_date", start, end))
-
-
-def _ranked_funds(bars: DataFrame, n_funds: int | None) -> DataFrame:
-    funds = group_volatility(bars, ["fund_symbol"], "close_price", "n_prices")
-    return top_k(funds, _most_volatile(), n_funds, rank="fund_rank")
-
-
-def _bars_of_leaders(bars: DataFrame, n_funds: int) -> DataFrame:
-    leaders = checkpoint(_ranked_funds(bars, n_funds).select("fund_symbol", "fund_rank"))
-    return lookup(bars, leaders, "fund_symbol", "inner")
+def _bars_between(spark: SparkSession, source: str, start: str, end: str) -> DataFrame:
+    bars = filter_date_range(read_table(spark, source, "fund_prices"), "price_date", start, end)
+    return bars.withColumn("close_price", finite("close_price"))

@@ -52,7 +52,8 @@ def listing_csv_ingest(spark: SparkSession, source: str, output: str | None = No
     parsed = parse_listings(read_spread(spark, source, "listing_lines"))
     results.write("unexpected_headers", mismatched_headers(parsed, names))
     results.write("quarantine", rejected_lines(parsed))
-    results.write("line_counts", parsed.groupBy("status", "reason").agg(F.count("*").alias("n_lines")))
+    line_counts = parsed.groupBy("status", "reason").agg(F.count("*").alias("n_lines"))
+    results.write("line_counts", line_counts)
     return results.write("listings", accepted_lines(parsed).select("line_id", *names))
 
 

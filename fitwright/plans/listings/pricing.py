@@ -63,7 +63,8 @@ def listing_price_prediction(
     trained = Trainer(model.network, narrow, ["sample_id"], schedule).fit()
     results.write("history", trained.history_table(spark).drop("accuracy", "confusion"))
     results.write("levels", levels.table)
-    results.write("weights", weights_table(spark, "listing_price", model.with_scaling(trained.weights)))
+    tensors = model.with_scaling(trained.weights)
+    results.write("weights", weights_table(spark, "listing_price", tensors))
 
     # Estimates stay within the prices seen in training, so absurd inputs cannot overflow them.
     low, high = train.agg(F.min("log_price"), F.max("log_price")).first()

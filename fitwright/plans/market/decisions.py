@@ -3,28 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.models.comparison import MODEL_NAMES, compare_classifiers
 from fitwright.models.entropy_tree import EntropyTree
-from fitwright.operators.encoding import Levels
-from fitwright.operators.selection import drop_missing, feature_columns
-from fitwright.operators.splitting import train_test_split
 from fitwright.sources.tables import read_table
 from fitwright.sources.workspace import ResultFolder
+from fitwright.workflows.comparison import MODEL_NAMES, CodedTable, compare_classifiers
+
+TARGET, IDS = "decision", ("day_id",)
 
 
 def market_label_encoding(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Drop incomplete days and replace each text by its code in sorted order. Writes `levels`."""
-    days, levels = _encoded_days(spark, source)
-    ResultFolder.open(spark, output, "market_label_encoding").write("levels", levels.table)
-    return days
+    days = CodedTable.of(read_table(spark, source, "market_days"), TARGET, IDS)
+    ResultFolder.open(spark, output, "market_label_encoding").write("levels", days.levels.table)
+    return days.rows.withColumns({name: F.col(name).cast("int") for name in days.levels.columns})
 
 
 def market_tree_export(spark: SparkSession, source: str) -> DataFrame:
     """Grow the entropy tree on all complete days and list its nodes."""
-    days, levels = _encoded_days(spark, source)
-    tree = EntropyTree.fit(days, _weather(days), "decision", levels.n_levels("decision"))
-    columns = ["node_path", "feature", "threshold", "entropy", "n_days", "majority", "n_majority"]
-    return _named_nodes(tree, levels).select(*columns)
+    days = CodedTable.of(read_table(spark, source, "market_days"), TARGET, IDS)
+    tree = EntropyTree.fit(days.rows, days.features, TARGET, days.n_classes)
+    n_days = F.col("n_rows").alias("n_days")
+    return days.named_nodes(tree).select(
+        "node_path", "feature", "threshold", "entropy", n_days, "majority", "n_majority"
+    )
 
 
 def market_classifier_comparison(
@@ -40,32 +41,6 @@ def market_classifier_comparison(
 
     Returns every day with each model's decision. Writes their test `accuracy` and `tree_nodes`.
     """
-    days, levels = _encoded_days(spark, source)
-    split = train_test_split(days, ["day_id"], test_size=test_size, seed=seed)
-    n_classes = levels.n_levels("decision")
-    comparison = compare_classifiers(
-        split, ["day_id"], _weather(days), "decision", n_classes, n_trees, seed
-    )
+    days = read_table(spark, source, "market_days")
     results = ResultFolder.open(spark, output, "market_classifier_comparison")
-    results.write("accuracy", comparison.test_accuracy())
-    results.write("tree_nodes", _named_nodes(comparison.tree, levels))
-
-    texts = {"decision": "decision"} | {f"{name}_decision": f"{name}_code" for name in MODEL_NAMES}
-    decoded = levels.decode(comparison.predictions, "decision", texts)
-    return decoded.select("day_id", "decision", "split", *(f"{n}_decision" for n in MODEL_NAMES))
-
-
-def _encoded_days(spark: SparkSession, source: str) -> tuple[DataFrame, Levels]:
-    days = drop_missing(read_table(spark, source, "market_days"))
-    levels = Levels.fit(days)
-    as_integers = {name: F.col(name).cast("int") for name in levels.columns}
-    return levels.encode(days).withColumns(as_integers), levels
-
-
-def _weather(days: DataFrame) -> list[str]:
-    return feature_columns(days, "decision", exclude=["day_id"])
-
-
-def _named_nodes(tree: EntropyTree, levels: Levels) -> DataFrame:
-    nodes = tree.to_table().withColumnRenamed("n_rows", "n_days")
-    return levels.decode(nodes, "decision", {"majority": "majority_code"})
+    return compare_classifiers(days, TARGET, IDS, results, MODEL_NAMES, test_size, n_trees, seed)

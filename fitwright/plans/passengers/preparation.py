@@ -1,33 +1,19 @@
 """From a raw passenger table to a numeric one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fitwright.functions.values import map_values
-from fitwright.operators.encoding import Levels, OneHot
-from fitwright.operators.scaling import impute
-from fitwright.operators.selection import columns_of_kind, drop_missing
+from fitwright.operators.encoding import Levels
 from fitwright.sources.csv_files import read_csv
-from fitwright.sources.small_tables import small_table
 from fitwright.sources.tables import read_table, table_path
-from fitwright.sources.workspace import ResultFolder, materialize
+from fitwright.sources.workspace import ResultFolder
+from fitwright.workflows.preparation import clean_table, encode_table
 
-METHODS = ("drop", "median", "mean")
 SEX_CODES = {"male": 0, "female": 1}
-SHAPES_SCHEMA = """
-    n_rows_before bigint, n_columns_before bigint, n_rows_after bigint, n_columns_after bigint"""
 
 
 def clean_passengers(passengers: DataFrame, method: str) -> DataFrame:
-    """Drop incomplete rows or fill numeric gaps, and then recode sex. Text is never filled."""
-    if method not in METHODS:
-        raise ValueError(f"method must be one of {', '.join(METHODS)}, not {method!r}")
-    numeric = columns_of_kind(passengers, "numeric", exclude=["passenger_id"])
-    if method == "drop":
-        whole = drop_missing(passengers).withColumns({n: F.col(n).cast("double") for n in numeric})
-    else:
-        whole = impute(passengers, method, numeric)
-    return whole.withColumn("sex", map_values("sex", SEX_CODES))
+    """Drop incomplete rows or fill numeric gaps, and then recode sex."""
+    return clean_table(passengers, method, {"sex": SEX_CODES}, id_columns=["passenger_id"])
 
 
 def prepare_passengers(
@@ -39,21 +25,14 @@ def prepare_passengers(
     one indicator that is set. Writes the CSV folder `processed_<input name>`, the list of
     `indicators`, and `shapes`, the table's size before and after encoding.
     """
-    cleaned = clean_passengers(read_table(spark, source, "passengers"), method)
-    one_hot = OneHot(Levels.fit(cleaned))
-    encoded = materialize(one_hot.as_slots(cleaned))
+    path = table_path(spark, source, "passengers")
+    cleaned = clean_passengers(read_table(spark, path, "passengers"), method)
+    return encode_table(cleaned, ResultFolder.open(spark, output, "prepare_passengers"), path)
 
-    results = ResultFolder.open(spark, output, "prepare_passengers")
-    input_name = table_path(spark, source, "passengers").rpartition("/")[2]
-    results.write_csv(f"processed_{input_name.removesuffix('.parquet')}", encoded)
-    results.write("indicators", one_hot.indicators())
-    n_encoded = len(cleaned.columns) - len(one_hot.levels.columns) + one_hot.width
-    shapes = [(cleaned.count(), len(cleaned.columns), encoded.count(), n_encoded)]
-    results.write("shapes", small_table(spark, shapes, SHAPES_SCHEMA))
-    return encoded
 
-
-def passenger_prepare_drop(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def passenger_prepare_drop(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Prepare the passengers, leaving out everyone with a gap."""
     return prepare_passengers(spark, source, output, method="drop")
 
@@ -65,7 +44,9 @@ def passenger_prepare_median(
     return prepare_passengers(spark, source, output, method="median")
 
 
-def passenger_prepare_mean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def passenger_prepare_mean(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Prepare the passengers, filling numeric gaps with means."""
     return prepare_passengers(spark, source, output, method="mean")
 

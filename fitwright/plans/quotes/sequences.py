@@ -46,17 +46,16 @@ def quote_token_rows(spark: SparkSession, source: str, *, verify: bool = True) -
 
 def quote_decoded_text(spark: SparkSession, source: str) -> DataFrame:
     """Turn every sentence back into text, counting the codes that are not words."""
-    words = read_code_list(spark, source, "word")
-    decoded = decode_tokens(_sentences(spark, source), ["sentence_id"], "tokens", words, "sentence_text")
+    sentences, words = _sentences(spark, source), read_code_list(spark, source, "word")
+    decoded = decode_tokens(sentences, ["sentence_id"], "tokens", words, "sentence_text")
     return decoded.drop("tokens")
 
 
 def token_loss_weights(spark: SparkSession, source: str) -> DataFrame:
     """Count each vocabulary word in the sentences and derive its loss weight."""
     counts = count_tokens(_sentences(spark, source), read_code_list(spark, source, "word"))
-    return token_weights(checkpoint(counts), "word_count").select(
-        F.col("code").alias("word_code"), F.col("code_name").alias("word"), "word_count", "loss_weight"
-    )
+    words = counts.select("code", "code_name", "word_count").toDF("word_code", "word", "word_count")
+    return token_weights(checkpoint(words), "word_count")
 
 
 def _sentences(spark: SparkSession, source: str) -> DataFrame:

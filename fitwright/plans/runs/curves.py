@@ -1,4 +1,4 @@
-"""Learning curves. An epoch's value is the mean over its batches, or with `weighted` its samples."""
+"""Learning curves. An epoch's value is the mean of its batches or, if `weighted`, its samples."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from fitwright.functions.losses import huber_loss
 from fitwright.operators.history import epoch_means, improving_epochs
 from fitwright.operators.splitting import TEST, TRAIN
-from fitwright.plans.runs.outputs import N_TARGETS, STAGE_KEYS, classified_samples, regressed_samples
+from fitwright.plans.runs.outputs import (
+    N_TARGETS,
+    STAGE_KEYS,
+    classified_samples,
+    regressed_samples,
+)
 from fitwright.sources.tables import read_table
 
 
@@ -16,7 +21,8 @@ def run_epoch_curves(spark: SparkSession, source: str, *, weighted: bool = False
     """Follow the train and test loss and accuracy of classifying runs from epoch to epoch."""
     correct = F.col("is_correct").cast("int").alias("accuracy")
     log = read_table(spark, source, "training_outputs")
-    return _curves(classified_samples(log, "batch_no", "loss", correct), ["loss", "accuracy"], weighted)
+    samples = classified_samples(log, "batch_no", "loss", correct)
+    return _curves(samples, ["loss", "accuracy"], weighted)
 
 
 def run_regression_curves(spark: SparkSession, source: str, *, weighted: bool = False) -> DataFrame:

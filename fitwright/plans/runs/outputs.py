@@ -17,7 +17,7 @@ STAGE_KEYS = ("run_id", "epoch_no", "stage")
 def classified_samples(log: DataFrame, *columns: str | Column) -> DataFrame:
     """The stage keys and `columns` of each distinct row with a known class and finite scores.
 
-    Besides the logged columns there are predicted_class, is_correct and loss. `log` may be a stream.
+    Besides the logged columns there are predicted_class, is_correct and loss. Streams are accepted.
     """
     has_class = F.col("true_class").between(0, N_CLASSES - 1)
     derived = {

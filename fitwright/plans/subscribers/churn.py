@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.functions.values import map_values
+from fitwright.models.classifiers import FOREST_DEPTH
 from fitwright.models.table_forest import TableForest
-from fitwright.operators.metrics import classification_report, confusion_counts, confusion_matrix
-from fitwright.operators.splitting import TEST, TRAIN, in_split, train_test_split
-from fitwright.plans.subscribers.features import churned, clean_customers, feature_names
+from fitwright.plans.subscribers.features import churned, clean_customers
 from fitwright.sources.tables import read_table
 from fitwright.sources.workspace import ResultFolder
+from fitwright.workflows.forest_report import forest_report
 
-CLASS_NAMES = {0: "Not Churn", 1: "Churn"}
+CLASS_NAMES = ("Not Churn", "Churn")
+IDS = ("customer_id",)
 
 
 def churn_forest_report(
@@ -21,6 +21,7 @@ def churn_forest_report(
     *,
     test_size: float = 0.2,
     n_trees: int = 100,
+    max_depth: int = FOREST_DEPTH,
     seed: int = 42,
 ) -> DataFrame:
     """Learn churn from labelled customers and report the quality on held-out ones.
@@ -28,20 +29,10 @@ def churn_forest_report(
     Writes `predictions`, the test `report` and `confusion_matrix`, and the `unlabelled` customers.
     """
     results = ResultFolder.open(spark, output, "churn_forest_report")
-    customers = clean_customers(read_table(spark, source, "subscribers"))
-    results.write("unlabelled", customers.where(churned().isNull()))
-
-    labelled = customers.where(churned().isNotNull())
-    split = train_test_split(labelled, ["customer_id"], test_size=test_size, seed=seed)
-    model = fit_churn_model(split.where(in_split(TRAIN)).drop("split"), n_trees, seed)
-    predicted = model.predict(split, "predicted").withColumn("churned", churned())
-    stored = results.write("predictions", predicted.select("customer_id", "churned", "split", "predicted"))
-
-    counts = confusion_counts(stored.where(in_split(TEST)), "churned", "predicted")
-    results.write("report", classification_report(counts))
-    names = {f"{side}_name": map_values(f"{side}_class", CLASS_NAMES) for side in ("true", "predicted")}
-    results.write("confusion_matrix", confusion_matrix(counts, len(CLASS_NAMES)).withColumns(names))
-    return stored
+    labelled, unlabelled = _by_label(spark, source)
+    results.write("unlabelled", unlabelled)
+    forest = {"n_trees": n_trees, "max_depth": max_depth}
+    return forest_report(labelled, "churned", CLASS_NAMES, IDS, results, test_size, seed, **forest)
 
 
 def churn_saved_model_scoring(
@@ -50,6 +41,7 @@ def churn_saved_model_scoring(
     output: str | None = None,
     *,
     n_trees: int = 100,
+    max_depth: int = FOREST_DEPTH,
     seed: int = 42,
 ) -> DataFrame:
     """Fit on all labelled customers, save the `model`, and score the others from the saved copy.
@@ -57,35 +49,27 @@ def churn_saved_model_scoring(
     Writes their `scores`.
     """
     results = ResultFolder.open(spark, output, "churn_saved_model_scoring")
-    customers = clean_customers(read_table(spark, source, "subscribers"))
+    labelled, unlabelled = _by_label(spark, source)
+    forest = {"n_trees": n_trees, "max_depth": max_depth, "seed": seed}
     saved = results.subfolder("model")
-    fit_churn_model(customers.where(churned().isNotNull()), n_trees, seed).save(saved)
-    unlabelled = customers.where(churned().isNull())
-    return results.write("scores", churn_scores(TableForest.load(saved), unlabelled))
+    TableForest.fit(labelled, IDS, "churned", len(CLASS_NAMES), **forest).save(saved)
+    return results.write("scores", _scores(TableForest.load(saved), unlabelled))
 
 
 def score_subscribers(spark: SparkSession, source: str, *, model: str) -> DataFrame:
     """Score every customer with the churn model that an earlier run saved in the folder `model`."""
     customers = clean_customers(read_table(spark, source, "subscribers"))
-    return churn_scores(TableForest.load(ResultFolder(spark, model)), customers)
+    return _scores(TableForest.load(ResultFolder(spark, model)), customers)
 
 
-def fit_churn_model(labelled: DataFrame, n_trees: int, seed: int) -> TableForest:
-    """Learn levels, fill values and a forest from cleaned customers that all have a label."""
-    return TableForest.fit(
-        labelled.withColumn("churned", churned()),
-        id_columns=["customer_id"],
-        numeric=feature_names(labelled, "numeric"),
-        text=feature_names(labelled, "text"),
-        label="churned",
-        n_classes=len(CLASS_NAMES),
-        n_trees=n_trees,
-        seed=seed,
-    )
+def _by_label(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The customers with a valid label, which becomes `churned`, and all others."""
+    customers = clean_customers(read_table(spark, source, "subscribers"))
+    labelled = customers.where(churned().isNotNull()).withColumn("churned", churned())
+    return labelled.drop("churn"), customers.where(churned().isNull())
 
 
-def churn_scores(model: TableForest, customers: DataFrame) -> DataFrame:
-    """Each cleaned customer's probability of leaving, and whether it is above one half."""
+def _scores(model: TableForest, customers: DataFrame) -> DataFrame:
     probability = F.col("probabilities")[1]
     return model.probabilities(customers, "probabilities").select(
         "customer_id",

@@ -41,9 +41,8 @@ def churn_feature_matrix(spark: SparkSession, source: str, output: str | None =
     one_hot = OneHot(Levels.fit(customers, feature_names(customers, "text")))
     results = ResultFolder.open(spark, output, "churn_feature_matrix")
     results.write("indicators", one_hot.indicators())
-    return one_hot.as_array(customers).select(
-        "customer_id", *feature_names(customers, "numeric"), "indicators", churned().alias("churned")
-    )
+    numbers, target = feature_names(customers, "numeric"), churned().alias("churned")
+    return one_hot.as_array(customers).select("customer_id", *numbers, "indicators", target)
 
 
 def subscriber_fitted_scaling(

@@ -6,6 +6,7 @@ from pyspark.sql.types import FractionalType, StringType, StructField, StructTyp
 
 from fitwright.functions.csv_text import TYPE_PATTERNS, unless_missing
 from fitwright.functions.values import as_column, finite, quoted
+from fitwright.sources.files import check_replaceable
 from fitwright.sources.small_tables import as_struct
 
 _DIALECT = {
@@ -26,6 +27,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Nulls and non-finite numbers become empty fields.
     """
+    check_replaceable(df.sparkSession, path)
     fractional = [field.name for field in df.schema if isinstance(field.dataType, FractionalType)]
     cleaned = df.withColumns({name: finite(name) for name in fractional})
     # In a table of one column a bare empty field is a blank line, which readers skip.

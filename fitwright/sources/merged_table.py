@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.operators.ordering import latest_per_key
+from fitwright.sources.files import find_paths
 from fitwright.sources.small_tables import as_struct, collect_at_most, small_table
-from fitwright.sources.workspace import find_paths
 
 MAX_PARTS = 200_000
 
@@ -38,7 +38,8 @@ class MergedTable:
 
     def has_merged(self, delivery: str) -> bool:
         """Whether the merge of the delivery with this name was finished."""
-        return bool(find_paths(self.spark, f"{self.path}/merge-*-{delivery_tag(delivery)}/_SUCCESS"))
+        marker = f"{self.path}/merge-*-{delivery_tag(delivery)}/_SUCCESS"
+        return bool(find_paths(self.spark, marker))
 
     def merge(self, rows: DataFrame, delivery: str) -> None:
         """Insert new keys and replace older rows. A delivery that was merged before is skipped."""
@@ -49,7 +50,8 @@ class MergedTable:
         if current:
             parts = rows.select(self.part.cast("string")).distinct()
             touched = [part for (part,) in collect_at_most(parts, MAX_PARTS, "table parts")]
-            rows = rows.unionByName(self._read_folders([current[p] for p in touched if p in current]))
+            stored = self._read_folders([current[part] for part in touched if part in current])
+            rows = rows.unionByName(stored)
         merged = latest_per_key(rows, self.keys, self.recency).withColumn("part", self.part)
 
         started = find_paths(self.spark, f"{self.path}/merge-*")

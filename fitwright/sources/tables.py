@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.sources.csv_files import read_csv
-from fitwright.sources.workspace import find_paths
+from fitwright.sources.files import find_paths
 
 # The declared schemas of the tables that may arrive as CSV.
 CSV_SCHEMAS = {
@@ -63,6 +63,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_any_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table without a declared schema: CSV if the path ends in .csv, otherwise Parquet."""
+    return read_csv(spark, path) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+
+
 def read_side_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a table that lies in the same folder as the job's main table."""
     source = str(source).rstrip("/")
@@ -83,7 +88,8 @@ def spread(scan: DataFrame) -> DataFrame:
     is dealt out by its first column, the id. A larger one is left as it is and never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() <= cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, scan.columns[0]) if is_small else scan
 
 
 def read_code_list(spark: SparkSession, source: str, list_name: str) -> DataFrame:

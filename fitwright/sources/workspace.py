@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.sources.csv_files import write_csv
+from fitwright.sources.files import check_replaceable, find_paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,14 +47,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return ResultFolder.open(df.sparkSession, None, "stage").write("rows", df)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob, on any file system that Spark can read."""
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
-
-
 @dataclass(frozen=True)
 class ResultFolder:
     """A job's results, each in a subfolder of its own.
@@ -81,9 +74,9 @@ class ResultFolder:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, so later steps do not recompute it."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            *partition_by
-        ).parquet(self.path(name))
+        check_replaceable(self.spark, self.path(name))
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, df: DataFrame) -> None:

@@ -36,8 +36,8 @@ class RunningStream:
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str, files_per_batch: int) -> DataFrame:
     """The files in and below a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(inbox)
 
 
 def start_query(
@@ -51,7 +51,7 @@ def start_query(
     try:
         for key, value in borrowed.items():
             conf.set(key, value)
-        return writer.trigger(**trigger).option("checkpointLocation", results.path("progress")).start()
+        return writer.trigger(**trigger).start(checkpointLocation=results.path("progress"))
     finally:
         for key in borrowed:
             conf.unset(key)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.plans.fruit.images import broken_images
 from fitwright.plans.fruit.scoring import POOLED, name_fruit
+from fitwright.sources.files import find_paths
 from fitwright.sources.small_tables import small_table
-from fitwright.sources.tables import read_code_list
+from fitwright.sources.tables import read_code_list, spread
 from fitwright.sources.weights import load_weights, read_weights
-from fitwright.sources.workspace import ResultFolder, find_paths
+from fitwright.sources.workspace import ResultFolder
 from fitwright.streaming.feeds import FILES_PER_BATCH, RunningStream, read_inbox, start_query
 
 IMAGE_SCHEMA = "image_id bigint, class_code int, pixels array<smallint>"
@@ -35,7 +36,8 @@ def follow_fruit_images(
 
     def score(images: DataFrame, batch_no: int) -> None:
         results.write(f"quarantine/batch_no={batch_no}", broken_images(images))
-        results.write(f"predictions/batch_no={batch_no}", name_fruit(images, POOLED, tensors, names))
+        named = name_fruit(spread(images), POOLED, tensors, names)
+        results.write(f"predictions/batch_no={batch_no}", named)
 
     def predictions() -> DataFrame:
         if not find_paths(spark, results.path("predictions")):

@@ -33,7 +33,8 @@ def follow_fund_volatility(
     keys = ["fund_symbol", "price_month"]
     months = (
         bars.where(F.col("close_price").isNotNull())
-        .select("feed_id", "fund_symbol", month_of("price_date").alias("price_month"), "close_price")
+        .withColumn("price_month", month_of("price_date"))
+        .select("feed_id", *keys, "close_price")
         .dropDuplicates(["feed_id"])
         .groupBy(*keys)
         .agg(
@@ -71,5 +72,6 @@ def follow_scaled_prices(
     bars = read_inbox(spark, inbox, CSV_SCHEMAS["fund_prices"], files_per_batch)
     scaled = scaler.transform(bars).select("feed_id", "fund_symbol", *PRICE_COLUMNS)
     path = results.path("scaled_prices")
-    query = start_query(scaled.writeStream.format("parquet").option("path", path), results, interval)
+    writer = scaled.writeStream.format("parquet").option("path", path)
+    query = start_query(writer, results, interval)
     return RunningStream(query, lambda: spark.read.schema(scaled.schema).parquet(path))

@@ -49,7 +49,8 @@ def follow_listings(
         table.merge(accepted_lines(parsed), f"batch {batch_no}")
 
     writer = read_inbox(spark, inbox, LINE_SCHEMA, files_per_batch).writeStream.foreachBatch(merge)
-    return RunningStream(start_query(writer, results, interval), lambda: table.read().drop("line_id"))
+    query = start_query(writer, results, interval)
+    return RunningStream(query, lambda: table.read().drop("line_id"))
 
 
 def _rejecting_missing_ids(parsed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 NOT_FINITE = [None, nan, inf, -inf]
 ODD_TEXTS = ["", " ", "NA", "null", 'a"b', '"', "a,b", "a\\", "a\nb", "\U0001d518", "Ａ", "é"]
-LISTING = "7,Brand,Model,auto,red,1000,2010,petrol,False,spark,1.6,van,TRUE,used,fwd,false,1,2,3,4.5"
+LISTING = "7,Brand,Model,auto,red,1000,2010,gas,False,spark,1.6,van,TRUE,used,fwd,false,1,2,3,4.5"
 
 # For each table, the values that one column takes in otherwise ordinary rows.
 ODD_VALUES = {
@@ -47,9 +47,11 @@ ODD_VALUES = {
     },
     "listing_lines": {
         "raw_line": [None, "", "\r", " ", "," * 19, "," * 20, LISTING, LISTING + "\r\r"]
-        + [LISTING.replace("Model", text) for text in ['"a,""b"""', '"a"b', 'a"b', '"a', '""', '"NA"']]
+        + [LISTING.replace("Model", text) for text in ['"a,""b"""', '"a"b', 'a"b', '"a']]
+        + [LISTING.replace("Model", text) for text in ['""', '"NA"']]
         + [LISTING.replace("Model", text) for text in ['"' + '""' * 20_000 + '"', '"a\nb"', " x "]]
-        + [LISTING.replace("1000", text) for text in ['"12"', " 12", "1.0", "9" * 18, "9" * 19, "-0"]]
+        + [LISTING.replace("1000", text) for text in ['"12"', " 12", "1.0", "-0"]]
+        + [LISTING.replace("1000", text) for text in ["9" * 18, "9" * 19]]
         + [LISTING.replace("4.5", text) for text in ["1e3", "4.", "-4", "N/A", "0", "٤"]]
         + [LISTING.replace("False", text) for text in ["fALSE", "0", "yes", "falſe"]]
         + [LISTING.replace("7,", ",", 1)],

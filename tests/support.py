@@ -76,7 +76,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Floats may differ by rounding."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [f.name for f in actual.schema if not _is_float(f.type) and not pa.types.is_list(f.type)]
+    flat = [field for field in actual.schema if not pa.types.is_list(field.type)]
+    exact = [field.name for field in flat if not _is_float(field.type)]
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:

@@ -22,7 +22,8 @@ def rings(spark):
     rng = np.random.default_rng(0)
     label, angle = rng.integers(0, 3, 1200), rng.uniform(0, 2 * np.pi, 1200)
     radius = 0.3 + label + rng.normal(0, 0.1, 1200)
-    points = pd.DataFrame({"x": radius * np.cos(angle), "y": radius * np.sin(angle), "label": label})
+    x, y = radius * np.cos(angle), radius * np.sin(angle)
+    points = pd.DataFrame({"x": x, "y": y, "label": label})
     df = spark.createDataFrame(points.reset_index()).withColumn("features", F.array("x", "y"))
     return df.where("index < 900"), df.where("index >= 900")
 
@@ -65,7 +66,7 @@ def test_tied_gains_go_to_the_lowest_threshold(spark):
 
 def test_the_kernel_svm_separates_rings(rings):
     train, test = rings
-    assert share_correct(fit_kernel_svm(train, "label", 3, 2).predict(test, "guess")) > 0.97
+    assert share_correct(fit_kernel_svm(train, "label", 3, [1, 1]).predict(test, "guess")) > 0.97
 
 
 def test_boosted_trees_separate_rings(rings):
@@ -77,7 +78,8 @@ def test_boosted_trees_separate_rings(rings):
 def test_a_forest_does_not_depend_on_row_order(rings):
     train, test = rings
     first, second = (
-        Forest.fit(rows, ["index"], "label", 3, n_trees=10) for rows in (train, train.repartition(5))
+        Forest.fit(rows, ["index"], "label", 3, n_trees=10)
+        for rows in (train, train.repartition(5))
     )
     assert share_correct(first.predict(test, "guess")) > 0.95
     assert rows_of(first.probabilities(test, "p")) == rows_of(second.probabilities(test, "p"))
@@ -90,7 +92,7 @@ def test_one_class_or_no_rows_are_no_error(rings, condition, guess):
         EntropyTree.fit(train, ["x", "y"], "label", 2),
         Forest.fit(train, ["index"], "label", 2, n_trees=2),
         fit_boosted_trees(train, "label", 2, n_trees=2),
-        fit_kernel_svm(train, "label", 2, 2),
+        fit_kernel_svm(train, "label", 2, [1, 1]),
     ]
     for model in models:
         assert rows_of(model.predict(test, "guess").select("guess").distinct()) == [(guess,)]
@@ -100,7 +102,7 @@ def test_a_reloaded_model_scores_as_before_and_refuses_incomplete_input(spark, t
     schema = "id int, x double, text string, empty string, label int"
     train = spark.createDataFrame([(n, n / 2, "ab"[n % 2], None, n % 2) for n in range(60)], schema)
     later = spark.createDataFrame([(1, None, "unseen", "x", 0), (2, np.inf, "b", None, 1)], schema)
-    model = TableForest.fit(train, ["id"], ["x"], ["text", "empty"], "label", 2, n_trees=5)
+    model = TableForest.fit(train, ["id"], "label", 2, n_trees=5)
     model.save(ResultFolder(spark, str(tmp_path)))
     reloaded = TableForest.load(ResultFolder(spark, str(tmp_path)))
     before = rows_of(model.probabilities(later, "p"), "id", "p")

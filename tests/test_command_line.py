@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -11,6 +13,11 @@ def test_the_help_lists_every_job():
     assert len(all_jobs()) > 80 and all(name in text for name in all_jobs())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_options_come_typed_from_the_parameters_of_a_job():
     words = "quote_transformer_training --input a --output b --run-name c --width 32 --epochs 2"
     options = build_parser().parse_args([*words.split(), "--learning-rate", "0.5"])
@@ -24,8 +31,9 @@ def test_a_required_option_cannot_be_left_out():
 
 
 def test_a_job_runs_from_a_csv_file_to_its_folder(spark, tiny_tables, tmp_path):
-    paths = ["--input", write_as_csv(tiny_tables, "fund_prices", tmp_path), "--output", str(tmp_path)]
-    main(["fund_volatility_screen", *paths, *"--start 2021-07-01 --end 2021-07-30 --n-funds 2".split()])
+    source = write_as_csv(tiny_tables, "fund_prices", tmp_path)
+    options = "--start 2021-07-01 --end 2021-07-30 --n-funds 2".split()
+    main(["fund_volatility_screen", "--input", source, "--output", str(tmp_path), *options])
     result = pd.read_parquet(tmp_path / "result")
     assert result["fund_symbol"].nunique() == 2
     assert {day.month for day in result["price_date"]} == {7}

@@ -1,13 +1,12 @@
 """Tables without rows give results without rows, not errors."""
 
-import inspect
 import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from fitwright.catalog import all_jobs
+from fitwright.catalog import table_jobs
 from tests.awkward_rows import ODD_VALUES
 
 # These jobs describe columns or epochs, which exist even without rows.
@@ -21,11 +20,6 @@ FIXED_SIZES = {
 }
 
 
-def reads_only_tables(job) -> bool:
-    required = [n for n, p in inspect.signature(job).parameters.items() if p.default is p.empty]
-    return required == ["spark", "source"]
-
-
 @pytest.fixture(scope="module")
 def empty_tables(tiny_tables, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -37,6 +31,6 @@ def empty_tables(tiny_tables, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("job", list(filter(reads_only_tables, all_jobs().values())))
+@pytest.mark.parametrize("job", table_jobs().values())
 def test_a_job_accepts_empty_tables(spark, empty_tables, job):
     assert len(job(spark, empty_tables).collect()) == FIXED_SIZES.get(job.__name__, 0)

@@ -56,7 +56,8 @@ def any_dictionary_size(request, monkeypatch, many_partitions):
 @pytest.fixture(scope="module")
 def texts(spark):
     rows = [(1, "b", "\U0001d518"), (2, "a", "Ａ"), (3, None, ""), (4, "C", "Ａ")]
-    return spark.createDataFrame([(*row, None) for row in rows], "id int, c string, d string, e string")
+    schema = "id int, c string, d string, e string"
+    return spark.createDataFrame([(*row, None) for row in rows], schema)
 
 
 def test_codes_follow_code_points_and_decode_again(any_dictionary_size, texts):
@@ -90,6 +91,11 @@ def test_indicator_columns_match_pandas(texts, drop_first):
     pd.testing.assert_frame_equal(wide.orderBy("id").toPandas(), expected)
 
 
+def test_levels_that_differ_only_in_case_get_distinct_columns(spark):
+    df = spark.createDataFrame([("Yes",), ("yes",)], "c string")
+    assert OneHot(Levels.fit(df), drop_first=False).as_columns(df).columns == ["c_Yes", "c_yes_1"]
+
+
 def test_too_many_indicator_columns_are_refused(texts):
     with pytest.raises(ValueError, match="use as_slots"):
         OneHot(Levels.fit(texts)).as_columns(texts, max_width=3)
@@ -98,7 +104,8 @@ def test_too_many_indicator_columns_are_refused(texts):
 def test_principal_components_match_a_singular_value_decomposition(spark):
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=(200, 4)) @ rng.normal(size=(4, 4)) + 1e6
-    df = spark.createDataFrame(pd.DataFrame(matrix, columns=list("abcd")).assign(e=1.0).reset_index())
+    columns = pd.DataFrame(matrix, columns=list("abcd")).assign(e=1.0)
+    df = spark.createDataFrame(columns.reset_index())
     components = PrincipalComponents.fit(df, list("abcde"))
 
     scaled = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0)

@@ -31,7 +31,8 @@ def test_only_finite_numbers_are_kept(apply):
 
 def test_dates_must_be_real_and_written_exactly(apply):
     malformed = ["2021-02-29", "2021-1-05", " 2021-01-05", "2021-01-05T00", "2021-01-05\n", None]
-    malformed += ["2021-01-5 ", "2021-01-5T", "2021-01- 5", "+021-01-05", "-021-01-05", "0000-01-05"]
+    malformed += ["2021-01-5 ", "2021-01-5T", "2021-01- 5"]
+    malformed += ["+021-01-05", "-021-01-05", "0000-01-05"]
     malformed += ["2021- 1-05", "2021-1 -05", "2021-1T-05", " 021-01-05", "\x7f021-01-05"]
     parsed = apply(values.parse_date("x"), ["2020-02-29", *malformed], "string")
     assert parsed == [date(2020, 2, 29)] + [None] * len(malformed)

@@ -42,7 +42,8 @@ def test_a_large_dictionary_gives_the_same_rows_in_even_tasks(
 
 
 def test_size_counts_text_and_arrays(spark):
-    df = spark.createDataFrame([("é" * 500, [1.0] * 100), (None, None)], "t string, v array<double>")
+    rows = [("é" * 500, [1.0] * 100), (None, None)]
+    df = spark.createDataFrame(rows, "t string, v array<double>")
     assert 1800 < lookups.measure_bytes(df) < 2000
     assert lookups.measure_bytes(df.limit(0)) == 0
 

@@ -58,7 +58,8 @@ def test_token_loss_stays_finite_for_an_impossible_word(spark):
 def test_a_short_batch_counts_fully_unless_weighted(spark, weighted, mean):
     rows = [(1, 0, 1.0)] * 3 + [(1, 1, 5.0)]
     samples = spark.createDataFrame(rows, "epoch int, batch int, loss double")
-    assert rows_of(history.epoch_means(samples, ["epoch"], "batch", ["loss"], weighted)) == [(1, mean)]
+    epochs = history.epoch_means(samples, ["epoch"], "batch", ["loss"], weighted)
+    assert rows_of(epochs) == [(1, mean)]
 
 
 def test_an_equal_loss_is_no_improvement(spark):
@@ -71,7 +72,8 @@ def test_an_equal_loss_is_no_improvement(spark):
 @pytest.mark.parametrize("momentum", [0.1, 0.9])
 def test_running_averages_follow_the_recurrence_across_blocks(spark, momentum):
     values = np.random.default_rng(0).uniform(1, 255, 7000).tolist()
-    df = spark.createDataFrame([(0, *row) for row in enumerate(values)], "k int, step long, x double")
+    rows = [(0, step, value) for step, value in enumerate(values)]
+    df = spark.createDataFrame(rows, "k int, step bigint, x double")
     averaged = history.running_averages(df, ["k"], "step", {"r": ("x", 1.0)}, momentum)
     expected, running = [], 1.0
     for value in values:

@@ -42,14 +42,16 @@ def test_four_classifiers_are_compared_from_a_csv_file(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [species.flower_entropy_tree, species.flower_entropy_forest, species.flower_boosted_trees]
+    "job",
+    [species.flower_entropy_tree, species.flower_entropy_forest, species.flower_boosted_trees],
 )
 def test_flower_species_are_recognized(spark, tables, tmp_path, job):
     flowers = job(spark, tables, str(tmp_path)).toPandas()
     flowers["correct"] = flowers["species_code"] == flowers["predicted_code"]
     train, test = flowers.query("split == 'train'"), flowers.query("split == 'test'")
     assert len(test) == ceil(0.4 * len(flowers))
-    assert pd.read_parquet(tmp_path / "accuracy")["accuracy"].item() == test["correct"].mean() >= 0.9
+    written = pd.read_parquet(tmp_path / "accuracy")["accuracy"].item()
+    assert written == test["correct"].mean() >= 0.9
     assert test.groupby("species_code")["correct"].mean().min() >= 0.8
     assert train["correct"].mean() >= 0.95
 
@@ -59,7 +61,8 @@ def test_the_churn_report_agrees_with_the_predictions(spark, tables, tmp_path):
     customers = churn.churn_forest_report(spark, source, str(tmp_path)).toPandas()
     test = customers.query("split == 'test'")
     report = pd.read_parquet(tmp_path / "report").set_index("entry")["f1_score"]
-    cells = pd.read_parquet(tmp_path / "confusion_matrix").set_index(["true_name", "predicted_name"])
+    matrix = pd.read_parquet(tmp_path / "confusion_matrix")
+    cells = matrix.set_index(["true_name", "predicted_name"])
     n_caught = (test["churned"] & test["predicted"]).sum()
 
     assert len(test) == ceil(0.2 * len(customers))

@@ -56,7 +56,8 @@ def test_running_totals_carry_over_between_ranges(skewed, skewed_rows):
 
 
 def test_top_k_puts_nulls_last_and_needs_no_full_sort(spark):
-    df = spark.createDataFrame([("a", None), ("b", 2.0), ("c", 2.0), ("d", 9.0)], "k string, v double")
+    rows = [("a", None), ("b", 2.0), ("c", 2.0), ("d", 9.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
     top = ordering.top_k(df, [F.desc_nulls_last("v"), "k"], 3, rank="rank")
     assert rows_of(top, "rank", "k") == [(1, "d"), (2, "b"), (3, "c")]
     assert "TakeOrderedAndProject" in physical_plan(top)
@@ -69,6 +70,19 @@ def test_a_cap_of_zero_keeps_all_rows(skewed, skewed_rows, cap, n_kept):
     assert rows_of(capped, "row_no", "v") == list(enumerate(ascending[:n_kept], start=1))
 
 
+@pytest.mark.parametrize("k", [20, 1000])
+@pytest.mark.parametrize("max_merged_rows", [10, ordering.MAX_MERGED_ROWS])
+def test_ranks_have_no_gaps_for_any_k(spark, monkeypatch, k, max_merged_rows):
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", max_merged_rows)
+    ranked = ordering.top_k(spark.range(50, numPartitions=4), [F.desc("id")], k, rank="rank")
+    assert rows_of(ranked, "rank", "id") == [(n, 50 - n) for n in range(1, min(k, 50) + 1)]
+
+
+def test_without_k_all_rows_are_sorted(spark):
+    ordered = ordering.top_k(spark.range(50, numPartitions=4), [F.desc("id")], None)
+    assert [tuple(row) for row in ordered.collect()] == [(n,) for n in range(49, -1, -1)]
+
+
 def test_group_leaders_are_limited_before_the_shuffle(skewed):
     leaders = ordering.top_k_per_group(skewed, ["g"], ["v"], 2, "rank")
     assert rows_of(leaders, "g", "rank") == [("a", 1), ("a", 2), ("hot", 1), ("hot", 2), ("z", 1)]

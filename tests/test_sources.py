@@ -69,6 +69,17 @@ def test_files_that_contradict_their_schema_are_refused(spark, tmp_path, text, c
         read_csv(spark, csv_file(tmp_path, text), "a int, b int").collect()
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    precious = tmp_path / "data/notes.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep")
+    results = ResultFolder(spark, str(tmp_path))
+    for write in (results.write, results.write_csv):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write("data", spark.range(1))
+    assert precious.read_text() == "keep"
+
+
 def test_every_line_gets_a_status_and_a_reason(spark):
     # The damaged lines are made up for this test.
     texts = ["\ufeffn,t\r", '1,"a,b"\r', "", None, '1,"a', "1", "x,a", "NA,"]
@@ -101,12 +112,14 @@ def test_a_source_is_a_table_or_its_folder(spark, tiny_tables, tmp_path):
 def test_labeled_samples_are_divided_into_codes_and_numbers(spark, tmp_path):
     samples = spark.createDataFrame([([3.0, 1.0, 0.5], 2)], "features array<float>, label int")
     samples.write.parquet(str(tmp_path / "samples"))
-    assert rows_of(sources.read_labeled(spark, str(tmp_path / "samples"), 2)) == [(2, [3, 1], [0.5])]
+    divided = sources.read_labeled(spark, str(tmp_path / "samples"), 2)
+    assert rows_of(divided) == [(2, [3, 1], [0.5])]
 
 
 def test_weights_survive_storage_and_large_ones_are_refused(spark, tmp_path, monkeypatch):
     tensor = np.arange(6, dtype=np.float32).reshape(3, 2)
-    table = ResultFolder(spark, str(tmp_path)).write("w", weights.weights_table(spark, "m", {"t": tensor}))
+    unsaved = weights.weights_table(spark, "m", {"t": tensor})
+    table = ResultFolder(spark, str(tmp_path)).write("weights", unsaved)
     np.testing.assert_array_equal(weights.load_weights(table, "m")["t"], tensor)
     assert rows_of(weights.vector_table(table, "m", "t")) == list(enumerate(tensor.tolist()))
     with pytest.raises(KeyError):
@@ -122,7 +135,9 @@ def test_a_table_that_should_be_small_is_never_cut_short(spark):
 
 
 def cluster_session(settings: dict, chosen: list) -> SimpleNamespace:
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 

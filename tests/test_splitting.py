@@ -54,7 +54,8 @@ def test_leftover_places_go_to_the_largest_remainders_then_the_lower_class():
 
 
 def test_stratified_splits_fill_every_quota(spark, many_partitions):
-    label = F.when(F.col("id") < 4000, -1).when(F.col("id") < 6000, F.floor(F.log1p(F.col("id") - 4000)))
+    ever_larger = F.floor(F.log1p(F.col("id") - 4000))
+    label = F.when(F.col("id") < 4000, -1).when(F.col("id") < 6000, ever_larger)
     df = spark.range(6050).withColumn("label", label)
     split = splitting.stratified_split(df, ["id"], "label", 0.7)
     classes = split.groupBy("label", "class_train_size").agg(

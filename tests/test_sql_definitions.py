@@ -1,11 +1,15 @@
 """Every job that has a SQL definition gives the same rows as that SQL in DuckDB."""
 
+import re
+
 import pytest
 
 from fitwright.catalog import all_jobs
 from fitwright.plans import sql_definition
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 
+# Joins of all pairs, and Python functions that see one row at a time.
+SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
@@ -15,4 +19,6 @@ def test_job_matches_its_sql(spark, request, name, data):
     folder, job = request.getfixturevalue(data), JOBS[name]
     expected = run_sql(sql_definition(job), folder)
     assert expected.num_rows > 0
-    assert_same_table(job(spark, folder).toArrow(), expected)
+    result = job(spark, folder)
+    assert_same_table(result.toArrow(), expected)
+    assert not re.search(SLOW_OPERATORS, physical_plan(result))

@@ -71,7 +71,8 @@ def test_histograms_match_numpy(spark):
 
 def test_an_empty_table_still_has_a_profile(spark):
     df = spark.createDataFrame([], "x double, day date")
-    assert rows_of(statistics.profile(df)) == [("day", 2, "other", 0, 0, 0), ("x", 1, "numeric", 0, 0, 0)]
+    expected = [("day", 2, "other", 0, 0, 0), ("x", 1, "numeric", 0, 0, 0)]
+    assert rows_of(statistics.profile(df)) == expected
 
 
 def test_level_estimates_are_close_and_count_empty_text(spark):

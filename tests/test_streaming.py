@@ -54,7 +54,8 @@ def test_a_restart_keeps_the_first_scaler(spark, deliver, tiny_tables):
     bar = spark.createDataFrame([(1, None, None, 3 * high - 2 * low)], BARS)
     deliver(follow_scaled_prices, bar, history=tiny_tables)
     scaled = deliver(follow_scaled_prices, bar, history=tiny_tables, fitted_before="2021-06-02")
-    assert rows_of(scaled, "feed_id", "open_price", "close_price") == [(1, None, pytest.approx(3))] * 2
+    unclipped = (1, None, pytest.approx(3))
+    assert rows_of(scaled, "feed_id", "open_price", "close_price") == [unclipped, unclipped]
 
 
 def test_epoch_metrics_count_each_output_once(spark, deliver):
@@ -73,7 +74,8 @@ def test_an_older_export_replaces_nothing(spark, deliver, tmp_path):
     current = deliver(follow_listings, spark.createDataFrame(older, LINE_SCHEMA))
     assert rows_of(current) == [(7, "b.csv", 2, "Brand", "Model", 1000, 2, None)]
     quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
-    assert rows_of(quarantine, "line_id", "reason") == [(2, "wrong_field_count"), (4, "no_sample_id")]
+    reasons = dict(rows_of(quarantine, "line_id", "reason"))
+    assert quarantine.count() == 2 and reasons == {2: "wrong_field_count", 4: "no_sample_id"}
 
 
 def test_streamed_images_are_scored_like_a_table(spark, deliver, awkward_tables, tmp_path):

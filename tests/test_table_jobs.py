@@ -30,6 +30,12 @@ def test_the_screen_reads_and_writes_csv(spark, tiny_tables, tmp_path):
     assert len(pd.read_parquet(tmp_path / "quarantine")) > 0
 
 
+def test_a_single_series_is_part_of_the_leaders(spark, tiny_tables):
+    first = volatility.top_fund_close_series(spark, tiny_tables, n_funds=1)
+    single = volatility.fund_close_series(spark, tiny_tables, symbol=first.first().fund_symbol)
+    assert rows_of(single) == rows_of(first, "price_date", "close_price")
+
+
 def test_a_load_accounts_for_every_row_and_replaces_only_its_months(spark, tiny_tables, tmp_path):
     def stored_by_month():
         prices = spark.read.parquet(str(tmp_path / "prices"))
@@ -39,7 +45,8 @@ def test_a_load_accounts_for_every_row_and_replaces_only_its_months(spark, tiny_
     report = loading.fund_price_load(spark, tiny_tables, str(tmp_path))
     loaded = dict(rows_of(report.where("status = 'loaded'"), "price_month", "n_rows"))
     assert stored_by_month() == loaded
-    assert sum(loaded.values()) + pd.read_parquet(tmp_path / "quarantine")["n_rows"].sum() == raw.count()
+    n_quarantined = pd.read_parquet(tmp_path / "quarantine")["n_rows"].sum()
+    assert sum(loaded.values()) + n_quarantined == raw.count()
 
     one_day = raw.where("price_date = '2021-10-05' and fund_symbol is not null").distinct()
     one_day.write.parquet(str(tmp_path / "day.parquet"))
@@ -76,7 +83,8 @@ def test_approximate_medians_fill_only_the_gaps(spark, awkward_tables, tmp_path)
     for name, n_values, n_filled, fill, mean_after in report.collect():
         is_value = np.isfinite(raw[name])
         assert (n_values, n_filled) == (is_value.sum(), (~is_value).sum())
-        assert max((raw[name][is_value] < fill).mean(), (raw[name][is_value] > fill).mean()) <= 0.501
+        values = raw[name][is_value]
+        assert max((values < fill).mean(), (values > fill).mean()) <= 0.501
         assert filled[name].tolist() == raw[name].where(is_value, fill).tolist()
         assert mean_after == pytest.approx(filled[name].mean())
 
@@ -110,7 +118,8 @@ def test_passengers_keep_their_own_label_in_the_projection(spark, awkward_tables
 
     result = exploration.passenger_pca_projection(spark, awkward_tables, str(tmp_path))
     projected = result.toPandas().set_index("passenger_id").sort_index()
-    np.testing.assert_allclose(projected[["pc1", "pc2"]], scaled @ np.transpose(directions), atol=1e-9)
+    expected = scaled @ np.transpose(directions)
+    np.testing.assert_allclose(projected[["pc1", "pc2"]], expected, atol=1e-9)
     assert projected["survived"].to_dict() == kept["survived"].to_dict()
     assert len(pd.read_parquet(tmp_path / "components")) == 14
 
@@ -134,7 +143,8 @@ def test_indicator_names_are_in_the_order_of_the_array(spark, tiny_tables, tmp_p
 
 
 def test_split_customers_are_written_to_separate_folders(spark, awkward_tables, tmp_path):
-    split = dict(rows_of(features.subscriber_train_test_split(spark, awkward_tables, str(tmp_path))))
+    customers = features.subscriber_train_test_split(spark, awkward_tables, str(tmp_path))
+    split = dict(rows_of(customers))
     stored = {side: pd.read_parquet(tmp_path / side)["customer_id"] for side in ("train", "test")}
     assert len(stored["test"]) == ceil(0.2 * len(split))
     assert sorted((c, side) for side, ids in stored.items() for c in ids) == sorted(split.items())
@@ -144,7 +154,8 @@ def test_labelled_images_are_split_by_class(spark, awkward_tables):
     images = fruit_stratified_split(spark, awkward_tables).toPandas()
     images["is_training"] = images["split"] == "train"
     classes = images.groupby("class_code")
-    assert len(images) == pd.read_parquet(f"{awkward_tables}/fruit_images.parquet")["class_code"].count()
+    raw = pd.read_parquet(f"{awkward_tables}/fruit_images.parquet")
+    assert len(images) == raw["class_code"].count()
     assert images["is_training"].sum() == floor(0.7 * len(images))
     assert (classes["is_training"].sum() == classes["class_train_size"].first()).all()
 

@@ -28,7 +28,7 @@ def r_squared(truth: pd.Series, estimate: pd.Series) -> float:
 def whole_history(folder) -> pd.DataFrame:
     history = pd.read_parquet(folder / "history").set_index(["stage", "epoch_no"]).sort_index()
     epochs = range(1, len(history) // 2 + 1)
-    assert list(history.index) == [(stage, epoch) for stage in ("test", "train") for epoch in epochs]
+    assert list(history.index) == [(stage, n) for stage in ("test", "train") for n in epochs]
     assert np.isfinite(history["loss"]).all()
     return history
 
@@ -53,7 +53,8 @@ def test_the_regressor_learns_prices_and_can_be_reloaded(spark, tables, tmp_path
     assert len(train) == floor(0.7 * n_cars)
     assert r_squared(test["selling_price"], test["predicted_price"]) >= 0.6
     assert r_squared(train["owner_count"], train["predicted_owners"]) >= 0.3
-    assert n_cars + len(pd.read_parquet(tmp_path / "set_aside")) == len(stored_rows(tables, "used_cars"))
+    n_set_aside = len(pd.read_parquet(tmp_path / "set_aside"))
+    assert n_cars + n_set_aside == len(stored_rows(tables, "used_cars"))
     assert set(whole_history(tmp_path).loc["train", "n_samples"]) == {len(train)}
     assert_shaped_like_stored(tmp_path, tables, "car_regressor")
 
