@@ -1,4 +1,4 @@
-"""Every job of the library by name."""
+"""Every job of the library by name, for the command line and for schedulers."""
 
 import inspect
 import pkgutil
@@ -6,33 +6,28 @@ from collections.abc import Callable
 from importlib import import_module
 
 _JOB_PACKAGES = ("fitwright.plans", "fitwright.streaming")
-_JOB_SIGNATURES = (["spark", "source"], ["spark", "inbox"])
-_JOB_RESULTS = ("DataFrame", "RunningStream")
+_jobs: dict[str, Callable] = {}
+
+
+def job(function: Callable) -> Callable:
+    """List a function of a session and a source or inbox as a job. The function is not changed."""
+    _jobs[function.__name__] = function
+    return function
 
 
 def all_jobs() -> dict[str, Callable]:
-    """The public functions of a session and a source or inbox that return a table or a stream."""
-    jobs = {}
+    """All jobs in alphabetical order."""
     for package in map(import_module, _JOB_PACKAGES):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
+    return dict(sorted(_jobs.items()))
 
 
 def table_jobs() -> dict[str, Callable]:
     """The jobs that need nothing but a session and the folder of the tables."""
 
-    def required(job: Callable) -> list[str]:
-        return [n for n, p in inspect.signature(job).parameters.items() if p.default is p.empty]
-
-    return {name: job for name, job in all_jobs().items() if required(job) == ["spark", "source"]}
-
+    def needs_only_tables(function: Callable) -> bool:
+        parameters = inspect.signature(function).parameters.values()
+        return [p.name for p in parameters if p.default is p.empty] == ["spark", "source"]
 
-def _is_job(function: Callable) -> bool:
-    if function.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(function)
-    result = getattr(signature.return_annotation, "__name__", None)
-    return list(signature.parameters)[:2] in _JOB_SIGNATURES and result in _JOB_RESULTS
+    return {name: function for name, function in all_jobs().items() if needs_only_tables(function)}

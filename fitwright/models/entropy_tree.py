@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.values import as_column, sum_of
 from fitwright.functions.vectors import argmax, array_literal
-from fitwright.models.splits import GAIN_TOLERANCE, best_splits, bits_of, count_columns, size_of
+from fitwright.models.splits import (
+    GAIN_TOLERANCE,
+    MAX_CLASSES,
+    best_splits,
+    bits_of,
+    count_columns,
+    size_of,
+)
 from fitwright.operators.arrow_tasks import to_matrix
 from fitwright.operators.lookups import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup, measure_bytes
 from fitwright.operators.selection import drop_missing
@@ -25,6 +32,8 @@ from fitwright.sources.workspace import checkpoint, materialize
 
 ROOT = "T"
 MAX_TASK_CELLS = 50_000
+# A task keeps a running count for every cell, feature and class.
+MAX_TASK_COUNTS = 10_000_000
 MAX_SUBTREE_TASKS = 20_000
 
 _NODE_SCHEMA = "node_path string, column_no int, threshold double, class_counts array<bigint>"
@@ -50,8 +59,10 @@ class EntropyTree:
 
         Labels are codes below `n_classes`. Rows with another label or a gap are ignored.
         """
-        n_classes = max(n_classes, 1)
-        classes = count_columns(n_classes)
+        if n_classes > MAX_CLASSES:
+            raise ValueError(f"a tree can tell at most {MAX_CLASSES:,} classes apart")
+        classes = count_columns(max(n_classes, 1))
+        max_task_cells = min(max_task_cells, MAX_TASK_COUNTS // (len(features) * len(classes)))
         usable = drop_missing(df, features).where(as_column(label).between(0, n_classes - 1))
         counts = usable.groupBy(*map(as_column, features)).agg(
             *(F.count_if(as_column(label) == code).alias(name) for code, name in enumerate(classes))

@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.values import all_of, as_column
+from fitwright.functions.values import as_column
+from fitwright.functions.vectors import array_literal
 from fitwright.networks.base import Weights
 from fitwright.networks.scoring import classify, network_outputs
 from fitwright.networks.tabular import EmbeddingClassifier, EmbeddingRegressor, TabularNetwork
@@ -74,11 +75,8 @@ class TableNetwork:
     def examples(self, df: DataFrame) -> DataFrame:
         """Add the columns that a `Trainer` needs. All codes and labels must be in range."""
         if self.label:
-            wanted = {"label": as_column(self.label)}
-        else:
-            wanted = {"targets": _scaled_array(self.targets)}
-        inputs = {"numbers": _scaled_array(self.inputs), "codes": self._codes()}
-        return df.withColumns(inputs | wanted)
+            return self._with_inputs(df).withColumn("label", as_column(self.label))
+        return self._with_inputs(df).withColumn("targets", _scaled_array(self.targets))
 
     def with_scaling(self, weights: Weights) -> Weights:
         """The weights and the scaling statistics, which is what `stored` expects."""
@@ -105,25 +103,24 @@ class TableNetwork:
         results = [_if_usable(F.col(name), name) for name in ("predicted_code", "probability")]
         return scored.select(*keep, *results)
 
-    def _codes(self) -> Column:
-        return F.array(*(f"{name}_code" for name in self.network.categories)).cast("array<int>")
+    def _with_inputs(self, df: DataFrame) -> DataFrame:
+        codes = F.array(*(f"{name}_code" for name in self.network.categories))
+        numbers = _scaled_array(self.inputs)
+        return df.withColumns({"numbers": numbers, "codes": codes.cast("array<bigint>")})
 
     def _scorable(self, df: DataFrame) -> DataFrame:
-        """Give unusable rows zeros as input, so that one scan serves all rows."""
-        sizes = self.network.categories
-        usable = all_of(
-            [self.inputs.column(name).isNotNull() for name in self.inputs.scales]
-            + [F.col(f"{name}_code").between(0, size - 1) for name, size in sizes.items()]
-        )
-        is_usable = F.col("_usable")
-        no_numbers = F.array_repeat(F.lit(0.0), self.network.n_numbers)
-        no_codes = F.array_repeat(F.lit(0), len(sizes))
-        return df.withColumn("_usable", usable).withColumns(
-            {
-                "numbers": F.when(is_usable, _scaled_array(self.inputs)).otherwise(no_numbers),
-                "codes": F.when(is_usable, self._codes()).otherwise(no_codes),
-            }
-        )
+        """Mark unusable rows and give them zeros as input, so that one scan serves all rows."""
+        sizes = array_literal(self.network.categories.values(), "bigint")
+        known = F.zip_with("codes", sizes, lambda code, size: code.between(0, size - 1))
+        has_numbers = F.forall("numbers", lambda number: number.isNotNull())
+        usable = has_numbers & F.forall(known, lambda is_known: is_known)
+
+        def or_zeros(name: str) -> Column:
+            zeros = F.array_repeat(F.lit(0), F.size(name))
+            return F.when(F.col("_usable"), F.col(name)).otherwise(zeros)
+
+        marked = self._with_inputs(df).withColumn("_usable", usable)
+        return marked.withColumns({name: or_zeros(name) for name in self.network.input_columns})
 
 
 def stored_scaler(weights: Weights, prefix: str, columns: Sequence[str]) -> Scaler:

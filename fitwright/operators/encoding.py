@@ -68,7 +68,7 @@ class Levels:
                 codes[name + suffix] = place_in(self._inlined[name], name)
                 continue
             entries = self._entries(name).select(
-                F.col("level_text").cast(df.schema[name].dataType).alias(name),
+                F.col("level_text").try_cast(df.schema[name].dataType).alias(name),
                 F.col("level_code").alias(f"_code{number}"),
                 F.col("n_rows").alias("_n_rows"),
             )

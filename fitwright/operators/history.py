@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from math import log10
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A running average forgets a value once its weight has fallen by this many powers of ten.
@@ -66,7 +66,7 @@ def running_averages(
     block, age = F.col("_block"), F.col(step) % block_size
     so_far = Window.partitionBy(*keys, "_block").orderBy(step)
 
-    def within_block(source: str, initial: float):
+    def within_block(source: str, initial: float) -> Column:
         inflow = momentum * F.sum(F.col(source) * F.pow(decay, -age)).over(so_far)
         return F.pow(decay, age) * (inflow + F.when(block == 0, decay * initial).otherwise(0.0))
 

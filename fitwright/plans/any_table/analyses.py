@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.catalog import job
 from fitwright.functions.values import as_column
 from fitwright.functions.vectors import place_in
 from fitwright.models.classifiers import FOREST_DEPTH
@@ -18,6 +19,7 @@ from fitwright.workflows.preparation import clean_table, encode_table
 from fitwright.workflows.screening import volatility_screen
 
 
+@job
 def screen_table(
     spark: SparkSession,
     source: str,
@@ -41,6 +43,7 @@ def screen_table(
     return scaled
 
 
+@job
 def prepare_table(
     spark: SparkSession,
     source: str,
@@ -71,6 +74,7 @@ def prepare_table(
     return encode_table(cleaned, results, source.rstrip("/"), id_columns, wide)
 
 
+@job
 def compare_table_classifiers(
     spark: SparkSession,
     source: str,
@@ -92,6 +96,7 @@ def compare_table_classifiers(
     return compare_classifiers(table, target, id_columns, results, models, test_size, n_trees, seed)
 
 
+@job
 def report_table_forest(
     spark: SparkSession,
     source: str,

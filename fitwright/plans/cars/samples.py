@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.models.splits import split_gains
 from fitwright.operators.scaling import fit_standard
 from fitwright.operators.selection import drop_missing
@@ -22,6 +23,7 @@ ESTIMATE_NAMES = {
 }
 
 
+@job
 def car_standardized_samples(spark: SparkSession, source: str) -> DataFrame:
     """Give each complete car its category codes and its standardized features and targets."""
     cars = drop_missing(read_table(spark, source, "used_cars"))
@@ -30,6 +32,7 @@ def car_standardized_samples(spark: SparkSession, source: str) -> DataFrame:
     return scaled.select("car_id", codes, *(f"{name}_z" for name in NUMBERS))
 
 
+@job
 def car_stable_split(
     spark: SparkSession, source: str, *, train_size: float = 0.7, seed: int = 0
 ) -> DataFrame:
@@ -38,6 +41,7 @@ def car_stable_split(
     return stable_split(cars, ["car_id"], train_size, seed)
 
 
+@job
 def car_epoch_batches(
     spark: SparkSession, source: str, *, epochs: int = 3, batch_size: int = 16, seed: int = 0
 ) -> DataFrame:
@@ -47,6 +51,7 @@ def car_epoch_batches(
     return batches.select("epoch_no", "car_id", "place", "batch_no")
 
 
+@job
 def car_split_gains(spark: SparkSession, source: str) -> DataFrame:
     """Find the threshold of each numeric feature that best separates the seller types."""
     gains = split_gains(read_table(spark, source, "used_cars"), NUMBERS, "seller_code")

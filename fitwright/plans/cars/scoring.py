@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.catalog import job
 from fitwright.networks.table_network import TableNetwork, stored_scaler
 from fitwright.operators.embeddings import embed_categories
 from fitwright.operators.lookups import with_name
@@ -21,6 +22,7 @@ from fitwright.sources.workspace import ResultFolder
 REGRESSOR, CLASSIFIER = "car_regressor", "car_classifier"
 
 
+@job
 def car_category_embeddings(
     spark: SparkSession, source: str, *, weights: str | None = None
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def car_category_embeddings(
     return embed_categories(cars, numbers, vectors).select("car_id", "features")
 
 
+@job
 def car_price_scoring(
     spark: SparkSession, source: str, output: str | None = None, *, weights: str | None = None
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def car_price_scoring(
     return results.write("predictions", estimates.withColumnsRenamed(ESTIMATE_NAMES))
 
 
+@job
 def car_seller_scoring(
     spark: SparkSession, source: str, *, weights: str | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.values import all_of
 from fitwright.networks.checkpoints import Checkpoints
 from fitwright.networks.scoring import classify
@@ -35,6 +36,7 @@ from fitwright.sources.workspace import ResultFolder
 TRAIN_SIZE = 0.7
 
 
+@job
 def car_price_regressor_training(
     spark: SparkSession,
     source: str,
@@ -62,6 +64,7 @@ def car_price_regressor_training(
     return estimates.withColumnsRenamed(ESTIMATE_NAMES)
 
 
+@job
 def car_seller_classifier_training(
     spark: SparkSession,
     source: str,
@@ -101,19 +104,21 @@ def car_seller_classifier_training(
     return stored
 
 
+@job
 def car_training_resume(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
+    run_name: str = "rehearsal",
     epochs: int = 4,
     stop_after: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Rehearse recovery: train once straight through, and once with a stop and a restart.
 
-    The restart knows only what lies in `checkpoints`. Returns both loss histories side by side;
-    they agree if the checkpoints hold the whole training state.
+    The restart knows only what lies in `checkpoints/<run name>`, so use a new name for new data.
+    Returns both loss histories side by side. They agree if a checkpoint holds the whole state.
     """
     results = ResultFolder.open(spark, output, "car_training_resume")
     model, examples = _regression_problem(spark, source, results, seed)
@@ -121,7 +126,7 @@ def car_training_resume(
     trainer = Trainer(model.network, examples, ["car_id"], schedule)
     straight = trainer.fit().history_table(spark)
 
-    checkpoints = Checkpoints(results.subfolder("checkpoints"), run_name=REGRESSOR)
+    checkpoints = Checkpoints(results.subfolder("checkpoints"), run_name)
     deque(islice(checkpoints.resume(trainer), stop_after), maxlen=0)
     deque(checkpoints.resume(trainer), maxlen=0)
     resumed = checkpoints.of_epoch(checkpoints.complete_epochs()[-1]).read("history")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.models.classifiers import Forest, fit_boosted_trees
 from fitwright.models.entropy_tree import EntropyTree
 from fitwright.operators.metrics import accuracy
@@ -15,6 +16,7 @@ MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 N_SPECIES = 3
 
 
+@job
 def flower_entropy_tree(
     spark: SparkSession,
     source: str,
@@ -34,6 +36,7 @@ def flower_entropy_tree(
     return _report(tree.predict(spread(flowers), "predicted_code"), results)
 
 
+@job
 def flower_boosted_trees(
     spark: SparkSession,
     source: str,
@@ -55,6 +58,7 @@ def flower_boosted_trees(
     return _report(model.predict(spread(flowers), "predicted_code"), results)
 
 
+@job
 def flower_entropy_forest(
     spark: SparkSession,
     source: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.vectors import one_hot_label
 from fitwright.operators.images import (
     channel_first,
@@ -19,6 +20,7 @@ from fitwright.sources.tables import read_code_list, read_spread, read_table
 from fitwright.sources.workspace import ResultFolder
 
 
+@job
 def fruit_image_tensors(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn whole images into channel-first floats with one-hot labels.
 
@@ -35,6 +37,7 @@ def fruit_image_tensors(spark: SparkSession, source: str, output: str | None = N
     return results.write("tensors", tensors)
 
 
+@job
 def fruit_channel_normalization(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -48,6 +51,7 @@ def fruit_channel_normalization(
     return normalize_channels(images, SHAPE, stats, keep=["image_id"])
 
 
+@job
 def fruit_running_channel_stats(
     spark: SparkSession, source: str, *, batch_size: int = 128, momentum: float = 0.1
 ) -> DataFrame:
@@ -57,6 +61,7 @@ def fruit_running_channel_stats(
     return stats.withColumn("n_images", F.col("n_images").cast("int"))
 
 
+@job
 def fruit_class_weights(spark: SparkSession, source: str) -> DataFrame:
     """Count the images of each class and derive its inverse-frequency loss weight."""
     weights = class_weights(read_table(spark, source, "fruit_images"), "class_code")
@@ -65,6 +70,7 @@ def fruit_class_weights(spark: SparkSession, source: str) -> DataFrame:
     return named.select("class_code", "class_name", n_images, "class_weight")
 
 
+@job
 def fruit_stratified_split(
     spark: SparkSession, source: str, *, train_size: float = 0.7, seed: int = 0
 ) -> DataFrame:

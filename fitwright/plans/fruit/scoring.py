@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.networks.base import Weights
 from fitwright.networks.convolutional import PooledClassifier, StridedClassifier
 from fitwright.networks.scoring import classify, image_features
@@ -30,6 +31,7 @@ def name_fruit(images: DataFrame, model_name: str, tensors: Weights, names: Data
     return named.select("image_id", "predicted_code", "predicted_name", "probability")
 
 
+@job
 def fruit_conv_features(
     spark: SparkSession, source: str, *, weights: str | None = None
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def fruit_conv_features(
     return image_features(images, NETWORKS[POOLED], tensors, ["image_id"])
 
 
+@job
 def fruit_strided_scoring(
     spark: SparkSession, source: str, output: str | None = None, *, weights: str | None = None
 ) -> DataFrame:
@@ -54,6 +57,7 @@ def fruit_strided_scoring(
     return results.write("predictions", name_fruit(images, STRIDED, tensors, names))
 
 
+@job
 def fruit_checkpoint_evaluation(
     spark: SparkSession, source: str, *, weights: str | None = None
 ) -> DataFrame:
@@ -84,6 +88,7 @@ def fruit_checkpoint_evaluation(
     )
 
 
+@job
 def fruit_prediction_samples(
     spark: SparkSession, source: str, *, n_images: int = 9, weights: str | None = None
 ) -> DataFrame:

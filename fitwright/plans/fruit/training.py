@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.networks.scoring import classify
 from fitwright.networks.training import Schedule, Trainer
 from fitwright.operators.images import image_fault
@@ -19,6 +20,7 @@ from fitwright.sources.weights import weights_table
 from fitwright.sources.workspace import ResultFolder, checkpoint
 
 
+@job
 def train_fruit_network(
     spark: SparkSession,
     source: str,
@@ -63,6 +65,7 @@ def train_fruit_network(
     return stored
 
 
+@job
 def fruit_pooled_cnn_training(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -70,6 +73,7 @@ def fruit_pooled_cnn_training(
     return train_fruit_network(spark, source, output, model_name=POOLED)
 
 
+@job
 def fruit_strided_cnn_training(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

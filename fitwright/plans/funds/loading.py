@@ -1,39 +1,50 @@
 """From the raw price feed to stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.values import is_finite, month_of, parse_date
 from fitwright.plans.funds.bars import BAR_KEYS, BAR_RECENCY, bar_fault, usable_bars
 from fitwright.sources.files import find_paths
 from fitwright.sources.merged_table import MergedTable, delivery_tag
+from fitwright.sources.small_tables import collect_at_most
 from fitwright.sources.tables import read_table
-from fitwright.sources.workspace import ResultFolder, materialize
+from fitwright.sources.workspace import ResultFolder
 
 CURRENT_BAR_SCHEMA = """
     fund_symbol string, price_date date, open_price double, high_price double, low_price double,
     close_price double, adj_close double, volume bigint, feed_id bigint,
     published_at timestamp_ntz"""
+_ALL_MONTHS = 9999 * 12
 
 
+@job
 def fund_price_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load valid bars into a table divided by month, and account for every row of the feed.
 
-    Only the months in the input are replaced in `prices`. Repeats and rows without a date or a
-    symbol go to `quarantine`, each distinct row once with its status and its number of copies.
-    Returns counts by month and status that add up to the input.
+    Only the months in the input are replaced in `prices`, where each bar notes its `n_copies` in
+    the feed. Repeats and rows without a date or a symbol go to `quarantine`, each distinct row once
+    per status with the `n_rows` that it stands for. Returns counts by month and status, taken from
+    these two tables, that add up to the input.
     """
     results = ResultFolder.open(spark, output, "fund_price_load")
-    raw = read_table(spark, source, "fund_prices")
-    rows = materialize(_with_status(raw))
+    month = F.nvl(month_of(parse_date("price_date")), F.lit("none"))
+    raw = read_table(spark, source, "fund_prices").withColumn("price_month", month)
+    valid = raw.where(bar_fault().isNull())
+    typed = _counting_copies(valid).withColumn("price_date", parse_date("price_date"))
+    stored = results.replace_partitions("prices", typed, "price_month")
 
-    is_loaded = F.col("status") == "loaded"
-    loaded = rows.where(is_loaded).withColumn("price_date", parse_date("price_date"))
-    writer = loaded.select(*raw.columns, "price_month").write.partitionBy("price_month")
-    only_these_months = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    only_these_months.parquet(results.path("prices"))
-    results.write("quarantine", rows.where(~is_loaded))
+    months = collect_at_most(valid.select("price_month").distinct(), _ALL_MONTHS, "months")
+    of_this_load = stored.where(F.col("price_month").isin([row.price_month for row in months]))
+    loaded = of_this_load.withColumn("price_date", F.col("price_date").cast("string"))
+    faulty = _counting_copies(raw.where(bar_fault().isNotNull()))
+    repeated = _by_status(loaded.where(F.col("n_copies") > 1), F.lit("loaded"))
+    set_aside = repeated.unionByName(_by_status(faulty, bar_fault()))
+    quarantine = results.write("quarantine", set_aside.where(F.col("status") != "loaded"))
 
+    firsts = loaded.withColumns({"status": F.lit("loaded"), "n_rows": F.lit(1)})
+    rows = firsts.select(quarantine.columns).unionByName(quarantine)
     lacking_close = F.when(is_finite("close_price"), 0).otherwise(F.col("n_rows"))
     return rows.groupBy("price_month", "status").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -42,6 +53,7 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
     )
 
 
+@job
 def merge_price_deliveries(spark: SparkSession, inbox: str, output: str | None = None) -> DataFrame:
     """Keep one current bar per fund and day, merging every delivery in the folder `inbox`.
 
@@ -67,14 +79,13 @@ def current_bars(results: ResultFolder) -> MergedTable:
     return MergedTable(results.spark, path, CURRENT_BAR_SCHEMA, BAR_KEYS, BAR_RECENCY, month)
 
 
-def _with_status(raw: DataFrame) -> DataFrame:
-    """Each distinct row with its price_month and the `n_rows` of its copies in each `status`."""
-    first = F.struct(F.nvl(bar_fault(), F.lit("loaded")).alias("status"), F.lit(1).alias("n_rows"))
-    repeats = F.struct(F.lit("repeat").alias("status"), (F.col("count") - 1).alias("n_rows"))
-    month = F.nvl(month_of(parse_date("price_date")), F.lit("none")).alias("price_month")
-    return (
-        raw.groupBy(*raw.columns)
-        .count()
-        .select(*raw.columns, month, F.inline(F.array(first, repeats)))
-        .where(F.col("n_rows") > 0)
-    )
+def _counting_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+
+
+def _by_status(distinct: DataFrame, status: Column) -> DataFrame:
+    """Divide each row's copies into one with `status` and the others, which are repeats."""
+    first = F.struct(status.alias("status"), F.lit(1).alias("n_rows"))
+    others = F.struct(F.lit("repeat").alias("status"), (F.col("n_copies") - 1).alias("n_rows"))
+    divided = distinct.select("*", F.inline(F.array(first, others)))
+    return divided.where(F.col("n_rows") > 0).drop("n_copies")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.values import finite, is_finite
 from fitwright.operators.scaling import fit_fill
 from fitwright.operators.statistics import aggregate_to_rows, column_stats
@@ -13,11 +14,13 @@ from fitwright.sources.workspace import ResultFolder
 MEASURES = (*PRICE_COLUMNS, "volume")
 
 
+@job
 def fund_price_column_stats(spark: SparkSession, source: str) -> DataFrame:
     """Compute what filling and scaling need to know of each column, with the exact median."""
     return column_stats(read_table(spark, source, "fund_prices"), MEASURES)
 
 
+@job
 def fund_price_approx_median_fill(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.values import finite, month_of, parse_date
 from fitwright.operators.lookups import lookup
 from fitwright.operators.ordering import latest_per_key, top_k_per_group
@@ -16,6 +17,7 @@ from fitwright.workflows.screening import most_volatile_first, rank_by_volatilit
 START, END = "2021-10-01", "2021-11-01"
 
 
+@job
 def fund_volatility_screen(
     spark: SparkSession,
     source: str,
@@ -40,6 +42,7 @@ def fund_volatility_screen(
     return scaled
 
 
+@job
 def top_fund_close_series(
     spark: SparkSession, source: str, *, start: str = START, end: str = END, n_funds: int = 10
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def top_fund_close_series(
     return chosen.select("fund_rank", *BAR_KEYS, "feed_id", "close_price")
 
 
+@job
 def fund_close_series(
     spark: SparkSession, source: str, *, symbol: str, start: str = START, end: str = END
 ) -> DataFrame:
@@ -59,6 +63,7 @@ def fund_close_series(
     return series_for(bars, "fund_symbol", symbol, "price_date", "close_price")
 
 
+@job
 def fund_volatility_ranking(
     spark: SparkSession, source: str, *, start: str = START, end: str = END
 ) -> DataFrame:
@@ -68,6 +73,7 @@ def fund_volatility_ranking(
     return ranked.withColumnsRenamed({"n_values": "n_prices", "rank": "fund_rank"})
 
 
+@job
 def fund_monthly_volatility_leaders(
     spark: SparkSession, source: str, *, n_funds: int = 10
 ) -> DataFrame:

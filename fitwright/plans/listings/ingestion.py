@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.operators.csv_lines import (
     ACCEPTED,
     REJECTED,
@@ -41,6 +42,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == REJECTED).select(*as_struct(LINE_SCHEMA).names, "reason")
 
 
+@job
 def listing_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check raw lines against the declared schema and store the valid ones as a typed table.
 
@@ -57,6 +59,7 @@ def listing_csv_ingest(spark: SparkSession, source: str, output: str | None = No
     return results.write("listings", accepted_lines(parsed).select("line_id", *names))
 
 
+@job
 def listing_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """Infer the field types of every file from all of its lines, to show where files disagree."""
     lines = read_spread(spark, source, "listing_lines")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.networks.table_network import TableNetwork
 from fitwright.networks.training import Schedule, Trainer
 from fitwright.operators.encoding import Levels
@@ -24,15 +25,16 @@ UNPRICED = "unpriced"
 MAX_VECTORS_PER_FIELD = 2**16
 
 
+@job
 def listing_price_prediction(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
     epochs: int = 999,
-    batch_size: int = 16,
-    learning_rate: float = 0.001,
-    max_steps: int = 500,
+    batch_size: int = 256,
+    learning_rate: float = 0.003,
+    max_steps: int = 200,
     seed: int = 0,
 ) -> DataFrame:
     """Train an embedding network on the priced listings and estimate the price of every listing.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.models.entropy_tree import EntropyTree
 from fitwright.sources.tables import read_table
 from fitwright.sources.workspace import ResultFolder
@@ -11,6 +12,7 @@ from fitwright.workflows.comparison import MODEL_NAMES, CodedTable, compare_clas
 TARGET, IDS = "decision", ("day_id",)
 
 
+@job
 def market_label_encoding(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Drop incomplete days and replace each text by its code in sorted order. Writes `levels`."""
     days = CodedTable.of(read_table(spark, source, "market_days"), TARGET, IDS)
@@ -18,6 +20,7 @@ def market_label_encoding(spark: SparkSession, source: str, output: str | None =
     return days.rows.withColumns({name: F.col(name).cast("int") for name in days.levels.columns})
 
 
+@job
 def market_tree_export(spark: SparkSession, source: str) -> DataFrame:
     """Grow the entropy tree on all complete days and list its nodes."""
     days = CodedTable.of(read_table(spark, source, "market_days"), TARGET, IDS)
@@ -28,6 +31,7 @@ def market_tree_export(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def market_classifier_comparison(
     spark: SparkSession,
     source: str,

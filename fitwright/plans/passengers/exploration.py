@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.operators.components import PrincipalComponents
 from fitwright.operators.selection import columns_of_kind
 from fitwright.operators.statistics import histogram
@@ -11,6 +12,7 @@ from fitwright.sources.tables import read_table
 from fitwright.sources.workspace import ResultFolder
 
 
+@job
 def passenger_pca_projection(
     spark: SparkSession, source: str, output: str | None = None, *, method: str = "median"
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def passenger_pca_projection(
     return components.transform(kept).select("passenger_id", "pc1", "pc2", "survived")
 
 
+@job
 def passenger_histograms(
     spark: SparkSession, source: str, *, method: str = "median", n_bins: int = 30
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.catalog import job
 from fitwright.operators.encoding import Levels
 from fitwright.sources.csv_files import read_csv
 from fitwright.sources.tables import read_table, table_path
@@ -16,6 +17,7 @@ def clean_passengers(passengers: DataFrame, method: str) -> DataFrame:
     return clean_table(passengers, method, {"sex": SEX_CODES}, id_columns=["passenger_id"])
 
 
+@job
 def prepare_passengers(
     spark: SparkSession, source: str, output: str | None = None, *, method: str
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def prepare_passengers(
     return encode_table(cleaned, ResultFolder.open(spark, output, "prepare_passengers"), path)
 
 
+@job
 def passenger_prepare_drop(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -37,6 +40,7 @@ def passenger_prepare_drop(
     return prepare_passengers(spark, source, output, method="drop")
 
 
+@job
 def passenger_prepare_median(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -44,6 +48,7 @@ def passenger_prepare_median(
     return prepare_passengers(spark, source, output, method="median")
 
 
+@job
 def passenger_prepare_mean(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -51,6 +56,7 @@ def passenger_prepare_mean(
     return prepare_passengers(spark, source, output, method="mean")
 
 
+@job
 def passenger_category_levels(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -60,6 +66,7 @@ def passenger_category_levels(
     return results.write("levels", levels.table).withColumnRenamed("n_rows", "n_passengers")
 
 
+@job
 def passenger_csv_round_trip(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

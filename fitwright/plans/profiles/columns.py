@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.operators.statistics import estimate_levels, profile
 from fitwright.sources.tables import read_side_table
 
 
+@job
 def table_profile(
     spark: SparkSession,
     source: str,
@@ -20,6 +22,7 @@ def table_profile(
     return _for_each_table(spark, source, tables, profile)
 
 
+@job
 def one_hot_width_estimate(
     spark: SparkSession,
     source: str,

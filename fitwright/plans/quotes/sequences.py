@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.operators.metrics import token_weights
 from fitwright.operators.ordering import cap_rows
 from fitwright.operators.sequences import (
@@ -18,17 +19,20 @@ from fitwright.sources.tables import read_code_list, read_table
 from fitwright.sources.workspace import checkpoint
 
 
+@job
 def quote_trial_subset(spark: SparkSession, source: str, *, n_rows: int = 600) -> DataFrame:
     """Cut the table down to the sentences with the lowest ids for a trial run; 0 keeps all."""
     first = cap_rows(_sentences(spark, source), n_rows, ["sentence_id"], rank="row_no")
     return first.select("sentence_id", "row_no", "tokens")
 
 
+@job
 def quote_padded_pairs(spark: SparkSession, source: str) -> DataFrame:
     """Make input and next-token target sequences, padded to the longest sentence."""
     return pad_pairs(next_token_pairs(_sentences(spark, source)))
 
 
+@job
 def quote_token_rows(spark: SparkSession, source: str, *, verify: bool = True) -> DataFrame:
     """Flatten sentences to one row per real input token with its target.
 
@@ -44,6 +48,7 @@ def quote_token_rows(spark: SparkSession, source: str, *, verify: bool = True) -
     return rows
 
 
+@job
 def quote_decoded_text(spark: SparkSession, source: str) -> DataFrame:
     """Turn every sentence back into text, counting the codes that are not words."""
     sentences, words = _sentences(spark, source), read_code_list(spark, source, "word")
@@ -51,6 +56,7 @@ def quote_decoded_text(spark: SparkSession, source: str) -> DataFrame:
     return decoded.drop("tokens")
 
 
+@job
 def token_loss_weights(spark: SparkSession, source: str) -> DataFrame:
     """Count each vocabulary word in the sentences and derive its loss weight."""
     counts = count_tokens(_sentences(spark, source), read_code_list(spark, source, "word"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.losses import huber_loss
 from fitwright.operators.history import epoch_means, improving_epochs
 from fitwright.operators.splitting import TEST, TRAIN
@@ -17,6 +18,7 @@ from fitwright.plans.runs.outputs import (
 from fitwright.sources.tables import read_table
 
 
+@job
 def run_epoch_curves(spark: SparkSession, source: str, *, weighted: bool = False) -> DataFrame:
     """Follow the train and test loss and accuracy of classifying runs from epoch to epoch."""
     correct = F.col("is_correct").cast("int").alias("accuracy")
@@ -25,6 +27,7 @@ def run_epoch_curves(spark: SparkSession, source: str, *, weighted: bool = False
     return _curves(samples, ["loss", "accuracy"], weighted)
 
 
+@job
 def run_regression_curves(spark: SparkSession, source: str, *, weighted: bool = False) -> DataFrame:
     """Follow the train and test Huber loss of regressing runs from epoch to epoch."""
     loss = huber_loss("outputs", "targets", N_TARGETS).alias("loss")
@@ -32,6 +35,7 @@ def run_regression_curves(spark: SparkSession, source: str, *, weighted: bool =
     return _curves(regressed_samples(log, "batch_no", loss), ["loss"], weighted)
 
 
+@job
 def run_improving_epochs(spark: SparkSession, source: str, *, weighted: bool = False) -> DataFrame:
     """Find the epochs at which each run would save a checkpoint, and mark its best one."""
     log = read_table(spark, source, "training_outputs").where(F.col("stage") == TEST)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.vectors import argmax, is_finite_vector, softmax
 from fitwright.operators.metrics import (
     accuracy,
@@ -26,6 +27,7 @@ from fitwright.sources.tables import read_table
 _CLASSES = ("true_class", "predicted_class")
 
 
+@job
 def output_class_probabilities(spark: SparkSession, source: str) -> DataFrame:
     """Turn logged class scores into a predicted class and probabilities, safely for huge scores."""
     scored = _log(spark, source).where(is_finite_vector("outputs", N_CLASSES))
@@ -41,32 +43,38 @@ def output_class_probabilities(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@job
 def run_accuracy(spark: SparkSession, source: str) -> DataFrame:
     """Measure the share of samples that are classified correctly."""
     return accuracy(classified_samples(_log(spark, source), *_CLASSES), *_CLASSES, by=STAGE_KEYS)
 
 
+@job
 def run_confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Build full confusion matrices, with each cell's percentage of its matrix."""
     return confusion_matrix(_confusion_counts(spark, source), N_CLASSES, by=STAGE_KEYS)
 
 
+@job
 def run_classification_report(spark: SparkSession, source: str) -> DataFrame:
     """Report precision, recall, F1 and support per class, with summary rows."""
     return classification_report(_confusion_counts(spark, source), by=STAGE_KEYS)
 
 
+@job
 def run_macro_f1(spark: SparkSession, source: str) -> DataFrame:
     """Average F1 over the classes that are predicted correctly at least once."""
     return macro_f1(_confusion_counts(spark, source), by=STAGE_KEYS)
 
 
+@job
 def run_cross_entropy(spark: SparkSession, source: str) -> DataFrame:
     """Measure unweighted cross-entropy from the raw class scores."""
     samples = classified_samples(_log(spark, source), "true_class", "outputs")
     return cross_entropy(samples, "true_class", "outputs", N_CLASSES, by=STAGE_KEYS)
 
 
+@job
 def run_class_weighted_loss(spark: SparkSession, source: str) -> DataFrame:
     """Measure cross-entropy with each class weighted by how rare it is in its run."""
     probability = F.exp(-F.col("loss")).alias("probability")
@@ -77,6 +85,7 @@ def run_class_weighted_loss(spark: SparkSession, source: str) -> DataFrame:
     return losses.drop("n_correct")
 
 
+@job
 def run_regression_losses(spark: SparkSession, source: str) -> DataFrame:
     """Measure the mean squared error and the Huber loss of regressing runs."""
     samples = regressed_samples(_log(spark, source), "outputs", "targets")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.models.classifiers import FOREST_DEPTH
 from fitwright.models.table_forest import TableForest
 from fitwright.plans.subscribers.features import churned, clean_customers
@@ -14,6 +15,7 @@ CLASS_NAMES = ("Not Churn", "Churn")
 IDS = ("customer_id",)
 
 
+@job
 def churn_forest_report(
     spark: SparkSession,
     source: str,
@@ -35,6 +37,7 @@ def churn_forest_report(
     return forest_report(labelled, "churned", CLASS_NAMES, IDS, results, test_size, seed, **forest)
 
 
+@job
 def churn_saved_model_scoring(
     spark: SparkSession,
     source: str,
@@ -56,6 +59,7 @@ def churn_saved_model_scoring(
     return results.write("scores", _scores(TableForest.load(saved), unlabelled))
 
 
+@job
 def score_subscribers(spark: SparkSession, source: str, *, model: str) -> DataFrame:
     """Score every customer with the churn model that an earlier run saved in the folder `model`."""
     customers = clean_customers(read_table(spark, source, "subscribers"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fitwright.catalog import job
 from fitwright.functions.values import map_values, parse_amount
 from fitwright.operators.encoding import Levels, OneHot
 from fitwright.operators.scaling import fit_standard
@@ -32,6 +33,7 @@ def feature_names(customers: DataFrame, kind: str) -> list[str]:
     return columns_of_kind(customers, kind, exclude=_NOT_FEATURES)
 
 
+@job
 def churn_feature_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn customers into numbers, one array of `indicators` and a binary target.
 
@@ -45,6 +47,7 @@ def churn_feature_matrix(spark: SparkSession, source: str, output: str | None =
     return one_hot.as_array(customers).select("customer_id", *numbers, "indicators", target)
 
 
+@job
 def subscriber_fitted_scaling(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -61,6 +64,7 @@ def subscriber_fitted_scaling(
     return scaled.select("customer_id", "in_fit", *(f"{name}_z" for name in AMOUNTS))
 
 
+@job
 def subscriber_train_test_split(
     spark: SparkSession,
     source: str,

@@ -42,9 +42,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later scans read only what they need."""
-    return ResultFolder.open(df.sparkSession, None, "stage").write("rows", df)
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that later scans read only what they need.
+
+    The table lies under `scratch-<application id>`, which is of no use once the session has ended.
+    """
+    spark = df.sparkSession
+    scratch = f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}"
+    return ResultFolder(spark, scratch).write(uuid4().hex, df, partition_by)
 
 
 @dataclass(frozen=True)
@@ -79,6 +84,12 @@ class ResultFolder:
         writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> DataFrame:
+        """Replace only the partitions that `df` has rows for, and return the whole table."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
+
     def write_csv(self, name: str, df: DataFrame) -> None:
         """Write a folder of CSV files."""
         write_csv(df, self.path(name))

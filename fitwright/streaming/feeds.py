@@ -1,6 +1,7 @@
 """Reading an inbox as a stream, and starting a query on it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,16 +46,7 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query that looks for files every `interval`, or without one ends when caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    conf = results.spark.conf
-    # A query copies the session's settings as it starts, so ours need not outlive this call.
-    borrowed = {key: value for key, value in STATE_SETTINGS.items() if not conf.get(key, None)}
-    try:
-        for key, value in borrowed.items():
-            conf.set(key, value)
-        return writer.trigger(**trigger).start(checkpointLocation=results.path("progress"))
-    finally:
-        for key in borrowed:
-            conf.unset(key)
+    return writer.trigger(**trigger).start(checkpointLocation=results.path("progress"))
 
 
 def keep_current(
@@ -63,8 +55,13 @@ def keep_current(
     part: Column,
     results: ResultFolder,
     interval: str | None,
+    state_partitions: int,
 ) -> RunningStream:
-    """Merge the groups that each micro-batch changes into the `MergedTable` named `current`."""
+    """Merge the groups that each micro-batch changes into the `MergedTable` named `current`.
+
+    The first start fixes the number of `state_partitions` for good, so choose it for the size that
+    the stream will reach. 0 stands for the session's number of shuffle partitions.
+    """
     schema = f"{aggregates.schema.toNullable().toDDL()}, batch_no bigint"
     table = MergedTable(results.spark, results.path("current"), schema, keys, ["batch_no"], part)
 
@@ -74,5 +71,25 @@ def keep_current(
         table.merge(rows, f"batch {batch_no}")
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(merge)
-    query = start_query(writer, results, interval)
+    with _state_settings(results.spark, state_partitions):
+        query = start_query(writer, results, interval)
     return RunningStream(query, lambda: table.read().drop("batch_no"))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, state_partitions: int) -> Iterator[None]:
+    """Change the session while a query starts and copies it. A state store it names is kept."""
+    changes = {key: spark.conf.get(key, None) or value for key, value in STATE_SETTINGS.items()}
+    if state_partitions:
+        changes["spark.sql.shuffle.partitions"] = str(state_partitions)
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.catalog import job
 from fitwright.plans.fruit.images import broken_images
 from fitwright.plans.fruit.scoring import POOLED, name_fruit
 from fitwright.sources.files import find_paths
@@ -15,6 +16,7 @@ IMAGE_SCHEMA = "image_id bigint, class_code int, pixels array<smallint>"
 PREDICTION_SCHEMA = "image_id bigint, predicted_code int, predicted_name string, probability double"
 
 
+@job
 def follow_fruit_images(
     spark: SparkSession,
     inbox: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.functions.values import month_of, sample_deviation
 from fitwright.operators.scaling import Scaler, fit_min_max
 from fitwright.plans.funds.bars import PRICE_COLUMNS, usable_bars
@@ -17,6 +18,7 @@ from fitwright.streaming.feeds import (
 )
 
 
+@job
 def follow_fund_volatility(
     spark: SparkSession,
     inbox: str,
@@ -24,6 +26,7 @@ def follow_fund_volatility(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    state_partitions: int = 0,
 ) -> RunningStream:
     """Keep every fund's monthly mean close and volatility in the table `current`.
 
@@ -44,9 +47,10 @@ def follow_fund_volatility(
         )
     )
     results = ResultFolder.open(spark, output, "follow_fund_volatility")
-    return keep_current(months, keys, F.col("price_month"), results, interval)
+    return keep_current(months, keys, F.col("price_month"), results, interval, state_partitions)
 
 
+@job
 def follow_scaled_prices(
     spark: SparkSession,
     inbox: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.operators.csv_lines import ACCEPTED, REJECTED
 from fitwright.plans.listings.ingestion import (
     LINE_SCHEMA,
@@ -20,6 +21,7 @@ CURRENT_LISTING_SCHEMA = """
     odometer_value bigint, views bigint, price_eur double, line_id bigint"""
 
 
+@job
 def follow_listings(
     spark: SparkSession,
     inbox: str,

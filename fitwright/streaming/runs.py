@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.catalog import job
 from fitwright.plans.runs.outputs import STAGE_KEYS, classified_samples
 from fitwright.sources.merged_table import hash_bucket
 from fitwright.sources.workspace import ResultFolder
@@ -13,6 +14,7 @@ OUTPUT_SCHEMA = """
     outputs array<double>, logged_at timestamp_ntz"""
 
 
+@job
 def follow_epoch_metrics(
     spark: SparkSession,
     inbox: str,
@@ -20,6 +22,7 @@ def follow_epoch_metrics(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
+    state_partitions: int = 0,
 ) -> RunningStream:
     """Keep the loss and accuracy of every run, epoch and stage in the table `current`.
 
@@ -37,4 +40,5 @@ def follow_epoch_metrics(
         )
     )
     results = ResultFolder.open(spark, output, "follow_epoch_metrics")
-    return keep_current(stages, STAGE_KEYS, hash_bucket("run_id"), results, interval)
+    part = hash_bucket("run_id")
+    return keep_current(stages, STAGE_KEYS, part, results, interval, state_partitions)
