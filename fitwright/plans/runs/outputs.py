@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.losses import score_loss
 from fitwright.functions.vectors import argmax, is_finite_vector
+from fitwright.operators.repeats import without_copies
 
 N_CLASSES, N_TARGETS = 4, 2
 STAGE_KEYS = ("run_id", "epoch_no", "stage")
@@ -36,7 +37,4 @@ def regressed_samples(log: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def _once_each(rows: DataFrame, columns: tuple) -> DataFrame:
-    narrow = rows.select("output_id", *STAGE_KEYS, *columns)
-    # Rows with one id are copies. A stream should remember ids only; a batch is faster comparing
-    # whole rows, which needs no sort.
-    return narrow.dropDuplicates(["output_id"]) if rows.isStreaming else narrow.distinct()
+    return without_copies(rows.select("output_id", *STAGE_KEYS, *columns), "output_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fitwright.catalog import job
 from fitwright.functions.values import month_of, sample_deviation
+from fitwright.operators.repeats import without_copies
 from fitwright.operators.scaling import Scaler, fit_min_max
 from fitwright.plans.funds.bars import PRICE_COLUMNS, usable_bars
 from fitwright.sources.tables import CSV_SCHEMAS, read_table
@@ -34,17 +35,16 @@ def follow_fund_volatility(
     """
     bars = usable_bars(read_inbox(spark, inbox, CSV_SCHEMAS["fund_prices"], files_per_batch))
     keys = ["fund_symbol", "price_month"]
-    months = (
+    closes = (
         bars.where(F.col("close_price").isNotNull())
         .withColumn("price_month", month_of("price_date"))
         .select("feed_id", *keys, "close_price")
-        .dropDuplicates(["feed_id"])
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_prices"),
-            F.avg("close_price").alias("mean_close"),
-            sample_deviation("close_price").alias("volatility"),
-        )
+    )
+    by_month = without_copies(closes, "feed_id").groupBy(*keys)
+    months = by_month.agg(
+        F.count("*").alias("n_prices"),
+        F.avg("close_price").alias("mean_close"),
+        sample_deviation("close_price").alias("volatility"),
     )
     results = ResultFolder.open(spark, output, "follow_fund_volatility")
     return keep_current(months, keys, F.col("price_month"), results, interval, state_partitions)
