@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from fitwright.sources.workspace import ResultFolder
 
 MAX_INDICATORS = 20_000
 
-_CONTENTS_SCHEMA = "text_columns array<string>, has_trees boolean"
+_CONTENTS_SCHEMA = "text_columns array<string>, trees_name string"
 
 
 @dataclass(frozen=True)
@@ -72,18 +73,19 @@ class TableForest:
     def save(self, folder: ResultFolder) -> None:
         """Store fill values, levels and trees."""
         levels, trees = self.features.one_hot.levels, self.forest.model
-        if trees is not None:
-            trees.write().overwrite().save(folder.path("forest"))
+        trees_name = None if trees is None else f"forest-{uuid4().hex}"
+        if trees_name:
+            trees.save(folder.path(trees_name))
         folder.write("fill_values", self.features.fills.to_table(folder.spark))
         folder.write("levels", levels.table)
-        contents = [(levels.columns, trees is not None)]
+        contents = [(levels.columns, trees_name)]
         folder.write("contents", small_table(folder.spark, contents, _CONTENTS_SCHEMA))
 
     @classmethod
     def load(cls, folder: ResultFolder) -> "TableForest":
         """Restore a model from its folder alone."""
-        text_columns, has_trees = folder.read("contents").first()
+        text_columns, trees_name = folder.read("contents").first()
         levels = Levels(folder.read("levels"), text_columns)
         features = TableFeatures(Scaler.from_table(folder.read("fill_values")), OneHot(levels))
         reader = RandomForestClassificationModel.read().session(folder.spark)
-        return cls(features, Forest(reader.load(folder.path("forest")) if has_trees else None))
+        return cls(features, Forest(reader.load(folder.path(trees_name)) if trees_name else None))

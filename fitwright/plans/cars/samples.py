@@ -8,7 +8,9 @@ from fitwright.models.splits import split_gains
 from fitwright.operators.scaling import fit_standard
 from fitwright.operators.selection import drop_missing
 from fitwright.operators.splitting import assign_batches, stable_split
+from fitwright.sources.sample_matrices import as_labeled, read_labeled
 from fitwright.sources.tables import read_table
+from fitwright.sources.workspace import ResultFolder
 
 # The regressor estimates TARGETS from CONDITION and all CATEGORIES. The classifier predicts the
 # seller from NUMBERS and the other categories.
@@ -32,6 +34,17 @@ def car_standardized_samples(spark: SparkSession, source: str) -> DataFrame:
     return scaled.select("car_id", codes, *(f"{name}_z" for name in NUMBERS))
 
 
+@job
+def car_matrix_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export complete cars as the feature matrix `samples`, and read it back as network input."""
+    cars = drop_missing(read_table(spark, source, "used_cars"))
+    codes = [f"{name}_code" for name in CATEGORIES]
+    results = ResultFolder.open(spark, output, "car_matrix_round_trip")
+    results.write("samples", as_labeled(cars, ["car_id"], [*codes, *CONDITION], TARGETS))
+    samples = read_labeled(spark, results.path("samples"), n_categorical=len(codes))
+    return samples.select("car_id", "codes", "numbers", "targets")
+
+
 @job
 def car_stable_split(
     spark: SparkSession, source: str, *, train_size: float = 0.7, seed: int = 0

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.catalog import job
+from fitwright.functions.values import finite
 from fitwright.networks.table_network import TableNetwork
 from fitwright.networks.training import Schedule, Trainer
 from fitwright.operators.encoding import Levels
@@ -89,4 +90,4 @@ def _as_samples(listings: DataFrame, levels: Levels, measured: list[str]) -> Dat
     }
     numbers = {f"{name}_x": F.col(name).cast("double") for name in measured}
     encoded = levels.encode(listings, suffix="_code")
-    return encoded.withColumns({**codes, **numbers, "log_price": F.asinh("price_eur")})
+    return encoded.withColumns({**codes, **numbers, "log_price": finite(F.asinh("price_eur"))})

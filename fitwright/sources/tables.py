@@ -103,20 +103,3 @@ def code_list_sizes(spark: SparkSession, source: str, list_names: Sequence[str])
     names = read_side_table(spark, source, "code_names")
     wanted = names.where(F.col("list_name").isin(list(list_names)))
     return dict.fromkeys(list_names, 0) | dict(wanted.groupBy("list_name").count().collect())
-
-
-def read_labeled(
-    spark: SparkSession, path: str, n_categorical: int, features: str = "features"
-) -> DataFrame:
-    """Read Parquet samples whose feature array starts with `n_categorical` category codes.
-
-    The array is replaced by `codes` (integers) and `numbers` (doubles). Other columns stay.
-    """
-    values = F.col(features)
-    samples = spark.read.parquet(path).withColumns(
-        {
-            "codes": F.slice(values, 1, n_categorical).cast("array<int>"),
-            "numbers": F.slice(values, n_categorical + 1, F.size(values)).cast("array<double>"),
-        }
-    )
-    return samples.drop(features)

@@ -1,10 +1,12 @@
 import os
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from fitwright import get_spark
-from tests.awkward_rows import write_awkward_tables
+from tests.awkward_rows import ODD_VALUES, write_awkward_tables
 from tests.support import settings_of
 
 
@@ -39,6 +41,18 @@ def awkward_tables(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tiny_tables, tmp_path_factory) -> str:
+    """The tables without rows, apart from the fixed code lists and weights."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(tiny_tables).glob("*.parquet"):
+        if path.stem in ODD_VALUES:
+            pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+        else:
+            shutil.copyfile(path, folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging small partitions, so that few rows still cross their borders."""

@@ -1,13 +1,8 @@
 """Tables without rows give results without rows, not errors."""
 
-import shutil
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 
 from fitwright.catalog import table_jobs
-from tests.awkward_rows import ODD_VALUES
 
 # These jobs describe columns or epochs, which exist even without rows.
 FIXED_SIZES = {
@@ -20,17 +15,6 @@ FIXED_SIZES = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tiny_tables, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for path in Path(tiny_tables).glob("*.parquet"):
-        if path.stem in ODD_VALUES:
-            pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-        else:
-            shutil.copyfile(path, folder / path.name)
-    return str(folder)
-
-
 @pytest.mark.parametrize("job", table_jobs().values())
 def test_a_job_accepts_empty_tables(spark, empty_tables, job):
     assert len(job(spark, empty_tables).collect()) == FIXED_SIZES.get(job.__name__, 0)

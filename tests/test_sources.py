@@ -12,6 +12,7 @@ from fitwright.sources import tables as sources
 from fitwright.sources import weights
 from fitwright.sources.csv_files import read_csv, write_csv
 from fitwright.sources.merged_table import MergedTable
+from fitwright.sources.sample_matrices import read_labeled
 from fitwright.sources.small_tables import as_struct, collect_at_most
 from fitwright.sources.workspace import ResultFolder, shared_folder
 from tests.support import rows_of
@@ -112,7 +113,7 @@ def test_a_source_is_a_table_or_its_folder(spark, tiny_tables, tmp_path):
 def test_labeled_samples_are_divided_into_codes_and_numbers(spark, tmp_path):
     samples = spark.createDataFrame([([3.0, 1.0, 0.5], 2)], "features array<float>, label int")
     samples.write.parquet(str(tmp_path / "samples"))
-    divided = sources.read_labeled(spark, str(tmp_path / "samples"), 2)
+    divided = read_labeled(spark, str(tmp_path / "samples"), 2)
     assert rows_of(divided) == [(2, [3, 1], [0.5])]
 
 
