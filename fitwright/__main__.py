@@ -24,6 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="a table, its folder or an inbox")
         command.add_argument("--output", required=True, help="the folder for all results")
+        command.add_argument("--conf", nargs="+", default=[], metavar="KEY=VALUE", help="for Spark")
         _add_options(command, job)
     return parser
 
@@ -34,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, source, output = options.pop("job"), options.pop("input"), options.pop("output")
     if "output" in inspect.signature(job).parameters:
         options["output"] = output
-    spark = get_spark(job.__name__)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    spark = get_spark(job.__name__, settings=settings)
     result = job(spark, source, **options)
     if isinstance(result, RunningStream):
         result.query.awaitTermination()
