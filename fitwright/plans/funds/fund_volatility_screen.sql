@@ -30,7 +30,8 @@ SELECT feed_id, fund_symbol, price_date,
     (low_price - min(low_price) OVER ())
         / coalesce(nullif(max(low_price) OVER () - min(low_price) OVER (), 0), 1) AS low_price,
     (close_price - min(close_price) OVER ())
-        / coalesce(nullif(max(close_price) OVER () - min(close_price) OVER (), 0), 1) AS close_price,
+        / coalesce(nullif(max(close_price) OVER () - min(close_price) OVER (), 0), 1)
+            AS close_price,
     (adj_close - min(adj_close) OVER ())
         / coalesce(nullif(max(adj_close) OVER () - min(adj_close) OVER (), 0), 1) AS adj_close,
     volume

@@ -13,7 +13,8 @@ WITH records AS (
     FROM information_schema.columns
 ), cells AS (
     SELECT kinds.*, row_no, (record ->> column_name) AS content,
-        content IS NULL OR (kind = 'numeric' AND NOT isfinite(try_cast(content AS DOUBLE))) AS is_gap
+        content IS NULL OR (kind = 'numeric' AND NOT isfinite(try_cast(content AS DOUBLE)))
+            AS is_gap
     FROM (SELECT *, row_number() OVER () AS row_no FROM records) JOIN kinds USING (table_name)
 )
 SELECT table_name, column_name, column_no, kind, count(*) AS n_rows,

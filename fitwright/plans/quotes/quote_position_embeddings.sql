@@ -1,7 +1,8 @@
 WITH usable AS (
     SELECT * FROM quote_sentences WHERE len(tokens) >= 2 AND list_count(tokens) = len(tokens)
 ), inputs AS (
-    SELECT sentence_id, unnest(range(len(tokens) - 1))::INT AS pos, unnest(tokens[:-2]) AS input_code
+    SELECT sentence_id, unnest(range(len(tokens) - 1))::INT AS pos, unnest(tokens[:-2])
+        AS input_code
     FROM usable WHERE list_min(tokens) >= 0 AND list_max(tokens) < 2000
 ), cells AS (
     SELECT unnest(range(len(weights))) AS i, unnest(weights)::DOUBLE AS w

@@ -10,7 +10,8 @@ WITH shifted AS (
     SELECT *, -logs[true_class + 1] AS loss, (predicted_class = true_class)::INT AS correct
     FROM scored WHERE true_class BETWEEN 0 AND 3
 ), cells AS (
-    SELECT run_id, epoch_no, stage, (cell // 4)::INT AS true_code, (cell % 4)::INT AS predicted_code,
+    SELECT run_id, epoch_no, stage, (cell // 4)::INT AS true_code, (cell % 4)::INT
+        AS predicted_code,
         count(*) FILTER (true_class * 4 + predicted_class = cell) AS n_samples, count(*) AS total
     FROM (SELECT *, unnest(range(16)) AS cell FROM samples) GROUP BY run_id, epoch_no, stage, cell
 )

@@ -17,7 +17,8 @@ WITH customers AS (
     SELECT * FROM levels WHERE level_text IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY column_no ORDER BY level_text) > 1
 ), with_slots AS (
-    SELECT *, (SELECT list(a ORDER BY column_no, level_text) FROM after_first a) AS slots FROM listed
+    SELECT *, (SELECT list(a ORDER BY column_no, level_text) FROM after_first a) AS slots
+    FROM listed
 )
 SELECT customer_id, senior_citizen, tenure, monthly_charges, total_charges,
     coalesce([(texts[s.column_no] IS NOT DISTINCT FROM s.level_text)::INT FOR s IN slots], [])

@@ -28,11 +28,6 @@ def churned() -> Column:
     return map_values("churn", CHURN_CODES)
 
 
-def feature_names(customers: DataFrame, kind: str) -> list[str]:
-    """The 'numeric' or the 'text' features of cleaned customers, in table order."""
-    return columns_of_kind(customers, kind, exclude=_NOT_FEATURES)
-
-
 @job
 def churn_feature_matrix(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn customers into numbers, one array of `indicators` and a binary target.
@@ -40,10 +35,10 @@ def churn_feature_matrix(spark: SparkSession, source: str, output: str | None =
     Writes the name and place of every indicator to `indicators`.
     """
     customers = clean_customers(read_table(spark, source, "subscribers"))
-    one_hot = OneHot(Levels.fit(customers, feature_names(customers, "text")))
+    one_hot = OneHot(Levels.fit(customers.drop(*_NOT_FEATURES)))
     results = ResultFolder.open(spark, output, "churn_feature_matrix")
     results.write("indicators", one_hot.indicators())
-    numbers, target = feature_names(customers, "numeric"), churned().alias("churned")
+    numbers, target = columns_of_kind(customers, "numeric"), churned().alias("churned")
     return one_hot.as_array(customers).select("customer_id", *numbers, "indicators", target)
 
 

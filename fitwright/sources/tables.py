@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fitwright.sources.csv_files import read_csv
 from fitwright.sources.files import find_paths
 
-# The declared schemas of the tables that may arrive as CSV.
-CSV_SCHEMAS = {
+# The declared schemas of the tables that may arrive as CSV files or as a stream.
+TABLE_SCHEMAS = {
     "fund_prices": """
         feed_id bigint, fund_symbol string, price_date string, open_price double,
         high_price double, low_price double, close_price double, adj_close double,
@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a job's main table from `source`, as `table_path` finds it."""
     path = table_path(spark, source, name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, CSV_SCHEMAS.get(name), multiline=name in _MULTILINE_TABLES)
+        return read_csv(spark, path, TABLE_SCHEMAS.get(name), multiline=name in _MULTILINE_TABLES)
     return spark.read.parquet(path)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from fitwright.sources.csv_files import write_csv
 from fitwright.sources.files import check_replaceable, find_paths
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,10 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(named or _local_folder().name)
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if not named and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(named or _local_folder().name)
     return (named or context.getCheckpointDir()).rstrip("/")
 
 

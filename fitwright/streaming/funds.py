@@ -8,7 +8,7 @@ from fitwright.functions.values import month_of, sample_deviation
 from fitwright.operators.repeats import without_copies
 from fitwright.operators.scaling import Scaler, fit_min_max
 from fitwright.plans.funds.bars import PRICE_COLUMNS, usable_bars
-from fitwright.sources.tables import CSV_SCHEMAS, read_table
+from fitwright.sources.tables import TABLE_SCHEMAS, read_table
 from fitwright.sources.workspace import ResultFolder
 from fitwright.streaming.feeds import (
     FILES_PER_BATCH,
@@ -33,7 +33,7 @@ def follow_fund_volatility(
 
     A repeated feed_id counts once, however late it comes. Corrections count beside their bars.
     """
-    bars = usable_bars(read_inbox(spark, inbox, CSV_SCHEMAS["fund_prices"], files_per_batch))
+    bars = usable_bars(read_inbox(spark, inbox, TABLE_SCHEMAS["fund_prices"], files_per_batch))
     keys = ["fund_symbol", "price_month"]
     closes = (
         bars.where(F.col("close_price").isNotNull())
@@ -73,7 +73,7 @@ def follow_scaled_prices(
         results.write("scaler", fit_min_max(past, PRICE_COLUMNS).to_table(spark))
     scaler = Scaler.from_table(results.read("scaler"))
 
-    bars = read_inbox(spark, inbox, CSV_SCHEMAS["fund_prices"], files_per_batch)
+    bars = read_inbox(spark, inbox, TABLE_SCHEMAS["fund_prices"], files_per_batch)
     scaled = scaler.transform(bars).select("feed_id", "fund_symbol", *PRICE_COLUMNS)
     path = results.path("scaled_prices")
     writer = scaled.writeStream.format("parquet").option("path", path)

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -63,6 +64,20 @@ def settings_of(spark, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def running_ahead(request, work):
+    """Start `work(**parameters)` for the module's selected tests, and give the futures by test id.
+
+    Jobs on small tables mostly wait for Spark, so several at once finish much sooner.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {test.nodeid: pool.submit(work, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB with a view for every Parquet table in the folder."""
     with duckdb.connect() as connection:

@@ -74,3 +74,11 @@ def test_a_forest_is_reported_without_dropping_gaps(run, people, tmp_path):
     assert len(run(f"report_table_forest {options}", people)) == len(people)
     report = pd.read_parquet(tmp_path / "report").set_index("entry")
     assert report.loc["accuracy", "f1_score"] > 0.9
+
+
+@pytest.mark.parametrize("feature", ["size.cm", "Colour"])
+def test_a_table_may_have_only_numbers_or_only_text(run, people, feature):
+    options = "--target Stays --classes No Yes --id-columns Row.Id --n-trees 2"
+    assert len(run(f"report_table_forest {options}", people[["Row.Id", feature, "Stays"]])) == 300
+    prepared = run("prepare_table --method mean --id-columns Row.Id", people[["Row.Id", feature]])
+    assert prepared.shape == (300, 2)

@@ -3,6 +3,7 @@
 import pytest
 
 from fitwright.catalog import table_jobs
+from tests.support import running_ahead
 
 # These jobs describe columns or epochs, which exist even without rows.
 FIXED_SIZES = {
@@ -15,6 +16,12 @@ FIXED_SIZES = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, empty_tables):
+    with running_ahead(request, lambda job: job(spark, empty_tables).collect()) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("job", table_jobs().values())
-def test_a_job_accepts_empty_tables(spark, empty_tables, job):
-    assert len(job(spark, empty_tables).collect()) == FIXED_SIZES.get(job.__name__, 0)
+def test_a_job_accepts_empty_tables(request, outcomes, job):
+    assert len(outcomes[request.node.nodeid].result()) == FIXED_SIZES.get(job.__name__, 0)

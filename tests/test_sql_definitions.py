@@ -6,19 +6,28 @@ import pytest
 
 from fitwright.catalog import all_jobs
 from fitwright.plans import sql_definition
-from tests.support import assert_same_table, physical_plan, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql, running_ahead
 
 # Joins of all pairs, and Python functions that see one row at a time.
 SLOW_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables, awkward_tables):
+    def run_both(name: str, data: str):
+        folder, job = {"plain": tables, "awkward": awkward_tables}[data], JOBS[name]
+        result = job(spark, folder)
+        return result.toArrow(), run_sql(sql_definition(job), folder), physical_plan(result)
+
+    with running_ahead(request, run_both) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("data", ["plain", "awkward"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, name, data):
-    folder, job = request.getfixturevalue(data), JOBS[name]
-    expected = run_sql(sql_definition(job), folder)
-    assert expected.num_rows > 0
-    result = job(spark, folder)
-    assert_same_table(result.toArrow(), expected)
-    assert not re.search(SLOW_OPERATORS, physical_plan(result))
+def test_job_matches_its_sql(request, outcomes, name, data):
+    actual, expected, plan = outcomes[request.node.nodeid].result()
+    assert expected.num_rows > 0, f"the {data} tables give {name} nothing to do"
+    assert_same_table(actual, expected)
+    assert not re.search(SLOW_OPERATORS, plan)
