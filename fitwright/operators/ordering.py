@@ -106,7 +106,11 @@ def running_totals(
     its own. Only the first and the last group of a range can reach into other ranges, so the table
     of what to carry over has at most two rows per range.
     """
-    ranged = df.repartitionByRange(*groups, order_by)
+    # Counts compress so well that Spark would otherwise merge millions of rows into one range.
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    n_ranges = max(spark.sparkContext.defaultParallelism, configured)
+    ranged = df.repartitionByRange(n_ranges, *groups, order_by)
     blocks = materialize(ranged.withColumn("block", F.spark_partition_id()))
     block_keys = ["block", *groups]
 
@@ -127,7 +131,8 @@ def running_totals(
     )
     own, carry = F.col("_own"), F.col("_carry")
     carries = block_totals.select(*block_keys, accumulated(groups).alias("_carry"))
-    joined = blocks.withColumn("_own", accumulated(block_keys)).join(
+    by_block = blocks.repartitionById(n_ranges, "block")
+    joined = by_block.withColumn("_own", accumulated(block_keys)).join(
         F.broadcast(carries.where(carry["n_rows"] > 1)), block_keys, "left"
     )
     with_carry = F.zip_with(carry["before"], own["before"], lambda far, near: far + near)
