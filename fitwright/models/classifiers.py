@@ -31,6 +31,7 @@ from fitwright.sources.workspace import checkpoint
 
 # A fitted forest is copied to every task. Its depth bounds its size whatever the number of rows.
 FOREST_DEPTH = 10
+FOREST_BUNDLES = 64
 BOOSTING_BINS = 64
 MAX_ROWS_PER_TASK = 1_000_000
 MAX_CONCURRENT_FITS = 8
@@ -54,22 +55,25 @@ class Forest:
         max_depth: int = FOREST_DEPTH,
         seed: int = 0,
     ) -> "Forest":
-        """Grow the trees. Rows are arranged by id first, so their input order does not matter."""
-        ids = [as_column(name) for name in id_columns]
-        rows = df.select(*ids, "features", as_column(label).alias("_label"))
-        n_rows = rows.count()
-        if not n_rows:
+        """Grow the trees. The order of the input rows does not matter.
+
+        Equal rows are dealt by id into `FOREST_BUNDLES` weighted bundles, which the bootstrap then
+        draws. So the work depends on the number of distinct rows rather than on the table's size.
+        """
+        bundle = F.pmod(F.xxhash64(*map(as_column, id_columns)), F.lit(FOREST_BUNDLES))
+        cells, _ = _weighted_cells(df, label, min_rows_per_task=2000, bundle=bundle)
+        if cells is None:
             return cls(None)
-        arranged = _arrange(rows, ids, n_rows, min_rows_per_task=2000)
         forest = RandomForestClassifier(
             numTrees=n_trees,
             impurity=impurity,
             featureSubsetStrategy="sqrt",
             maxDepth=max_depth,
+            weightCol="weight",
             seed=seed,
         )
         vectors = array_to_vector(F.col("features")).alias("features")
-        return cls(forest.fit(arranged.select(vectors, _label(F.col("_label"), n_classes))))
+        return cls(forest.fit(cells.select(vectors, "weight", _label(F.col("_label"), n_classes))))
 
     def probabilities(self, df: DataFrame, name: str) -> DataFrame:
         """Add an array of each class's probability."""
@@ -161,21 +165,23 @@ def side_by_side(spark: SparkSession, fits: Sequence[Callable]) -> list:
         return [future.result() for future in futures]
 
 
-def _weighted_cells(df: DataFrame, label: str) -> tuple[DataFrame | None, int]:
-    """Equal rows merged into one with a weight, which leaves a summed loss unchanged."""
-    keys = ["features", as_column(label).alias("_label")]
-    cells = checkpoint(df.groupBy(*keys).agg(F.count("*").alias("weight")))
+def _weighted_cells(
+    df: DataFrame, label: str, min_rows_per_task: int = 20_000, bundle: Column | None = None
+) -> tuple[DataFrame | None, int]:
+    """Equal rows merged into one with a weight, which leaves a summed loss unchanged.
+
+    Their division and order are fixed, with no more tasks than each pass can keep busy. Also
+    returns the number of rows before merging.
+    """
+    keys = ["features", "_label", *([] if bundle is None else ["_bundle"])]
+    keyed = df.withColumns({"_label": as_column(label), "_bundle": F.lit(bundle)})
+    cells = checkpoint(keyed.groupBy(*keys).agg(F.count("*").alias("weight")))
     n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
     if not n_cells:
         return None, 0
-    return _arrange(cells, ["features", "_label"], n_cells, min_rows_per_task=20_000), n_rows
-
-
-def _arrange(df: DataFrame, order: Sequence, n_rows: int, min_rows_per_task: int) -> DataFrame:
-    """Fix the division and order of the rows, with no more tasks than each pass can keep busy."""
-    busy = min(n_rows // min_rows_per_task, df.sparkSession.sparkContext.defaultParallelism)
-    n_tasks = max(busy, ceil(n_rows / MAX_ROWS_PER_TASK), 2)
-    return checkpoint(df.repartition(n_tasks, *order).sortWithinPartitions(*order))
+    busy = min(n_cells // min_rows_per_task, df.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(busy, ceil(n_cells / MAX_ROWS_PER_TASK), 2)
+    return checkpoint(cells.repartition(n_tasks, *keys).sortWithinPartitions(*keys)), n_rows
 
 
 def _fit_against_rest(

@@ -31,12 +31,13 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
     results = ResultFolder.open(spark, output, "fund_price_load")
     month = F.nvl(month_of(parse_date("price_date")), F.lit("none"))
     raw = read_table(spark, source, "fund_prices").withColumn("price_month", month)
-    valid = raw.where(bar_fault().isNull())
-    typed = _counting_copies(valid).withColumn("price_date", parse_date("price_date"))
+    valid = _counting_copies(raw.where(bar_fault().isNull()))
+    typed = valid.withColumn("price_date", parse_date("price_date"))
     stored = results.replace_partitions("prices", typed, "price_month")
 
-    months = collect_at_most(valid.select("price_month").distinct(), _ALL_MONTHS, "months")
-    of_this_load = stored.where(F.col("price_month").isin([row.price_month for row in months]))
+    dates = raw.where(F.col("fund_symbol").isNotNull()).select("price_date").distinct()
+    months = collect_at_most(dates.select(month).distinct(), _ALL_MONTHS + 1, "months")
+    of_this_load = stored.where(F.col("price_month").isin([row[0] for row in months]))
     loaded = of_this_load.withColumn("price_date", F.col("price_date").cast("string"))
     faulty = _counting_copies(raw.where(bar_fault().isNotNull()))
     repeated = _by_status(loaded.where(F.col("n_copies") > 1), F.lit("loaded"))
