@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.tasks import id_and_text
-from fitwright.sources.workspace import materialize
+from fitwright.llm.tasks import id_and_text, store
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -47,7 +46,7 @@ def find_exact_copies(
         "doc_id", F.length("text").alias("length"), normalize(F.col("text")).alias("content")
     )
     rows = rows.withColumn("digest", digest(F.col("content")))
-    groups = materialize(_combine(rows, n_salts))
+    groups = store(_combine(rows, n_salts))
 
     if groups.groupBy("digest").count().where("count > 1").isEmpty():
         # Each digest is proven to stand for one text, so the texts need not travel again.

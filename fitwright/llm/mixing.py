@@ -91,9 +91,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame, copy_column: str = "copy_no") ->
     return taken.dropDuplicates(["doc_id"]).withColumn(copy_column, numbered)
 
 
-def duel(
-    chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray
-) -> np.ndarray:
+def duel(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """New chances for pairs, given as two rows, of which at least one is 0 or 1.
 
     Each pair keeps its sum of size times chance, and over uniform `draws` each chance its mean.
@@ -132,7 +130,8 @@ def _with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> D
     while True:
         is_full = F.col("weight") * level > limit
         left = budget_share * F.sum("source_size") - F.sum(F.when(is_full, limit).otherwise(0.0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, open_weight)).first()[0]
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(F.col("weight") * level, limit))
         level = raised

@@ -13,11 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 import fitwright
 from fitwright.llm.arrays import bounds_of, portions, run_bounds
 from fitwright.sources.small_tables import as_struct
+from fitwright.sources.workspace import materialize
 
 # Tasks carry the code that they need, so executors run without this package installed.
 cloudpickle.register_pickle_by_value(fitwright)
 
 CHUNK_BYTES = 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Rows = pa.RecordBatch | pa.Table
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -30,6 +32,20 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return named.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), *more)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write a step's result to the shared folder, and let Spark release its shuffle files at once.
+
+    Nothing reads them again, but they would fill the disks until the next garbage collection.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(df)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def column(rows: Rows, name: str) -> pa.Array:
     """A column in one piece."""
     values = rows[name]
@@ -43,6 +59,11 @@ def numbers(rows: Rows, name: str) -> np.ndarray:
     return column(rows, name).to_numpy(zero_copy_only=False)
 
 
+def text_portions(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive texts, about `chunk_bytes` at a time. A longer text comes alone."""
+    return portions(bounds_of(pc.binary_length(texts).to_numpy()), chunk_bytes)
+
+
 def map_texts(
     df: DataFrame,
     compute: Callable[[Rows], Columns],
@@ -50,12 +71,12 @@ def map_texts(
     text: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Apply `compute` to about `chunk_bytes` of text at a time. A longer text comes alone."""
+    """Apply `compute` to the rows of each of the `text_portions` of a column without nulls."""
     to_table = _table_maker(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in portions(bounds_of(pc.binary_length(batch[text]).to_numpy()), chunk_bytes):
+            for rows in text_portions(batch[text], chunk_bytes):
                 yield from to_table(compute(batch[rows])).to_batches()
 
     return df.mapInArrow(task, schema)

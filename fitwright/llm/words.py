@@ -10,12 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fitwright.llm.arrays import GOLDEN, bounds_of, list_sums, mix, ranges
+from fitwright.llm.arrays import GOLDEN, bounds_of, list_sums, mix, ranges, rolling_hash
 
 ASCII_LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # No-break space, inverted marks, guillemets, and the block of typographic spaces and punctuation.
-_TYPOGRAPHIC_MARKS = "[ ¡«»¿ -⁯]"
+_TYPOGRAPHIC_MARKS = r"[\x{A0}¡¿«»\x{2000}-\x{206F}]"
 # Entry n keeps the first n bytes of a little-endian number.
 _BYTE_MASKS = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 # The token that closes every text and is the context of its first word.
@@ -94,6 +94,17 @@ class Words:
         heads[long] += list_sums(mix(parts + skipped.view(np.uint64) * GOLDEN), bounds_of(n_parts))
         return mix(heads)
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each text's runs of `width` words, and their bounds.
+
+        A text with fewer words is one shingle, and a text without words has none.
+        """
+        missing = np.where(self.counts > 0, np.maximum(width - self.counts, 0), 0)
+        padded = np.insert(self.hashes(), np.repeat(self.bounds[1:], missing), END)
+        n_shingles = np.maximum(self.counts + missing - width + 1, 0)
+        places = ranges(bounds_of(self.counts + missing)[:-1], n_shingles)
+        return mix(rolling_hash(padded, width)[places]), bounds_of(n_shingles)
+
     def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all words with one space after each, and the bounds of these."""
         is_space = (self.data == 0x20) | ((self.data >= 0x09) & (self.data <= 0x0D))
