@@ -213,8 +213,10 @@ class RepeatSearch:
         if (hot := hot & ~is_copy).any():
             singles = self._single_windows(passages.take(hot), units)
             passages = Passages.joined([passages.take(~hot), singles])
-            passages = passages.take(np.argsort(passages.starts))
-            ids, texts, is_copy = read(passages)
+            order = np.argsort(passages.starts)
+            was_copy = np.pad(is_copy[~hot], (0, len(singles.starts)))[order]
+            ids, texts, is_copy = read(passages := passages.take(order))
+            is_copy |= was_copy
         # A copy is settled already, so it travels without its text and can use any shard.
         keys = np.where(is_copy, block << 32, _short_keys(passages.anchors, n_shards))
         return pack(
