@@ -184,7 +184,9 @@ class BenchmarkIndex:
         hits, places = find(self.shingles, texts.shingles)
         before = np.append(0, np.cumsum(self.shingle_weights[places]))
         ends_of_hits = np.append(hits + self.width, np.iinfo(np.int64).max)
-        after_previous = np.append(-self.sizes.max(initial=0), hits[:-1] + 1)
+        after_previous = np.roll(hits, 1) + 1
+        first_in_text = run_bounds(np.searchsorted(texts.bounds, hits, "right"))[:-1]
+        after_previous[first_in_text] = -self.sizes.max(initial=0)
         stretches = []
         for size, least in zip(self.sizes, self.least_weights, strict=True):
             # A window whose first hit is this one has to reach on to the hit `last`.
