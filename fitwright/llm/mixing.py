@@ -50,7 +50,7 @@ def plan_mix(
     target by at most half of one document. The result depends on the seed, not on partitioning.
 
     A null source is a source like any other, and one without a weight gets no words. A document
-    without words has size 0 and takes none. Repeated rows are drawn as separate documents. Rows
+    without words has size 0 and no copies. Repeated rows are drawn as separate documents. Rows
     without an id are left out, other columns are ignored, and no rows give no rows.
     """
     if budget_share < 0 or max_copies < 1 or fan_in < 2:
@@ -72,7 +72,8 @@ def plan_mix(
     )
     largest = sources.agg(F.max("n_docs")).first()[0] or 0
     drawn = lookup(_round_in_tree(contenders, largest, fan_in), sources, "source_no")
-    copies = F.floor("rate") + F.round("chance").cast("bigint")
+    drawn_copies = F.floor("rate") + F.round("chance").cast("bigint")
+    copies = F.when(F.col("size") > 0, drawn_copies).otherwise(0)
     return drawn.select(
         *("doc_id", "source", "size", "source_size", "target"),
         copies.alias("copies"),
