@@ -3,7 +3,8 @@
 Every document gets a list of minwise tokens, each of which two documents share with the probability
 of their Jaccard similarity. A node of a tree selects some of the places in that list at random and
 hands its documents to the children named by their tokens there. Small nodes are compared
-exhaustively on the full shingle sets, and independent trees are repeated to reach a recall.
+exhaustively, first on the tokens and then on the full shingle sets, so that only likely copies have
+to travel. Independent trees are repeated to reach a recall.
 
 A crowd of near copies would stay together at any depth. So crowded nodes are first linked in random
 slices, and a node then counts as small once few of its documents lie outside its largest known
@@ -20,12 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.components import connected_components
-from fitwright.llm.shingle_sets import N_TOKENS, SKETCH, link_groups, sketch
+from fitwright.llm.shingle_sets import (
+    N_TOKENS,
+    SKETCH,
+    least_agreement,
+    link_groups,
+    screen_groups,
+    sketch,
+)
 from fitwright.llm.tasks import id_and_text, map_small_groups, map_texts, store
+from fitwright.operators.lookups import lookup
 from fitwright.operators.ordering import top_k_per_group
 
 # Each level of a tree is a Spark job, so it takes several steps along a path at once.
 _TOKENS_PER_LEVEL = 2
+# The share of the pairs that may be missed which the comparison of tokens is allowed.
+_SCREENING_SHARE = 1e-4
 _LINKS = "doc_id bigint, linked_id bigint"
 
 
@@ -67,10 +78,9 @@ class ChosenPathJoin:
         return 1 if survives == 1 else math.ceil(math.log(1 - self.recall, 1 - survives))
 
     def components(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
-        """The `connected_components` of distinct sets, given as doc_id, n_bytes and tokens."""
+        """The `connected_components` of distinct sets, given by their `SKETCH`."""
         load = F.greatest("n_bytes", F.lit(-(-self.leaf_bytes // self.leaf_docs)))
-        sets = sets.select("doc_id", load.alias("load"), "tokens")
-        members = self._roots(sets)
+        members = self._roots(sets.withColumn("load", load))
         known = self._link_crowds(members, texts)
         members = members.drop("node_load").join(known, "doc_id", "left")
         members = members.withColumn("component_id", F.nvl("component_id", "doc_id"))
@@ -83,9 +93,9 @@ class ChosenPathJoin:
             if placed.where(~is_leaf).isEmpty():
                 break
             crowded = placed.where(~is_leaf).select(*members.columns)
-            members = store(self._branch(crowded.join(sets.drop("load"), "doc_id")))
-        links = self._compare(self._tiles(reduce(DataFrame.unionByName, leaves)), texts)
-        return connected_components(links.union(known))
+            members = store(self._branch(_fetch(sets, "tokens", crowded)))
+        candidates = self._screen(self._tiles(reduce(DataFrame.unionByName, leaves)), sets)
+        return connected_components(self._compare(candidates, texts).union(known))
 
     def _roots(self, sets: DataFrame) -> DataFrame:
         """The first level of all trees, without the nodes that hold one document."""
@@ -141,14 +151,20 @@ class ChosenPathJoin:
         tile = F.xxhash64("node", F.least("own", "partner"), F.greatest("own", "partner"))
         return paired.where("own != partner").withColumn("tile", tile)
 
+    def _screen(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+        """The parts of tiles that their tokens cannot tell apart, once however many trees agree."""
+        min_shared = least_agreement(self.threshold, (1 - self.recall) * _SCREENING_SHARE)
+        seated = _fetch(sets, "token_bytes", tiles.select("tile", "doc_id"))
+        screen = partial(screen_groups, min_shared=min_shared)
+        lists = map_small_groups(seated, "tile", screen, "ids array<bigint>").distinct()
+        return lists.select(F.xxhash64("ids").alias("tile"), F.explode("ids").alias("doc_id"))
+
     def _compare(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """Confirmed links that span each tile. Tiles with the same members are compared once."""
-        lists = tiles.groupBy("tile").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
-        lists = lists.where(F.size("ids") > 1).select("ids").distinct()
-        seats = lists.select(F.xxhash64("ids").alias("tile"), F.explode("ids").alias("doc_id"))
+        """Links that are confirmed on the full sets, and span the components of each tile."""
+        seated = _fetch(texts, "text", tiles.select("tile", "doc_id"))
         exact = Fraction(self.threshold).limit_denominator(10**6)
         link = partial(link_groups, width=self.shingle_words, threshold=exact)
-        return map_small_groups(texts.join(seats, "doc_id"), "tile", link, _LINKS)
+        return map_small_groups(seated, "tile", link, _LINKS)
 
 
 def find_near_copies(docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin()) -> DataFrame:
@@ -170,13 +186,19 @@ def find_near_copies(docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin()) -
     copies = sketches.join(first_ids, "digest")
     copies = store(copies.select("doc_id", "n_shingles", first_id.alias("first_id")))
 
-    originals = copies.where("doc_id = first_id and n_shingles > 0")
-    components = join.components(sketches.join(originals, "doc_id", "left_semi"), texts)
+    later_copies = copies.where("doc_id != first_id").select("doc_id")
+    originals = lookup(sketches.where("n_shingles > 0"), later_copies, "doc_id", "left_anti")
+    components = join.components(originals, texts)
     labelled = copies.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     component_id = F.nvl("component_id", "first_id")
     kept = (F.col("doc_id") == component_id).alias("kept")
     return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), kept)
 
 
+def _fetch(table: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
+    """Add a wide column by doc_id. Its table is shuffled only if the wanted rows are many."""
+    return lookup(table.select("doc_id", name), store(wanted.distinct()), "doc_id", "inner")
+
+
 def _child(path: Column, places) -> Column:
     return F.xxhash64(path, *(F.get("tokens", place) for place in places))

@@ -1,6 +1,8 @@
 """Sketching shingle sets, and comparing small groups of them exactly, inside tasks."""
 
 from fractions import Fraction
+from itertools import accumulate, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -8,15 +10,19 @@ import pyarrow as pa
 from fitwright.llm import arrays
 from fitwright.llm.arrays import list_sums, mix, owners_of, random_words, ranges, run_bounds
 from fitwright.llm.tasks import Columns, Rows, column, numbers
-from fitwright.llm.words import ASCII_LOWER, Words, from_bytes
+from fitwright.llm.words import ASCII_LOWER, Words, from_bytes, text_bytes
 
 N_TOKENS = 128
-SKETCH = "doc_id bigint, n_bytes bigint, n_shingles bigint, digest binary, tokens array<int>"
+SKETCH = """doc_id bigint, n_bytes bigint, n_shingles bigint, digest binary, tokens array<int>,
+    token_bytes binary"""
 _MATRIX_CELLS = 2**20
 
 
 def sketch(rows: Rows, width: int, seed: int) -> Columns:
-    """The `SKETCH` of each text: the size, a 128-bit digest and the minwise tokens of its set."""
+    """The `SKETCH` of each text: the size, a 128-bit digest and the minwise tokens of its set.
+
+    `token_bytes` has one byte of each token, which is enough to estimate similarities.
+    """
     words = Words.split(column(rows, "text"), ASCII_LOWER)
     shingles, bounds = words.shingles(width)
     _, codes = arrays.encode(shingles + owners_of(bounds).view(np.uint64))
@@ -35,9 +41,32 @@ def sketch(rows: Rows, width: int, seed: int) -> Columns:
         "n_shingles": np.diff(bounds),
         "digest": from_bytes(digests.ravel().view(np.uint8), 16 * row_bounds),
         "tokens": pa.ListArray.from_arrays(N_TOKENS * row_bounds, tokens.ravel().view(np.int32)),
+        "token_bytes": from_bytes(tokens.ravel().astype(np.uint8), N_TOKENS * row_bounds),
     }
 
 
+def least_agreement(threshold: float, miss_rate: float) -> int:
+    """How many tokens a pair at the threshold shares at least, in all but `miss_rate` of cases."""
+    counts = range(N_TOKENS)
+    chances = (comb(N_TOKENS, n) * threshold**n * (1 - threshold) ** (N_TOKENS - n) for n in counts)
+    return sum(tail <= miss_rate for tail in accumulate(chances))
+
+
+def screen_groups(rows: Rows, groups: np.ndarray, min_shared: int) -> Columns:
+    """Divide groups into the sorted `ids` that pairs with `min_shared` tokens hold together."""
+    tokens = text_bytes(column(rows, "token_bytes"))[0].reshape(-1, N_TOKENS)
+    doc_ids, roots = numbers(rows, "doc_id"), np.empty(len(rows), np.int64)
+    for first, end in pairwise(groups):
+        own, step = tokens[first:end], max(1, _MATRIX_CELLS // tokens[first:end].size)
+        parts = (own[start : start + step, None] for start in range(0, len(own), step))
+        shared = np.concatenate([(part == own).sum(axis=2, dtype=np.uint8) for part in parts])
+        roots[first:end] = first + _roots(shared >= min_shared)
+    order = np.lexsort((doc_ids, roots))
+    order = order[np.bincount(roots)[roots[order]] > 1]
+    bounds = run_bounds(roots[order]).astype(np.int32)
+    return {"ids": pa.ListArray.from_arrays(bounds, doc_ids[order])}
+
+
 def link_groups(rows: Rows, groups: np.ndarray, width: int, threshold: Fraction) -> Columns:
     """Compare the full sets within each group, and link each text to its component's least id.
 
