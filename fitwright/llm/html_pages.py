@@ -121,7 +121,7 @@ class Page:
     def __init__(self, html: str):
         self._elements = [Element("body", step="body", path_key=crc32(b"body"))]
         self._runs: list[tuple[Element, str] | None] = []
-        self._parse(html.removeprefix("﻿"))
+        self._parse(html.removeprefix("\ufeff"))
         self._mark_furniture()
         for element in reversed(self._elements[1:]):
             if not element.is_furniture:

@@ -43,4 +43,4 @@ def test_strings_neither_cross_documents_nor_count_within_one(spark):
 def test_cut_characters_repeated_rows_and_rows_without_an_id(spark):
     rows = [(1, "abcé"), (1, "abcé"), (2, "abcè"), (None, "abcé")]
     cut = remove_repeated_bytes(documents(spark, rows), min_bytes=4)
-    assert rows_of(cut, "doc_id", "text") == [*rows[:2], (2, "�")]
+    assert rows_of(cut, "doc_id", "text") == [*rows[:2], (2, "\ufffd")]
