@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from fitwright.catalog import all_jobs
 from fitwright.session import get_spark
+from fitwright.sources.tables import MULTILINE_SETTING
 from fitwright.sources.workspace import ResultFolder
 from fitwright.streaming.feeds import RunningStream
 
@@ -25,6 +26,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="a table, its folder or an inbox")
         command.add_argument("--output", required=True, help="the folder for all results")
         command.add_argument("--conf", nargs="+", default=[], metavar="KEY=VALUE", help="for Spark")
+        command.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether quoted CSV fields hold line breaks; default: found out by a scan",
+        )
         _add_options(command, job)
     return parser
 
@@ -36,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output" in inspect.signature(job).parameters:
         options["output"] = output
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    if (multiline := options.pop("multiline")) is not None:
+        settings[MULTILINE_SETTING] = str(multiline)
     spark = get_spark(job.__name__, settings=settings)
     result = job(spark, source, **options)
     if isinstance(result, RunningStream):

@@ -26,7 +26,7 @@ def lookup(
     n_bytes: int | None = None,
     frequency: str | None = None,
 ) -> DataFrame:
-    """Join each row to its key's dictionary entry. `how` is 'left', 'inner' or 'left_semi'.
+    """Join each row to its key's dictionary entry. `how` is left, inner, left_semi or left_anti.
 
     A dictionary of at most `BROADCAST_BYTES` is broadcast, and `df` is not shuffled. Its size is
     measured unless the caller already knows `n_bytes`. A larger one is joined by a shuffle in which

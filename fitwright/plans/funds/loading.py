@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fitwright.catalog import job
 from fitwright.functions.values import is_finite, month_of, parse_date
 from fitwright.plans.funds.bars import BAR_KEYS, BAR_RECENCY, bar_fault, usable_bars
-from fitwright.sources.files import find_paths
+from fitwright.sources.files import files_digest, find_paths
 from fitwright.sources.merged_table import MergedTable, delivery_tag
 from fitwright.sources.small_tables import collect_at_most
-from fitwright.sources.tables import read_table
-from fitwright.sources.workspace import ResultFolder
+from fitwright.sources.tables import read_table, table_path
+from fitwright.sources.workspace import ResultFolder, materialize
 
 CURRENT_BAR_SCHEMA = """
     fund_symbol string, price_date date, open_price double, high_price double, low_price double,
@@ -27,6 +27,9 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
     the feed. Repeats and rows without a date or a symbol go to `quarantine`, each distinct row once
     per status with the `n_rows` that it stands for. Returns counts by month and status, taken from
     these two tables, that add up to the input.
+
+    The quarantine is divided into `batch` folders. That of a loaded month is replaced with it. Rows
+    that belong to no loaded month have one for their input files, which no other load touches.
     """
     results = ResultFolder.open(spark, output, "fund_price_load")
     month = F.nvl(month_of(parse_date("price_date")), F.lit("none"))
@@ -36,13 +39,15 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
     stored = results.replace_partitions("prices", typed, "price_month")
 
     dates = raw.where(F.col("fund_symbol").isNotNull()).select("price_date").distinct()
-    months = collect_at_most(dates.select(month).distinct(), _ALL_MONTHS + 1, "months")
-    of_this_load = stored.where(F.col("price_month").isin([row[0] for row in months]))
+    dated = dates.where(month != "none").select(month).distinct()
+    months = [row[0] for row in collect_at_most(dated, _ALL_MONTHS, "months")]
+    of_this_load = stored.where(F.col("price_month").isin(months))
     loaded = of_this_load.withColumn("price_date", F.col("price_date").cast("string"))
     faulty = _counting_copies(raw.where(bar_fault().isNotNull()))
     repeated = _by_status(loaded.where(F.col("n_copies") > 1), F.lit("loaded"))
     set_aside = repeated.unionByName(_by_status(faulty, bar_fault()))
-    quarantine = results.write("quarantine", set_aside.where(F.col("status") != "loaded"))
+    load = files_digest(spark, table_path(spark, source, "fund_prices"))
+    quarantine = _quarantine(set_aside.where(F.col("status") != "loaded"), months, load, results)
 
     firsts = loaded.withColumns({"status": F.lit("loaded"), "n_rows": F.lit(1)})
     rows = firsts.select(quarantine.columns).unionByName(quarantine)
@@ -58,26 +63,40 @@ def fund_price_load(spark: SparkSession, source: str, output: str | None = None)
 def merge_price_deliveries(spark: SparkSession, inbox: str, output: str | None = None) -> DataFrame:
     """Keep one current bar per fund and day, merging every delivery in the folder `inbox`.
 
-    A delivery is a file or folder that ends in .parquet or .csv. Finished deliveries are skipped,
-    so a rerun goes on with the first unfinished one, and their order does not matter. Writes
-    `current_bars`, which it returns, and `quarantine`.
+    A delivery is a file or folder that ends in .parquet or .csv. It is skipped if its files were
+    merged as they are now, so a rerun goes on with the first unfinished or changed one. Their order
+    does not matter. Writes `current_bars`, which it returns, and `quarantine`.
     """
     results = ResultFolder.open(spark, output, "merge_price_deliveries")
     table = current_bars(results)
     for path in find_paths(spark, f"{inbox}/*.{{parquet,csv}}"):
-        if table.has_merged(path):
+        delivery = f"{path} {files_digest(spark, path)}"
+        if table.has_merged(delivery):
             continue
         raw = read_table(spark, path, "fund_prices")
         faulty = raw.withColumn("reason", bar_fault()).where(F.col("reason").isNotNull())
         results.write(f"quarantine/delivery={delivery_tag(path)}", faulty)
-        table.merge(usable_bars(raw), path)
+        table.merge(usable_bars(raw), delivery)
     return table.read()
 
 
 def current_bars(results: ResultFolder) -> MergedTable:
-    """The table of current bars in an output folder. A merge rewrites the months it touches."""
-    path, month = results.path("current_bars"), month_of("price_date")
-    return MergedTable(results.spark, path, CURRENT_BAR_SCHEMA, BAR_KEYS, BAR_RECENCY, month)
+    """The table of current bars in an output folder."""
+    path = results.path("current_bars")
+    return MergedTable(results.spark, path, CURRENT_BAR_SCHEMA, BAR_KEYS, BAR_RECENCY)
+
+
+def _quarantine(rows: DataFrame, months: list[str], load: str, results: ResultFolder) -> DataFrame:
+    """Replace the batches of these months and of this load, and return the rows."""
+    month = F.col("price_month")
+    batch = F.when(month.isin(months), month).otherwise(f"load-{delivery_tag(load)}")
+    batched = materialize(rows.withColumn("batch", batch))
+    filled = {name for (name,) in batched.select("batch").distinct().collect()}
+    for clean in set(months) - filled:
+        if find_paths(results.spark, results.path(f"quarantine/batch={clean}")):
+            results.write(f"quarantine/batch={clean}", rows.limit(0))
+    results.replace_partitions("quarantine", batched, "batch")
+    return batched.drop("batch")
 
 
 def _counting_copies(rows: DataFrame) -> DataFrame:

@@ -39,5 +39,33 @@ def passenger_histograms(
     return bins.withColumnRenamed("n_rows", "n_passengers")
 
 
+@job
+def passenger_pca_after_drop(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Project only the passengers without a gap. Each keeps their own label."""
+    return passenger_pca_projection(spark, source, output, method="drop")
+
+
+@job
+def passenger_pca_after_mean(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Project the passengers after filling numeric gaps with means."""
+    return passenger_pca_projection(spark, source, output, method="mean")
+
+
+@job
+def passenger_histograms_after_drop(spark: SparkSession, source: str) -> DataFrame:
+    """Count only the passengers without a gap into bins."""
+    return passenger_histograms(spark, source, method="drop")
+
+
+@job
+def passenger_histograms_after_mean(spark: SparkSession, source: str) -> DataFrame:
+    """Count the passengers into bins after filling numeric gaps with means."""
+    return passenger_histograms(spark, source, method="mean")
+
+
 def _numeric_columns(cleaned: DataFrame) -> list[str]:
     return columns_of_kind(cleaned, "numeric", exclude=["passenger_id"])

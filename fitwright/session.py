@@ -1,9 +1,12 @@
 """A Spark session with settings that suit these jobs. Every job also runs in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_CONCURRENT_STEPS = 8
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,3 +31,10 @@ def get_spark(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """Run independent steps at the same time. Each is a chain of jobs that leaves cores idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]

@@ -20,6 +20,13 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 _STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
+# Spark's casts alone would also take 12D or 0x1p3 for numbers.
+_INTEGER = r"\A[+-]?[0-9]++\z"
+_DIGITS = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = rf"\A[+-]?{_DIGITS}\z"
+_DECLARED_FRACTION = rf"(?i)\A\s*+[+-]?(?:{_DIGITS}|nan|inf|infinity)\s*+\z"
+# One bit for each kind of text that a column can hold.
+_IS_INTEGER, _IS_DECIMAL, _IS_BOOLEAN, _IS_OTHER = 1, 2, 4, 8
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -39,15 +46,19 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder. Byte-order marks and CRLF line ends are accepted.
 
     Empty fields and tokens such as NA are null in columns of every type. A header that differs
     from `schema`, or a value that does not fit it, is an error. Without a schema, one extra pass
-    over all rows infers the types. Pass `multiline=False` if no field holds a line break: only
-    then can Spark divide one large file among tasks.
+    over all rows infers the types. Fields are never trimmed.
+
+    `multiline` says whether a quoted field holds a line break. Only without one can Spark divide a
+    large file among tasks. If it is not given, a divided scan of the raw lines finds out.
     """
+    if multiline is None:
+        multiline = has_quoted_line_break(spark, path)
     reader = spark.read.options(**_DIALECT, multiLine=multiline, **_STRICT)
     if schema is not None:
         schema = as_struct(schema)
@@ -57,22 +68,34 @@ def read_csv(
     return texts.select(*map(_typed, schema or infer_types(texts)))
 
 
+def has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether any line of a CSV file or folder leaves a quote open."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
 def infer_types(texts: DataFrame) -> StructType:
     """The narrowest of bigint, double, boolean and string that fits all of a column's texts.
 
-    A column without values is taken for double.
+    An integer beyond 64 bits is text, so no digit is lost. A column without values is double.
     """
     types = texts.agg(*(_narrowest_type(as_column(name)) for name in texts.columns)).first()
     return as_struct(", ".join(f"{quoted(n)} {kind}" for n, kind in zip(texts.columns, types)))
 
 
 def _narrowest_type(text: Column) -> Column:
+    integer = F.when(text.try_cast("bigint").isNull(), _IS_OTHER).otherwise(_IS_INTEGER)
+    kinds = F.bit_or(
+        F.when(text.rlike(_INTEGER), integer)
+        .when(text.rlike(_DECIMAL), _IS_DECIMAL)
+        .when(text.rlike(TYPE_PATTERNS["boolean"]), _IS_BOOLEAN)
+        .when(text.isNotNull(), _IS_OTHER)
+    )
     return (
-        F.when(F.count(text) == 0, "double")
-        .when(F.count(text.try_cast("bigint")) == F.count(text), "bigint")
-        .when(F.count(text.try_cast("double")) == F.count(text), "double")
-        .when(F.bool_and(text.rlike(TYPE_PATTERNS["boolean"])), "boolean")
-        .otherwise("string")
+        F.when(kinds == _IS_INTEGER, "bigint")
+        .when(kinds == _IS_BOOLEAN, "boolean")
+        .when(kinds > _IS_INTEGER + _IS_DECIMAL, "string")
+        .otherwise("double")
     )
 
 
@@ -81,5 +104,8 @@ def _typed(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return text
     problem = F.lit(f"column {field.name} expects {field.dataType.simpleString()} but holds ")
-    value = F.coalesce(text.try_cast(field.dataType), F.raise_error(F.concat(problem, text)))
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, FractionalType):
+        value = F.when(text.rlike(_DECLARED_FRACTION), value)
+    value = F.coalesce(value, F.raise_error(F.concat(problem, text)))
     return F.when(text.isNotNull(), value).alias(field.name)

@@ -1,6 +1,8 @@
 """Looking at any file system that Spark can read."""
 
 from fnmatch import fnmatchcase
+from hashlib import sha256
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -10,10 +12,41 @@ _WRITTEN_BY_SPARK = ("part-*", "*=*", "_SUCCESS", "_temporary", ".*.crc", ".spar
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob."""
-    context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(pattern)
-    matches = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
+    system, path = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in system.globStatus(path) or [])
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a file, or of all files below a folder."""
+    system, top = _locate(spark, path)
+    listing, entries = system.listFiles(top, True), []
+    while listing.hasNext():
+        file = listing.next()
+        entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sha256(repr(sorted(entries)).encode()).hexdigest()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, file = _locate(spark, path)
+    stream = system.open(file)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which readers see either whole or not at all."""
+    system, file = _locate(spark, path)
+    draft = file.suffix(f".draft-{uuid4().hex}")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(file) or not system.rename(draft, file):
+        raise FileExistsError(f"another writer has made {path}")
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
@@ -21,3 +54,10 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     for entry in find_paths(spark, f"{path}/*"):
         if not any(fnmatchcase(entry.rpartition("/")[2], own) for own in _WRITTEN_BY_SPARK):
             raise FileExistsError(f"overwriting {path} would destroy {entry}")
+
+
+def _locate(spark: SparkSession, name: str) -> tuple:
+    """Hadoop's file system and path objects for a name."""
+    context = spark.sparkContext
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path

@@ -1,28 +1,33 @@
 """A Parquet table that keeps the latest row of each key while deliveries are merged into it."""
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.operators.ordering import latest_per_key
-from fitwright.sources.files import find_paths
-from fitwright.sources.small_tables import as_struct, collect_at_most, small_table
+from fitwright.sources.files import find_paths, publish_text, read_text
+from fitwright.sources.small_tables import as_struct, small_table
 
-MAX_PARTS = 200_000
+# A folder is rewritten once the rows that came after it reach this share of its own.
+COMPACTION_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """Of the rows with equal `keys`, the one that is greatest in the `recency` columns wins.
 
-    `part` divides the table. It must depend on the keys alone and give digits or dashes, such as a
-    month or a hash bucket. A merge writes only the parts that its delivery touches, into a new
-    folder, and a reader takes each part from the newest folder that has Spark's success marker.
-    Nothing is changed in place, so a merge that stops halfway leaves the earlier table readable.
-    There must be one writer at a time.
+    A merge writes its delivery into a new folder, and readers pick the winners. It takes in older
+    folders only while they are not much larger than what it has gathered. So folders at least halve
+    in size from the oldest on, and a row is rewritten a logarithmic number of times.
+
+    A small numbered manifest, written last, names the live folders. Nothing is changed in place, so
+    a merge that stops halfway leaves the earlier table readable. There must be one writer at a
+    time. Manifests must be kept; `superseded_folders` may be removed.
     """
 
     spark: SparkSession
@@ -30,59 +35,71 @@ class MergedTable:
     schema: str
     keys: Sequence[str]
     recency: Sequence[str]
-    part: Column
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read_folders(list(self._current_folders().values()))
+        folders = list(self._live_folders(self._version()))
+        rows = self._read_folders(folders)
+        return latest_per_key(rows, self.keys, self.recency) if len(folders) > 1 else rows
 
     def has_merged(self, delivery: str) -> bool:
         """Whether the merge of the delivery with this name was finished."""
-        marker = f"{self.path}/merge-*-{delivery_tag(delivery)}/_SUCCESS"
-        return bool(find_paths(self.spark, marker))
+        return bool(find_paths(self.spark, self._receipt(delivery)))
 
     def merge(self, rows: DataFrame, delivery: str) -> None:
         """Insert new keys and replace older rows. A delivery that was merged before is skipped."""
         if self.has_merged(delivery):
             return
-        rows = rows.select(as_struct(self.schema).names)
-        current = self._current_folders()
-        if current:
-            parts = rows.select(self.part.cast("string")).distinct()
-            touched = [part for (part,) in collect_at_most(parts, MAX_PARTS, "table parts")]
-            stored = self._read_folders([current[part] for part in touched if part in current])
-            rows = rows.unionByName(stored)
-        merged = latest_per_key(rows, self.keys, self.recency).withColumn("part", self.part)
-
-        started = find_paths(self.spark, f"{self.path}/merge-*")
-        number = int(started[-1].split("-")[-2]) + 1 if started else 1
-        target = f"{self.path}/merge-{number:09d}-{delivery_tag(delivery)}"
-        merged.write.partitionBy("part").parquet(target)
+        rows, version = rows.select(as_struct(self.schema).names), self._version()
+        if n_rows := rows.count():
+            live, taken = self._live_folders(version), []
+            while live and n_rows >= COMPACTION_SHARE * live[newest := next(reversed(live))]:
+                n_rows += live.pop(newest)
+                taken.append(newest)
+            merged = rows.unionByName(self._read_folders(taken))
+            folder = f"merge-{version + 1:09d}-{uuid4().hex[:12]}"
+            latest_per_key(merged, self.keys, self.recency).write.parquet(f"{self.path}/{folder}")
+            live[folder] = self._read_folders([folder]).count()
+            publish_text(self.spark, self._manifest(version + 1), json.dumps(list(live.items())))
+        # A stop just before this line only repeats the merge, which changes no row.
+        publish_text(self.spark, self._receipt(delivery), delivery)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will use. They are left for a retention policy to remove."""
-        current = set(self._current_folders().values())
-        return [folder for folder in self._finished_folders() if folder not in current]
+        version = self._version()
+        live, first_unfinished = self._live_folders(version), f"merge-{version + 1:09d}"
+        return [
+            path
+            for path in find_paths(self.spark, f"{self.path}/merge-*")
+            if (name := path.rpartition("/")[2]) < first_unfinished and name not in live
+        ]
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:09d}.json"
+
+    def _receipt(self, delivery: str) -> str:
+        return f"{self.path}/receipts/{delivery_tag(delivery)}"
+
+    def _version(self) -> int:
+        """The number of manifests, found by a few probes instead of a listing."""
 
-    def _finished_folders(self) -> list[str]:
-        """The part folders of finished merges, oldest first."""
-        markers = find_paths(self.spark, f"{self.path}/merge-*/_SUCCESS")
-        finished = {marker.rpartition("/")[0] for marker in markers}
-        folders = find_paths(self.spark, f"{self.path}/merge-*/part=*")
-        return [folder for folder in folders if folder.rpartition("/")[0] in finished]
+        def is_absent(version: int) -> bool:
+            return not find_paths(self.spark, self._manifest(version))
 
-    def _current_folders(self) -> dict[str, str]:
-        return {folder.rpartition("=")[2]: folder for folder in self._finished_folders()}
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
+    def _live_folders(self, version: int) -> dict[str, int]:
+        """The row count of each folder, oldest first."""
+        return dict(json.loads(read_text(self.spark, self._manifest(version)))) if version else {}
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-
-def hash_bucket(column: str, n_buckets: int = 8) -> Column:
-    """A `part` for keys without a natural division. It must stay the same for a table's life."""
-    return F.pmod(F.xxhash64(column), F.lit(n_buckets))
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 def delivery_tag(delivery: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitwright.sources.csv_files import read_csv
 from fitwright.sources.files import find_paths
+from fitwright.sources.workspace import materialize
 
 # The declared schemas of the tables that may arrive as CSV files or as a stream.
 TABLE_SCHEMAS = {
@@ -36,8 +37,8 @@ TABLE_SCHEMAS = {
     "code_names": "list_name string, code bigint, code_name string, corpus_count bigint",
 }
 
-# Tables with free text, where a quoted field may span lines.
-_MULTILINE_TABLES = {"passengers", "documents"}
+# A session setting that says whether CSV fields hold line breaks, which saves finding out.
+MULTILINE_SETTING = "spark.fitwright.csv.multiline"
 
 
 def table_path(spark: SparkSession, source: str, name: str) -> str:
@@ -57,15 +58,23 @@ def table_path(spark: SparkSession, source: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a job's main table from `source`, as `table_path` finds it."""
-    path = table_path(spark, source, name)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, TABLE_SCHEMAS.get(name), multiline=name in _MULTILINE_TABLES)
-    return spark.read.parquet(path)
+    return read_any_table(spark, table_path(spark, source, name), TABLE_SCHEMAS.get(name))
 
 
-def read_any_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table without a declared schema: CSV if the path ends in .csv, otherwise Parquet."""
-    return read_csv(spark, path) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+def read_any_table(spark: SparkSession, path: str, csv_schema: str | None = None) -> DataFrame:
+    """Read CSV if the path ends in .csv, otherwise Parquet.
+
+    Jobs scan their input several times, so CSV is parsed once into Parquet on shared storage.
+    """
+    if not path.rstrip("/").endswith(".csv"):
+        return spark.read.parquet(path)
+    return materialize(parse_csv(spark, path, csv_schema))
+
+
+def parse_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """`read_csv`, with what the session's `MULTILINE_SETTING` says."""
+    multiline = {"true": True, "false": False}.get(spark.conf.get(MULTILINE_SETTING, "").lower())
+    return read_csv(spark, path, schema, multiline)
 
 
 def read_side_table(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -52,7 +52,6 @@ def start_query(
 def keep_current(
     aggregates: DataFrame,
     keys: Sequence[str],
-    part: Column,
     results: ResultFolder,
     interval: str | None,
     state_partitions: int,
@@ -63,7 +62,7 @@ def keep_current(
     the stream will reach. 0 stands for the session's number of shuffle partitions.
     """
     schema = f"{aggregates.schema.toNullable().toDDL()}, batch_no bigint"
-    table = MergedTable(results.spark, results.path("current"), schema, keys, ["batch_no"], part)
+    table = MergedTable(results.spark, results.path("current"), schema, keys, ["batch_no"])
 
     def merge(changed: DataFrame, batch_no: int) -> None:
         # Each action on a micro-batch would run its stateful operators again.

@@ -47,7 +47,7 @@ def follow_fund_volatility(
         sample_deviation("close_price").alias("volatility"),
     )
     results = ResultFolder.open(spark, output, "follow_fund_volatility")
-    return keep_current(months, keys, F.col("price_month"), results, interval, state_partitions)
+    return keep_current(months, keys, results, interval, state_partitions)
 
 
 @job

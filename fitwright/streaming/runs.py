@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fitwright.catalog import job
 from fitwright.plans.runs.outputs import STAGE_KEYS, classified_samples
-from fitwright.sources.merged_table import hash_bucket
 from fitwright.sources.workspace import ResultFolder
 from fitwright.streaming.feeds import FILES_PER_BATCH, RunningStream, keep_current, read_inbox
 
@@ -40,5 +39,4 @@ def follow_epoch_metrics(
         )
     )
     results = ResultFolder.open(spark, output, "follow_epoch_metrics")
-    part = hash_bucket("run_id")
-    return keep_current(stages, STAGE_KEYS, part, results, interval, state_partitions)
+    return keep_current(stages, STAGE_KEYS, results, interval, state_partitions)

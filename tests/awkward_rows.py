@@ -76,6 +76,11 @@ ODD_VALUES = {
         "text": [None, "", "...", "ΟΔΟΣ ΣΑΣ İstanbul Straße", "one two", "a1b2c3", "word " * 21]
         + ["é é é!\r\nNext one here?", "\U00010400 Ａ z", "word " * 20],
     },
+    "stories": {
+        "text": [None, *ODD_TEXTS, "a\r\nb\rc", " padded "],
+        "published": [None],
+        "shelf_mark": ["12D", "3f"],
+    },
 }
 
 # Rows with the same id are copies in these tables. In the others, ids are unique.

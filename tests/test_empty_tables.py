@@ -8,6 +8,7 @@ from tests.support import running_ahead
 # These jobs describe columns or epochs, which exist even without rows.
 FIXED_SIZES = {
     "car_training_resume": 8,
+    "csv_inferred_load": 54,
     "fund_price_approx_median_fill": 6,
     "fund_price_column_stats": 6,
     "one_hot_width_estimate": 23,

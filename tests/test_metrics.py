@@ -22,6 +22,16 @@ def test_the_report_counts_a_missed_class_but_macro_f1_skips_it(counts):
     assert rows_of(metrics.macro_f1(counts)) == [(1, pytest.approx(0.8))]
 
 
+def test_losses_match_values_worked_out_by_hand(spark):
+    rows = [([0.0, log(3)], 1, [1.0, 2.0], [1.5, -1.0]), ([900.0, 900.0], 0, [0.0] * 2, [0.0] * 2)]
+    df = spark.createDataFrame(rows, ["scores", "label", "outputs", "targets"])
+    df = df.withColumn("label", df.label.cast("int"))
+    entropy = pytest.approx((log(4 / 3) + log(2)) / 2)
+    assert rows_of(metrics.cross_entropy(df, "label", "scores", 2)) == [(2, entropy)]
+    losses = metrics.regression_losses(df, "outputs", "targets", 2)
+    assert rows_of(losses) == [(2, (0.25 + 9) / 4, (0.125 + 2.5) / 4)]
+
+
 def test_no_predictions_give_no_report(counts):
     assert metrics.classification_report(counts.limit(0)).count() == 0
 

@@ -1,21 +1,22 @@
 from math import inf, nan
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from fitwright.operators.csv_lines import mismatched_headers, parse_lines
+from fitwright.operators.csv_lines import infer_file_types, mismatched_headers, parse_lines
+from fitwright.sources import merged_table, weights
 from fitwright.sources import tables as sources
-from fitwright.sources import weights
 from fitwright.sources.csv_files import read_csv, write_csv
 from fitwright.sources.merged_table import MergedTable
 from fitwright.sources.sample_matrices import read_labeled
 from fitwright.sources.small_tables import as_struct, collect_at_most
 from fitwright.sources.workspace import ResultFolder, shared_folder
-from tests.support import rows_of
+from tests.support import rows_of, settings_of
 
 
 def csv_file(folder, text: str) -> str:
@@ -57,6 +58,41 @@ def test_types_are_inferred_despite_missing_tokens(spark, tmp_path, multiline):
     assert rows_of(df) == [(None, 25.0, False, "van", None), (1, 1.0, True, "318", None)]
 
 
+def test_inference_damages_no_value(spark, tmp_path):
+    columns = {
+        "seats": ["12D", "12F", "3d"],
+        "ids": [f"{10**19 + n}" for n in range(3)],
+        "mixed": [str(2**63), "1.5", "2"],
+        "padded": [" 1", "2", "3"],
+        "words": ["Infinity", "0x1p3", "1"],
+        "flags": ["true", "1", "0"],
+        "whole": ["+5", str(-(2**63)), str(2**63 - 1)],
+        "real": [".5", "5.", "-1E+3"],
+    }
+    lines = map(",".join, [columns, *zip(*columns.values(), strict=True)])
+    loaded = read_csv(spark, csv_file(tmp_path, "\n".join(lines))).toArrow().to_pydict()
+    assert loaded == columns | {"whole": [5, -(2**63), 2**63 - 1], "real": [0.5, 5.0, -1000.0]}
+    with pytest.raises(Exception, match="column x expects double but holds 12D"):
+        read_csv(spark, csv_file(tmp_path, "x\n12D\n"), "x double").collect()
+
+
+def test_any_table_may_hold_a_quoted_line_break_and_is_parsed_once(spark, tmp_path):
+    text = 'day_id,outlook,temperature,humidity,wind,decision\n1,"Sun\nand ""rain""",a,b,c,No\n'
+    days = sources.read_table(spark, csv_file(tmp_path, text), "market_days")
+    assert rows_of(days, "day_id", "outlook") == [(1, 'Sun\nand "rain"')]
+    assert all(file.endswith(".parquet") for file in days.inputFiles())
+    with settings_of(spark, {sources.MULTILINE_SETTING: "false"}):
+        with pytest.raises(Exception, match="MALFORMED"):
+            sources.read_table(spark, csv_file(tmp_path, text), "market_days")
+
+
+def test_a_file_without_quoted_line_breaks_is_divided_among_tasks(spark, tmp_path):
+    path = csv_file(tmp_path, "a,b\n" + '1,"x,""y"""\n' * 5000)
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        df = read_csv(spark, path)
+        assert df.rdd.getNumPartitions() > 5 and df.count() == 5000
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
@@ -101,6 +137,21 @@ def test_every_line_gets_a_status_and_a_reason(spark):
     assert rows_of(mismatched_headers(lines, ["n", "t"])) == [("b.csv", "t,n"), ("c.csv", None)]
 
 
+def test_each_file_gets_the_types_of_all_its_whole_records(spark):
+    files = {"a": ["n,t", "1,TRUE", "NA,false", "cut off"], "b": ["n,t", "1,", "2.5,"]}
+    files["c"] = ["n,t", "12D,true", "7,1"]
+    rows = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, raw_line string")
+    assert rows_of(infer_file_types(lines, ["n", "t"])) == [
+        ("a", 1, "n", "bigint", 2, 1),
+        ("a", 2, "t", "boolean", 2, 0),
+        ("b", 1, "n", "double", 2, 0),
+        ("b", 2, "t", "double", 2, 2),
+        ("c", 1, "n", "string", 2, 0),
+        ("c", 2, "t", "string", 2, 0),
+    ]
+
+
 def test_a_source_is_a_table_or_its_folder(spark, tiny_tables, tmp_path):
     path = f"{tiny_tables}/flowers.parquet"
     assert sources.table_path(spark, tiny_tables, "flowers") == path
@@ -155,8 +206,7 @@ class TestMergedTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        part = F.col("key") % 2
-        return MergedTable(spark, str(tmp_path / "t"), self.SCHEMA, ["key"], ["version"], part)
+        return MergedTable(spark, str(tmp_path / "t"), self.SCHEMA, ["key"], ["version"])
 
     def merge(self, table, name, *rows):
         table.merge(table.spark.createDataFrame(list(rows), self.SCHEMA), name)
@@ -168,17 +218,32 @@ class TestMergedTable:
         self.merge(table, "second", (1, 1, "late"), (2, 2, None), (3, 1, "c"))
         assert rows_of(table.read()) == [(1, 2, "a"), (2, 2, None), (3, 1, "c")]
 
-    def test_untouched_parts_are_not_rewritten(self, table):
-        self.merge(table, "first", (1, 1, "odd"), (2, 1, "even"))
-        self.merge(table, "second", (3, 1, "odd"))
+    def test_a_known_delivery_is_skipped(self, table):
+        self.merge(table, "first", (1, 1, "a"), (2, 1, "b"))
+        self.merge(table, "second", (3, 1, "c"))
         self.merge(table, "second", (4, 1, "ignored, as this delivery is known"))
-        assert [folder[-6:] for folder in table.superseded_folders()] == ["part=1"]
         assert rows_of(table.read(), "key") == [(1,), (2,), (3,)]
 
-    def test_an_unfinished_merge_is_invisible_and_can_be_repeated(self, table, tmp_path):
+    def test_a_merge_writes_about_as_much_as_was_delivered(self, table, tmp_path):
+        def deliver(version, first, n_rows):
+            keys = table.spark.range(first, first + n_rows).selectExpr("int(id) key")
+            table.merge(keys.selectExpr("key", f"{version} version", "'' note"), str(version))
+            newest = max(tmp_path.glob("t/merge-*"))
+            return sum(pq.read_metadata(file).num_rows for file in newest.glob("*.parquet"))
+
+        assert deliver(0, 0, 100_000) == 100_000
+        written = [deliver(n, 1000 * n, 100) for n in range(1, 9)]
+        assert written == [100, 200, 300, 100, 500, 100, 200, 800]
+        assert len(list(tmp_path.glob("t/merge-*"))) - len(table.superseded_folders()) == 2
+        by_version = {0: 99_200} | dict.fromkeys(range(1, 9), 100)
+        assert dict(table.read().groupBy("version").count().collect()) == by_version
+        assert deliver(9, 50_000, 60_000) == table.read().count() == 110_000
+
+    def test_an_unfinished_merge_is_invisible_and_can_be_repeated(self, table, monkeypatch):
         self.merge(table, "first", (1, 1, "old"))
-        self.merge(table, "second", (1, 2, "new"))
-        max(tmp_path.glob("t/merge-*/_SUCCESS")).unlink()
+        with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+            stopping.setattr(merged_table, "publish_text", Mock(side_effect=InterruptedError))
+            self.merge(table, "second", (1, 2, "new"))
         assert rows_of(table.read()) == [(1, 1, "old")] and not table.has_merged("second")
         self.merge(table, "second", (1, 2, "new"))
         assert rows_of(table.read()) == [(1, 2, "new")]

@@ -41,17 +41,25 @@ def test_a_load_accounts_for_every_row_and_replaces_only_its_months(spark, tiny_
         prices = spark.read.parquet(str(tmp_path / "prices"))
         return dict(prices.groupBy(F.date_format("price_date", "yyyy-MM")).count().collect())
 
+    def quarantined_by_month():
+        quarantine = pd.read_parquet(tmp_path / "quarantine")
+        return quarantine.groupby("price_month")["n_rows"].sum().to_dict()
+
     raw = read_table(spark, tiny_tables, "fund_prices")
     report = loading.fund_price_load(spark, tiny_tables, str(tmp_path))
     loaded = dict(rows_of(report.where("status = 'loaded'"), "price_month", "n_rows"))
     assert stored_by_month() == loaded
-    n_quarantined = pd.read_parquet(tmp_path / "quarantine")["n_rows"].sum()
-    assert sum(loaded.values()) + n_quarantined == raw.count()
+    quarantined = quarantined_by_month()
+    assert sum(loaded.values()) + sum(quarantined.values()) == raw.count()
 
     one_day = raw.where("price_date = '2021-10-05' and fund_symbol is not null").distinct()
-    one_day.write.parquet(str(tmp_path / "day.parquet"))
-    loading.fund_price_load(spark, str(tmp_path / "day.parquet"), str(tmp_path))
+    undated = one_day.limit(1).withColumns({"feed_id": F.lit(-1), "price_date": F.lit("soon")})
+    one_day.union(undated).write.parquet(str(tmp_path / "day.parquet"))
+    for _ in range(2):
+        loading.fund_price_load(spark, str(tmp_path / "day.parquet"), str(tmp_path))
     assert stored_by_month() == {**loaded, "2021-10": one_day.count()}
+    assert quarantined.pop("2021-10") > 0 and len(quarantined) > 2
+    assert quarantined_by_month() == {**quarantined, "none": quarantined["none"] + 1}
 
 
 def test_merging_restarts_with_the_delivery_that_failed(spark, tiny_tables, tmp_path):
@@ -76,6 +84,14 @@ def test_merging_restarts_with_the_delivery_that_failed(spark, tiny_tables, tmp_
     assert rows_of(loading.merge_price_deliveries(spark, str(inbox), output)) == rows_of(expected)
 
 
+def test_a_delivery_that_grew_is_merged_again(spark, tiny_tables, tmp_path):
+    raw, inbox = read_table(spark, tiny_tables, "fund_prices"), str(tmp_path / "inbox")
+    for half in ("feed_id % 2 = 0", "feed_id % 2 = 1"):
+        raw.where(half).write.mode("append").parquet(f"{inbox}/all.parquet")
+        merged = loading.merge_price_deliveries(spark, inbox, str(tmp_path / "out"))
+    assert rows_of(merged) == rows_of(loading.merge_price_deliveries(spark, inbox))
+
+
 def test_approximate_medians_fill_only_the_gaps(spark, awkward_tables, tmp_path):
     report = statistics.fund_price_approx_median_fill(spark, awkward_tables, str(tmp_path))
     raw = pd.read_parquet(f"{awkward_tables}/fund_prices.parquet").sort_values("feed_id")
@@ -172,3 +188,22 @@ def test_columns_too_wide_for_dense_encoding_are_flagged(spark, awkward_tables):
         assert row.n_values == column.count()
         assert row.approx_levels == pytest.approx(column.nunique(), rel=0.02)
         assert row.too_wide == (row.approx_levels > 100)
+
+
+@pytest.mark.parametrize("method", ["drop", "mean"])
+def test_charts_follow_the_handling_of_gaps(spark, tiny_tables, method):
+    people = pd.read_parquet(f"{tiny_tables}/passengers.parquet").set_index("passenger_id")
+    numeric = ["survived", "pclass", "age", "sib_sp", "parch", "fare"]
+    people = people.dropna() if method == "drop" else people.fillna(people[numeric].mean())
+    people = people[numeric].assign(sex=people["sex"].map({"male": 0, "female": 1})).sort_index()
+
+    bins = getattr(exploration, f"passenger_histograms_after_{method}")(spark, tiny_tables)
+    fares = rows_of(bins.where("column_name = 'fare'"), "bin_no", "n_passengers")
+    assert fares == list(enumerate(np.histogram(people["fare"], 30)[0]))
+
+    kept = people.dropna()
+    units, spreads, _ = np.linalg.svd((kept - kept.mean()) / kept.std(ddof=0), full_matrices=False)
+    projected = getattr(exploration, f"passenger_pca_after_{method}")(spark, tiny_tables)
+    found = projected.toPandas().set_index("passenger_id").sort_index()
+    assert found["survived"].to_dict() == pytest.approx(kept["survived"].to_dict())
+    np.testing.assert_allclose(found[["pc1", "pc2"]].abs(), abs(units * spreads)[:, :2], atol=1e-6)
