@@ -1,19 +1,18 @@
 """Forests, boosted trees and kernel SVMs, fitted by MLlib.
 
 All learn from `features`, an array of doubles without gaps, and a label of codes below
-`n_classes`. A classifier that had no rows to learn from predicts class 0.
+`n_classes`. A forest also takes sparse vectors. A classifier that had no rows predicts class 0.
 """
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
@@ -21,20 +20,22 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fitwright.functions.values import as_column
 from fitwright.functions.vectors import argmax
 from fitwright.operators.arrow_tasks import to_arrow, to_matrix
-from fitwright.sources.workspace import checkpoint
-
-# A fitted forest is copied to every task. Its depth bounds its size whatever the number of rows.
-FOREST_DEPTH = 10
-FOREST_BUNDLES = 64
-BOOSTING_BINS = 64
+from fitwright.session import side_by_side
+from fitwright.sources.small_tables import small_table
+from fitwright.sources.workspace import ResultFolder, checkpoint
+
+# The deepest trees that MLlib grows.
+FOREST_DEPTH = 30
+# MLlib tries this many thresholds per feature, at its quantiles.
+MAX_BINS = 256
 MAX_ROWS_PER_TASK = 1_000_000
-MAX_CONCURRENT_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -54,26 +55,30 @@ class Forest:
         impurity: str = "gini",
         max_depth: int = FOREST_DEPTH,
         seed: int = 0,
+        max_bins: int = MAX_BINS,
     ) -> "Forest":
-        """Grow the trees. The order of the input rows does not matter.
+        """Grow the trees until their leaves are pure or lie at `max_depth`.
 
-        Equal rows are dealt by id into `FOREST_BUNDLES` weighted bundles, which the bootstrap then
-        draws. So the work depends on the number of distinct rows rather than on the table's size.
+        One shuffle fixes the rows' division and order by id, so the bootstrap depends neither on
+        the order of the input nor on the size of the cluster.
         """
-        bundle = F.pmod(F.xxhash64(*map(as_column, id_columns)), F.lit(FOREST_BUNDLES))
-        cells, _ = _weighted_cells(df, label, min_rows_per_task=2000, bundle=bundle)
-        if cells is None:
+        if not (n_rows := df.count()):
             return cls(None)
+        ids = list(map(as_column, id_columns))
+        n_tasks = max(round((n_rows / 1000) ** 0.5), ceil(n_rows / MAX_ROWS_PER_TASK), 2)
+        vectors = _with_vector(df, F.col("features")).select(*ids, "_vector", as_column(label))
+        ordered = vectors.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
+        rows = ordered.select("_vector", _label(as_column(label), n_classes))
         forest = RandomForestClassifier(
             numTrees=n_trees,
             impurity=impurity,
             featureSubsetStrategy="sqrt",
             maxDepth=max_depth,
-            weightCol="weight",
+            maxBins=max_bins,
+            featuresCol="_vector",
             seed=seed,
         )
-        vectors = array_to_vector(F.col("features")).alias("features")
-        return cls(forest.fit(cells.select(vectors, "weight", _label(F.col("_label"), n_classes))))
+        return cls(forest.fit(checkpoint(rows)))
 
     def probabilities(self, df: DataFrame, name: str) -> DataFrame:
         """Add an array of each class's probability."""
@@ -87,23 +92,47 @@ class Forest:
         """Add the likeliest class."""
         return self.probabilities(df, name).withColumn(name, argmax(name))
 
+    def save(self, folder: ResultFolder) -> None:
+        """Store the trees."""
+        _save_models(folder, [] if self.model is None else [self.model])
+
+    @classmethod
+    def load(cls, folder: ResultFolder) -> "Forest":
+        """Restore what `save` stored."""
+        return cls(next(iter(_load_models(folder)), None))
+
 
 @dataclass(frozen=True)
 class MarginClassifier:
-    """Two-class models: one for two classes, otherwise one per class against the rest."""
+    """Two-class models: one for two classes, otherwise one per class against the rest.
+
+    With `frequencies`, they read the random Fourier features of `features`.
+    """
 
     models: Sequence[Model]
-    expand: Callable[[Column], Column] = as_column
+    frequencies: np.ndarray | None = None
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the class of largest margin."""
-        scored = _with_vector(df, self.expand(F.col("features")))
+        scored = _with_vector(df, _expanded(self.frequencies))
         margins = [F.lit(0.0)] if len(self.models) < 2 else []
         for number, model in enumerate(self.models):
             scored = _score(model, scored, "rawPredictionCol", f"_margins{number}")
             margins.append(vector_to_array(f"_margins{number}")[1])
         return scored.select(*map(as_column, df.columns), argmax(F.array(*margins)).alias(name))
 
+    def save(self, folder: ResultFolder) -> None:
+        """Store the models and the frequencies."""
+        _save_models(folder, self.models)
+        waves = [(None if self.frequencies is None else self.frequencies.tolist(),)]
+        folder.write("waves", small_table(folder.spark, waves, "frequencies array<array<double>>"))
+
+    @classmethod
+    def load(cls, folder: ResultFolder) -> "MarginClassifier":
+        """Restore what `save` stored."""
+        (frequencies,) = folder.read("waves").first()
+        return cls(_load_models(folder), frequencies and np.array(frequencies))
+
 
 def fit_boosted_trees(
     df: DataFrame,
@@ -113,6 +142,7 @@ def fit_boosted_trees(
     max_depth: int = 6,
     learning_rate: float = 0.3,
     seed: int = 0,
+    max_bins: int = MAX_BINS,
 ) -> MarginClassifier:
     """Gradient-boosted trees under logistic loss, `n_trees` for each two-class model."""
     cells, _ = _weighted_cells(df, label)
@@ -120,11 +150,11 @@ def fit_boosted_trees(
         maxIter=n_trees,
         maxDepth=max_depth,
         stepSize=learning_rate,
-        maxBins=BOOSTING_BINS,
+        maxBins=max_bins,
         weightCol="weight",
         seed=seed,
     )
-    return _fit_against_rest(booster, cells, n_classes, as_column)
+    return _fit_against_rest(booster, cells, n_classes, None)
 
 
 def fit_kernel_svm(
@@ -145,36 +175,46 @@ def fit_kernel_svm(
     """
     spreads = np.sqrt(2 * (gamma or 1 / len(deviations))) / np.array(deviations)[:, None]
     frequencies = np.random.default_rng(seed).normal(0, spreads, (len(deviations), n_waves))
+    cells, n_rows = _weighted_cells(df, label)
+    svm = LinearSVC(
+        regParam=1 / (c * max(n_rows, 1)), standardization=False, tol=1e-4, weightCol="weight"
+    )
+    return _fit_against_rest(svm, cells, n_classes, frequencies)
+
+
+def _expanded(frequencies: np.ndarray | None) -> Column:
+    """`features`, or given frequencies its waves."""
 
     @F.arrow_udf("array<double>")
     def fourier_features(features: pa.Array) -> pa.Array:
         angles = to_matrix(features) @ frequencies
-        return to_arrow(np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(n_waves))
+        return to_arrow(np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1]))
 
-    cells, n_rows = _weighted_cells(df, label)
-    svm = LinearSVC(
-        regParam=1 / (c * max(n_rows, 1)), standardization=False, tol=1e-4, weightCol="weight"
-    )
-    return _fit_against_rest(svm, cells, n_classes, fourier_features)
+    return F.col("features") if frequencies is None else fourier_features("features")
+
+
+def _save_models(folder: ResultFolder, models: Sequence[Model]) -> None:
+    """Store MLlib models under a new name, which the table `current` then points to."""
+    name = f"models-{uuid4().hex}" if models else None
+    if name:
+        PipelineModel(list(models)).save(folder.path(name))
+    folder.write("current", small_table(folder.spark, [(name,)], "name string"))
 
 
-def side_by_side(spark: SparkSession, fits: Sequence[Callable]) -> list:
-    """Run independent fits at the same time. Each is a chain of jobs that leaves cores idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        return [future.result() for future in futures]
+def _load_models(folder: ResultFolder) -> list[Model]:
+    (name,) = folder.read("current").first()
+    return PipelineModel.read().session(folder.spark).load(folder.path(name)).stages if name else []
 
 
 def _weighted_cells(
-    df: DataFrame, label: str, min_rows_per_task: int = 20_000, bundle: Column | None = None
+    df: DataFrame, label: str, min_rows_per_task: int = 20_000
 ) -> tuple[DataFrame | None, int]:
     """Equal rows merged into one with a weight, which leaves a summed loss unchanged.
 
     Their division and order are fixed, with no more tasks than each pass can keep busy. Also
     returns the number of rows before merging.
     """
-    keys = ["features", "_label", *([] if bundle is None else ["_bundle"])]
-    keyed = df.withColumns({"_label": as_column(label), "_bundle": F.lit(bundle)})
+    keys, keyed = ["features", "_label"], df.withColumn("_label", as_column(label))
     cells = checkpoint(keyed.groupBy(*keys).agg(F.count("*").alias("weight")))
     n_cells, n_rows = cells.agg(F.count("*"), F.sum("weight")).first()
     if not n_cells:
@@ -185,18 +225,18 @@ def _weighted_cells(
 
 
 def _fit_against_rest(
-    estimator: Estimator, cells: DataFrame | None, n_classes: int, expand: Callable
+    estimator: Estimator, cells: DataFrame | None, n_classes: int, frequencies: np.ndarray | None
 ) -> MarginClassifier:
     if cells is None or n_classes < 2:
         return MarginClassifier(())
-    vectors = array_to_vector(expand(F.col("features"))).alias("features")
+    vectors = array_to_vector(_expanded(frequencies)).alias("features")
 
     def fit_class(code: int) -> Model:
         rows = cells.select(vectors, "weight", _label(F.col("_label") == code, 2))
         return estimator.copy().fit(rows)
 
     fits = [partial(fit_class, code) for code in ([1] if n_classes == 2 else range(n_classes))]
-    return MarginClassifier(side_by_side(cells.sparkSession, fits), expand)
+    return MarginClassifier(side_by_side(cells.sparkSession, fits), frequencies)
 
 
 def _label(code: Column, n_classes: int) -> Column:
@@ -206,7 +246,8 @@ def _label(code: Column, n_classes: int) -> Column:
 
 
 def _with_vector(df: DataFrame, features: Column) -> DataFrame:
-    return df.withColumn("_vector", array_to_vector(features))
+    is_array = isinstance(df.schema["features"].dataType, ArrayType)
+    return df.withColumn("_vector", array_to_vector(features) if is_array else features)
 
 
 def _score(model: Model, df: DataFrame, output: str, name: str) -> DataFrame:

@@ -28,7 +28,8 @@ from fitwright.models.splits import (
 from fitwright.operators.arrow_tasks import to_matrix
 from fitwright.operators.lookups import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, lookup, measure_bytes
 from fitwright.operators.selection import drop_missing
-from fitwright.sources.workspace import checkpoint, materialize
+from fitwright.sources.small_tables import small_table
+from fitwright.sources.workspace import ResultFolder, checkpoint, materialize
 
 ROOT = "T"
 MAX_TASK_CELLS = 50_000
@@ -114,6 +115,17 @@ class EntropyTree:
             rows = checkpoint(joined.withColumns(moved).drop("_rule"))
         return rows.drop("_path")
 
+    def save(self, folder: ResultFolder) -> None:
+        """Store the nodes and the names of the features."""
+        folder.write("nodes", self.nodes)
+        names = small_table(folder.spark, [(self.features,)], "names array<string>")
+        folder.write("features", names)
+
+    @classmethod
+    def load(cls, folder: ResultFolder) -> "EntropyTree":
+        """Restore what `save` stored."""
+        return cls(folder.read("nodes"), tuple(folder.read("features").first().names))
+
 
 def _values(features: Sequence[str]) -> Column:
     nan = F.lit(float("nan"))

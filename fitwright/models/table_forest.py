@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitwright.functions.values import as_column
 from fitwright.models.classifiers import Forest
 from fitwright.operators.encoding import Levels, OneHot
 from fitwright.operators.scaling import Scaler, fit_fill
@@ -17,12 +17,10 @@ from fitwright.sources.workspace import ResultFolder
 
 MAX_INDICATORS = 20_000
 
-_CONTENTS_SCHEMA = "text_columns array<string>, trees_name string"
-
 
 @dataclass(frozen=True)
 class TableFeatures:
-    """Turns numeric and text columns into the `features` array of a classifier."""
+    """Turns numeric and text columns into the `features` of a forest, a sparse vector."""
 
     fills: Scaler
     one_hot: OneHot
@@ -40,10 +38,26 @@ class TableFeatures:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add `features`. Gaps and unseen texts drop no row, but an absent column is refused."""
-        require_columns(df, [*self.fills.scales, *self.one_hot.levels.columns])
+        levels = self.one_hot.levels
+        require_columns(df, [*self.fills.scales, *levels.columns])
         numbers = [F.nvl(self.fills.column(name), F.lit(0.0)) for name in self.fills.scales]
-        parts = [part.cast("array<double>") for part in (F.array(*numbers), F.col("features"))]
-        return self.one_hot.as_array(df, "features").withColumn("features", F.concat(*parts))
+        parts = [number.alias(f"_number{n}") for n, number in enumerate(numbers or [F.lit(0.0)])]
+        names, places = [f"_number{n}" for n in range(len(parts))], []
+        for name in (name for name in levels.columns if levels.n_levels(name) > 1):
+            # MLlib drops the last level where `OneHot` drops the first, so the codes move by one.
+            size = levels.n_levels(name)
+            place = F.pmod(F.nvl(as_column(f"{name}_level"), F.lit(0)) - 1, F.lit(size))
+            places.append(f"_place{len(places)}")
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size}}
+            parts.append(place.cast("double").alias(places[-1], metadata=nominal))
+        coded = levels.encode(df, suffix="_level").select(*map(as_column, df.columns), *parts)
+        indicators = [f"{place}_indicators" for place in places]
+        if places:
+            encoder = OneHotEncoder(inputCols=places, outputCols=indicators)
+            coded = encoder.fit(coded).transform(coded)
+        assembled = VectorAssembler(inputCols=names + indicators, outputCol="_assembled")
+        vectors = assembled.transform(coded).select(*map(as_column, df.columns), "_assembled")
+        return vectors.drop("features").withColumnRenamed("_assembled", "features")
 
 
 @dataclass(frozen=True)
@@ -72,20 +86,17 @@ class TableForest:
 
     def save(self, folder: ResultFolder) -> None:
         """Store fill values, levels and trees."""
-        levels, trees = self.features.one_hot.levels, self.forest.model
-        trees_name = None if trees is None else f"forest-{uuid4().hex}"
-        if trees_name:
-            trees.save(folder.path(trees_name))
+        levels = self.features.one_hot.levels
+        self.forest.save(folder.subfolder("forest"))
         folder.write("fill_values", self.features.fills.to_table(folder.spark))
         folder.write("levels", levels.table)
-        contents = [(levels.columns, trees_name)]
-        folder.write("contents", small_table(folder.spark, contents, _CONTENTS_SCHEMA))
+        contents = small_table(folder.spark, [(levels.columns,)], "text_columns array<string>")
+        folder.write("contents", contents)
 
     @classmethod
     def load(cls, folder: ResultFolder) -> "TableForest":
         """Restore a model from its folder alone."""
-        text_columns, trees_name = folder.read("contents").first()
+        (text_columns,) = folder.read("contents").first()
         levels = Levels(folder.read("levels"), text_columns)
         features = TableFeatures(Scaler.from_table(folder.read("fill_values")), OneHot(levels))
-        reader = RandomForestClassificationModel.read().session(folder.spark)
-        return cls(features, Forest(reader.load(folder.path(trees_name)) if trees_name else None))
+        return cls(features, Forest.load(folder.subfolder("forest")))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fitwright.catalog import job
 from fitwright.functions.values import as_column
 from fitwright.functions.vectors import place_in
-from fitwright.models.classifiers import FOREST_DEPTH
+from fitwright.models.classifiers import FOREST_DEPTH, MAX_BINS
+from fitwright.models.table_classifier import MODEL_NAMES, TableClassifier
 from fitwright.operators.components import PrincipalComponents
 from fitwright.operators.selection import columns_of_kind, require_columns
 from fitwright.operators.statistics import histogram
 from fitwright.sources.tables import read_any_table
 from fitwright.sources.workspace import ResultFolder, materialize
-from fitwright.workflows.comparison import MODEL_NAMES, compare_classifiers
+from fitwright.workflows.comparison import compare_classifiers
 from fitwright.workflows.forest_report import forest_report
 from fitwright.workflows.preparation import clean_table, encode_table
 from fitwright.workflows.screening import volatility_screen
@@ -85,15 +86,25 @@ def compare_table_classifiers(
     models: Sequence[str] = MODEL_NAMES,
     test_size: float = 0.4,
     n_trees: int = 100,
+    max_bins: int = MAX_BINS,
     seed: int = 0,
 ) -> DataFrame:
     """Compare classifiers that predict `target` from all other columns but the unique ids.
 
-    Incomplete rows are dropped and text is label-encoded. Writes `accuracy` and `tree_nodes`.
+    Incomplete rows are dropped and text is label-encoded. Writes `accuracy`, `best_model` and
+    `tree_nodes`.
     """
     table = read_any_table(spark, source)
     results = ResultFolder.open(spark, output, "compare_table_classifiers")
-    return compare_classifiers(table, target, id_columns, results, models, test_size, n_trees, seed)
+    options = {"test_size": test_size, "n_trees": n_trees, "max_bins": max_bins, "seed": seed}
+    return compare_classifiers(table, target, id_columns, results, models, **options)
+
+
+@job
+def classify_table(spark: SparkSession, source: str, *, model: str) -> DataFrame:
+    """Add `predicted` to every row, by the classifier that a comparison saved in `model`."""
+    classifier = TableClassifier.load(ResultFolder(spark, model))
+    return classifier.predict(read_any_table(spark, source), "predicted")
 
 
 @job
@@ -108,6 +119,7 @@ def report_table_forest(
     test_size: float = 0.2,
     n_trees: int = 100,
     max_depth: int = FOREST_DEPTH,
+    max_bins: int = MAX_BINS,
     seed: int = 42,
 ) -> DataFrame:
     """Predict `target` with a random forest, for the rows in which it is one of `classes`.
@@ -120,5 +132,5 @@ def report_table_forest(
     coded = table.withColumn(target, place_in(classes, target))
     labelled = materialize(coded.where(as_column(target).isNotNull()))
     results = ResultFolder.open(spark, output, "report_table_forest")
-    forest = {"n_trees": n_trees, "max_depth": max_depth}
+    forest = {"n_trees": n_trees, "max_depth": max_depth, "max_bins": max_bins}
     return forest_report(labelled, target, classes, id_columns, results, test_size, seed, **forest)

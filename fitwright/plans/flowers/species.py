@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.catalog import job
-from fitwright.models.classifiers import Forest, fit_boosted_trees
+from fitwright.models.classifiers import FOREST_DEPTH, MAX_BINS, Forest, fit_boosted_trees
 from fitwright.models.entropy_tree import EntropyTree
 from fitwright.operators.metrics import accuracy
 from fitwright.operators.selection import drop_missing
@@ -46,13 +46,14 @@ def flower_boosted_trees(
     n_trees: int = 100,
     max_depth: int = 6,
     learning_rate: float = 0.3,
+    max_bins: int = MAX_BINS,
     seed: int = 0,
 ) -> DataFrame:
     """Classify species with gradient-boosted trees. Writes `predictions` and test `accuracy`."""
     flowers = _split_flowers(spark, source, test_size, seed)
     train = flowers.where(in_split(TRAIN))
     model = fit_boosted_trees(
-        train, "species_code", N_SPECIES, n_trees, max_depth, learning_rate, seed
+        train, "species_code", N_SPECIES, n_trees, max_depth, learning_rate, seed, max_bins
     )
     results = ResultFolder.open(spark, output, "flower_boosted_trees")
     return _report(model.predict(spread(flowers), "predicted_code"), results)
@@ -66,14 +67,15 @@ def flower_entropy_forest(
     *,
     test_size: float = 0.4,
     n_trees: int = 100,
+    max_depth: int = FOREST_DEPTH,
+    max_bins: int = MAX_BINS,
     seed: int = 0,
 ) -> DataFrame:
     """Classify species with a forest of entropy trees. Writes `predictions` and test `accuracy`."""
     flowers = _split_flowers(spark, source, test_size, seed)
     train = flowers.where(in_split(TRAIN))
-    forest = Forest.fit(
-        train, ["flower_id"], "species_code", N_SPECIES, n_trees, impurity="entropy", seed=seed
-    )
+    options = {"impurity": "entropy", "max_depth": max_depth, "max_bins": max_bins, "seed": seed}
+    forest = Forest.fit(train, ["flower_id"], "species_code", N_SPECIES, n_trees, **options)
     results = ResultFolder.open(spark, output, "flower_entropy_forest")
     return _report(forest.predict(spread(flowers), "predicted_code"), results)
 

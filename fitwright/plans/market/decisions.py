@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.catalog import job
+from fitwright.models.classifiers import MAX_BINS
 from fitwright.models.entropy_tree import EntropyTree
 from fitwright.sources.tables import read_table
 from fitwright.sources.workspace import ResultFolder
-from fitwright.workflows.comparison import MODEL_NAMES, CodedTable, compare_classifiers
+from fitwright.workflows.comparison import (
+    CodedTable,
+    choose_best_classifier,
+    compare_classifiers,
+    named_nodes,
+)
 
 TARGET, IDS = "decision", ("day_id",)
 
@@ -26,7 +32,7 @@ def market_tree_export(spark: SparkSession, source: str) -> DataFrame:
     days = CodedTable.of(read_table(spark, source, "market_days"), TARGET, IDS)
     tree = EntropyTree.fit(days.rows, days.features, TARGET, days.n_classes)
     n_days = F.col("n_rows").alias("n_days")
-    return days.named_nodes(tree).select(
+    return named_nodes(tree, days.levels, TARGET).select(
         "node_path", "feature", "threshold", "entropy", n_days, "majority", "n_majority"
     )
 
@@ -39,12 +45,38 @@ def market_classifier_comparison(
     *,
     test_size: float = 0.4,
     n_trees: int = 100,
+    max_bins: int = MAX_BINS,
     seed: int = 0,
 ) -> DataFrame:
     """Compare a tree, a forest, boosted trees and a kernel SVM on one shared split.
 
-    Returns every day with each model's decision. Writes their test `accuracy` and `tree_nodes`.
+    Returns every day with each model's decision. Writes their test `accuracy`, the `best_model`
+    and the `tree_nodes`.
     """
     days = read_table(spark, source, "market_days")
     results = ResultFolder.open(spark, output, "market_classifier_comparison")
-    return compare_classifiers(days, TARGET, IDS, results, MODEL_NAMES, test_size, n_trees, seed)
+    options = {"test_size": test_size, "n_trees": n_trees, "max_bins": max_bins, "seed": seed}
+    return compare_classifiers(days, TARGET, IDS, results, **options)
+
+
+@job
+def market_best_model_scoring(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    test_size: float = 0.4,
+    n_trees: int = 100,
+    max_bins: int = MAX_BINS,
+    seed: int = 0,
+) -> DataFrame:
+    """Save four classifiers with their preparation, and let the saved copies decide all days.
+
+    Days with a gap are new: no model learns from them, and their gaps take the mean training code.
+    Writes `models/<name>`, their test `accuracy`, and the best one's `new_predictions`.
+    """
+    days = read_table(spark, source, "market_days")
+    results = ResultFolder.open(spark, output, "market_best_model_scoring")
+    options = {"test_size": test_size, "n_trees": n_trees, "max_bins": max_bins, "seed": seed}
+    decided = choose_best_classifier(days, TARGET, IDS, results, **options)
+    return decided.select(*IDS, "model_name", TARGET, "split", "predicted_decision", "is_best")

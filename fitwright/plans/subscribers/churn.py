@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.catalog import job
-from fitwright.models.classifiers import FOREST_DEPTH
+from fitwright.models.classifiers import FOREST_DEPTH, MAX_BINS
 from fitwright.models.table_forest import TableForest
 from fitwright.plans.subscribers.features import churned, clean_customers
 from fitwright.sources.tables import read_table
@@ -24,6 +24,7 @@ def churn_forest_report(
     test_size: float = 0.2,
     n_trees: int = 100,
     max_depth: int = FOREST_DEPTH,
+    max_bins: int = MAX_BINS,
     seed: int = 42,
 ) -> DataFrame:
     """Learn churn from labelled customers and report the quality on held-out ones.
@@ -33,7 +34,7 @@ def churn_forest_report(
     results = ResultFolder.open(spark, output, "churn_forest_report")
     labelled, unlabelled = _by_label(spark, source)
     results.write("unlabelled", unlabelled)
-    forest = {"n_trees": n_trees, "max_depth": max_depth}
+    forest = {"n_trees": n_trees, "max_depth": max_depth, "max_bins": max_bins}
     return forest_report(labelled, "churned", CLASS_NAMES, IDS, results, test_size, seed, **forest)
 
 
@@ -45,6 +46,7 @@ def churn_saved_model_scoring(
     *,
     n_trees: int = 100,
     max_depth: int = FOREST_DEPTH,
+    max_bins: int = MAX_BINS,
     seed: int = 42,
 ) -> DataFrame:
     """Fit on all labelled customers, save the `model`, and score the others from the saved copy.
@@ -53,7 +55,7 @@ def churn_saved_model_scoring(
     """
     results = ResultFolder.open(spark, output, "churn_saved_model_scoring")
     labelled, unlabelled = _by_label(spark, source)
-    forest = {"n_trees": n_trees, "max_depth": max_depth, "seed": seed}
+    forest = {"n_trees": n_trees, "max_depth": max_depth, "max_bins": max_bins, "seed": seed}
     saved = results.subfolder("model")
     TableForest.fit(labelled, IDS, "churned", len(CLASS_NAMES), **forest).save(saved)
     return results.write("scores", _scores(TableForest.load(saved), unlabelled))

@@ -1,23 +1,31 @@
 """Up to four classifiers on one shared split."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.values import as_column
-from fitwright.models.classifiers import Forest, fit_boosted_trees, fit_kernel_svm, side_by_side
+from fitwright.models.classifiers import MAX_BINS
 from fitwright.models.entropy_tree import EntropyTree
+from fitwright.models.table_classifier import MODEL_NAMES, TableClassifier, fit_classifiers
 from fitwright.operators.encoding import Levels
-from fitwright.operators.lookups import lookup
 from fitwright.operators.metrics import accuracy
-from fitwright.operators.scaling import fit_standard
-from fitwright.operators.selection import columns_of_kind, drop_missing, feature_columns
+from fitwright.operators.selection import (
+    columns_of_kind,
+    drop_missing,
+    feature_columns,
+    is_complete,
+)
 from fitwright.operators.splitting import TEST, TRAIN, in_split, train_test_split
+from fitwright.session import side_by_side
+from fitwright.sources.small_tables import small_table
+from fitwright.sources.tables import spread
 from fitwright.sources.workspace import ResultFolder, materialize
 
-MODEL_NAMES = ("tree", "forest", "boosted", "svm")
+NEW = "new"
 
 
 @dataclass(frozen=True)
@@ -43,9 +51,10 @@ class CodedTable:
         """The number of different targets."""
         return self.levels.n_levels(self.target)
 
-    def named_nodes(self, tree: EntropyTree) -> DataFrame:
-        """A tree's nodes, with the name of each one's `majority` class."""
-        return self.levels.decode(tree.to_table(), self.target, {"majority": "majority_code"})
+
+def named_nodes(tree: EntropyTree, levels: Levels, target: str) -> DataFrame:
+    """A tree's nodes, with the name of each one's `majority` class."""
+    return levels.decode(tree.to_table(), target, {"majority": "majority_code"})
 
 
 def compare_classifiers(
@@ -57,52 +66,84 @@ def compare_classifiers(
     test_size: float = 0.4,
     n_trees: int = 100,
     seed: int = 0,
+    max_bins: int = MAX_BINS,
 ) -> DataFrame:
     """Fit an entropy tree, a forest, boosted trees and a kernel SVM on the same training rows.
 
     Returns the ids, target and split of every complete row, and each model's prediction as
-    `<model>_<target>`. Writes their test `accuracy` and the tree's `tree_nodes`.
+    `<model>_<target>`. Writes their test `accuracy`, the `best_model` and the tree's `tree_nodes`.
     """
-    if not model_names or not set(model_names) <= set(MODEL_NAMES):
-        raise ValueError(f"choose models from {', '.join(MODEL_NAMES)}")
-    table = CodedTable.of(df, target, id_columns)
-    split = train_test_split(materialize(table.rows), id_columns, test_size=test_size, seed=seed)
-    models = _fit(table, split.where(in_split(TRAIN)), model_names, n_trees, seed)
+    complete = materialize(drop_missing(df))
+    split = train_test_split(complete, id_columns, test_size=test_size, seed=seed)
+    train = split.where(in_split(TRAIN)).drop("split")
+    table = CodedTable.of(complete, target, id_columns)
+    options = {"n_trees": n_trees, "max_bins": max_bins, "seed": seed}
+    models = fit_classifiers(train, target, id_columns, model_names, table.levels, **options)
     if "tree" in models:
-        results.write("tree_nodes", table.named_nodes(models["tree"]))
-
-    # Each combination of features is scored once, however many rows share it.
-    cases = _with_array(split.select(*map(as_column, table.features)).distinct(), table.features)
-    for name, model in models.items():
-        cases = model.predict(cases, f"_{name}")
-    coded = lookup(split, materialize(cases.drop("features")), table.features)
-
-    codes = [F.col(f"_{name}").alias(name) for name in models]
-    tested = coded.where(in_split(TEST)).unpivot(as_column(target), codes, "model_name", "_guess")
-    results.write("accuracy", accuracy(tested, target, "_guess", by=["model_name"]))
-    texts = {f"{name}_{target}": f"_{name}" for name in models}
-    decoded = table.levels.decode(coded, target, {target: target, **texts})
-    return decoded.select(*map(as_column, [*id_columns, target, "split", *texts]))
-
-
-def _fit(
-    table: CodedTable, train: DataFrame, model_names: Sequence[str], n_trees: int, seed: int
-) -> dict:
-    features, ids, labels = table.features, table.id_columns, (table.target, table.n_classes)
-    train = _with_array(train, features)
-    fits = {
-        "tree": lambda: EntropyTree.fit(train, features, *labels),
-        "forest": lambda: Forest.fit(train, ids, *labels, n_trees, seed=seed),
-        "boosted": lambda: fit_boosted_trees(train, *labels, n_trees, seed=seed),
-        "svm": lambda: fit_kernel_svm(train, *labels, _deviations(train, features), seed=seed),
-    }
-    return dict(zip(model_names, side_by_side(train.sparkSession, [fits[n] for n in model_names])))
-
-
-def _with_array(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return df.withColumn("features", F.array(*(as_column(n).cast("double") for n in features)))
-
-
-def _deviations(train: DataFrame, features: Sequence[str]) -> list[float]:
-    numbers = train.select(*(as_column(name).cast("double").alias(name) for name in features))
-    return [scale.divisor for scale in fit_standard(numbers, features).scales.values()]
+        results.write("tree_nodes", named_nodes(models["tree"].classifier, table.levels, target))
+    guesses = _predict_with_each(models, split, target, id_columns)
+    best = _write_accuracy(_by_model(guesses, model_names, target), model_names, target, results)
+    models[best].save(results.subfolder("best_model"))
+    return guesses
+
+
+def choose_best_classifier(
+    df: DataFrame,
+    target: str,
+    id_columns: Sequence[str],
+    results: ResultFolder,
+    test_size: float = 0.4,
+    seed: int = 0,
+    **options,
+) -> DataFrame:
+    """Fit and save all four classifiers, and let the saved copies predict every row.
+
+    Complete rows are split into train and test, and the others are new. Returns a row per id and
+    model_name, with `predicted_<target>` and whether that model is_best on the test rows. Writes
+    `models/<name>`, their `accuracy`, and the best one's `new_predictions`.
+    """
+    split = train_test_split(drop_missing(df), id_columns, test_size=test_size, seed=seed)
+    train = materialize(split.where(in_split(TRAIN)).drop("split"))
+    fitted = fit_classifiers(train, target, id_columns, MODEL_NAMES, seed=seed, **options)
+
+    def saved_copy(name: str) -> TableClassifier:
+        fitted[name].save(results.subfolder(f"models/{name}"))
+        return TableClassifier.load(results.subfolder(f"models/{name}"))
+
+    copies = side_by_side(results.spark, [partial(saved_copy, name) for name in fitted])
+    rows = split.unionByName(df.where(~is_complete(df)).withColumn("split", F.lit(NEW)))
+    guesses = _predict_with_each(dict(zip(fitted, copies, strict=True)), rows, target, id_columns)
+    guesses = _by_model(guesses, MODEL_NAMES, target)
+    is_best = F.col("model_name") == _write_accuracy(guesses, MODEL_NAMES, target, results)
+    results.write("new_predictions", guesses.where(is_best & in_split(NEW)).drop("split"))
+    return guesses.withColumn("is_best", is_best)
+
+
+def _predict_with_each(
+    models: Mapping[str, TableClassifier], rows: DataFrame, target: str, id_columns: Sequence[str]
+) -> DataFrame:
+    rows, guesses = spread(rows), [f"{name}_{target}" for name in models]
+    for name, model in zip(guesses, models.values(), strict=True):
+        rows = model.predict(rows, name)
+    rows = rows.withColumn(target, as_column(target).cast("string"))
+    return materialize(rows.select(*map(as_column, [*id_columns, target, "split", *guesses])))
+
+
+def _by_model(guesses: DataFrame, model_names: Sequence[str], target: str) -> DataFrame:
+    """One row per id and model instead of one column per model."""
+    kept = list(map(as_column, guesses.columns[: -len(model_names)]))
+    by_name = [as_column(f"{name}_{target}").alias(name) for name in model_names]
+    return guesses.unpivot(kept, by_name, "model_name", f"predicted_{target}")
+
+
+def _write_accuracy(
+    guesses: DataFrame, model_names: Sequence[str], target: str, results: ResultFolder
+) -> str:
+    """Returns the name of the most accurate model, the first among equals."""
+    scores = accuracy(guesses.where(in_split(TEST)), target, f"predicted_{target}", ["model_name"])
+    rows = scores.collect()
+    by_name = {row.model_name: row.accuracy for row in rows}
+    best = max(model_names, key=lambda name: by_name.get(name) or 0)
+    table = small_table(results.spark, rows, scores.schema).coalesce(1)
+    results.write("accuracy", table.withColumn("is_best", F.col("model_name") == best))
+    return best

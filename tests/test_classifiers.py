@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fitwright.models.classifiers import Forest, fit_boosted_trees, fit_kernel_svm
 from fitwright.models.entropy_tree import EntropyTree
 from fitwright.models.splits import split_gains
+from fitwright.models.table_classifier import TableClassifier, fit_classifiers
 from fitwright.models.table_forest import TableForest
 from fitwright.sources.workspace import ResultFolder
 from tests import brute_force
@@ -85,6 +86,16 @@ def test_a_forest_does_not_depend_on_row_order(rings):
     assert rows_of(first.probabilities(test, "p")) == rows_of(second.probabilities(test, "p"))
 
 
+def test_the_default_forest_learns_stripes_that_need_many_levels_and_thresholds(spark):
+    x = F.col("id") % 48
+    stripes = spark.range(2400).withColumns({"features": F.array(x * 1.0), "label": x % 2})
+    forest = Forest.fit(stripes, ["id"], "label", 2, n_trees=15)
+    assert max(tree.depth for tree in forest.model.trees) > 20
+    shallow = Forest.fit(stripes, ["id"], "label", 2, n_trees=15, max_depth=10, max_bins=32)
+    scores = [share_correct(model.predict(stripes, "guess")) for model in (forest, shallow)]
+    assert scores[0] > 0.9 and scores[0] > scores[1] + 0.1
+
+
 @pytest.mark.parametrize(("condition", "guess"), [("label = 1", 1), ("false", 0)])
 def test_one_class_or_no_rows_are_no_error(rings, condition, guess):
     train, test = rings[0].where(condition), rings[1].where("label = 1")
@@ -109,3 +120,17 @@ def test_a_reloaded_model_scores_as_before_and_refuses_incomplete_input(spark, t
     assert len(before) == 2 and rows_of(reloaded.probabilities(later, "p"), "id", "p") == before
     with pytest.raises(ValueError, match="lacks the columns text"):
         reloaded.predict(later.drop("text"), "guess")
+
+
+def test_every_classifier_fills_gaps_and_predicts_alike_after_saving(spark, tmp_path):
+    schema = "id int, x double, text string, answer string"
+    rows = [(n, 100.0 * (n % 9), "abc"[n % 3], "mid" if n % 9 == 4 else "edge") for n in range(270)]
+    gaps = [(1, None, None, "mid"), (2, np.inf, "unseen", "mid"), (3, 0.0, "a", "edge")]
+    train, later = (spark.createDataFrame(own, schema) for own in (rows, gaps))
+    for name, model in fit_classifiers(train, "answer", ["id"], n_trees=5).items():
+        model.save(ResultFolder(spark, str(tmp_path / name)))
+        reloaded = TableClassifier.load(ResultFolder(spark, str(tmp_path / name)))
+        before = rows_of(model.predict(later, "guess"))
+        assert before == rows_of(reloaded.predict(later, "guess")) == [(*r, r[3]) for r in gaps]
+        with pytest.raises(ValueError, match="lacks the columns x"):
+            reloaded.predict(later.drop("x"), "guess")

@@ -5,6 +5,7 @@ from math import ceil
 import pandas as pd
 import pytest
 
+from fitwright.plans.any_table.analyses import classify_table
 from fitwright.plans.flowers import species
 from fitwright.plans.market import decisions
 from fitwright.plans.subscribers import churn
@@ -40,6 +41,27 @@ def test_four_classifiers_are_compared_from_a_csv_file(spark, tables, tmp_path):
         assert written[name] == (test[f"{name}_decision"] == test["decision"]).mean() >= least
     assert set(pd.read_parquet(tmp_path / "tree_nodes")["majority"]) == {"No", "Yes"}
 
+    reused = classify_table(spark, source, model=str(tmp_path / "best_model")).toPandas()
+    winner = pd.read_parquet(tmp_path / "accuracy").query("is_best")["model_name"].item()
+    both = days.merge(reused, on="day_id")
+    assert written[winner] == written.max() and both["predicted"].equals(both[f"{winner}_decision"])
+
+
+def test_saved_classifiers_decide_every_day_and_the_best_is_named(spark, tables, tmp_path):
+    rows = decisions.market_best_model_scoring(spark, tables, str(tmp_path), n_trees=10).toPandas()
+    days = pd.read_parquet(f"{tables}/market_days.parquet")
+    incomplete = set(days["day_id"][days.isna().any(axis=1)])
+    assert len(rows) == 4 * len(days) and rows["predicted_decision"].notna().all()
+    assert set(rows.query("split == 'new'")["day_id"]) == incomplete
+
+    test = rows.query("split == 'test'")
+    scores = (test["predicted_decision"] == test["decision"]).groupby(test["model_name"]).mean()
+    scores = scores[["tree", "forest", "boosted", "svm"]]
+    assert (scores >= [0.85, 0.85, 0.85, 0.75]).all()
+    assert set(rows.query("is_best")["model_name"]) == {scores.idxmax()}
+    written = pd.read_parquet(tmp_path / "new_predictions")
+    assert set(written["day_id"]) == incomplete and set(written["model_name"]) == {scores.idxmax()}
+
 
 @pytest.mark.parametrize(
     "job",
