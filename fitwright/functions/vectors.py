@@ -35,8 +35,11 @@ def elements(vector: ColumnOrName, width: int) -> list[Column]:
 
 def has_no_nulls(vector: ColumnOrName) -> Column:
     """True for an array of integers that is not null and holds no null."""
-    # No integer is NaN, and a search that finds nothing gives null exactly if it passed a null.
-    return F.array_contains(as_column(vector), float("nan")).isNotNull()
+    # A search that finds nothing gives null exactly if it passed a null. The probe has the
+    # narrowest type, so the array is never cast, and copied only if it holds the probe or a null.
+    values, probe = as_column(vector), F.lit(-1).cast("tinyint")
+    without_probe = F.array_contains(F.array_remove(values, probe), probe)
+    return F.nvl(~F.array_contains(values, probe) | without_probe.isNotNull(), F.lit(False))
 
 
 def is_finite_vector(vector: ColumnOrName, width: int) -> Column:

@@ -1,23 +1,33 @@
 """Training state on shared storage, by run name and epoch."""
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 
+from fitwright.networks.base import Weights
 from fitwright.networks.replica import unflatten
-from fitwright.networks.training import Measure, Progress, Trainer
+from fitwright.networks.training import Measure, Progress, Schedule, Trainer
 from fitwright.sources.files import find_paths
+from fitwright.sources.small_tables import small_table
 from fitwright.sources.weights import load_weights, weights_table
 from fitwright.sources.workspace import ResultFolder
 
 # The tensor names of the three rows of a training state: weights and the optimizer's moments.
 _STATE_PREFIXES = ("", "first_moment.", "second_moment.")
+_TABLES = ("weights", "run", "history")
+_RUN_SCHEMA = "schedule string, data_digest bigint"
 
 
 @dataclass(frozen=True)
 class Checkpoints:
-    """Folders `<run name>/epoch-<number>`, each with the tables `weights` and `history`."""
+    """Folders `<run name>/epoch-<number>`, each with all that a restart needs.
+
+    `weights` holds the network, the optimizer's moments and any constants such as the scaling.
+    `run` holds the schedule with the number of replicas and a checksum of the examples, and
+    `history` the losses so far.
+    """
 
     folder: ResultFolder
     run_name: str
@@ -26,7 +36,7 @@ class Checkpoints:
         """The folder of one checkpoint."""
         return self.folder.subfolder(f"{self.run_name}/epoch-{epoch_no:06d}")
 
-    def save(self, progress: Progress) -> ResultFolder:
+    def save(self, trainer: Trainer, progress: Progress, constants: Weights) -> ResultFolder:
         """Store a checkpoint and return its folder."""
         tensors = {
             prefix + name: tensor
@@ -34,29 +44,47 @@ class Checkpoints:
             for name, tensor in unflatten(flat, progress.shapes).items()
         }
         target = self.of_epoch(progress.epoch_no)
-        target.write("weights", weights_table(target.spark, self.run_name, tensors))
+        target.write("weights", weights_table(target.spark, self.run_name, tensors | constants))
+        run = (json.dumps(asdict(_full_schedule(trainer))), trainer.data_digest)
+        target.write("run", small_table(target.spark, [run], _RUN_SCHEMA))
         target.write("history", progress.history_table(target.spark))
         return target
 
     def complete_epochs(self) -> list[int]:
-        """The epochs of which both tables were written to the end, oldest first."""
+        """The epochs of which all tables were written to the end, oldest first."""
 
         def epochs_with(table: str) -> set[int]:
             pattern = self.folder.path(f"{self.run_name}/epoch-*/{table}/_SUCCESS")
             markers = find_paths(self.folder.spark, pattern)
             return {int(marker.split("/")[-3].removeprefix("epoch-")) for marker in markers}
 
-        return sorted(epochs_with("weights") & epochs_with("history"))
+        return sorted(set.intersection(*map(epochs_with, _TABLES)))
+
+    def newest(self) -> tuple[Schedule, Weights]:
+        """The schedule and the tensors of the newest complete checkpoint, for a new trainer."""
+        if not (epochs := self.complete_epochs()):
+            raise FileNotFoundError(f"the run {self.run_name} has no complete checkpoint")
+        source = self.of_epoch(epochs[-1])
+        schedule = Schedule(**json.loads(source.read("run").first().schedule))
+        return schedule, load_weights(source.read("weights"), self.run_name)
 
     def restore(self, trainer: Trainer) -> Progress:
-        """The newest complete checkpoint, or a fresh start if there is none."""
+        """The newest complete checkpoint, or a fresh start if there is none.
+
+        The trainer may differ from the one that saved it only in when it stops.
+        """
         fresh, epochs = trainer.start(), self.complete_epochs()
         if not epochs:
             return fresh
         source = self.of_epoch(epochs[-1])
-        tensors = load_weights(source.read("weights"), self.run_name)
+        saved, tensors = self.newest()
         if any(np.shape(tensors.get(name)) != shape for name, shape in fresh.shapes.items()):
             raise ValueError(f"the checkpoint in {source.root} belongs to another network")
+        stopping = {name: getattr(saved, name) for name in ("epochs", "max_steps", "patience")}
+        if replace(_full_schedule(trainer), **stopping) != saved:
+            raise ValueError(f"the checkpoint in {source.root} has another schedule: {saved}")
+        if source.read("run").first().data_digest != trainer.data_digest:
+            raise ValueError(f"the checkpoint in {source.root} was learned from other examples")
         state = [
             np.concatenate([tensors[prefix + name].ravel() for name in fresh.shapes])
             for prefix in _STATE_PREFIXES
@@ -65,8 +93,12 @@ class Checkpoints:
         history = tuple(Measure(*row) for row in rows.collect())
         return Progress(epochs[-1], history[-1].n_steps, fresh.shapes, np.stack(state), history)
 
-    def resume(self, trainer: Trainer) -> Iterator[Progress]:
+    def resume(self, trainer: Trainer, constants: Weights | None = None) -> Iterator[Progress]:
         """Train on from the newest complete checkpoint, saving and then yielding every epoch."""
         for progress in trainer.epochs(self.restore(trainer)):
-            self.save(progress)
+            self.save(trainer, progress, constants or {})
             yield progress
+
+
+def _full_schedule(trainer: Trainer) -> Schedule:
+    return replace(trainer.schedule, n_replicas=trainer.n_replicas)

@@ -5,10 +5,13 @@ nothing and accepts streams. Arithmetic is in double precision, and no row depen
 Every function returns the `keep` columns beside its results.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitwright.networks.base import Network, Pass, Weights, softmax
 from fitwright.networks.convolutional import ImageClassifier
@@ -40,16 +43,27 @@ def classify(
 
     For `labelled` rows, `true_probability`, that of the class in `label`, is given instead.
     """
-    name = "true_probability" if labelled else "probability"
+    compute = partial(_classes, network, labelled)
+    outputs = f"predicted_code int, {'true_probability' if labelled else 'probability'} double"
+    return _apply(df, network, weights, compute, keep, outputs, labelled)
 
-    def compute(trip: Pass, batch: Arrays) -> Arrays:
-        scores = network.outputs(trip, batch)
-        predicted = scores.argmax(axis=1)
-        shown = batch["label"] if labelled else predicted
-        return {"predicted_code": predicted, name: softmax(scores)[np.arange(len(scores)), shown]}
 
-    outputs = f"predicted_code int, {name} double"
-    return _apply(df, network, weights, compute, keep, outputs, labelled)
+def classify_with_each(
+    labelled: DataFrame, models: Mapping[str, tuple[ImageClassifier, Weights]], keep: Sequence[str]
+) -> DataFrame:
+    """Like `classify` with a row per `model_name`, in one scan of the input that all share."""
+    shared = {name: _broadcast(labelled, weights) for name, (_, weights) in models.items()}
+    networks = {name: network for name, (network, _) in models.items()}
+    first = next(iter(networks.values()))
+
+    def compute(chunk) -> Iterator[Arrays]:
+        for name, network in networks.items():
+            classes = _classes(network, True, Pass(shared[name].value), network.arrays(chunk))
+            yield {"model_name": np.full(len(chunk), name), **classes}
+
+    inputs = first.input_columns + first.label_columns
+    outputs = "model_name string, predicted_code int, true_probability double"
+    return map_chunks(labelled, compute, inputs, keep, outputs, first.scoring_rows)
 
 
 def image_features(
@@ -93,44 +107,69 @@ def attention_table(
     keep: Sequence[str],
     layers: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Rows of layer_no, query_pos, key_pos and attention; by default the first and last block's."""
+    """Rows of layer_no, query_pos, key_pos and attention; by default the first and last block's.
+
+    They leave a task in pieces, so its memory does not grow with the square of a sentence's length.
+    """
     layers = sorted(set(layers or (0, network.n_layers - 1)))
 
+    def compute(trip: Pass, batch: Arrays) -> Iterator[Arrays]:
+        steps = Steps(batch["tokens"])
+        for layer, queries, keys, attention in network.attention(trip, steps, layers):
+            yield {
+                SOURCE_ROW: steps.sentence[queries],
+                "layer_no": np.full(len(queries), layer),
+                "query_pos": steps.pos[queries],
+                "key_pos": steps.pos[keys],
+                "attention": attention,
+            }
+
+    outputs = "layer_no int, query_pos int, key_pos int, attention double"
+    return _apply(sentences, network, weights, compute, keep, outputs)
+
+
+def complete_sentences(
+    sentences: DataFrame, network: Transformer, weights: Weights, keep: Sequence[str], length: int
+) -> DataFrame:
+    """`new_tokens` that fill each sentence up to `length`, and the sum of their `log_probability`.
+
+    Each new word is the likeliest after all earlier ones. Sentences need at least one token.
+    """
+
     def compute(trip: Pass, batch: Arrays) -> Arrays:
-        steps, seen = Steps(batch["tokens"]), []
+        filled, log_probability = network.complete(trip, batch["tokens"], length)
+        n_given = np.array([len(tokens) for tokens in batch["tokens"]])
+        return {"filled": filled, "n_given": n_given, "log_probability": log_probability}
 
-        def watch(layer: int, attention: np.ndarray) -> None:
-            if layer in layers:
-                seen.append(attention)
+    outputs = "filled array<bigint>, n_given int, log_probability double"
+    completed = _apply(sentences, network, weights, compute, keep, outputs)
+    new_tokens = F.slice("filled", F.col("n_given") + 1, length).alias("new_tokens")
+    return completed.select(*keep, new_tokens, "log_probability")
 
-        network.encode(trip, steps, watch)
-        n_keys = steps.pos + 1
-        query = np.arange(len(n_keys)).repeat(n_keys)
-        key_pos = np.arange(len(query)) - (n_keys.cumsum() - n_keys)[query]
-        return {
-            SOURCE_ROW: np.tile(steps.sentence[query], len(layers)),
-            "layer_no": np.repeat(layers, len(query)),
-            "query_pos": np.tile(steps.pos[query], len(layers)),
-            "key_pos": np.tile(key_pos, len(layers)),
-            "attention": np.concatenate(seen),
-        }
 
-    outputs = "layer_no int, query_pos int, key_pos int, attention double"
-    return _apply(sentences, network, weights, compute, keep, outputs)
+def _classes(network: Network, labelled: bool, trip: Pass, batch: Arrays) -> Arrays:
+    scores = network.outputs(trip, batch)
+    predicted = scores.argmax(axis=1)
+    name, shown = ("true_probability", batch["label"]) if labelled else ("probability", predicted)
+    return {"predicted_code": predicted, name: softmax(scores)[np.arange(len(scores)), shown]}
+
+
+def _broadcast(df: DataFrame, weights: Weights) -> Broadcast:
+    check_model_size(sum(tensor.size for tensor in weights.values()))
+    precise = {name: tensor.astype(np.float64) for name, tensor in weights.items()}
+    return df.sparkSession.sparkContext.broadcast(precise)
 
 
 def _apply(
     df: DataFrame,
     network: Network,
     weights: Weights,
-    compute: Callable[[Pass, Arrays], Arrays],
+    compute: Callable[[Pass, Arrays], Arrays | Iterator[Arrays]],
     keep: Sequence[str],
     outputs: str,
     labelled: bool = False,
 ) -> DataFrame:
-    check_model_size(sum(tensor.size for tensor in weights.values()))
-    precise = {name: tensor.astype(np.float64) for name, tensor in weights.items()}
-    shared = df.sparkSession.sparkContext.broadcast(precise)
+    shared = _broadcast(df, weights)
     inputs = network.input_columns + (network.label_columns if labelled else ())
 
     def compute_chunk(chunk):

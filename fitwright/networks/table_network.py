@@ -1,7 +1,7 @@
 """A tabular network together with the columns that it reads and their scaling."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -61,7 +61,7 @@ class TableNetwork:
     ) -> "TableNetwork":
         """The network that stored weights describe: a regressor of `targets`, else a classifier."""
         tables = {name: weights[f"embed.{name}"] for name in categories}
-        n_layers = sum(name.endswith(".bias") for name in weights)
+        n_layers = sum(name.startswith("linear") and name.endswith(".bias") for name in weights)
         *hidden, n_outputs = (len(weights[f"linear{n}.bias"]) for n in range(1, n_layers + 1))
         network = (EmbeddingRegressor if targets else EmbeddingClassifier)(
             n_numbers=len(numeric),
@@ -72,6 +72,11 @@ class TableNetwork:
         inputs = stored_scaler(weights, "input", numeric)
         return cls(network, inputs, stored_scaler(weights, "target", targets))
 
+    def filling_gaps(self) -> "TableNetwork":
+        """The same network, reading a missing number as the mean of its training values."""
+        scales = {name: s._replace(fill=s.offset) for name, s in self.inputs.scales.items()}
+        return replace(self, inputs=Scaler(scales))
+
     def examples(self, df: DataFrame) -> DataFrame:
         """Add the columns that a `Trainer` needs. All codes and labels must be in range."""
         if self.label:

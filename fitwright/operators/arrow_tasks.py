@@ -4,7 +4,7 @@ Array lambdas in Spark SQL are interpreted element by element, so work on whole
 matrices goes through Arrow instead.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ def to_arrow(values: np.ndarray) -> pa.Array:
 
 def map_chunks(
     df: DataFrame,
-    compute: Callable[[pa.RecordBatch], Arrays],
+    compute: Callable[[pa.RecordBatch], Arrays | Iterable[Arrays]],
     inputs: Sequence[str],
     keep: Sequence[str],
     outputs: str,
@@ -49,7 +49,7 @@ def map_chunks(
 
     `compute` sees at most `chunk_rows` rows at a time, which bounds a task's memory whatever the
     size of its partition. It gives one output row per input row, unless it sets `SOURCE_ROW`.
-    Only the named columns are read and sent to Python.
+    A large result can be yielded in parts. Only the named columns are read and sent to Python.
     """
     schema = StructType([*df.select(*keep).schema, *as_struct(outputs)])
     arrow_schema = to_arrow_schema(schema)
@@ -59,10 +59,11 @@ def map_chunks(
         for batch in batches:
             for start in range(0, batch.num_rows, chunk_rows):
                 chunk = batch.slice(start, chunk_rows)
-                results = compute(chunk)
-                source_rows = results.get(SOURCE_ROW, np.arange(chunk.num_rows))
-                columns = [chunk[name].take(source_rows) for name in keep]
-                columns += [to_arrow(results[name]) for name in produced]
-                yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
+                computed = compute(chunk)
+                for results in [computed] if isinstance(computed, Mapping) else computed:
+                    source_rows = results.get(SOURCE_ROW, np.arange(chunk.num_rows))
+                    columns = [chunk[name].take(source_rows) for name in keep]
+                    columns += [to_arrow(results[name]) for name in produced]
+                    yield pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
 
     return df.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(task, schema)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.vectors import array_literal, has_no_nulls
+from fitwright.functions.vectors import has_no_nulls
 from fitwright.operators.arrow_tasks import map_chunks, to_matrix
 from fitwright.operators.history import running_averages
 from fitwright.operators.splitting import assign_batches
@@ -40,10 +40,16 @@ def image_fault(shape: ImageShape) -> Column:
     )
 
 
-def channel_first(shape: ImageShape) -> Column:
-    """The pixels as floats by channel, then row, then column. They are not rescaled."""
-    sources = np.arange(shape.n_values).reshape(shape).transpose(2, 0, 1).ravel().tolist()
-    return F.transform(array_literal(sources, "int"), lambda at: F.get("pixels", at).cast("float"))
+def channel_first(images: DataFrame, shape: ImageShape, keep: Sequence[str]) -> DataFrame:
+    """`channel_first`: the pixels as floats by channel, then row, then column, not rescaled."""
+
+    def compute(chunk):
+        values = to_matrix(chunk["pixels"]).reshape(chunk.num_rows, -1, shape.channels)
+        planes = np.ascontiguousarray(values.transpose(0, 2, 1), dtype=np.float32)
+        return {"channel_first": planes.reshape(chunk.num_rows, -1)}
+
+    outputs = "channel_first array<float>"
+    return map_chunks(images, compute, ["pixels"], keep, outputs, _CHUNK_IMAGES)
 
 
 def image_moments(images: DataFrame, shape: ImageShape, keep: Sequence[str] = ()) -> DataFrame:

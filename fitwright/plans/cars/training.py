@@ -45,7 +45,7 @@ def car_price_regressor_training(
     epochs: int = 999,
     batch_size: int = 16,
     learning_rate: float = 0.001,
-    max_steps: int = 600,
+    max_steps: int = 0,
     seed: int = 0,
 ) -> DataFrame:
     """Train a network to estimate a car's owner count and price, and apply it to every usable car.
@@ -73,7 +73,7 @@ def car_seller_classifier_training(
     epochs: int = 999,
     batch_size: int = 16,
     learning_rate: float = 0.001,
-    max_steps: int = 1600,
+    max_steps: int = 0,
     seed: int = 0,
 ) -> DataFrame:
     """Train a network to predict a car's seller type, and apply it to every usable car.
@@ -117,7 +117,8 @@ def car_training_resume(
 ) -> DataFrame:
     """Rehearse recovery: train once straight through, and once with a stop and a restart.
 
-    The restart knows only what lies in `checkpoints/<run name>`, so use a new name for new data.
+    The restart builds its network, scaling, schedule and split from `checkpoints/<run name>` alone.
+    Checkpoints of another seed or other cars are refused, so use a new name for those.
     Returns both loss histories side by side. They agree if a checkpoint holds the whole state.
     """
     results = ResultFolder.open(spark, output, "car_training_resume")
@@ -127,9 +128,8 @@ def car_training_resume(
     straight = trainer.fit().history_table(spark)
 
     checkpoints = Checkpoints(results.subfolder("checkpoints"), run_name)
-    deque(islice(checkpoints.resume(trainer), stop_after), maxlen=0)
-    deque(checkpoints.resume(trainer), maxlen=0)
-    resumed = checkpoints.of_epoch(checkpoints.complete_epochs()[-1]).read("history")
+    deque(islice(checkpoints.resume(trainer, model.with_scaling({})), stop_after), maxlen=0)
+    resumed = resume_car_training(spark, source, results.root, run_name=run_name)
 
     keys = ["epoch_no", "stage"]
     names = {"n_samples": "n_cars", "loss": "straight_loss"}
@@ -137,6 +137,25 @@ def car_training_resume(
     return first.join(resumed.select(*keys, F.col("loss").alias("resumed_loss")), keys, "full")
 
 
+@job
+def resume_car_training(
+    spark: SparkSession, source: str, output: str, *, run_name: str
+) -> DataFrame:
+    """Finish the regressor run whose `checkpoints/<run name>` lie in `output`.
+
+    Returns its loss history from the first epoch on.
+    """
+    results = ResultFolder.open(spark, output, "resume_car_training")
+    checkpoints = Checkpoints(results.subfolder("checkpoints"), run_name)
+    schedule, tensors = checkpoints.newest()
+    model = TableNetwork.stored(tensors, CONDITION, CATEGORIES, TARGETS)
+    cars, _ = _usable_cars(spark, source, results)
+    split = train_test_split(cars, ["car_id"], train_size=TRAIN_SIZE, seed=schedule.seed)
+    trainer = Trainer(model.network, model.examples(split), ["car_id"], schedule)
+    deque(checkpoints.resume(trainer, model.with_scaling({})), maxlen=0)
+    return checkpoints.of_epoch(checkpoints.complete_epochs()[-1]).read("history")
+
+
 def _usable_cars(
     spark: SparkSession, source: str, results: ResultFolder
 ) -> tuple[DataFrame, dict[str, int]]:

@@ -29,12 +29,9 @@ def fruit_image_tensors(spark: SparkSession, source: str, output: str | None = N
     results = ResultFolder.open(spark, output, "fruit_image_tensors")
     images = read_spread(spark, source, "fruit_images")
     results.write("quarantine", broken_images(images))
-    tensors = images.where(is_whole()).select(
-        "image_id",
-        channel_first(SHAPE).alias("channel_first"),
-        one_hot_label("class_code", N_CLASSES).alias("one_hot"),
-    )
-    return results.write("tensors", tensors)
+    tensors = channel_first(images.where(is_whole()), SHAPE, ["image_id", "class_code"])
+    one_hot = one_hot_label("class_code", N_CLASSES).alias("one_hot")
+    return results.write("tensors", tensors.select("image_id", "channel_first", one_hot))
 
 
 @job

@@ -1,14 +1,12 @@
 """Applying stored image networks. `weights` may name the table that a training job saved."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.catalog import job
 from fitwright.networks.base import Weights
 from fitwright.networks.convolutional import PooledClassifier, StridedClassifier
-from fitwright.networks.scoring import classify, image_features
+from fitwright.networks.scoring import classify, classify_with_each, image_features
 from fitwright.operators.lookups import with_name
 from fitwright.operators.metrics import class_weighted_loss, name_predictions
 from fitwright.operators.ordering import top_k
@@ -65,14 +63,9 @@ def fruit_checkpoint_evaluation(
     stored = read_weights(spark, source, weights)
     images = read_spread(spark, source, "fruit_images").where(is_whole() & has_class())
     labelled = images.withColumnRenamed("class_code", "label")
-
-    def scored_by(name: str) -> DataFrame:
-        tensors = load_weights(stored, name)
-        scored = classify(labelled, NETWORKS[name], tensors, ["label"], labelled=True)
-        return scored.withColumn("model_name", F.lit(name))
-
+    models = {name: (network, load_weights(stored, name)) for name, network in NETWORKS.items()}
     losses = class_weighted_loss(
-        reduce(DataFrame.unionByName, map(scored_by, NETWORKS)),
+        classify_with_each(labelled, models, ["label"]),
         label="label",
         prediction="predicted_code",
         probability="true_probability",

@@ -30,7 +30,7 @@ def train_fruit_network(
     epochs: int = 99,
     batch_size: int = 128,
     learning_rate: float = 0.0001,
-    max_steps: int = 240,
+    max_steps: int = 0,
     seed: int = 0,
 ) -> DataFrame:
     """Train `model_name`, fruit_pooled or fruit_strided, on a stratified 70% of the images.

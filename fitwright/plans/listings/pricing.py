@@ -1,15 +1,12 @@
-"""Estimating the prices that listings lack."""
+"""Estimating the prices of listings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.catalog import job
-from fitwright.functions.values import finite
-from fitwright.networks.table_network import TableNetwork
-from fitwright.networks.training import Schedule, Trainer
-from fitwright.operators.encoding import Levels
+from fitwright.networks.price_model import PriceModel
+from fitwright.networks.training import Schedule
 from fitwright.operators.ordering import latest_per_key
-from fitwright.operators.selection import columns_of_kind, feature_columns
 from fitwright.operators.splitting import TRAIN, in_split, train_test_split
 from fitwright.plans.listings.ingestion import (
     LISTING_RECENCY,
@@ -18,12 +15,9 @@ from fitwright.plans.listings.ingestion import (
     rejected_lines,
 )
 from fitwright.sources.tables import read_spread
-from fitwright.sources.weights import weights_table
 from fitwright.sources.workspace import ResultFolder, materialize
 
 UNPRICED = "unpriced"
-# Beyond this many values, those of one field share vectors, which bounds the network's size.
-MAX_VECTORS_PER_FIELD = 2**16
 
 
 @job
@@ -33,61 +27,85 @@ def listing_price_prediction(
     output: str | None = None,
     *,
     epochs: int = 999,
-    batch_size: int = 256,
+    batch_size: int = 64,
     learning_rate: float = 0.003,
-    max_steps: int = 200,
+    max_steps: int = 0,
     seed: int = 0,
 ) -> DataFrame:
-    """Train an embedding network on the priced listings and estimate the price of every listing.
+    """Train an embedding network on 70% of the priced listings and estimate every listing's price.
 
     Writes the rejected lines to `quarantine`, the `unpriced` listings with their estimates as CSV,
-    and the network's loss `history`, `levels` and `weights`.
+    the loss `history` and the `model`.
     """
     results = ResultFolder.open(spark, output, "listing_price_prediction")
-    parsed = parse_listings(read_spread(spark, source, "listing_lines"))
-    results.write("quarantine", rejected_lines(parsed))
-    identified = accepted_lines(parsed).where(F.col("sample_id").isNotNull())
-    latest = latest_per_key(identified, ["sample_id"], LISTING_RECENCY)
-    listings = materialize(latest.drop(*LISTING_RECENCY))
-
+    listings = _current_listings(_valid_lines(spark, source, results))
     has_price = F.col("price_eur").isNotNull()
     priced = train_test_split(listings.where(has_price), ["sample_id"], train_size=0.7, seed=seed)
-    split = priced.unionByName(listings.where(~has_price).withColumn("split", F.lit(UNPRICED)))
-    levels = Levels.fit(priced.where(in_split(TRAIN)), columns_of_kind(listings, "text"))
-    measured = feature_columns(listings, "price_eur", exclude=["sample_id", *levels.columns])
-    samples = materialize(_as_samples(split, levels, measured))
-
-    train = samples.where(in_split(TRAIN))
-    sizes = {name: min(levels.n_levels(name), MAX_VECTORS_PER_FIELD) + 1 for name in levels.columns}
-    model = TableNetwork.regressor(train, [f"{name}_x" for name in measured], sizes, ["log_price"])
     schedule = Schedule(epochs, batch_size, learning_rate, max_steps=max_steps, seed=seed)
-    examples = model.examples(samples.where(has_price))
-    narrow = examples.select("sample_id", "split", "numbers", "codes", "targets")
-    trained = Trainer(model.network, narrow, ["sample_id"], schedule).fit()
-    results.write("history", trained.history_table(spark).drop("accuracy", "confusion"))
-    results.write("levels", levels.table)
-    tensors = model.with_scaling(trained.weights)
-    results.write("weights", weights_table(spark, "listing_price", tensors))
-
-    # Estimates stay within the prices seen in training, so absurd inputs cannot overflow them.
-    low, high = train.agg(F.min("log_price"), F.max("log_price")).first()
-    bounded = F.greatest(F.least("predicted_log_price", F.lit(high or 0.0)), F.lit(low or 0.0))
-    scored = model.estimate(samples, trained.weights, split.columns)
-    estimates = materialize(scored.select(*split.columns, F.sinh(bounded).alias("predicted_price")))
+    model = _fit_and_save(priced, schedule, results)
+
+    split = priced.unionByName(listings.where(~has_price).withColumn("split", F.lit(UNPRICED)))
+    estimates = materialize(model.estimate(split).drop("n_unseen"))
     results.write_csv("unpriced", estimates.where(in_split(UNPRICED)).drop("split", "price_eur"))
     return estimates.select("sample_id", "price_eur", "split", "predicted_price")
 
 
-def _as_samples(listings: DataFrame, levels: Levels, measured: list[str]) -> DataFrame:
-    """Add `<field>_code`, with 0 for null and unseen texts, `<field>_x` and `log_price`.
+@job
+def listing_saved_model_scoring(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    epochs: int = 999,
+    batch_size: int = 64,
+    learning_rate: float = 0.003,
+    seed: int = 0,
+) -> DataFrame:
+    """Train on all priced listings, save the `model`, and estimate every line from the saved copy.
+
+    Writes the `estimates`, the loss `history`, and the rejected lines to `quarantine`.
+    """
+    results = ResultFolder.open(spark, output, "listing_saved_model_scoring")
+    lines = _valid_lines(spark, source, results)
+    priced = _current_listings(lines).where(F.col("price_eur").isNotNull())
+    schedule = Schedule(epochs, batch_size, learning_rate, seed=seed)
+    _fit_and_save(priced.withColumn("split", F.lit(TRAIN)), schedule, results)
+    return _estimate_lines(results.subfolder("model"), lines, results)
+
 
-    Prices are learned on a logarithmic scale because their errors matter in proportion. The inverse
-    hyperbolic sine is such a scale that also admits zero and negative amounts.
+@job
+def score_listings(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str
+) -> DataFrame:
+    """Estimate every valid line with the network that an earlier run saved in the folder `model`.
+
+    Writes the `estimates`, and the rejected lines to `quarantine`.
     """
-    codes = {
-        f"{name}_code": F.nvl(F.col(f"{name}_code") % MAX_VECTORS_PER_FIELD + 1, F.lit(0))
-        for name in levels.columns
-    }
-    numbers = {f"{name}_x": F.col(name).cast("double") for name in measured}
-    encoded = levels.encode(listings, suffix="_code")
-    return encoded.withColumns({**codes, **numbers, "log_price": finite(F.asinh("price_eur"))})
+    results = ResultFolder.open(spark, output, "score_listings")
+    lines = _valid_lines(spark, source, results)
+    return _estimate_lines(ResultFolder(spark, model), lines, results)
+
+
+def _valid_lines(spark: SparkSession, source: str, results: ResultFolder) -> DataFrame:
+    parsed = parse_listings(read_spread(spark, source, "listing_lines"))
+    results.write("quarantine", rejected_lines(parsed))
+    return accepted_lines(parsed)
+
+
+def _current_listings(lines: DataFrame) -> DataFrame:
+    identified = lines.where(F.col("sample_id").isNotNull())
+    latest = latest_per_key(identified, ["sample_id"], LISTING_RECENCY)
+    return materialize(latest.drop(*LISTING_RECENCY))
+
+
+def _fit_and_save(priced: DataFrame, schedule: Schedule, results: ResultFolder) -> PriceModel:
+    model, trained = PriceModel.fit(priced, "sample_id", "price_eur", schedule)
+    results.write("history", trained.history_table(results.spark).drop("accuracy", "confusion"))
+    model.save(results.subfolder("model"))
+    return model
+
+
+def _estimate_lines(saved: ResultFolder, lines: DataFrame, results: ResultFolder) -> DataFrame:
+    estimates = PriceModel.load(saved).estimate(lines)
+    columns = ["line_id", "sample_id", "price_eur", "n_unseen", "predicted_price"]
+    return results.write("estimates", estimates.select(*columns))

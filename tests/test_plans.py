@@ -6,6 +6,7 @@ import pytest
 
 from fitwright.plans.cars.samples import car_stable_split
 from fitwright.plans.fruit.preparation import fruit_class_weights
+from fitwright.plans.fruit.scoring import fruit_checkpoint_evaluation
 from fitwright.plans.funds.volatility import top_fund_close_series
 from fitwright.plans.runs.evaluation import run_accuracy
 from tests.support import physical_plan, settings_of
@@ -27,6 +28,11 @@ def test_class_weights_do_not_read_pixels(spark, tiny_tables):
     assert "pixels" not in physical_plan(fruit_class_weights(spark, tiny_tables))
 
 
+def test_two_networks_share_one_scan_of_pixels_that_are_never_cast(spark, tiny_tables):
+    plan = physical_plan(fruit_checkpoint_evaluation(spark, tiny_tables))
+    assert plan.count("FileScan") == 1 and "cast(pixels" not in plan and "lambda" not in plan
+
+
 def test_a_stable_split_is_one_scan_of_the_ids(spark, tiny_tables):
     plan = physical_plan(car_stable_split(spark, tiny_tables))
     assert "Exchange" not in plan and "ReadSchema: struct<car_id:bigint>" in plan

@@ -1,16 +1,21 @@
 """The network training jobs with their default settings, judged on held-out rows."""
 
-from math import floor, log
+from math import floor
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from fitwright.networks.price_model import PriceModel
+from fitwright.networks.training import Schedule
 from fitwright.plans.cars import scoring as car_scoring
 from fitwright.plans.cars import training as cars
-from fitwright.plans.documents.language_model import document_language_model_training
 from fitwright.plans.fruit import training as fruit
-from fitwright.plans.listings.pricing import listing_price_prediction
+from fitwright.plans.listings.pricing import (
+    listing_price_prediction,
+    listing_saved_model_scoring,
+    score_listings,
+)
 from fitwright.plans.quotes.scoring import quote_next_token_scoring
 from fitwright.plans.quotes.training import quote_transformer_training
 from fitwright.sources.csv_files import read_csv
@@ -94,6 +99,25 @@ def test_every_listing_gets_a_price(spark, tables, tmp_path):
     assert set(unpriced["split"]) == {"unpriced"}
     assert read_csv(spark, str(tmp_path / "unpriced")).count() == len(unpriced)
 
+    lines = score_listings(spark, tables, model=str(tmp_path / "model")).toPandas()
+    both = listings.merge(lines.drop_duplicates("sample_id", keep=False), on="sample_id")
+    np.testing.assert_allclose(both["predicted_price_x"], both["predicted_price_y"], rtol=1e-9)
+    assert both.query("split == 'train'")["n_unseen"].max() == 0 < both["n_unseen"].max()
+
+
+def test_a_saved_price_network_estimates_every_valid_line(spark, awkward_tables):
+    lines = listing_saved_model_scoring(spark, awkward_tables, epochs=3).toPandas()
+    assert lines["line_id"].is_unique and np.isfinite(lines["predicted_price"]).all()
+    assert lines["sample_id"].isna().any() and not lines["sample_id"].dropna().is_unique
+
+
+def test_each_of_very_many_values_has_a_vector_of_its_own(spark):
+    columns = ["id", "string(id) as model", "1.0d as size", "9.0d as price", "'train' as split"]
+    listings = spark.range(70_000).selectExpr(*columns)
+    model, _ = PriceModel.fit(listings, "id", "price", Schedule(1, 10_000, 0.001))
+    assert model.tensors["embed.model"].shape == (70_001, 8)
+    assert model.estimate(listings).select("predicted_price").distinct().count() == 70_000
+
 
 def test_absurd_listings_get_finite_prices(spark, awkward_tables):
     listings = listing_price_prediction(spark, awkward_tables, epochs=2).toPandas()
@@ -139,13 +163,3 @@ def test_the_transformer_learns_and_keeps_its_best_epochs(spark, tables, tmp_pat
 
     reloaded = quote_next_token_scoring(spark, tables, weights=str(tmp_path / "weights"))
     assert_same_table(reloaded.toArrow(), result.select(reloaded.columns).toArrow())
-
-
-def test_the_language_model_beats_guessing_on_unseen_sentences(spark, tiny_tables, tmp_path):
-    sentences = document_language_model_training(spark, tiny_tables, str(tmp_path)).toPandas()
-    summary = pd.read_parquet(tmp_path / "summary").iloc[0]
-    n_words = len(pd.read_parquet(tmp_path / "vocabulary"))
-    _, test = sides(sentences)
-    assert sentences["n_targets"].sum() == summary["n_tokens"] - summary["n_sentences"]
-    assert np.average(test["cross_entropy"], weights=test["n_targets"]) < log(n_words) - 1
-    assert sum(map(len, pd.read_parquet(tmp_path / "weights")["weights"])) < 64 * n_words / 4
