@@ -2,16 +2,17 @@
 
 One page alone can mislead: a short article loses against a long teaser beside it. But a host builds
 its pages from a few templates, so the path that wins on most of them also finds the short article.
+Likewise, a box that says the same inside different articles belongs to the template.
 """
 
 from collections.abc import Iterator
-from zlib import crc32
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.html_pages import Page
+from fitwright.llm.html_pages import Page, key_of
 from fitwright.llm.tasks import Columns, Rows, map_texts, store
 from fitwright.operators.lookups import lookup
 from fitwright.operators.ordering import top_k_per_group
@@ -19,23 +20,39 @@ from fitwright.operators.ordering import top_k_per_group
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # A page votes for its best path and against the next ones, up to this many in all.
 _BALLOT_PATHS = 8
+_BALLOT = "host string, path string, vote int, checksum bigint, article_size bigint"
 
 
-def vote_on_paths(pages: DataFrame, max_templates: int = 8, min_votes: int = 2) -> DataFrame:
-    """One row per host that agrees on something: host, and its winning `paths`, the surest first.
+def vote_on_paths(pages: DataFrame, max_paths: int = 16, min_votes: int = 2) -> DataFrame:
+    """One row per host that agrees on something: host, winning `paths`, surest first, and `boxes`.
 
     A path wins if it is the best container on at least `min_votes` pages, and on most of the pages
-    where it is a candidate. A host keeps the `max_templates` winners with the most votes.
+    where it is a candidate. `boxes` are the paths inside these whose text is always the same, on
+    more pages than that. Of either kind a host keeps the `max_paths` with the most votes.
     """
     hosted = _with_host(pages).where("host != ''").select("host", "html")
-    ballots = map_texts(hosted, _ballots, "host string, path string, vote int", text="html")
-    tally = ballots.groupBy("host", "path").agg(
-        F.sum("vote").alias("votes"), (F.sum("vote") / (F.count("*") + 1)).alias("support")
+    ballots = map_texts(hosted, _ballots, _BALLOT, text="html")
+    is_box = F.col("checksum").isNotNull().alias("is_box")
+    tally = ballots.groupBy("host", "path", is_box).agg(
+        F.sum("vote").alias("votes"),
+        (F.sum("vote") / (F.count("*") + 1)).alias("support"),
+        (F.min("checksum") == F.max("checksum")).alias("is_constant"),
+        (F.min("article_size") < F.max("article_size")).alias("articles_differ"),
+    )
+    winners = tally.where(
+        f"if(is_box, votes > {min_votes} and is_constant and articles_differ,"
+        f" votes >= {min_votes} and support >= 0.5)"
+    )
+    by_votes = [F.desc("votes"), "path"]
+    winners = top_k_per_group(winners, ["host", "is_box"], by_votes, max_paths, "rank")
+
+    def ranked(wanted: Column) -> Column:
+        entry = F.when(wanted, F.struct("support", "votes", "path"))
+        return F.sort_array(F.collect_list(entry), asc=False)["path"]
+
+    return winners.groupBy("host").agg(
+        ranked(~F.col("is_box")).alias("paths"), ranked(F.col("is_box")).alias("boxes")
     )
-    winners = tally.where((F.col("votes") >= min_votes) & (F.col("support") >= 0.5))
-    winners = top_k_per_group(winners, ["host"], [F.desc("votes"), "path"], max_templates, "rank")
-    ranked = F.sort_array(F.collect_list(F.struct("support", "votes", "path")), asc=False)
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
@@ -54,7 +71,7 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     columns are ignored, and no rows give no rows.
     """
     winners = store(vote_on_paths(pages)) if host_paths is None else host_paths
-    advised = lookup(_with_host(pages), winners.select("host", "paths"), "host").drop("host")
+    advised = lookup(_with_host(pages), winners, "host").drop("host")
     schema = "page_id bigint, url string, text string, path string, by_consensus boolean"
     return map_texts(advised, _extract, schema, text="html")
 
@@ -76,24 +93,28 @@ def _pages(rows: Rows) -> Iterator[Page]:
 
 
 def _ballots(rows: Rows) -> Columns:
-    ballots = {"host": [], "path": [], "vote": []}
+    ballots = []
     for host, page in zip(rows["host"].to_pylist(), _pages(rows), strict=True):
-        by_path = {container.path_key: container for container in page.containers()}
-        for place, container in zip(range(_BALLOT_PATHS), by_path.values(), strict=False):
-            ballots["host"].append(host)
-            ballots["path"].append(container.path)
-            ballots["vote"].append(int(place == 0))
-    return ballots
+        containers = page.containers()
+        by_path = {container.path_key: container for container in containers}
+        for place, container in enumerate(islice(by_path.values(), _BALLOT_PATHS)):
+            ballots.append((host, container.path, int(place == 0), None, None))
+        for best in containers[:1]:
+            boxes = page.boxes_in(best)
+            ballots += [(host, box.path, 1, checksum, best.n_prose) for box, checksum in boxes]
+    names = ("host", "path", "vote", "checksum", "article_size")
+    return {name: [ballot[n] for ballot in ballots] for n, name in enumerate(names)}
 
 
 def _extract(rows: Rows) -> Columns:
     found = {"text": [], "path": [], "by_consensus": []}
-    for winners, page in zip(rows["paths"].to_pylist(), _pages(rows), strict=True):
+    advice = (rows[name].to_pylist() for name in ("paths", "boxes"))
+    for winners, boxes, page in zip(*advice, _pages(rows), strict=True):
         containers = page.containers()
         present = {container.path_key for container in containers}
-        agreed = next((path for path in winners or () if crc32(path.encode()) in present), None)
+        agreed = next((path for path in winners or () if key_of(path) in present), None)
         path = agreed or (containers[0].path if containers else None)
-        found["text"].append(page.text_at(path) if path else "")
+        found["text"].append(page.text_at(path, boxes or ()) if path else "")
         found["path"].append(path)
         found["by_consensus"].append(agreed is not None)
     return {"page_id": rows["page_id"], "url": rows["url"], **found}

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from zlib import crc32
@@ -42,7 +43,10 @@ ARTICLE_WORDS = frozenset("article entry post story".split())
 _DECAY = 0.6
 _LANDMARK_BONUS = 2.0
 _LINK_WEIGHT = 0.1
+# A container with a headline and this much text is an article, and keeps the bonus for itself.
+_ARTICLE_CHARS = 200
 _MENU_TAGS = CONTAINERS | {"dl", "ol", "table", "ul"}
+_BOX_TAGS = _MENU_TAGS | {"p"}
 
 _MARKUP = re.compile(
     r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
@@ -58,14 +62,20 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
 
 
+def key_of(path: str) -> int:
+    """A path's checksum. An element extends its parent's, so deep pages need no long strings."""
+    return crc32(path.encode())
+
+
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. `path_key` is the checksum of its `path`; counts include its descendants."""
+    """An element. `path_key` is the `key_of` its `path`; counts include its descendants."""
 
     tag: str
     parent: "Element | None" = None
     step: str = ""
     path_key: int = 0
+    exact_names: str = ""
     in_link: bool = False
     in_article: bool = False
     is_furniture: bool = False
@@ -102,6 +112,7 @@ class Element:
             names = " ".join([*classes, attributes.get("id", ""), attributes.get("role", "")])
             words.update(word.lower() for word in _NAME_WORD.findall(names))
             child.step += "".join(sorted({"." + _DIGITS.sub("#", name) for name in classes}))
+            child.exact_names = " ".join(classes) if tag == "section" else names.strip()
             child.in_link |= tag == "a" and "href" in attributes
             child.is_furniture |= (
                 "hidden" in attributes
@@ -119,25 +130,47 @@ class Page:
     """A page's elements in document order, and its text with None at every end of a block."""
 
     def __init__(self, html: str):
-        self._elements = [Element("body", step="body", path_key=crc32(b"body"))]
+        self._elements = [Element("body", step="body", path_key=key_of("body"))]
         self._runs: list[tuple[Element, str] | None] = []
         self._parse(html.removeprefix("\ufeff"))
         self._mark_furniture()
         for element in reversed(self._elements[1:]):
             if not element.is_furniture:
-                element.parent.mass += element.mass * (_DECAY if element.tag in CONTAINERS else 1)
-                element.parent.has_headline |= element.has_headline or element.tag == "h1"
+                is_container = element.tag in CONTAINERS
+                element.parent.mass += element.mass * (_DECAY if is_container else 1)
+                if not is_container or element.mass < _ARTICLE_CHARS:
+                    element.parent.has_headline |= element.has_headline or element.tag == "h1"
 
     def containers(self) -> list[Element]:
         """The containers with any text that could be the article's, the best first."""
         usable = (e for e in self._elements if e.tag in CONTAINERS and not e.is_furniture)
         return sorted((e for e in usable if e.mass > 0), key=lambda element: -element.score)
 
-    def text_at(self, path: str) -> str:
-        """The blocks inside all elements at a path, without furniture, one to a line."""
-        key, inside = crc32(path.encode()), set()
+    def boxes_in(self, container: Element) -> list[tuple[Element, int]]:
+        """The outermost blocks with a class inside a container, once per path, with a checksum.
+
+        The checksum covers the text of all blocks at that path. Headings are no boxes.
+        """
+        box_of, first, checksums = {container: None}, {}, {}
         for element in self._elements:
-            if not element.is_furniture and (element.path_key == key or element.parent in inside):
+            if element.parent in box_of and not element.is_furniture:
+                is_box = element.tag in _BOX_TAGS and "." in element.step
+                box_of[element] = box_of[element.parent] or (element if is_box else None)
+        for element, text in filter(None, self._runs):
+            if box := box_of.get(element):
+                box = first.setdefault(box.path_key, box)
+                checksums[box] = crc32(text.encode(), checksums.get(box, 0))
+        return list(checksums.items())
+
+    def text_at(self, path: str, without: Iterable[str] = ()) -> str:
+        """The blocks of the article at a path, one to a line, less furniture and `without`."""
+        parts, skipped, inside = self._parts_at(key_of(path)), set(map(key_of, without)), set()
+        for element in self._elements:
+            if element in parts or (
+                element.parent in inside
+                and not element.is_furniture
+                and element.path_key not in skipped
+            ):
                 inside.add(element)
         blocks, pieces = [], []
         for run in [*self._runs, None]:
@@ -148,6 +181,13 @@ class Page:
                 pieces.append(unescape(run[1]))
         return "\n".join(filter(None, blocks))
 
+    def _parts_at(self, path_key: int) -> set[Element]:
+        """The best container at a path, and those named just like it, which continue its text."""
+        matches = [element for element in self.containers() if element.path_key == path_key]
+        if matches and matches[0].has_headline and matches[0].tag != "section":
+            return {matches[0]}
+        return {element for element in matches if element.exact_names == matches[0].exact_names}
+
     def _parse(self, html: str) -> None:
         opened, place = _OpenElements(self._elements[0]), 0
         while markup := _MARKUP.search(html, place):
@@ -192,7 +232,7 @@ class Page:
             wraps_article = element.has_landmark and 3 * element.n_prose > page_prose
             is_menu = (
                 element.tag in _MENU_TAGS
-                and element.n_links >= 3
+                and element.n_links >= (1 if "." in element.step else 3)
                 and element.n_linked > 4 * element.n_prose
             )
             element.is_furniture |= element.parent.is_furniture or (

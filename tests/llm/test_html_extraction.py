@@ -22,6 +22,8 @@ SEMANTIC = f"""<!DOCTYPE html><head><title>Site</title><style>p {{}}</style>
 DIVS = f"""<div class="page has-sidebar"><div class="cookieNotice">We use cookies</div>
     <div class="x1"><ul>{LINKS}</ul>{BODY}<!-- <p>no</p> --><span hidden>no</span></div>
     <div class="sidebar">{CHATTER}</div></div>"""
+OPAQUE = f"""<div class=q1><div class=q2>{BODY}<div class=q3><a href=/ad>Buy now</a></div>
+    <p>{"More. " * 40}</div><div class=q4><div>{CHATTER}</div><div>{CHATTER}</div></div></div>"""
 WRAPPED = f"<form><table><tr><td><ul>{LINKS}</ul><td class=content-sidebar-wrap>{BODY}</form>"
 
 
@@ -40,6 +42,10 @@ def test_the_article_is_found_without_its_surroundings(html):
     assert own_text(html) == TEXT
 
 
+def test_unnamed_adverts_and_long_comments_stay_out():
+    assert own_text(OPAQUE) == f"{TEXT}\n{'More. ' * 40}".strip()
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -70,12 +76,23 @@ def test_a_host_outvotes_a_misleading_page_and_keeps_several_templates(spark):
     rows += [(n, "http://example.org/blog", f"<section>post {n}</section>") for n in (6, 7)]
     rows += [(8, "http://example.org/", "<p>unique</p>"), (9, "http://example.net/", story(9, 2))]
     table = pages(spark, rows)
-    assert rows_of(vote_on_paths(table)) == [("example.org", ["body/div.n-#.t", "body/section"])]
+    winners = ["body/div.n-#.t", "body/section"]
+    assert rows_of(vote_on_paths(table)) == [("example.org", winners, [])]
     found = rows_of(extract_main_text(table), "page_id", "text", "by_consensus")
     assert found[0] == (0, "word word", True) and found[7] == (7, "post 7", True)
     assert found[8] == (8, "unique", False) and found[9][1].startswith("teaser")
 
 
+def test_a_box_that_never_changes_goes_unless_the_pages_are_copies(spark):
+    def story(text: str) -> str:
+        return f"<article><p class=a>{text}</p><div class=b>Join us</div><h2 class=c>End</h2>"
+
+    rows = [(n, "http://example.org/", story("news " * n)) for n in (1, 2, 3)]
+    rows += [(n, "http://example.net/", story("same")) for n in (4, 5, 6)]
+    texts = dict(rows_of(extract_main_text(pages(spark, rows)), "page_id", "text"))
+    assert (texts[1], texts[4]) == ("news\nEnd", "same\nJoin us\nEnd")
+
+
 def test_odd_rows_get_a_text_and_long_pages_stay_whole(spark):
     long = "<article>" + "<p>line</p>" * 50_000
     rows = [(1, None, None), (2, "no url", ""), *[(3, None, "x")] * 2, (4, "", long)]
