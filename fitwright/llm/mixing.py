@@ -4,6 +4,9 @@ A source whose target is 1.4 times its size needs one copy of every document and
 probability 0.4. Independent coin flips would miss the target by chance. Here two undecided
 documents trade probability instead, at random and without changing their expected words, until
 one of them is in or out. The other meets its next partner further up a tree of tasks.
+
+The last document of a source has no partner and is rounded. That matters if it is huge and its
+source small, so the root repeats its duels and keeps the outcome that needs the least rounding.
 """
 
 from collections.abc import Sequence
@@ -22,6 +25,7 @@ from fitwright.sources.workspace import materialize
 
 # A probability this close to 0 or 1 is off by rounding alone.
 _ROUNDING = 1e-12
+_ROOT_ATTEMPTS = 16
 _CONTENDER = "doc_id bigint, source_no bigint, size bigint, node bigint, luck bigint, chance double"
 
 
@@ -144,9 +148,9 @@ def _round_in_tree(contenders: DataFrame, n_rows: int, fan_in: int) -> DataFrame
     levels = []
     while True:
         keyed = contenders.withColumn("group", F.xxhash64("source_no", "node"))
-        settle = partial(_settle_nodes, level=len(levels))
-        outcome = map_small_groups(keyed, "group", settle, _CONTENDER)
         n_rows = -(-n_rows // fan_in)
+        salts = range(len(levels), len(levels) + (_ROOT_ATTEMPTS if n_rows <= 1 else 1))
+        outcome = map_small_groups(keyed, "group", partial(_settle_nodes, salts=salts), _CONTENDER)
         if n_rows <= 1:
             return reduce(DataFrame.union, levels, outcome)
         outcome = materialize(outcome)
@@ -154,20 +158,29 @@ def _round_in_tree(contenders: DataFrame, n_rows: int, fan_in: int) -> DataFrame
         contenders = outcome.where(is_open).withColumn("node", F.expr(f"node div {fan_in}"))
 
 
-def _settle_nodes(rows: Rows, _: np.ndarray, level: int) -> Columns:
-    """Let neighbours in size duel, round after round, until each node has one left at most."""
+def _settle_nodes(rows: Rows, _: np.ndarray, salts: Sequence[int]) -> Columns:
+    """Hold a tournament per salt, and keep for each node the one that ends nearest to whole."""
     names = ("source_no", "node", "size", "luck", "chance", "doc_id")
     rows = rows.sort_by([(name, "descending") for name in names])
     columns = {name: numbers(rows, name) for name in names}
     nodes = owners_of(run_bounds(columns["source_no"], columns["node"]))
     sizes, luck = columns["size"], columns["luck"].view(np.uint64)
-    chances = np.where(sizes > 0, columns["chance"], 0.0)
+    start = np.where(sizes > 0, columns["chance"], 0.0)
+    outcomes = np.array([_tournament(start.copy(), sizes, nodes, mix(luck + n)) for n in salts])
+    errors = [np.bincount(nodes, np.abs(own - own.round()) * sizes) for own in outcomes]
+    return columns | {"chance": outcomes[np.argmin(errors, axis=0)[nodes], np.arange(len(rows))]}
+
+
+def _tournament(
+    chances: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, luck: np.ndarray
+) -> np.ndarray:
+    """Let neighbours in size duel, again and again, until each node has one left at most."""
     while True:
         waiting = np.flatnonzero((chances > 0) & (chances < 1))
         places = ranges(0, np.diff(run_bounds(nodes[waiting])))
         seconds = np.flatnonzero(places % 2)
         if not len(seconds):
-            return columns | {"chance": chances}
+            return chances
         pairs = waiting[np.array([seconds - 1, seconds])]
-        draws = mix(mix(luck[pairs[0]] + level) * GOLDEN + luck[pairs[1]]) / 2.0**64
+        draws = mix(luck[pairs[0]] * GOLDEN + luck[pairs[1]]) / 2.0**64
         chances[pairs] = duel(chances[pairs], sizes[pairs], draws)
