@@ -101,5 +101,19 @@ def repeated_word_removal(spark: SparkSession, source: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPORTS = (
+    toxicity_scores,
+    near_duplicate_components,
+    language_model_scores,
+    benchmark_contamination,
+    quality_scores,
+    page_main_texts,
+    source_mix,
+    exact_duplicate_groups,
+    repeated_byte_removal,
+    repeated_word_removal,
+)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold

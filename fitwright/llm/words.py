@@ -72,7 +72,12 @@ class Words:
 
     @classmethod
     def folded(cls, texts: pa.Array) -> "Words":
-        """Words in lower case, with punctuation taken for white space."""
+        """Words in lower case. Punctuation and bytes that are not UTF-8 count as white space."""
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            raw = texts.cast(pa.large_binary()).to_pylist()
+            texts = pa.array([text.decode(errors="replace").replace("\ufffd", " ") for text in raw])
         plain = pc.replace_substring_regex(texts, _TYPOGRAPHIC_MARKS, " ")
         return cls.split(pc.utf8_lower(plain), _NO_PUNCTUATION)
 

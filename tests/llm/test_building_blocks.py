@@ -37,6 +37,13 @@ def test_words_and_shingles_are_equal_exactly_when_their_hashes_are(texts, width
     assert_hashed_one_to_one(shingles, words.shingles(width)[0])
 
 
+def test_folding_ignores_case_punctuation_and_damaged_bytes():
+    # The bytes that are not UTF-8 are made up for this test.
+    texts = pa.array(["“ÉTÉ”—Rock,roll".encode(), "été rock".encode() + b"\xffroll"])
+    words = Words.folded(texts.view(pa.string()))
+    assert words.single_spaced()[0].tobytes().decode() == "été rock roll " * 2
+
+
 def test_long_words_that_differ_anywhere_differ_in_their_hashes():
     words = ["a" * n + "b" + "a" * (40 - n) for n in range(41)] + ["\x00" * n for n in range(1, 20)]
     assert_hashed_one_to_one(words, Words.split(pa.array([" ".join(words)])).hashes())

@@ -9,24 +9,13 @@ import pytest
 
 import corpus_pipeline
 from fitwright.llm import queries
+from fitwright.llm.__main__ import main
 from fitwright.plans import sql_definition
 from fitwright.session import side_by_side
 from tests.llm import brute_force
 from tests.support import assert_same_table, run_sql, stored_rows
 
-REPORTS = [
-    corpus_pipeline.run,
-    queries.toxicity_scores,
-    queries.near_duplicate_components,
-    queries.language_model_scores,
-    queries.benchmark_contamination,
-    queries.quality_scores,
-    queries.page_main_texts,
-    queries.source_mix,
-    queries.exact_duplicate_groups,
-    queries.repeated_byte_removal,
-    queries.repeated_word_removal,
-]
+REPORTS = [corpus_pipeline.run, *queries.REPORTS]
 
 
 def run_all(spark, folder: str) -> dict:
@@ -57,6 +46,11 @@ def test_a_report_matches_its_sql(results, tables, report):
     assert_same_table(results[report], run_sql(sql_definition(report), tables))
 
 
+def test_the_command_line_writes_a_report(results, tables, tmp_path):
+    main(["exact_duplicate_groups", "--input", tables, "--output", str(tmp_path / "out")])
+    assert_same_table(pq.read_table(tmp_path / "out"), results[queries.exact_duplicate_groups])
+
+
 def test_repeated_bytes(results, docs):
     assert by_id(results[queries.repeated_byte_removal], "kept_sha256", "n_spans", "n_removed") == {
         doc_id: (sha256(kept).hexdigest(), len(spans), sum(end - start for start, end in spans))
@@ -110,6 +104,7 @@ def test_the_mix_shares_all_words(results):
     targets = sources["target"].max()
     assert targets.sum() == pytest.approx(sources["size"].sum().sum())
     assert ((sources["taken"].sum() - targets).abs() <= sources["size"].max() / 2).all()
+    assert sources["taken"].sum().tolist() == pytest.approx(targets.tolist(), rel=0.05)
 
 
 def test_the_pipeline_keeps_most_documents_and_no_copies(results, docs):
