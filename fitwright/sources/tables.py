@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.functions.values import as_column
 from fitwright.sources.csv_files import read_csv
 from fitwright.sources.files import find_paths
 from fitwright.sources.workspace import materialize
@@ -98,7 +99,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     is_small = scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores, scan.columns[0]) if is_small else scan
+    return scan.repartition(cores, as_column(scan.columns[0])) if is_small else scan
 
 
 def read_code_list(spark: SparkSession, source: str, list_name: str) -> DataFrame:
