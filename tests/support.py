@@ -78,6 +78,18 @@ def running_ahead(request, work):
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def started_jobs(spark, tables: str, jobs, folders):
+    """Start jobs side by side, and give a function that waits for one's result and folder."""
+
+    def run(job, output: Path):
+        return job(spark, tables, str(output)), output
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = {job: pool.submit(run, job, folders.mktemp("output")) for job in jobs}
+        yield lambda job: futures[job].result()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB with a view for every Parquet table in the folder."""
     with duckdb.connect() as connection:

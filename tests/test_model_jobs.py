@@ -1,6 +1,7 @@
 """The classical modelling jobs with their default settings, judged on held-out rows."""
 
 from math import ceil
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -10,11 +11,40 @@ from fitwright.plans.flowers import species
 from fitwright.plans.market import decisions
 from fitwright.plans.subscribers import churn
 from tests import brute_force
-from tests.support import rows_of, stored_rows, write_as_csv
+from tests.support import rows_of, started_jobs, stored_rows, write_as_csv
 
 WEATHER = ["outlook", "temperature", "humidity", "wind"]
 
 
+@pytest.fixture(scope="module")
+def finished(spark, tables, tmp_path_factory):
+    jobs = [
+        comparison_from_csv,
+        best_of_small_ensembles,
+        species.flower_entropy_tree,
+        species.flower_entropy_forest,
+        species.flower_boosted_trees,
+        churn_report_from_csv,
+        churn.churn_saved_model_scoring,
+    ]
+    with started_jobs(spark, tables, jobs, tmp_path_factory) as wait_for:
+        yield wait_for
+
+
+def comparison_from_csv(spark, tables, output):
+    source = write_as_csv(tables, "market_days", Path(output), encoding="utf-8-sig")
+    return decisions.market_classifier_comparison(spark, source, output)
+
+
+def best_of_small_ensembles(spark, tables, output):
+    return decisions.market_best_model_scoring(spark, tables, output, n_trees=10)
+
+
+def churn_report_from_csv(spark, tables, output):
+    source = write_as_csv(tables, "subscribers", Path(output))
+    return churn.churn_forest_report(spark, source, output)
+
+
 @pytest.mark.parametrize("data", ["tables", "awkward_tables"])
 def test_the_exported_tree_matches_a_literal_one(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -31,24 +61,25 @@ def test_the_exported_tree_matches_a_literal_one(spark, request, data):
     assert root.n_majority == labels.count(root.majority) == max(map(labels.count, set(labels)))
 
 
-def test_four_classifiers_are_compared_from_a_csv_file(spark, tables, tmp_path):
-    source = write_as_csv(tables, "market_days", tmp_path, encoding="utf-8-sig")
-    days = decisions.market_classifier_comparison(spark, source, str(tmp_path)).toPandas()
+def test_four_classifiers_are_compared_from_a_csv_file(spark, finished):
+    result, output = finished(comparison_from_csv)
+    source, days = str(output / "market_days.csv"), result.toPandas()
     test = days.query("split == 'test'")
-    written = pd.read_parquet(tmp_path / "accuracy").set_index("model_name")["accuracy"]
+    written = pd.read_parquet(output / "accuracy").set_index("model_name")["accuracy"]
     assert len(test) == ceil(0.4 * len(days))
     for name, least in {"tree": 0.85, "forest": 0.85, "boosted": 0.85, "svm": 0.75}.items():
         assert written[name] == (test[f"{name}_decision"] == test["decision"]).mean() >= least
-    assert set(pd.read_parquet(tmp_path / "tree_nodes")["majority"]) == {"No", "Yes"}
+    assert set(pd.read_parquet(output / "tree_nodes")["majority"]) == {"No", "Yes"}
 
-    reused = classify_table(spark, source, model=str(tmp_path / "best_model")).toPandas()
-    winner = pd.read_parquet(tmp_path / "accuracy").query("is_best")["model_name"].item()
+    reused = classify_table(spark, source, model=str(output / "best_model")).toPandas()
+    winner = pd.read_parquet(output / "accuracy").query("is_best")["model_name"].item()
     both = days.merge(reused, on="day_id")
     assert written[winner] == written.max() and both["predicted"].equals(both[f"{winner}_decision"])
 
 
-def test_saved_classifiers_decide_every_day_and_the_best_is_named(spark, tables, tmp_path):
-    rows = decisions.market_best_model_scoring(spark, tables, str(tmp_path), n_trees=10).toPandas()
+def test_saved_classifiers_decide_every_day_and_the_best_is_named(tables, finished):
+    result, output = finished(best_of_small_ensembles)
+    rows = result.toPandas()
     days = pd.read_parquet(f"{tables}/market_days.parquet")
     incomplete = set(days["day_id"][days.isna().any(axis=1)])
     assert len(rows) == 4 * len(days) and rows["predicted_decision"].notna().all()
@@ -59,7 +90,7 @@ def test_saved_classifiers_decide_every_day_and_the_best_is_named(spark, tables,
     scores = scores[["tree", "forest", "boosted", "svm"]]
     assert (scores >= [0.85, 0.85, 0.85, 0.75]).all()
     assert set(rows.query("is_best")["model_name"]) == {scores.idxmax()}
-    written = pd.read_parquet(tmp_path / "new_predictions")
+    written = pd.read_parquet(output / "new_predictions")
     assert set(written["day_id"]) == incomplete and set(written["model_name"]) == {scores.idxmax()}
 
 
@@ -67,23 +98,24 @@ def test_saved_classifiers_decide_every_day_and_the_best_is_named(spark, tables,
     "job",
     [species.flower_entropy_tree, species.flower_entropy_forest, species.flower_boosted_trees],
 )
-def test_flower_species_are_recognized(spark, tables, tmp_path, job):
-    flowers = job(spark, tables, str(tmp_path)).toPandas()
+def test_flower_species_are_recognized(job, finished):
+    result, output = finished(job)
+    flowers = result.toPandas()
     flowers["correct"] = flowers["species_code"] == flowers["predicted_code"]
     train, test = flowers.query("split == 'train'"), flowers.query("split == 'test'")
     assert len(test) == ceil(0.4 * len(flowers))
-    written = pd.read_parquet(tmp_path / "accuracy")["accuracy"].item()
+    written = pd.read_parquet(output / "accuracy")["accuracy"].item()
     assert written == test["correct"].mean() >= 0.9
     assert test.groupby("species_code")["correct"].mean().min() >= 0.8
     assert train["correct"].mean() >= 0.95
 
 
-def test_the_churn_report_agrees_with_the_predictions(spark, tables, tmp_path):
-    source = write_as_csv(tables, "subscribers", tmp_path)
-    customers = churn.churn_forest_report(spark, source, str(tmp_path)).toPandas()
+def test_the_churn_report_agrees_with_the_predictions(tables, finished):
+    result, output = finished(churn_report_from_csv)
+    customers = result.toPandas()
     test = customers.query("split == 'test'")
-    report = pd.read_parquet(tmp_path / "report").set_index("entry")["f1_score"]
-    matrix = pd.read_parquet(tmp_path / "confusion_matrix")
+    report = pd.read_parquet(output / "report").set_index("entry")["f1_score"]
+    matrix = pd.read_parquet(output / "confusion_matrix")
     cells = matrix.set_index(["true_name", "predicted_name"])
     n_caught = (test["churned"] & test["predicted"]).sum()
 
@@ -92,17 +124,17 @@ def test_the_churn_report_agrees_with_the_predictions(spark, tables, tmp_path):
     assert report["1"] == 2 * n_caught / (test["churned"].sum() + test["predicted"].sum()) >= 0.68
     assert cells.loc[("Churn", "Churn"), "n_samples"] == n_caught
     everyone = {row["customer_id"] for row in stored_rows(tables, "subscribers")}
-    assert len(customers) + len(pd.read_parquet(tmp_path / "unlabelled")) == len(everyone)
+    assert len(customers) + len(pd.read_parquet(output / "unlabelled")) == len(everyone)
 
 
-def test_a_saved_churn_model_scores_later_input(spark, tables, tmp_path):
-    scores = churn.churn_saved_model_scoring(spark, tables, str(tmp_path))
+def test_a_saved_churn_model_scores_later_input(spark, tables, finished):
+    scores, output = finished(churn.churn_saved_model_scoring)
     by_term = dict(scores.groupBy("contract").avg("churn_probability").collect())
     assert by_term["Monthly"] - by_term["24 months"] >= 0.25
 
-    model = str(tmp_path / "model")
+    model = str(output / "model")
     assert set(rows_of(scores)) < set(rows_of(churn.score_subscribers(spark, tables, model=model)))
-    lacking = str(tmp_path / "lacking.parquet")
+    lacking = str(output / "lacking.parquet")
     spark.read.parquet(f"{tables}/subscribers.parquet").drop("tenure").write.parquet(lacking)
     with pytest.raises(ValueError, match="lacks the columns tenure"):
         churn.score_subscribers(spark, lacking, model=model)

@@ -19,7 +19,26 @@ from fitwright.plans.listings.pricing import (
 from fitwright.plans.quotes.scoring import quote_next_token_scoring
 from fitwright.plans.quotes.training import quote_transformer_training
 from fitwright.sources.csv_files import read_csv
-from tests.support import assert_same_table, stored_rows, stored_tensors
+from tests.support import assert_same_table, started_jobs, stored_rows, stored_tensors
+
+
+@pytest.fixture(scope="module")
+def finished(spark, tables, tmp_path_factory):
+    jobs = [
+        cars.car_price_regressor_training,
+        cars.car_seller_classifier_training,
+        cars.car_training_resume,
+        listing_price_prediction,
+        fruit.fruit_pooled_cnn_training,
+        fruit.fruit_strided_cnn_training,
+        named_quote_run,
+    ]
+    with started_jobs(spark, tables, jobs, tmp_path_factory) as wait_for:
+        yield wait_for
+
+
+def named_quote_run(spark, tables, output):
+    return quote_transformer_training(spark, tables, output, run_name="trial")
 
 
 def sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -51,55 +70,57 @@ def assert_shaped_like_stored(folder, tables: str, model_name: str) -> None:
     assert dict(zip(saved["tensor_name"], map(tuple, saved["shape"]))) == expected
 
 
-def test_the_regressor_learns_prices_and_can_be_reloaded(spark, tables, tmp_path):
-    result = cars.car_price_regressor_training(spark, tables, str(tmp_path))
+def test_the_regressor_learns_prices_and_can_be_reloaded(spark, tables, finished):
+    result, output = finished(cars.car_price_regressor_training)
     train, test = sides(result.toPandas())
     n_cars = len(train) + len(test)
     assert len(train) == floor(0.7 * n_cars)
     assert r_squared(test["selling_price"], test["predicted_price"]) >= 0.6
     assert r_squared(train["owner_count"], train["predicted_owners"]) >= 0.3
-    n_set_aside = len(pd.read_parquet(tmp_path / "set_aside"))
+    n_set_aside = len(pd.read_parquet(output / "set_aside"))
     assert n_cars + n_set_aside == len(stored_rows(tables, "used_cars"))
-    assert set(whole_history(tmp_path).loc["train", "n_samples"]) == {len(train)}
-    assert_shaped_like_stored(tmp_path, tables, "car_regressor")
+    assert set(whole_history(output).loc["train", "n_samples"]) == {len(train)}
+    assert_shaped_like_stored(output, tables, "car_regressor")
 
-    reloaded = car_scoring.car_price_scoring(spark, tables, weights=str(tmp_path / "weights"))
+    reloaded = car_scoring.car_price_scoring(spark, tables, weights=str(output / "weights"))
     same_cars = reloaded.join(result, "car_id", "left_semi")
     assert_same_table(same_cars.toArrow(), result.select(reloaded.columns).toArrow())
 
 
-def test_the_classifier_learns_seller_types(spark, tables, tmp_path):
-    rows = cars.car_seller_classifier_training(spark, tables, str(tmp_path)).toPandas()
+def test_the_classifier_learns_seller_types(tables, finished):
+    result, output = finished(cars.car_seller_classifier_training)
+    rows = result.toPandas()
     _, test = sides(rows)
     accuracy = (test["seller_code"] == test["predicted_code"]).mean()
-    last = whole_history(tmp_path).loc["test"].iloc[-1]
-    matrices = pd.read_parquet(tmp_path / "confusion_matrices")
+    last = whole_history(output).loc["test"].iloc[-1]
+    matrices = pd.read_parquet(output / "confusion_matrices")
     assert_stratified(rows, "seller_code")
     assert accuracy >= 0.6 and last["accuracy"] == pytest.approx(accuracy, abs=0.005)
     assert 0 < last["macro_f1"] <= 1
     assert len(matrices) == 32 and matrices["n_samples"].sum() == len(rows)
     assert matrices["real_name"].nunique() == 4
-    assert_shaped_like_stored(tmp_path, tables, "car_classifier")
+    assert_shaped_like_stored(output, tables, "car_classifier")
 
 
-def test_a_resumed_run_ends_where_a_straight_one_does(spark, tables):
-    losses = cars.car_training_resume(spark, tables).toPandas()
+def test_a_resumed_run_ends_where_a_straight_one_does(finished):
+    losses = finished(cars.car_training_resume)[0].toPandas()
     assert sorted(losses["epoch_no"]) == [1, 1, 2, 2, 3, 3, 4, 4]
     np.testing.assert_allclose(losses["resumed_loss"], losses["straight_loss"], rtol=1e-6)
     assert losses.query("epoch_no == 4")["straight_loss"].max() < 0.3
 
 
-def test_every_listing_gets_a_price(spark, tables, tmp_path):
-    listings = listing_price_prediction(spark, tables, str(tmp_path)).toPandas()
+def test_every_listing_gets_a_price(spark, tables, finished):
+    result, output = finished(listing_price_prediction)
+    listings = result.toPandas()
     train, test = sides(listings)
     unpriced = listings[listings["price_eur"].isna()]
     assert listings["sample_id"].is_unique and np.isfinite(listings["predicted_price"]).all()
     assert len(train) == floor(0.7 * (len(listings) - len(unpriced)))
     assert (test["predicted_price"] / test["price_eur"] - 1).abs().median() <= 0.3
     assert set(unpriced["split"]) == {"unpriced"}
-    assert read_csv(spark, str(tmp_path / "unpriced")).count() == len(unpriced)
+    assert read_csv(spark, str(output / "unpriced")).count() == len(unpriced)
 
-    lines = score_listings(spark, tables, model=str(tmp_path / "model")).toPandas()
+    lines = score_listings(spark, tables, model=str(output / "model")).toPandas()
     both = listings.merge(lines.drop_duplicates("sample_id", keep=False), on="sample_id")
     np.testing.assert_allclose(both["predicted_price_x"], both["predicted_price_y"], rtol=1e-9)
     assert both.query("split == 'train'")["n_unseen"].max() == 0 < both["n_unseen"].max()
@@ -131,35 +152,36 @@ def test_absurd_listings_get_finite_prices(spark, awkward_tables):
         (fruit.fruit_strided_cnn_training, "fruit_strided"),
     ],
 )
-def test_image_networks_learn_rare_classes_too(spark, tables, tmp_path, job, model_name):
-    images = job(spark, tables, str(tmp_path)).toPandas()
+def test_image_networks_learn_rare_classes_too(tables, job, model_name, finished):
+    result, output = finished(job)
+    images = result.toPandas()
     _, test = sides(images)
     recalls = (test["class_code"] == test["predicted_code"]).groupby(test["class_code"]).mean()
-    n_quarantined = len(pd.read_parquet(tmp_path / "quarantine"))
+    n_quarantined = len(pd.read_parquet(output / "quarantine"))
     assert_stratified(images, "class_code")
     assert recalls.mean() >= 0.2
     assert len(images) + n_quarantined == len(stored_rows(tables, "fruit_images"))
-    assert whole_history(tmp_path)["accuracy"].between(0, 1).all()
-    assert sorted(pd.read_parquet(tmp_path / "samples")["image_id"]) == sorted(test["image_id"])[:9]
-    assert_shaped_like_stored(tmp_path, tables, model_name)
+    assert whole_history(output)["accuracy"].between(0, 1).all()
+    assert sorted(pd.read_parquet(output / "samples")["image_id"]) == sorted(test["image_id"])[:9]
+    assert_shaped_like_stored(output, tables, model_name)
 
 
-def test_the_transformer_learns_and_keeps_its_best_epochs(spark, tables, tmp_path):
-    result = quote_transformer_training(spark, tables, str(tmp_path), run_name="trial")
+def test_the_transformer_learns_and_keeps_its_best_epochs(spark, tables, finished):
+    result, output = finished(named_quote_run)
     train, test = sides(result.toPandas())
     n_train, n_test = train["sentence_id"].nunique(), test["sentence_id"].nunique()
     assert n_train == floor(0.8 * (n_train + n_test))
     assert (test["predicted_code"] == test["target_code"]).mean() >= 0.12
-    assert set(pd.read_parquet(tmp_path / "examples")["sentence_id"]) < set(test["sentence_id"])
+    assert set(pd.read_parquet(output / "examples")["sentence_id"]) < set(test["sentence_id"])
 
-    losses = whole_history(tmp_path).loc["test", "loss"]
+    losses = whole_history(output).loc["test", "loss"]
     record_epochs = losses.index[losses < losses.cummin().shift(fill_value=np.inf)]
-    saved = sorted((tmp_path / "checkpoints/trial").iterdir())
+    saved = sorted((output / "checkpoints/trial").iterdir())
     assert [folder.name for folder in saved] == [f"epoch-{epoch:06d}" for epoch in record_epochs]
     assert_shaped_like_stored(saved[-1], tables, "quote_transformer")
     attention = pd.read_parquet(saved[-1] / "attention")
     totals = attention.groupby(["sentence_id", "layer_no", "query_pos"])["attention"].sum()
     np.testing.assert_allclose(totals, 1)
 
-    reloaded = quote_next_token_scoring(spark, tables, weights=str(tmp_path / "weights"))
+    reloaded = quote_next_token_scoring(spark, tables, weights=str(output / "weights"))
     assert_same_table(reloaded.toArrow(), result.select(reloaded.columns).toArrow())
