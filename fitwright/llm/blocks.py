@@ -7,6 +7,7 @@ However often a key occurs, its shard gets at most one record of it from each se
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from fitwright.llm.tasks import (
 
 BLOCK_BYTES = 4 * 2**20
 MODEL_BROADCAST_BYTES = 192 * 2**20
+_BROADCAST_PIECE_BYTES = 16 * 2**20
 _MIN_BLOCKS = 8
 _ROW_BYTES = 16
 
@@ -107,18 +109,26 @@ class ShardedModel:
         A model of at most `broadcast_bytes` goes to the documents, which are not shuffled. A larger
         one stays in its shards and is asked for each block's distinct keys. Results are the same.
         """
-        if (self.shards.agg(F.sum("n_bytes")).first()[0] or 0) <= broadcast_bytes:
-            return self._broadcast(docs, prepare, schema)
+        n_bytes = self.shards.agg(F.sum("n_bytes")).first()[0] or 0
+        if n_bytes <= broadcast_bytes:
+            return self._broadcast(docs, prepare, schema, 1 + n_bytes // _BROADCAST_PIECE_BYTES)
         return self._ask_shards(docs, prepare, schema)
 
-    def _broadcast(self, docs: DataFrame, prepare, schema: str) -> DataFrame:
-        whole = self.shards.toArrow().sort_by("address").combine_chunks()
-        shared, load = docs.sparkSession.sparkContext.broadcast(whole), self.load
+    def _broadcast(self, docs: DataFrame, prepare, schema: str, n_pieces: int) -> DataFrame:
+        """The model travels in pieces, so that the submitting process never holds it whole."""
+        n_shards, load, pieces = self.n_shards, self.load, []
+        edges = [n_shards * n // n_pieces for n in range(n_pieces + 1)]
+        for first, end in pairwise(edges):
+            piece = self.shards.where(F.col("address").between(first, end - 1)).toArrow()
+            piece = piece.sort_by("address").combine_chunks()
+            pieces.append(docs.sparkSession.sparkContext.broadcast(piece))
 
         def score(rows: Rows) -> Columns:
             keys, finish = prepare(rows)
             distinct, places = np.unique(keys, return_inverse=True)
-            return finish(load(shared.value)(distinct)[places])
+            parts = np.split(distinct, np.searchsorted(shard_of(distinct, n_shards), edges[1:-1]))
+            values = [load(piece.value)(own) for piece, own in zip(pieces, parts, strict=True)]
+            return finish(np.concatenate(values)[places])
 
         return map_texts(docs, score, schema)
 

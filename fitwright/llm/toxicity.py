@@ -33,7 +33,6 @@ from fitwright.llm.tasks import (
     store,
 )
 from fitwright.llm.words import END, Tokens, Words, extend
-from fitwright.operators.lookups import lookup
 
 DISCOUNT = 0.75
 _STEM_BYTES = 5
@@ -42,7 +41,7 @@ _CLEAR_EVIDENCE = 7.0
 # Words come in bursts, so no number of occurrences counts as more independent ones than this.
 _MAX_INDEPENDENT = 100.0
 _PSEUDO_COUNT = 0.1
-_CALIBRATION_FOLDS = 4
+_CALIBRATION_FOLDS = 6
 _ENTRIES_PER_SHARD = 2**17
 _BIGRAM = "context bigint, word bigint, stem int, toxic int"
 _SHARD = "address int, n_bytes bigint, key array<bigint>, masses array<float>"
@@ -109,7 +108,7 @@ class ToxicityModel:
         """Learn from the texts of documents whose `labels` (doc_id, toxic) are 0 or 1.
 
         Of each class, at most `max_rows_per_class` pseudo-random documents are used, and equal
-        texts count once. The curve is fitted on a quarter that a first pair of models has not seen.
+        texts count once. A sixth of them is kept from the models, and the curve is fitted on it.
 
         Null labels and labels without a document are ignored, and of contradicting ones 1 wins.
         With one class or none, all texts get the same probability: the smoothed share of label 1.
@@ -127,10 +126,12 @@ class ToxicityModel:
         examples = store(examples.withColumn("doc_id", F.xxhash64("text", F.lit(seed))))
 
         is_held = F.pmod("doc_id", F.lit(_CALIBRATION_FOLDS)) == 0
-        held = KneserNeyPair.fit(examples.where(~is_held)).compare(examples.where(is_held))
+        models = KneserNeyPair.fit(examples.where(~is_held))
+        # These texts are smaller than the models, so they are the side that travels.
+        held = models.compare(examples.where(is_held), broadcast_bytes=0)
         held = held.join(examples.drop("text"), "doc_id").select(_ratio(), "toxic").toArrow()
         curve = fit_curve(numbers(held, "ratio"), numbers(held, "toxic"), np.array(class_sizes))
-        return cls(KneserNeyPair.fit(examples), *curve)
+        return cls(models, *curve)
 
     def score(self, docs: DataFrame, broadcast_bytes: int = MODEL_BROADCAST_BYTES) -> DataFrame:
         """One row per document: doc_id, both likelihoods, and `score`, the probability of toxicity.
@@ -188,7 +189,7 @@ def _share(backoff: Column) -> Column:
 
 
 def _backing_off(expressions: DataFrame, shorter: DataFrame, key: str) -> DataFrame:
-    joined = lookup(expressions, shorter.select(key, F.col("share").alias("backoff")), key, "inner")
+    joined = expressions.join(shorter.select(key, F.col("share").alias("backoff")), key)
     return joined.withColumn("share", _share(F.col("backoff"))).drop("backoff")
 
 
