@@ -20,6 +20,8 @@ FURNITURE = frozenset(
     """aside audio button canvas dialog footer label menu nav object select svg template
     video""".split()
 )
+# Inside these, classes such as "comment" describe the text itself.
+NAMED_BY_CONTENT = ("code", "pre")
 # Blocks whose start ends open elements of these kinds. Any other block ends only a paragraph.
 ENDS_OPEN = {
     "li": ("p", "li"),
@@ -78,6 +80,7 @@ class Element:
     exact_names: str = ""
     in_link: bool = False
     in_article: bool = False
+    in_content: bool = False
     is_furniture: bool = False
     is_suspect: bool = False
     has_landmark: bool = False
@@ -99,7 +102,8 @@ class Element:
     @property
     def score(self) -> float:
         """How much prose lies close inside, with a bonus for an article tag and for a headline."""
-        return self.mass * _LANDMARK_BONUS ** ((self.tag == "article") + self.has_headline)
+        n_signs = 1 + self.has_landmark if self.tag == "article" else self.has_headline
+        return self.mass * _LANDMARK_BONUS**n_signs
 
     def open_child(self, tag: str, attribute_text: str) -> "Element":
         """The element that a start tag opens inside this one."""
@@ -109,7 +113,9 @@ class Element:
             found = _ATTRIBUTE.findall(attribute_text)
             attributes = {name.lower(): "".join(values) for name, *values in found}
             classes = [c for c in attributes.get("class", "").split() if not _STATE_CLASS.match(c)]
-            names = " ".join([*classes, attributes.get("id", ""), attributes.get("role", "")])
+            # The id of a heading is made from its words.
+            own_id = "" if tag in ("h1", "h2", "h3", "h4", "h5", "h6") else attributes.get("id", "")
+            names = " ".join([*classes, own_id, attributes.get("role", "")])
             words.update(word.lower() for word in _NAME_WORD.findall(names))
             child.step += "".join(sorted({"." + _DIGITS.sub("#", name) for name in classes}))
             child.exact_names = " ".join(classes) if tag == "section" else names.strip()
@@ -120,8 +126,10 @@ class Element:
                 or bool(_INVISIBLE.search(attributes.get("style", "")))
             )
         child.in_article = self.in_article or tag == "main" or bool(words & ARTICLE_WORDS)
+        child.in_content = self.in_content or tag in NAMED_BY_CONTENT
         is_page_header = "header" in words and not child.in_article
-        child.is_suspect = tag == "form" or is_page_header or bool(words & FURNITURE_WORDS)
+        is_named = is_page_header or bool(words & FURNITURE_WORDS)
+        child.is_suspect = tag == "form" or (is_named and not child.in_content)
         child.path_key = crc32(child.step.encode(), self.path_key)
         return child
 

@@ -54,9 +54,11 @@ def test_unnamed_adverts_and_long_comments_stay_out():
         ("<article><header><h1>A</h1></header><section>b</section><section>c", "A\nb\nc"),
         ("<p><a href=x>only a link</a><svg/><script>never closed", "only a link"),
         ("<nav>menu</nav><div class=ad>Buy</div><article></article>", ""),
+        ("<h2 id=related-work>Related</h2><pre>x <i class=comment># y</i>", "Related\nx # y"),
+        (f"<article><div><h1>A</h1>{'b' * 300}</div><p>c", f"A\n{'b' * 300}\nc"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_broken_markup_loses_no_text(html, text):
     assert own_text(html) == text
