@@ -29,6 +29,12 @@ def without_carriage_return(line: ColumnOrName) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def has_open_quote(line: ColumnOrName) -> Column:
+    """True for a line with an odd number of quotes, which starts or ends inside a quoted field."""
+    line = as_column(line)
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def record_fields(line: ColumnOrName) -> Column:
     """The texts of a record's fields, with null for missing ones; null if its quoting is broken."""
     line = as_column(line)

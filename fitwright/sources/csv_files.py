@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
-from fitwright.functions.csv_text import TYPE_PATTERNS, unless_missing
+from fitwright.functions.csv_text import TYPE_PATTERNS, has_open_quote, unless_missing
 from fitwright.functions.values import as_column, finite, quoted
 from fitwright.sources.files import check_replaceable
 from fitwright.sources.small_tables import as_struct
@@ -59,19 +59,29 @@ def read_csv(
     """
     if multiline is None:
         multiline = has_quoted_line_break(spark, path)
+    return with_types(read_texts(spark, path, schema, multiline), schema)
+
+
+def read_texts(
+    spark: SparkSession, path: str, schema: StructType | str | None, multiline: bool
+) -> DataFrame:
+    """What `read_csv` reads, with every column still text."""
     reader = spark.read.options(**_DIALECT, multiLine=multiline, **_STRICT)
     if schema is not None:
         schema = as_struct(schema)
         reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
     raw = reader.csv(path)
-    texts = raw.select(*(unless_missing(name).alias(name) for name in raw.columns))
-    return texts.select(*map(_typed, schema or infer_types(texts)))
+    return raw.select(*(unless_missing(name).alias(name) for name in raw.columns))
 
 
 def has_quoted_line_break(spark: SparkSession, path: str) -> bool:
     """Whether any line of a CSV file or folder leaves a quote open."""
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    return not spark.read.text(path).where(has_open_quote("value")).isEmpty()
+
+
+def with_types(texts: DataFrame, schema: StructType | str | None = None) -> DataFrame:
+    """Text columns as the types that `schema` declares, or without one as `infer_types` finds."""
+    return texts.select(*map(_typed, as_struct(schema) if schema else infer_types(texts)))
 
 
 def infer_types(texts: DataFrame) -> StructType:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.values import as_column
-from fitwright.sources.csv_files import read_csv
+from fitwright.sources.csv_files import has_quoted_line_break, read_texts, with_types
+from fitwright.sources.csv_records import divided_texts
 from fitwright.sources.files import find_paths
 from fitwright.sources.workspace import materialize
 
@@ -73,9 +74,12 @@ def read_any_table(spark: SparkSession, path: str, csv_schema: str | None = None
 
 
 def parse_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """`read_csv`, with what the session's `MULTILINE_SETTING` says."""
-    multiline = {"true": True, "false": False}.get(spark.conf.get(MULTILINE_SETTING, "").lower())
-    return read_csv(spark, path, schema, multiline)
+    """Like `read_csv`, but large files are divided among tasks even if fields hold line breaks."""
+    setting = spark.conf.get(MULTILINE_SETTING, None)
+    multiline = setting.lower() == "true" if setting else has_quoted_line_break(spark, path)
+    texts = read_texts(spark, path, schema, multiline)
+    divided = divided_texts(spark, path, texts.columns) if multiline else None
+    return with_types(texts if divided is None else divided, schema)
 
 
 def read_side_table(spark: SparkSession, source: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from fitwright.operators.csv_lines import infer_file_types, mismatched_headers,
 from fitwright.sources import merged_table, weights
 from fitwright.sources import tables as sources
 from fitwright.sources.csv_files import read_csv, write_csv
+from fitwright.sources.csv_records import divided_texts
 from fitwright.sources.merged_table import MergedTable
 from fitwright.sources.sample_matrices import read_labeled
 from fitwright.sources.small_tables import as_struct, collect_at_most
@@ -86,6 +87,21 @@ def test_any_table_may_hold_a_quoted_line_break_and_is_parsed_once(spark, tmp_pa
             sources.read_table(spark, csv_file(tmp_path, text), "market_days")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_divided_even_inside_quoted_fields(spark, tmp_path, line_end):
+    rng = np.random.default_rng(0)
+    texts = ["x" + "".join(rng.choice([*'ab ,"\n\n\ré'], n % 30)) for n in range(800)]
+    rows = [(n, text, texts[-n]) for n, text in enumerate([*texts, "long\n" * 2000])]
+    lines = [",".join('"' + str(field).replace('"', '""') + '"' for field in row) for row in rows]
+    content = line_end.join(["\ufeffn,a,b", *lines, ""])
+    with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        path = csv_file(tmp_path, content)
+        assert divided_texts(spark, path, ["n", "a", "b"]).count() == len(rows)
+        assert rows_of(sources.parse_csv(spark, path)) == rows
+        path = csv_file(tmp_path, f'{content}801,5" disk,c{line_end}')
+        assert rows_of(sources.parse_csv(spark, path))[-1] == (801, '5" disk', "c")
+
+
 def test_a_file_without_quoted_line_breaks_is_divided_among_tasks(spark, tmp_path):
     path = csv_file(tmp_path, "a,b\n" + '1,"x,""y"""\n' * 5000)
     with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
