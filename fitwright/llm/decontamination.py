@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, also after small edits.
 
 Windows as long as an item get a SimHash (Charikar, 2002). A multi-index over blocks of bits returns
-every item within a Hamming radius (Norouzi, Punjani and Fleet, 2012), and the weighted Jaccard
-similarity of the full shingle sets decides. Case and punctuation are ignored throughout.
+every item within a Hamming radius (Norouzi, Punjani and Fleet, 2012), and the full shingle sets
+decide: their similarity is the weight that they share over their mean weight. Case and punctuation
+are ignored throughout.
 """
 
 from collections.abc import Iterator
@@ -38,8 +39,8 @@ _SHINGLES_AT_ONCE = 2**18
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    shingle_words: int = 3,
-    threshold: float = 0.6,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
     radius: int = 13,
     slice_bytes: int = 4 * 2**20,
 ) -> DataFrame:
@@ -49,6 +50,7 @@ def find_leaks(
     similarity reaches `threshold`. Shingles weigh less the more items share them, so a common
     phrasing is no leak. Windows that hold too few benchmark shingles to reach the threshold are
     skipped before hashing, which loses nothing. Among equally good windows the first is taken.
+    The defaults allow about one changed word in thirty; shorter shingles allow more.
 
     `benchmark` (item_id, text) is indexed and broadcast in slices of about `slice_bytes`, and each
     slice takes one scan of the documents, which are never shuffled.
@@ -187,10 +189,11 @@ class BenchmarkIndex:
         after_previous = np.roll(hits, 1) + 1
         first_in_text = run_bounds(np.searchsorted(texts.bounds, hits, "right"))[:-1]
         after_previous[first_in_text] = -self.sizes.max(initial=0)
-        stretches = []
+        # The share of an item that a window must hold even if it holds nothing else.
+        least_share, stretches = threshold / (2 - threshold) * (1 - 1e-6), []
         for size, least in zip(self.sizes, self.least_weights, strict=True):
             # A window whose first hit is this one has to reach on to the hit `last`.
-            last = np.searchsorted(before, before[:-1] + threshold * least * (1 - 1e-6)) - 1
+            last = np.searchsorted(before, before[:-1] + least_share * least) - 1
             counts = hits + 1 - np.maximum(ends_of_hits[last] - size, after_previous)
             stretches.append(np.array([hits, counts, np.full_like(hits, size)])[:, counts > 0])
         firsts, counts, sizes = np.concatenate([np.zeros((3, 0), np.int64), *stretches], axis=1)
@@ -210,8 +213,8 @@ class BenchmarkIndex:
         weights[known] = self.shingle_weights[places]
         in_item, _ = find(self.memberships, _held_by(shingles, items[windows]))
         common = np.bincount(windows[in_item], weights[in_item], len(items))
-        union = np.bincount(windows, weights, len(items)) + self.item_weights[items] - common
-        return np.round(common / union, 12)
+        both = np.bincount(windows, weights, len(items)) + self.item_weights[items]
+        return np.round(2 * common / both, 12)
 
 
 def _held_by(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:

@@ -225,7 +225,7 @@ class Page:
             element.mass += size * (_LINK_WEIGHT if element.in_link else 1)
 
     def _mark_furniture(self) -> None:
-        """Settle the suspects, spot lists of links, and pass the verdicts down the tree."""
+        """Settle the suspects, spot lists of links, and pass the marks down the tree."""
         for element in reversed(self._elements[1:]):
             parent = element.parent
             element.has_landmark |= element.tag in ("h1", "main")

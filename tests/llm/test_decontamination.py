@@ -41,32 +41,33 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     np.testing.assert_array_equal(found, is_near.nonzero())
 
 
-@pytest.mark.parametrize("slice_bytes", [10**6, 1000])
-def test_at_full_radius_the_result_is_that_of_all_windows(spark, slice_bytes):
+@pytest.mark.parametrize(("width", "slice_bytes"), [(5, 10**6), (3, 10**6), (3, 1000)])
+def test_at_full_radius_the_result_is_that_of_all_windows(spark, width, slice_bytes):
     rng = random.Random(0)
     opening = words(rng, 8)
     items = [" ".join(opening * (n % 2) + words(rng, rng.randrange(8, 40))) for n in range(10)]
-    leaks = [edited(rng, rng.choice(items), n % 5).split()[n % 3 :] for n in range(60)]
+    leaks = [edited(rng, rng.choice(items), n % 5).split()[n % 3 :] for n in range(100)]
     texts = [words(rng, n % 4 * 9) + leak + words(rng, n % 2 * 9) for n, leak in enumerate(leaks)]
-    holders = Counter(shingle for item in items for shingle in shingles_of(item, 3))
+    holders = Counter(shingle for item in items for shingle in shingles_of(item, width))
 
     def weight(shingles) -> float:
         return sum(math.log1p(len(items) / max(holders[shingle], 1)) for shingle in shingles)
 
     def best(text: list[str], item: str) -> float:
-        size, own = len(item.split()), shingles_of(item, 3)
-        cuts = (text[max(start, 0) : start + size] for start in range(3 - size, len(text) - 2))
-        windows = [shingles_of(" ".join(cut), 3) for cut in cuts]
-        return max(weight(window & own) / weight(window | own) for window in windows)
+        size, own = len(item.split()), shingles_of(item, width)
+        starts = range(width - size, len(text) - width + 1)
+        cuts = (text[max(start, 0) : start + size] for start in starts)
+        windows = [shingles_of(" ".join(cut), width) for cut in cuts]
+        return max(2 * weight(cut & own) / (weight(cut) + weight(own)) for cut in windows)
 
     pairs = [(d, i, best(t, item)) for d, t in enumerate(texts) for i, item in enumerate(items)]
-    expected = [(d, i, pytest.approx(value)) for d, i, value in pairs if value > 0.6 - 1e-9]
+    expected = [(d, i, pytest.approx(value)) for d, i, value in pairs if value > 0.8 - 1e-9]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     table = benchmark(spark, enumerate(items))
-    found = find_leaks(docs, table, radius=64, slice_bytes=slice_bytes)
+    found = find_leaks(docs, table, width, radius=64, slice_bytes=slice_bytes)
     assert 15 < len(expected) < 60
     assert rows_of(found, "doc_id", "item_id", "similarity") == expected
-    assert find_leaks(docs, table).count() >= 0.9 * len(expected)
+    assert find_leaks(docs, table, width).count() >= 0.9 * len(expected)
 
 
 def test_a_leak_is_found_in_any_spelling_and_at_the_end_of_a_long_text(spark):
