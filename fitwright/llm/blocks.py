@@ -8,6 +8,7 @@ However often a key occurs, its shard gets at most one record of it from each se
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +27,27 @@ from fitwright.llm.tasks import (
     numbers,
 )
 
-BLOCK_BYTES = 4 * 2**20
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 * 2**20, 64 * 2**20
 MODEL_BROADCAST_BYTES = 192 * 2**20
 _BROADCAST_PIECE_BYTES = 16 * 2**20
 _MIN_BLOCKS = 8
 _ROW_BYTES = 16
+_PARCEL_BYTES = 32
 
 Probe = Callable[[np.ndarray], np.ndarray]
 Finish = Callable[[np.ndarray], Columns]
 
 
-def count_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
-    """How many blocks the documents fill."""
+def plan_blocks(docs: DataFrame, block_bytes: int | None = None) -> tuple[int, int]:
+    """How many blocks the documents fill, and the bytes of text in each.
+
+    A shard can get a parcel from every block. By default, blocks therefore grow with the square
+    root of a very large corpus, which keeps these parcels together about as large as one block.
+    """
     n_bytes = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    return max(_MIN_BLOCKS, -(-n_bytes // block_bytes))
+    balanced = min(max(isqrt(n_bytes * _PARCEL_BYTES), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    block_bytes = block_bytes or balanced
+    return max(_MIN_BLOCKS, -(-n_bytes // block_bytes)), block_bytes
 
 
 def in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
@@ -133,7 +141,7 @@ class ShardedModel:
         return map_texts(docs, score, schema)
 
     def _ask_shards(self, docs: DataFrame, prepare, schema: str) -> DataFrame:
-        blocks, n_shards, load = in_blocks(docs, count_blocks(docs)), self.n_shards, self.load
+        blocks, n_shards, load = in_blocks(docs, plan_blocks(docs)[0]), self.n_shards, self.load
 
         def ask(block: int, rows: Rows) -> Columns:
             keys, _ = np.unique(prepare(rows)[0], return_counts=True)

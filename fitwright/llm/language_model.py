@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import GOLDEN, bounds_of, find, list_sums, mix, ranges
 from fitwright.llm.blocks import (
-    BLOCK_BYTES,
     MODEL_BROADCAST_BYTES,
     Finish,
     Probe,
     ShardedModel,
-    count_blocks,
     pack,
     parcel_schema,
+    plan_blocks,
     shard_of,
     unpack,
 )
@@ -110,10 +109,10 @@ class BloomLanguageModel:
         if order < 1:
             raise ValueError("the order must be at least 1")
         texts = id_and_text(docs)
-        n_shards = count_blocks(texts)
+        n_shards, block_bytes = plan_blocks(texts)
         send = partial(_send_counts, order=order, n_shards=n_shards)
         schema = parcel_schema(key="bigint", n="int", is_word="boolean")
-        counted = map_texts(texts.select("text"), send, schema, chunk_bytes=BLOCK_BYTES)
+        counted = map_texts(texts.select("text"), send, schema, chunk_bytes=block_bytes)
         shards = store(map_groups(counted, "address", partial(_build_shard, coding), _SHARD))
         totals = shards.agg(F.sum("n_tokens"), F.sum(F.size("word"))).first()
         counts = ShardedModel(shards, n_shards, partial(_load_shards, coding, n_shards))

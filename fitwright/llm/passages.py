@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame
 from fitwright.llm import arrays
 from fitwright.llm.arrays import bounds_of, mix, portions, ranges, run_bounds
 from fitwright.llm.blocks import (
-    BLOCK_BYTES,
-    count_blocks,
     in_blocks,
     pack,
     parcel_schema,
+    plan_blocks,
     senders,
     shard_of,
     unpack,
@@ -123,12 +122,12 @@ class RepeatSearch:
     cut: Callable[[Units, np.ndarray], Columns]
     hot_anchor: int = HOT_ANCHOR
 
-    def run(self, docs: DataFrame, schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def run(self, docs: DataFrame, schema: str, block_bytes: int | None = None) -> DataFrame:
         """One row per document: doc_id, and the columns of `cut` as `schema` declares them."""
         if self.window < 1:
             raise ValueError("a window needs at least one unit")
         texts = id_and_text(docs)
-        n_blocks = count_blocks(texts, block_bytes)
+        n_blocks, _ = plan_blocks(texts, block_bytes)
         # All three steps group the same rows alike, so Spark shuffles the documents only once.
         blocks = in_blocks(texts, n_blocks)
         anchors = map_groups(

@@ -15,7 +15,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from fitwright.llm.arrays import bounds_of, encode, list_sums, ranges
-from fitwright.llm.blocks import BLOCK_BYTES
 from fitwright.llm.passages import HOT_ANCHOR, SPANS, RepeatSearch, Units
 from fitwright.llm.tasks import Columns
 from fitwright.llm.words import Words, from_bytes, text_bytes
@@ -24,7 +23,7 @@ from fitwright.llm.words import Words, from_bytes, text_bytes
 def remove_repeated_words(
     docs: DataFrame,
     min_words: int = 20,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     hot_anchor: int = HOT_ANCHOR,
 ) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, spans and text.

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import bounds_of, encode, first_places, list_sums, ranges, run_bounds
-from fitwright.llm.blocks import BLOCK_BYTES
 from fitwright.llm.passages import HOT_ANCHOR, SPANS, RepeatSearch, Units
 from fitwright.llm.tasks import Columns
 from fitwright.llm.words import eight_byte_view, from_bytes, text_bytes
@@ -23,7 +22,7 @@ _N_BUCKETS = 256
 def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 50,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     hot_anchor: int = HOT_ANCHOR,
 ) -> DataFrame:
     """One row per document: doc_id, n_bytes, spans, kept_bytes and text.
