@@ -1,33 +1,40 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.llm.tasks import store
+from fitwright.llm.tasks import join_summary, store
+from fitwright.operators.lookups import lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of doc_id and component_id, the smallest id it reaches, from two columns of ids.
 
-    The smallest id of a component gets no row. The number of links never grows, rounds are
+    The smallest id of a component gets no row. The number of links never grows, steps are
     logarithmic in the longest path, and a node's neighbours are reduced to their least before they
-    are shuffled, so no task gathers them.
+    are shuffled. The links of a hub are then divided among tasks, so none gathers them.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
     links = links.where("child > parent")
     while True:
         links = store(links.distinct())
-        neighbours = links.toDF("node", "other").union(links.select("parent", "child"))
-        nodes = neighbours.groupBy("node").agg(
-            F.least(F.min("other"), F.col("node")).alias("least"), F.count("*").alias("degree")
-        )
-        if nodes.where("least < node and degree > 1").isEmpty():
+        neighbours = links.toDF("parent", "other").union(links.select("parent", "child"))
+        nodes = neighbours.groupBy("parent").agg(*_least("other"))
+        # Only a node with a smaller neighbour and another one is not yet part of a star.
+        inner = store(nodes.where("least < parent and n_rows > 1"))
+        if inner.isEmpty():
             return links.toDF("doc_id", "component_id")
-        # Large star: a node hands its larger neighbours to its least one.
-        links = links.join(nodes, F.col("parent") == F.col("node"))
-        links = links.select("child", F.col("least").alias("parent"))
+        # Large star: such a node hands its larger neighbours to its least one.
+        links = lookup(links, inner, "parent", frequency="n_rows")
+        links = links.select("child", F.nvl("least", "parent").alias("parent"))
         # Small star: a node keeps its least parent and hands it the others.
-        lowest = links.groupBy("child").agg(F.min("parent").alias("least"))
-        moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-        links = links.join(lowest, "child").select(moved, "least").toDF("child", "parent")
+        lowest = links.groupBy("child").agg(*_least("parent")).where("n_rows > 1")
+        links = join_summary(links, lowest, "child", "left").select(
+            F.expr("if(parent > least, parent, child)").alias("child"),
+            F.nvl("least", "parent").alias("parent"),
+        )
+
+
+def _least(name: str) -> list[Column]:
+    return [F.min(name).alias("least"), F.count("*").alias("n_rows")]

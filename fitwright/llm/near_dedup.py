@@ -29,7 +29,7 @@ from fitwright.llm.shingle_sets import (
     screen_groups,
     sketch,
 )
-from fitwright.llm.tasks import id_and_text, map_small_groups, map_texts, store
+from fitwright.llm.tasks import id_and_text, join_summary, map_small_groups, map_texts, store
 from fitwright.operators.lookups import lookup
 from fitwright.operators.ordering import top_k_per_group
 
@@ -87,7 +87,7 @@ class ChosenPathJoin:
 
         leaves = []
         for level in range(1, self.max_levels + 1):
-            placed = store(members.join(self._census(members), "node"))
+            placed = store(join_summary(members, self._census(members), "node"))
             is_leaf = (F.col("outer_slices") == 1) | F.lit(level == self.max_levels)
             leaves.append(placed.where(is_leaf))
             if placed.where(~is_leaf).isEmpty():
@@ -104,9 +104,9 @@ class ChosenPathJoin:
         nodes = [_child(F.lit(tree), map(F.lit, own)) for tree, own in enumerate(places)]
         members = sets.select("doc_id", "load", F.explode(F.array(*nodes)).alias("node"))
         shared = members.groupBy("node").agg(
-            F.count("*").alias("n_docs"), F.sum("load").alias("node_load")
+            F.count("*").alias("n_rows"), F.sum("load").alias("node_load")
         )
-        return store(members.join(shared.where("n_docs > 1").drop("n_docs"), "node"))
+        return store(join_summary(members, shared.where("n_rows > 1"), "node"))
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Hand the members of each node to its children. A node's hash makes its selections."""
@@ -132,8 +132,11 @@ class ChosenPathJoin:
 
     def _census(self, members: DataFrame) -> DataFrame:
         """For nodes with several components: the largest, and the slices inside and outside it."""
-        components = members.groupBy("node", "component_id").agg(F.sum("load").alias("load"))
+        components = members.groupBy("node", "component_id").agg(
+            F.count("*").alias("n_rows"), F.sum("load").alias("load")
+        )
         nodes = components.groupBy("node").agg(
+            F.sum("n_rows").alias("n_rows"),
             F.max(F.struct("load", "component_id"))["component_id"].alias("largest_id"),
             self._slices(F.max("load")).alias("inner_slices"),
             self._slices(F.sum("load") - F.max("load")).alias("outer_slices"),
@@ -181,15 +184,17 @@ def find_near_copies(docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin()) -
     texts = id_and_text(docs)
     sketching = partial(sketch, width=join.shingle_words, seed=join.seed)
     sketches = store(map_texts(texts, sketching, SKETCH))
-    first_ids = sketches.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    first_id = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    copies = sketches.join(first_ids, "digest")
-    copies = store(copies.select("doc_id", "n_shingles", first_id.alias("first_id")))
+    filled = sketches.where("n_shingles > 0")
+    groups = filled.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")
+    )
+    sizes = sketches.select("doc_id", "n_shingles", "digest")
+    copies = join_summary(sizes, groups.where("n_rows > 1"), "digest", "left").drop("digest")
+    copies = store(copies.withColumn("first_id", F.nvl("first_id", "doc_id")))
 
     later_copies = copies.where("doc_id != first_id").select("doc_id")
-    originals = lookup(sketches.where("n_shingles > 0"), later_copies, "doc_id", "left_anti")
-    components = join.components(originals, texts)
-    labelled = copies.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
+    components = join.components(lookup(filled, later_copies, "doc_id", "left_anti"), texts)
+    labelled = lookup(copies, components.withColumnRenamed("doc_id", "first_id"), "first_id")
     component_id = F.nvl("component_id", "first_id")
     kept = (F.col("doc_id") == component_id).alias("kept")
     return labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), kept)

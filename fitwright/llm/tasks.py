@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import fitwright
 from fitwright.llm.arrays import bounds_of, portions, run_bounds
+from fitwright.operators.lookups import lookup
 from fitwright.sources.small_tables import as_struct
 from fitwright.sources.workspace import materialize
 
@@ -38,12 +39,22 @@ def store(df: DataFrame) -> DataFrame:
     Nothing reads them again, but they would fill the disks until the next garbage collection.
     """
     settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    is_off = settings.get(_SHUFFLE_CLEANUP) == "false"
+    if is_off:
+        settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(df)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        if is_off:
+            settings.unset(_SHUFFLE_CLEANUP)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate of their own groups, whose column `n_rows` tells the hot ones.
+
+    In a direct join Spark would reuse the aggregate's partitioning and could not split a group.
+    """
+    return lookup(rows, store(summary), key, how, frequency="n_rows")
 
 
 def column(rows: Rows, name: str) -> pa.Array:

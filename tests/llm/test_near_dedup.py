@@ -3,6 +3,7 @@ import random
 import pytest
 
 from fitwright.llm.near_dedup import ChosenPathJoin, find_near_copies
+from fitwright.operators import lookups
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of
@@ -40,6 +41,16 @@ def test_components_are_those_of_all_pairs(spark, corpus, join):
     ]
 
 
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "HOT_KEY_SHARES", 4)
+    rng = random.Random(1)
+    centre = prose(rng, 100)
+    docs = list(enumerate(edited(rng, centre, n % 4) for n in range(80)))
+    groups = find_near_copies(documents(spark, docs), ChosenPathJoin(leaf_docs=30, max_levels=1))
+    assert dict(rows_of(groups, "doc_id", "component_id")) == brute_force.components(docs, 5)
+
+
 def test_the_threshold_itself_links_and_a_repeated_row_gets_the_same_result(spark):
     def numbered(prefix: str, n_words: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(n_words))
