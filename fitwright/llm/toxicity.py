@@ -71,7 +71,7 @@ class KneserNeyPair:
         overall = (n_toxic + 0.5) / (n_bigrams + 1)
 
         stems = words.groupBy("stem").agg(*sums).withColumn("share", _share(F.lit(overall)))
-        words = store(_backing_off(words, stems, "stem"))
+        words = store(_backing_off(words, store(stems), "stem"))
         bigrams = _backing_off(bigrams, words, "word")
         contexts = store(bigrams.groupBy("context").agg(*_context_masses()))
         kept = _divided(F.col("n") - DISCOUNT)
