@@ -14,5 +14,7 @@ from importlib.resources import files
 
 def sql_definition(job: Callable) -> str | None:
     """The text of the SQL file beside a job, or None if it has none."""
-    file = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    file = files(package) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
