@@ -1,6 +1,6 @@
 """Single values: missing numbers, dates and amounts held as text, and recoding."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from math import inf
 from operator import add, and_
@@ -23,6 +23,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a helper column that differs from all taken ones, in any letter case."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def all_of(conditions) -> Column:
     """True where every condition holds."""
     return reduce(and_, conditions, F.lit(True))

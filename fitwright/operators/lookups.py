@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fitwright.functions.values import all_of, as_column, sum_of
+from fitwright.functions.values import all_of, as_column, sum_of, unused_name
 
 BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a broadcast hash table on top of its values.
@@ -102,7 +102,8 @@ def _salted_join(
 
     exact = [as_column(f.name) for f in df.schema if isinstance(f.dataType, _EXACT_TYPES)]
     own_share = F.pmod(F.hash(key_hash, *exact), F.lit(HOT_KEY_SHARES))
-    rows = df.withColumn("_share", F.when(is_hot | lacks_key, own_share).otherwise(0))
+    share = unused_name("_share", df.columns + entries.columns)
+    rows = df.withColumn(share, F.when(is_hot | lacks_key, own_share).otherwise(0))
     last_share = F.when(is_hot, HOT_KEY_SHARES - 1).otherwise(0)
-    copies = entries.withColumn("_share", F.explode(F.sequence(F.lit(0), last_share)))
-    return rows.join(copies, [*keys, "_share"], how).drop("_share")
+    copies = entries.withColumn(share, F.explode(F.sequence(F.lit(0), last_share)))
+    return rows.join(copies, [*keys, share], how).drop(share)

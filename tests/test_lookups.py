@@ -41,6 +41,12 @@ def test_a_large_dictionary_gives_the_same_rows_in_even_tasks(
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_a_column_named_like_the_salt_survives(facts, dictionary):
+    named = facts.where("id = 3").withColumn("_Share", F.lit("mine"))
+    joined = lookups.lookup(named, dictionary, "key", n_bytes=TOO_LARGE, frequency="uses")
+    assert rows_of(joined) == [(3, 7, "mine", -7)]
+
+
 def test_size_counts_text_and_arrays(spark):
     rows = [("é" * 500, [1.0] * 100), (None, None)]
     df = spark.createDataFrame(rows, "t string, v array<double>")
