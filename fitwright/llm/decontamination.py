@@ -43,6 +43,7 @@ def find_leaks(
     threshold: float = 0.8,
     radius: int = 13,
     slice_bytes: int = 4 * 2**20,
+    slices_per_scan: int = 4,
 ) -> DataFrame:
     """Each document's best window per item: doc_id, item_id, first_word, n_words and similarity.
 
@@ -52,15 +53,15 @@ def find_leaks(
     skipped before hashing, which loses nothing. Among equally good windows the first is taken.
     The defaults allow about one changed word in thirty; shorter shingles allow more.
 
-    `benchmark` (item_id, text) is indexed and broadcast in slices of about `slice_bytes`, and each
-    slice takes one scan of the documents, which are never shuffled.
+    `benchmark` (item_id, text) is indexed and broadcast in slices of about `slice_bytes`. One scan
+    of the documents, which are never shuffled, serves `slices_per_scan` of them.
 
     Null texts are empty. Items under `shingle_words` words identify nothing and are ignored,
     repeated items count once, and a null item_id is reported as null. Repeated documents get the
     same rows, those without an id none. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("expected a threshold in (0, 1] and shingles of at least one word")
+    if not 0 < threshold <= 1 or min(shingle_words, slice_bytes, slices_per_scan) < 1:
+        raise ValueError("expected a threshold in (0, 1] and sizes of at least 1")
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
     items = store(items.distinct())
     n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text") + _ITEM_BYTES)).first()
@@ -71,10 +72,7 @@ def find_leaks(
     shingles = shingles.groupBy("shingle").agg(
         F.log1p(n_items / F.count("*")).alias("weight"), F.collect_set("slice").alias("slices")
     )
-    shingles, texts, leaks = store(shingles), id_and_text(docs), []
-
-    id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id bigint, item_id {id_type}, first_word bigint, n_words int, similarity double"
+    shingles, indexes = store(shingles), []
     for number in range(n_slices):
         index = BenchmarkIndex.build(
             items.where(F.col("slice") == number).toArrow(),
@@ -83,9 +81,13 @@ def find_leaks(
             width=shingle_words,
             radius=radius,
         )
-        shared = docs.sparkSession.sparkContext.broadcast(vars(index))
-        leaks.append(map_texts(texts, partial(_search, shared, threshold), schema))
-    return reduce(DataFrame.union, leaks)
+        indexes.append(docs.sparkSession.sparkContext.broadcast(vars(index)))
+
+    id_type = items.schema["item_id"].dataType.simpleString()
+    schema = f"doc_id bigint, item_id {id_type}, first_word bigint, n_words int, similarity double"
+    scans = (indexes[n : n + slices_per_scan] for n in range(0, n_slices, slices_per_scan))
+    searches = (partial(_search, own, shingle_words, threshold) for own in scans)
+    return reduce(DataFrame.union, (map_texts(id_and_text(docs), s, schema) for s in searches))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -235,14 +237,18 @@ def _list_shingles(items: Rows, width: int) -> Columns:
     return {"slice": numbers(items, "slice")[owners], "shingle": shingles}
 
 
-def _search(shared: Broadcast, threshold: float, rows: Rows) -> Columns:
-    index = BenchmarkIndex(**shared.value)
-    texts = ShingledTexts(rows["text"], index.width)
-    found = zip(np.zeros((5, 0), np.int64), *index.search(texts, threshold), strict=True)
-    owners, items, starts, ends, similarity = _best(*map(np.concatenate, found))
+def _search(indexes: list[Broadcast], width: int, threshold: float, rows: Rows) -> Columns:
+    texts, matches, item_ids = ShingledTexts(rows["text"], width), [], []
+    for shared in indexes:
+        index = BenchmarkIndex(**shared.value)
+        found = zip(np.zeros((5, 0), np.int64), *index.search(texts, threshold), strict=True)
+        owners, items, *windows = _best(*map(np.concatenate, found))
+        matches.append((owners, *windows))
+        item_ids.append(index.item_ids.take(items))
+    owners, starts, ends, similarity = map(np.concatenate, zip(*matches, strict=True))
     return {
         "doc_id": rows["doc_id"].take(owners),
-        "item_id": index.item_ids.take(items),
+        "item_id": pa.concat_arrays(item_ids),
         "first_word": starts - texts.bounds[owners],
         "n_words": ends - starts,
         "similarity": similarity,

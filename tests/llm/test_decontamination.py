@@ -11,7 +11,7 @@ from fitwright.llm.simhash import HammingIndex, simhash
 from fitwright.sources.small_tables import small_table
 from tests.llm.brute_force import shingles_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def benchmark(spark, items):
@@ -85,6 +85,16 @@ def test_a_leak_is_found_in_any_spelling_and_at_the_end_of_a_long_text(spark):
     assert rows_of(places, "doc_id", "first_word", "n_words") == [(2, 300_000, 16), (3, 0, 16)]
 
 
+def test_several_slices_share_one_scan(spark):
+    rng = random.Random(2)
+    items = [(n, " ".join(words(rng, 20))) for n in range(12)]
+    docs = documents(spark, [(n, f"{prose(rng, 30)} {item}") for n, item in items])
+    n_bytes = sum(len(item.encode()) + 100 for _, item in items)
+    found = find_leaks(docs, benchmark(spark, items), slice_bytes=n_bytes // 5, slices_per_scan=3)
+    assert physical_plan(found).count("MapInArrow") == 2
+    assert rows_of(found, "doc_id", "item_id") == [(n, n) for n in range(12)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flags = flag_contaminated(documents(spark, [(1, "a b c d")]), benchmark(spark, []))
     assert rows_of(flags) == [(1, False, 0, 0.0)]
