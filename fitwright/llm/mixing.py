@@ -88,12 +88,16 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame, copy_column: str = "copy_no") -> DataFrame:
     """The mixed corpus: each document as often as `plan_mix` takes it, numbered from 1.
 
-    Rows that share an id count as copies of one document. A column `copy_column` is replaced.
+    No text is shuffled while the plan is small enough to broadcast and no id repeats. Rows that
+    share an id count as copies of one document. A column `copy_column` is replaced.
     """
-    copies = plan.groupBy("doc_id").agg(F.sum("copies").alias(copy_column))
-    taken = docs.drop(copy_column).join(copies.where(F.col(copy_column) > 0), "doc_id")
-    numbered = F.explode(F.sequence(F.lit(1), copy_column))
-    return taken.dropDuplicates(["doc_id"]).withColumn(copy_column, numbered)
+    copies = plan.groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("n"))
+    copies = materialize(copies.where("copies > 0"))
+    wanted = copies.select("doc_id", F.col("copies").alias(copy_column))
+    taken = lookup(docs.drop(copy_column), wanted, "doc_id", "inner")
+    if not copies.where("n > 1").isEmpty():
+        taken = taken.dropDuplicates(["doc_id"])
+    return taken.withColumn(copy_column, F.explode(F.sequence(F.lit(1), copy_column)))
 
 
 def duel(chances: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
