@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright import get_spark
-from fitwright.functions.values import as_column
+from fitwright.llm.decisions import drop_documents, keep_once
 from fitwright.llm.decontamination import find_leaks
 from fitwright.llm.exact_dedup import find_exact_copies
 from fitwright.llm.mixing import apply_mix, cyclic_weights, plan_mix
@@ -33,23 +33,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of texts that differ in white space at most: the longest, then the first id."""
-    return _once(_without(docs, find_exact_copies(docs).where("not kept")))
+    return keep_once(docs, find_exact_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the smallest id, of each group linked by 80% of their 5-word shingles."""
-    groups = find_near_copies(docs, ChosenPathJoin(shingle_words=5, threshold=0.8))
-    return _once(_without(docs, groups.where("not kept")))
+    return keep_once(docs, find_near_copies(docs, ChosenPathJoin(shingle_words=5, threshold=0.8)))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table `benchmark`."""
-    return _without(docs, find_leaks(docs, read_side_table(spark, sf_dir, "benchmark")))
+    return drop_documents(docs, find_leaks(docs, read_side_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out documents until the sources have their weights. Adds `copy_no`."""
-    return apply_mix(docs, store(plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))))
+    return apply_mix(docs, plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)))
 
 
 STAGES = [
@@ -69,16 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    # The stored ids have a known size, from which Spark decides whether to broadcast them.
-    others = docs.join(store(dropped.select("doc_id")), "doc_id", "left_anti")
-    return others.where(F.col("doc_id").isNotNull()).select(*map(as_column, docs.columns))
-
-
-def _once(docs: DataFrame) -> DataFrame:
-    return docs.dropDuplicates(["doc_id"])
-
-
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
