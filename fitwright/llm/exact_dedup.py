@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.tasks import id_and_text, store
+from fitwright.operators.lookups import lookup
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -37,7 +38,8 @@ def find_exact_copies(
     Groups are combined three times: within each task, within each salt of a digest, and across the
     salts. A text therefore leaves a task once however often it occurs, and no more than `n_salts`
     rows of it ever meet in the last step. The whole normalized text is part of the key each time,
-    so even a weak `digest` merges no different texts.
+    so even a weak `digest` merges no different texts. Only groups of several rows are then joined
+    back to their members, and the largest of them are salted again.
 
     Null and empty texts are equal. Repeated rows each count in group_size and get the same result.
     Rows without an id are left out, other columns are ignored, and no rows give no rows.
@@ -47,15 +49,23 @@ def find_exact_copies(
     )
     rows = rows.withColumn("digest", digest(F.col("content")))
     groups = store(_combine(rows, n_salts))
-
-    if groups.groupBy("digest").count().where("count > 1").isEmpty():
-        # Each digest is proven to stand for one text, so the texts need not travel again.
-        members = rows.join(groups, "digest")
-    else:
-        winners = rows.select(F.col("doc_id").alias("keep_id"), "digest", "content").distinct()
-        members = rows.join(groups.join(winners, ["keep_id", "digest"]), ["digest", "content"])
-    kept = F.col("doc_id") == F.col("keep_id")
-    return members.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
+    copied = groups.where("group_size > 1").withColumn("n_rows", F.col("group_size"))
+
+    # Where each digest is proven to stand for one text, the texts need not travel again.
+    keys = ["digest"]
+    if not groups.groupBy("digest").count().where("count > 1").isEmpty():
+        keys.append("content")
+        winners = rows.select(F.col("doc_id").alias("keep_id"), *keys)
+        copied = store(lookup(winners, copied, ["keep_id", "digest"], "inner").distinct())
+    members = lookup(rows.select("doc_id", *keys), copied, keys, frequency="n_rows")
+    keep_id = F.nvl("keep_id", "doc_id")
+    return members.select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.nvl("group_size", F.lit(1)).alias("group_size"),
+        (F.col("doc_id") == keep_id).alias("kept"),
+        "digest",
+    )
 
 
 def _combine(rows: DataFrame, n_salts: int) -> DataFrame:

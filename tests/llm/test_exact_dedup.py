@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from fitwright.llm import exact_dedup
 from fitwright.llm.exact_dedup import find_exact_copies
+from fitwright.operators import lookups
 from tests.llm.corpora import documents
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, settings_of
 
 LONG = "long " * 200_000
 TEXTS = {1: "a b", 2: "a\tb", 3: "\na\v\fb\r", 4: "a\xa0b", 5: None, 6: "", 7: " ", 8: "A b"}
@@ -34,6 +35,19 @@ def test_a_hot_text_is_counted_across_tasks_without_python(spark, many_partition
     assert not re.search("Python|Arrow|Pandas", physical_plan(groups))
 
 
+def test_a_hot_text_is_divided_among_tasks_when_nothing_can_be_broadcast(
+    spark, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    text = F.when(F.col("id") % 3 == 0, "hot text").otherwise(F.col("id").cast("string"))
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        groups = find_exact_copies(spark.range(9000).select("id", text).toDF("doc_id", "text"))
+        by_task = groups.groupBy(F.spark_partition_id())
+        tasks = rows_of(by_task.agg(F.count_if("kept"), F.count("*")))
+    assert sum(n_kept for _, n_kept, _ in tasks) == 6001
+    assert max(n_rows for _, _, n_rows in tasks) < 9000 / 5
+
+
 def test_repeated_rows_count_and_rows_without_an_id_do_not(spark):
     groups = find_exact_copies(documents(spark, [(1, "a"), (1, "a"), (None, "a ")]))
     assert rows_of(groups.drop("digest")) == [(1, 1, 2, True)] * 2
