@@ -1,18 +1,17 @@
 """Shuffling billions of tiny records, such as hashes, between blocks of documents and key shards.
 
 A Spark row per record would cost many times the record. So a task first combines equal keys, and
-then sends one *parcel* to each address: a row of `address`, `sender` and one array per field.
+then sends one *parcel* to each address: a row of `address`, `sender` and one value per field.
 However often a key occurs, its shard gets at most one record of it from each sender.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from fitwright.llm.tasks import (
     map_texts,
     numbers,
 )
+from fitwright.llm.words import from_bytes, text_bytes
 
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 * 2**20, 64 * 2**20
 MODEL_BROADCAST_BYTES = 192 * 2**20
@@ -65,32 +65,65 @@ def shard_column(keys: Column, n_shards: int) -> Column:
     return F.shiftright(F.shiftrightunsigned(keys, 33) * n_shards, 31).cast("int")
 
 
-def parcel_schema(**field_types: str) -> str:
-    """The schema of parcels whose records have these fields."""
-    fields = (f"{name} array<{data_type}>" for name, data_type in field_types.items())
-    return ", ".join(["address int", "sender int", *fields])
-
-
-def pack(sender: int, addresses: np.ndarray, **fields: np.ndarray | pa.Array) -> Columns:
-    """One parcel for each address. Its records keep their order."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), stable=True)
-    bounds = run_bounds(addresses[order])
-    parcels = {"address": addresses[order[bounds[:-1]]], "sender": np.full(len(bounds) - 1, sender)}
-    for name, values in fields.items():
-        if isinstance(values, np.ndarray):
-            values = pa.array(values.view(np.int64) if values.dtype == np.uint64 else values)
-        parcels[name] = pa.ListArray.from_arrays(bounds.astype(np.int32), values.take(order))
-    return parcels
-
-
-def unpack(parcels: Rows, name: str) -> np.ndarray:
-    """A numeric field of all records."""
-    return column(parcels, name).flatten().to_numpy(zero_copy_only=False)
+class ParcelFormat:
+    """Parcels whose records have these fields, each of a NumPy type or of `bytes`.
 
+    A parcel holds the first bytes of all numbers of a field, then the second bytes, and so on. The
+    high bytes of small or sorted numbers then form long runs, which Spark's compression removes.
+    """
 
-def senders(parcels: Rows, name: str) -> np.ndarray:
-    """The sender of each record that `unpack` gives."""
-    return np.repeat(numbers(parcels, "sender"), pc.list_value_length(parcels[name]).to_numpy())
+    def __init__(self, **types: type):
+        self._types = types
+        fields = (f"{n} {'array<binary>' if t is bytes else 'binary'}" for n, t in types.items())
+        self.schema = ", ".join(["address int", "sender int", "n_records int", *fields])
+
+    def pack(self, sender: int, addresses: np.ndarray, **fields: np.ndarray | pa.Array) -> Columns:
+        """One parcel for each address. Its records keep their order."""
+        short = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+        order = np.argsort(short, stable=True)
+        bounds = run_bounds(short[order])
+        parcels = {"address": addresses[order[bounds[:-1]]], "n_records": np.diff(bounds)}
+        for name, data_type in self._types.items():
+            values = fields[name].take(order)
+            if data_type is bytes:
+                parcels[name] = pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+                continue
+            width = np.dtype(data_type).itemsize
+            data = values.astype(data_type, copy=False).view(np.uint8)
+            planes = np.empty_like(data)
+            for byte, places in enumerate(_byte_places(bounds, width)):
+                planes[places] = data[byte::width]
+            parcels[name] = from_bytes(planes, width * bounds)
+        return parcels | {"sender": np.full(len(bounds) - 1, sender)}
+
+    def unpack(self, parcels: Rows, name: str) -> np.ndarray | pa.Array:
+        """A field of all records."""
+        data_type = self._types[name]
+        if data_type is bytes:
+            return column(parcels, name).flatten()
+        planes, bounds = text_bytes(column(parcels, name))
+        data, width = np.empty_like(planes), np.dtype(data_type).itemsize
+        for byte, places in enumerate(_byte_places(bounds // width, width)):
+            data[byte::width] = planes[places]
+        return data.view(data_type)
+
+
+def _byte_places(bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where the first byte of each record lies in its parcels, then the second, and so on."""
+    counts = np.diff(bounds)
+    places = np.arange(bounds[-1]) + np.repeat((width - 1) * bounds[:-1], counts)
+    steps = np.repeat(counts, counts)
+    for _ in range(width):
+        yield places
+        places += steps
+
+
+def senders(parcels: Rows) -> np.ndarray:
+    """The sender of each record."""
+    return np.repeat(numbers(parcels, "sender"), numbers(parcels, "n_records"))
+
+
+_QUESTIONS = ParcelFormat(key=np.uint64)
 
 
 @dataclass(frozen=True)
@@ -98,11 +131,13 @@ class ShardedModel:
     """A model that maps hashes to rows of numbers, stored as one table row per `shard_of` range.
 
     `shards` has the columns `address` and `n_bytes`. `load` turns any of its rows, in the order of
-    their addresses, into a function from sorted keys to a matrix with one row per key.
+    their addresses, into a function from sorted keys to a matrix with one row per key. Its columns
+    travel as `value_types`.
     """
 
     shards: DataFrame
     n_shards: int
+    value_types: tuple[type, ...]
     load: Callable[[Rows], Probe]
 
     def apply(
@@ -142,25 +177,23 @@ class ShardedModel:
 
     def _ask_shards(self, docs: DataFrame, prepare, schema: str) -> DataFrame:
         blocks, n_shards, load = in_blocks(docs, plan_blocks(docs)[0]), self.n_shards, self.load
+        fields = {f"value{n}": value_type for n, value_type in enumerate(self.value_types)}
+        replies = ParcelFormat(**fields)
 
         def ask(block: int, rows: Rows) -> Columns:
             keys, _ = np.unique(prepare(rows)[0], return_counts=True)
-            return pack(block, shard_of(keys, n_shards), key=keys)
+            return _QUESTIONS.pack(block, shard_of(keys, n_shards), key=keys)
 
         def answer(shard: int, questions: Rows, stored: Rows) -> Columns:
-            keys, places = np.unique(unpack(questions, "key").view(np.uint64), return_inverse=True)
-            values = load(stored)(keys)[places]
-            addresses = np.repeat(senders(questions, "key"), values.shape[1])
-            return pack(shard, addresses, value=values.ravel())
+            keys, places = np.unique(_QUESTIONS.unpack(questions, "key"), return_inverse=True)
+            values = dict(zip(fields, load(stored)(keys)[places].T, strict=True))
+            return replies.pack(shard, senders(questions), **values)
 
         def score(_: int, rows: Rows, answers: Rows) -> Columns:
-            keys, finish = prepare(rows)
-            distinct, places = np.unique(keys, return_inverse=True)
-            values = unpack(answers.sort_by("sender"), "value").reshape(len(distinct), -1)
-            return finish(values[places])
+            (keys, finish), answers = prepare(rows), answers.sort_by("sender")
+            values = np.column_stack([replies.unpack(answers, name) for name in fields])
+            return finish(values[np.unique(keys, return_inverse=True)[1]])
 
-        questions = map_groups(blocks, "address", ask, parcel_schema(key="bigint"))
-        answers = map_group_pairs(
-            questions, self.shards, "address", answer, parcel_schema(value="double")
-        )
+        questions = map_groups(blocks, "address", ask, _QUESTIONS.schema)
+        answers = map_group_pairs(questions, self.shards, "address", answer, replies.schema)
         return map_group_pairs(blocks, answers, "address", score, schema)

@@ -17,18 +17,17 @@ from fitwright.llm.arrays import GOLDEN, bounds_of, find, list_sums, mix, ranges
 from fitwright.llm.blocks import (
     MODEL_BROADCAST_BYTES,
     Finish,
+    ParcelFormat,
     Probe,
     ShardedModel,
-    pack,
-    parcel_schema,
     plan_blocks,
     shard_of,
-    unpack,
 )
 from fitwright.llm.tasks import (
     Columns,
     Rows,
     column,
+    elements,
     id_and_text,
     map_groups,
     map_texts,
@@ -38,8 +37,11 @@ from fitwright.llm.tasks import (
 from fitwright.llm.words import ASCII_LOWER, END, Tokens, Words, extend
 
 _BITS_PER_PROBE = 5
-_SHARD = """address int, n_bytes bigint, n_tokens bigint, filter array<bigint>,
-    word array<bigint>, word_count array<bigint>"""
+_COUNTS = ParcelFormat(key=np.uint64, n=np.int32, is_word=np.bool_)
+# Nearly all words are rare, and one byte holds the exact count of such a word.
+_SHARD = """address int, n_bytes bigint, n_tokens bigint, n_distinct bigint, filter array<bigint>,
+    rare_word array<bigint>, rare_count array<tinyint>,
+    common_word array<bigint>, common_count array<bigint>"""
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -72,7 +74,13 @@ class LogFrequencyFilter:
     def read(
         self, cells: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
     ) -> np.ndarray:
-        """The middle of each key's step. Its filter is `cells[first:first + size]`."""
+        """The estimated count of each key. Its filter is `cells[first:first + size]`."""
+        return self.estimates(self.levels(cells, firsts, sizes, keys))
+
+    def levels(
+        self, cells: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
+        """Like `read`, but the number of each key's step: how many probes in a row succeed."""
         steps, levels = self.steps(), np.zeros(len(keys), np.int64)
         present = np.flatnonzero(sizes)
         for level in range(1, len(steps) - 1):
@@ -82,7 +90,12 @@ class LogFrequencyFilter:
             if not len(present):
                 break
             levels[present] = level
-        return (steps[levels] + steps[levels + 1] - 1) / 2
+        return levels
+
+    def estimates(self, levels: np.ndarray) -> np.ndarray:
+        """The count in the middle of each step."""
+        steps = self.steps()
+        return ((steps[:-1] + steps[1:] - 1) / 2)[levels]
 
 
 @dataclass(frozen=True)
@@ -93,6 +106,7 @@ class BloomLanguageModel:
     """
 
     counts: ShardedModel
+    coding: LogFrequencyFilter
     order: int
     n_tokens: int
     n_distinct: int
@@ -111,12 +125,12 @@ class BloomLanguageModel:
         texts = id_and_text(docs)
         n_shards, block_bytes = plan_blocks(texts)
         send = partial(_send_counts, order=order, n_shards=n_shards)
-        schema = parcel_schema(key="bigint", n="int", is_word="boolean")
-        counted = map_texts(texts.select("text"), send, schema, chunk_bytes=block_bytes)
+        counted = map_texts(texts.select("text"), send, _COUNTS.schema, chunk_bytes=block_bytes)
         shards = store(map_groups(counted, "address", partial(_build_shard, coding), _SHARD))
-        totals = shards.agg(F.sum("n_tokens"), F.sum(F.size("word"))).first()
-        counts = ShardedModel(shards, n_shards, partial(_load_shards, coding, n_shards))
-        return cls(counts, order, totals[0] or 0, totals[1] or 0)
+        totals = shards.agg(F.sum("n_tokens"), F.sum("n_distinct")).first()
+        load = partial(_load_shards, coding, n_shards)
+        counts = ShardedModel(shards, n_shards, (np.int32, np.int64), load)
+        return cls(counts, coding, order, totals[0] or 0, totals[1] or 0)
 
     def score(
         self, docs: DataFrame, smoothing: float = 20.0, broadcast_bytes: int = MODEL_BROADCAST_BYTES
@@ -132,7 +146,7 @@ class BloomLanguageModel:
         left out, other columns are ignored, and no rows give no rows.
         """
         n_outcomes = self.n_tokens + self.n_distinct + 1
-        prepare = partial(_prepare, order=self.order, smoothing=smoothing, n_outcomes=n_outcomes)
+        prepare = partial(_prepare, self.coding, self.order, smoothing, n_outcomes)
         return self.counts.apply(id_and_text(docs), prepare, _SCORES, broadcast_bytes)
 
 
@@ -161,47 +175,57 @@ def _send_counts(rows: Rows, order: int, n_shards: int) -> Columns:
     counted = [np.unique(ngrams[n][fits[n]], return_counts=True) for n in range(order)]
     keys, counts = map(np.concatenate, zip(*counted, strict=True))
     is_word = np.arange(len(keys)) < len(counted[0][0])
-    return pack(0, shard_of(keys, n_shards), key=keys, n=counts, is_word=is_word)
+    return _COUNTS.pack(0, shard_of(keys, n_shards), key=keys, n=counts, is_word=is_word)
 
 
 def _build_shard(coding: LogFrequencyFilter, shard: int, parcels: Rows) -> Columns:
-    keys, places = np.unique(unpack(parcels, "key").view(np.uint64), return_inverse=True)
-    counts = np.bincount(places, unpack(parcels, "n")).astype(np.int64)
-    words = np.unique(places[unpack(parcels, "is_word")])
-    cells = coding.build(keys, counts)
+    keys, places = np.unique(_COUNTS.unpack(parcels, "key"), return_inverse=True)
+    counts = np.bincount(places, _COUNTS.unpack(parcels, "n")).astype(np.int64)
+    words = np.unique(places[_COUNTS.unpack(parcels, "is_word")])
+    is_rare = counts[words] <= np.iinfo(np.int8).max
+    rare, common, cells = words[is_rare], words[~is_rare], coding.build(keys, counts)
     return {
         "address": [shard],
-        "n_bytes": [cells.nbytes + 16 * len(words)],
+        "n_bytes": [cells.nbytes + 9 * len(rare) + 16 * len(common)],
         "n_tokens": [counts[words].sum()],
+        "n_distinct": [len(words)],
         "filter": [cells.view(np.int64)],
-        "word": [keys[words].view(np.int64)],
-        "word_count": [counts[words]],
+        "rare_word": [keys[rare].view(np.int64)],
+        "rare_count": [counts[rare].astype(np.int8)],
+        "common_word": [keys[common].view(np.int64)],
+        "common_count": [counts[common]],
     }
 
 
 def _load_shards(coding: LogFrequencyFilter, n_shards: int, shards: Rows) -> Probe:
     sizes = np.zeros(n_shards, np.int64)
     sizes[numbers(shards, "address")] = pc.list_value_length(shards["filter"]).to_numpy()
-    firsts, cells = bounds_of(sizes), unpack(shards, "filter").view(np.uint64)
-    words, word_counts = unpack(shards, "word").view(np.uint64), unpack(shards, "word_count")
+    firsts, cells = bounds_of(sizes), elements(shards, "filter").view(np.uint64)
+    tables = [
+        (elements(shards, f"{kind}_word").view(np.uint64), elements(shards, f"{kind}_count"))
+        for kind in ("rare", "common")
+    ]
 
     def probe(keys: np.ndarray) -> np.ndarray:
-        own, counts = shard_of(keys, n_shards), np.zeros((len(keys), 2))
-        counts[:, 0] = coding.read(cells, firsts[own], sizes[own], keys)
-        found, places = find(words, keys)
-        counts[found, 1] = word_counts[places]
+        """Each key's step in the filter, and its exact count if it is a word."""
+        own, counts = shard_of(keys, n_shards), np.zeros((len(keys), 2), np.int64)
+        counts[:, 0] = coding.levels(cells, firsts[own], sizes[own], keys)
+        for words, word_counts in tables:
+            found, places = find(words, keys)
+            counts[found, 1] = word_counts[places]
         return counts
 
     return probe
 
 
 def _prepare(
-    rows: Rows, order: int, smoothing: float, n_outcomes: int
+    coding: LogFrequencyFilter, order: int, smoothing: float, n_outcomes: int, rows: Rows
 ) -> tuple[np.ndarray, Finish]:
     tokens, ngrams, fits = _ngrams(rows, order)
 
     def finish(values: np.ndarray) -> Columns:
-        estimates, exact = values[:, 0].reshape(order, -1), values[: len(tokens.hashes), 1]
+        estimates = coding.estimates(values[:, 0]).reshape(order, -1)
+        exact = values[: len(tokens.hashes), 1]
         counts, n_texts = estimates[0], estimates[0, -1]
         probabilities = np.minimum((counts + 1) / n_outcomes, 1)
         for n in range(1, order):

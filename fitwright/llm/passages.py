@@ -23,15 +23,7 @@ from pyspark.sql import DataFrame
 
 from fitwright.llm import arrays
 from fitwright.llm.arrays import bounds_of, mix, portions, ranges, run_bounds
-from fitwright.llm.blocks import (
-    in_blocks,
-    pack,
-    parcel_schema,
-    plan_blocks,
-    senders,
-    shard_of,
-    unpack,
-)
+from fitwright.llm.blocks import ParcelFormat, in_blocks, plan_blocks, senders, shard_of
 from fitwright.llm.tasks import (
     Columns,
     Rows,
@@ -50,6 +42,11 @@ _MAX_WINDOWS = 32
 _TILE_UNITS = 2**15
 _LOT_BYTES = 2**18
 
+_ANCHORS = ParcelFormat(anchor=np.int32, n=np.int32)
+_SHARED = ParcelFormat(anchor=np.uint32, hot=np.bool_)
+_PASSAGES = ParcelFormat(lot=np.int16, doc_id=np.int64, start=np.int32, n=np.int8, text=bytes)
+_REPEATS = ParcelFormat(start=np.int32, n=np.int8)
+
 
 class Units(NamedTuple):
     """Documents as the units that windows count, with `bounds` between the documents.
@@ -134,21 +131,17 @@ class RepeatSearch:
             blocks,
             "address",
             lambda block, rows: self._send_anchors(block, rows, n_blocks),
-            parcel_schema(anchor="int", n="int"),
-        )
-        shared = map_groups(
-            anchors, "address", self._count_anchors, parcel_schema(anchor="int", hot="boolean")
+            _ANCHORS.schema,
         )
+        shared = map_groups(anchors, "address", self._count_anchors, _SHARED.schema)
         passages = map_group_pairs(
             blocks,
             shared,
             "address",
             lambda block, rows, answers: self._send_passages(block, rows, answers, n_blocks),
-            parcel_schema(lot="smallint", doc_id="bigint", start="int", n="tinyint", text="binary"),
-        )
-        repeats = map_groups(
-            passages, "address", self._match_passages, parcel_schema(start="int", n="tinyint")
+            _PASSAGES.schema,
         )
+        repeats = map_groups(passages, "address", self._match_passages, _REPEATS.schema)
         return map_group_pairs(blocks, repeats, "address", self._cut, f"doc_id bigint, {schema}")
 
     def _open(self, rows: Rows) -> tuple[np.ndarray, Units]:
@@ -184,23 +177,23 @@ class RepeatSearch:
             docs = arrays.owners_of(np.searchsorted(starts, units.bounds)).view(np.uint64)
             anchors = anchors[np.unique(mix(anchors) + docs, return_index=True)[1]]
         keys, counts = np.unique(_short_keys(anchors, n_shards), return_counts=True)
-        return pack(block, keys >> 32, anchor=keys.astype(np.int32), n=counts)
+        return _ANCHORS.pack(block, keys >> 32, anchor=keys.astype(np.int32), n=counts)
 
     def _count_anchors(self, shard: int, parcels: Rows) -> Columns:
-        anchors = unpack(parcels, "anchor")
+        anchors = _ANCHORS.unpack(parcels, "anchor")
         _, codes = arrays.encode(anchors)
-        totals = np.bincount(codes, unpack(parcels, "n"))[codes]
+        totals = np.bincount(codes, _ANCHORS.unpack(parcels, "n"))[codes]
         shared = totals > 1
-        blocks, hot = senders(parcels, "anchor"), totals > self.hot_anchor
-        return pack(shard, blocks[shared], anchor=anchors[shared], hot=hot[shared])
+        blocks, hot = senders(parcels), totals > self.hot_anchor
+        return _SHARED.pack(shard, blocks[shared], anchor=anchors[shared], hot=hot[shared])
 
     def _send_passages(self, block: int, rows: Rows, answers: Rows, n_shards: int) -> Columns:
         doc_ids, units = self._open(rows)
         passages, answers = self._passages(units), answers.sort_by("sender")
-        shards = senders(answers, "anchor").astype(np.int64)
-        shared = shards << 32 | unpack(answers, "anchor").view(np.uint32)
+        shards = senders(answers).astype(np.int64)
+        shared = shards << 32 | _SHARED.unpack(answers, "anchor")
         found, places = arrays.find(shared, _short_keys(passages.anchors, n_shards))
-        passages, hot = passages.take(found), unpack(answers, "hot")[places]
+        passages, hot = passages.take(found), _SHARED.unpack(answers, "hot")[places]
 
         def read(passages: Passages) -> tuple[np.ndarray, pa.Array, np.ndarray]:
             ids = doc_ids[np.searchsorted(units.bounds, passages.starts, "right") - 1]
@@ -218,7 +211,7 @@ class RepeatSearch:
             is_copy |= was_copy
         # A copy is settled already, so it travels without its text and can use any shard.
         keys = np.where(is_copy, block << 32, _short_keys(passages.anchors, n_shards))
-        return pack(
+        return _PASSAGES.pack(
             block,
             keys >> 32,
             lot=keys.astype(np.int16),
@@ -242,9 +235,9 @@ class RepeatSearch:
         return rank > rank[arrays.first_places(codes)[codes]]
 
     def _match_passages(self, shard: int, parcels: Rows) -> Columns:
-        lots, doc_ids, starts = (unpack(parcels, name) for name in ("lot", "doc_id", "start"))
-        n_windows = unpack(parcels, "n").astype(np.int64)
-        texts = column(parcels, "text").flatten()
+        names = ("lot", "doc_id", "start", "text")
+        lots, doc_ids, starts, texts = (_PASSAGES.unpack(parcels, name) for name in names)
+        n_windows = _PASSAGES.unpack(parcels, "n").astype(np.int64)
         is_copy = texts.is_null().to_numpy(zero_copy_only=False)
         order = np.flatnonzero(~is_copy)
         order = order[np.lexsort((starts[order], doc_ids[order]))]
@@ -265,14 +258,14 @@ class RepeatSearch:
         firsts, lengths = runs[:-1][repeats[runs[:-1]]], np.diff(runs)[repeats[runs[:-1]]]
         own = owners[firsts]
         places = starts[own] + firsts - window_bounds[own]
-        return pack(shard, senders(parcels, "n")[own], start=places, n=lengths)
+        return _REPEATS.pack(shard, senders(parcels)[own], start=places, n=lengths)
 
     def _cut(self, _: int, rows: Rows, repeats: Rows) -> Columns:
         doc_ids, units = self._open(rows)
-        starts = unpack(repeats, "start").astype(np.int64)
+        starts = _REPEATS.unpack(repeats, "start").astype(np.int64)
         depth = np.zeros(len(units.values) + 1, np.int32)
         depth[starts] += 1
-        depth[starts + unpack(repeats, "n") + self.window - 1] -= 1
+        depth[starts + _REPEATS.unpack(repeats, "n") + self.window - 1] -= 1
         return {"doc_id": doc_ids, **self.cut(units, np.cumsum(depth[:-1], dtype=np.int32) > 0)}
 
 

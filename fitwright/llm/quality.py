@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import bounds_of, list_sums, owners_of, sigmoid
-from fitwright.llm.blocks import unpack
 from fitwright.llm.tasks import (
     Columns,
     Rows,
     column,
+    elements,
     id_and_text,
     map_groups,
     map_texts,
@@ -178,8 +178,8 @@ def _vectorize(rows: Rows, bits: int) -> Columns:
 def _learn(_: int, examples: Rows, penalty: float = 1e-4, n_steps: int = 200) -> Columns:
     """Logistic regression on soft labels, by gradient descent with Nesterov's momentum."""
     examples = examples.sort_by("doc_id")
-    labels, values = numbers(examples, "label"), unpack(examples, "value").astype(float)
-    features, places = np.unique(unpack(examples, "feature"), return_inverse=True)
+    labels, values = numbers(examples, "label"), elements(examples, "value").astype(float)
+    features, places = np.unique(elements(examples, "feature"), return_inverse=True)
     sizes = column(examples, "value").value_lengths().to_numpy()
     bounds = bounds_of(sizes)
     # The curvature of the loss is at most a quarter of the mean squared length of the rows.

@@ -70,6 +70,11 @@ def numbers(rows: Rows, name: str) -> np.ndarray:
     return column(rows, name).to_numpy(zero_copy_only=False)
 
 
+def elements(rows: Rows, name: str) -> np.ndarray:
+    """The numbers in a column of arrays, one array after the other."""
+    return column(rows, name).flatten().to_numpy(zero_copy_only=False)
+
+
 def text_portions(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive texts, about `chunk_bytes` at a time. A longer text comes alone."""
     return portions(bounds_of(pc.binary_length(texts).to_numpy()), chunk_bytes)

@@ -14,18 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import find, list_sums, owners_of, sigmoid
-from fitwright.llm.blocks import (
-    MODEL_BROADCAST_BYTES,
-    Finish,
-    Probe,
-    ShardedModel,
-    shard_column,
-    unpack,
-)
+from fitwright.llm.blocks import MODEL_BROADCAST_BYTES, Finish, Probe, ShardedModel, shard_column
 from fitwright.llm.tasks import (
     Columns,
     Rows,
     column,
+    elements,
     id_and_text,
     map_groups,
     map_texts,
@@ -212,7 +206,7 @@ def _in_shards(entries: DataFrame, n_entries: int) -> ShardedModel:
         *(F.col(name).cast("float") for name in ("toxic", "ordinary")),
     )
     shards = store(map_groups(addressed, "address", _build_shard, _SHARD))
-    return ShardedModel(shards, n_shards, _load_shards)
+    return ShardedModel(shards, n_shards, (np.float32, np.float32), _load_shards)
 
 
 def _list_bigrams(rows: Rows) -> Columns:
@@ -242,10 +236,11 @@ def _build_shard(shard: int, entries: Rows) -> Columns:
 
 
 def _load_shards(shards: Rows) -> Probe:
-    stored, masses = unpack(shards, "key").view(np.uint64), unpack(shards, "masses").reshape(-1, 2)
+    stored = elements(shards, "key").view(np.uint64)
+    masses = elements(shards, "masses").reshape(-1, 2)
 
     def probe(keys: np.ndarray) -> np.ndarray:
-        values, (found, places) = np.zeros((len(keys), 2)), find(stored, keys)
+        values, (found, places) = np.zeros((len(keys), 2), np.float32), find(stored, keys)
         values[found] = masses[places]
         return values
 
@@ -259,7 +254,7 @@ def _prepare(rows: Rows, total: np.ndarray, floor: np.ndarray) -> tuple[np.ndarr
     bigrams = vocabulary[contexts] << 1 ^ tokens.hashes
 
     def finish(values: np.ndarray) -> Columns:
-        kept, totals, freed = values[len(bigrams) :].reshape(3, -1, 2)
+        kept, totals, freed = values[len(bigrams) :].astype(float).reshape(3, -1, 2)
         # A context that was never seen leaves everything to the single words.
         totals, freed = np.where(totals > 0, totals, 1), np.where(totals > 0, freed, 1)
         continuation = (kept + floor) / total

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fitwright.llm import arrays
-from fitwright.llm.blocks import shard_column, shard_of
+from fitwright.llm.blocks import ParcelFormat, senders, shard_column, shard_of
 from fitwright.llm.components import connected_components
 from fitwright.llm.tasks import map_small_groups, numbers
 from fitwright.llm.words import ASCII_LOWER, Words
@@ -82,3 +82,20 @@ def test_a_long_chain_and_a_hub_end_at_their_smallest_ids(spark):
     labels = dict(connected_components(small_table(spark, edges, "a bigint, b bigint")).collect())
     around_hub = dict.fromkeys([*range(1001, 1500), 2000], 1000)
     assert labels == dict.fromkeys(range(1, 200), 0) | around_hub
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1), st.binary())))
+def test_parcels_give_their_records_back_by_address_and_in_order(records):
+    records += [(address, ~number, None) for address, number, _ in records]
+    addresses, values = (np.array([record[n] for record in records], np.int64) for n in (0, 1))
+    texts = pa.array([text for _, _, text in records], pa.binary())
+    form = ParcelFormat(value=np.int64, is_even=np.bool_, text=bytes)
+    parcels = pa.table(form.pack(7, addresses, value=values, is_even=values % 2 == 0, text=texts))
+
+    others = parcels[1:]
+    expected = sorted((r for r in records if r[0] > addresses.min()), key=lambda r: r[0])
+    assert senders(others).tolist() == [7] * len(expected)
+    assert form.unpack(others, "value").tolist() == [value for _, value, _ in expected]
+    assert form.unpack(others, "is_even").tolist() == [value % 2 == 0 for _, value, _ in expected]
+    assert form.unpack(others, "text").tolist() == [text for _, _, text in expected]
