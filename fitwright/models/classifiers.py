@@ -1,4 +1,4 @@
-"""Forests, boosted trees and kernel SVMs, fitted by MLlib.
+"""Random forests, and boosted trees and kernel SVMs that are fitted by MLlib.
 
 All learn from `features`, an array of doubles without gaps, and a label of codes below
 `n_classes`. A forest also takes sparse vectors. A classifier that had no rows predicts class 0.
@@ -13,12 +13,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LinearSVC,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, LinearSVC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +21,16 @@ from pyspark.sql.types import ArrayType
 
 from fitwright.functions.values import as_column
 from fitwright.functions.vectors import argmax
+from fitwright.models.forest_nodes import IMPURITIES
+from fitwright.models.forest_trees import ForestTrees
 from fitwright.operators.arrow_tasks import to_arrow, to_matrix
 from fitwright.session import side_by_side
 from fitwright.sources.small_tables import small_table
 from fitwright.sources.workspace import ResultFolder, checkpoint
 
-# The deepest trees that MLlib grows.
+# The deepest trees that a forest grows.
 FOREST_DEPTH = 30
-# MLlib tries this many thresholds per feature, at its quantiles.
+# Ensembles try this many thresholds per feature, at its quantiles.
 MAX_BINS = 256
 MAX_ROWS_PER_TASK = 1_000_000
 
@@ -42,7 +39,7 @@ MAX_ROWS_PER_TASK = 1_000_000
 class Forest:
     """A random forest: bootstrap samples, and the square root of the features at each split."""
 
-    model: RandomForestClassificationModel | None
+    model: ForestTrees | None
 
     @classmethod
     def fit(
@@ -59,34 +56,22 @@ class Forest:
     ) -> "Forest":
         """Grow the trees until their leaves are pure or lie at `max_depth`.
 
-        One shuffle fixes the rows' division and order by id, so the bootstrap depends neither on
-        the order of the input nor on the size of the cluster.
+        One shuffle fixes the rows' division and order by a hash, so the bootstrap depends neither
+        on the order of the input nor on the size of the cluster.
         """
-        if not (n_rows := df.count()):
-            return cls(None)
-        ids = list(map(as_column, id_columns))
-        n_tasks = max(round((n_rows / 1000) ** 0.5), ceil(n_rows / MAX_ROWS_PER_TASK), 2)
-        vectors = _with_vector(df, F.col("features")).select(*ids, "_vector", as_column(label))
-        ordered = vectors.repartition(n_tasks, *ids).sortWithinPartitions(*ids)
-        rows = ordered.select("_vector", _label(as_column(label), n_classes))
-        forest = RandomForestClassifier(
-            numTrees=n_trees,
-            impurity=impurity,
-            featureSubsetStrategy="sqrt",
-            maxDepth=max_depth,
-            maxBins=max_bins,
-            featuresCol="_vector",
-            seed=seed,
-        )
-        return cls(forest.fit(checkpoint(rows)))
+        if impurity.lower() not in IMPURITIES:
+            raise ValueError(f"the impurity must be one of {', '.join(IMPURITIES)}")
+        if n_trees < 1 or max_bins < 2 or not 0 <= max_depth <= FOREST_DEPTH:
+            raise ValueError(f"a forest needs a tree, two bins and a depth of 0 to {FOREST_DEPTH}")
+        ids, labels = list(map(as_column, id_columns)), (as_column(label), max(n_classes, 2))
+        rules = {"n_trees": n_trees, "impurity": impurity.lower(), "max_depth": max_depth}
+        return cls(ForestTrees.fit(df, ids, *labels, max_bins, seed=seed, **rules))
 
     def probabilities(self, df: DataFrame, name: str) -> DataFrame:
         """Add an array of each class's probability."""
         if self.model is None:
             return df.withColumn(name, F.array(F.lit(1.0), F.lit(0.0)))
-        vectors = _with_vector(df, F.col("features"))
-        scored = _score(self.model, vectors, "probabilityCol", "_scores")
-        return scored.select(*map(as_column, df.columns), vector_to_array("_scores").alias(name))
+        return self.model.probabilities(df, name)
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the likeliest class."""
@@ -94,12 +79,14 @@ class Forest:
 
     def save(self, folder: ResultFolder) -> None:
         """Store the trees."""
-        _save_models(folder, [] if self.model is None else [self.model])
+        if has_trees := self.model is not None:
+            self.model.save(folder)
+        folder.write("contents", small_table(folder.spark, [(has_trees,)], "has_trees boolean"))
 
     @classmethod
     def load(cls, folder: ResultFolder) -> "Forest":
         """Restore what `save` stored."""
-        return cls(next(iter(_load_models(folder)), None))
+        return cls(ForestTrees.load(folder) if folder.read("contents").first().has_trees else None)
 
 
 @dataclass(frozen=True)
