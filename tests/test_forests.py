@@ -10,6 +10,7 @@ from fitwright.models import forest_trees
 from fitwright.models.bins import Bins, feature_entries, fit_bins
 from fitwright.models.classifiers import Forest
 from fitwright.models.forest_nodes import LEAF, TreeRules, left_child, root_of
+from fitwright.models.table_forest import TableForest
 from tests import brute_force
 from tests.support import rows_of
 
@@ -101,3 +102,24 @@ def test_bins_lie_at_quantiles_and_count_the_zeros_of_sparse_vectors(spark):
     codes = np.array([row[1] for row in rows_of(df.select("id", bins.codes(feature_entries(df))))])
     found = bins.read(codes, np.arange(100)[:, None], np.arange(3))
     assert found.tolist() == [[n // 25, n == 7, 0] for n in range(100)]
+
+
+@pytest.fixture(scope="module")
+def accounts(spark):
+    """More indicators than fit one packed integer, and a label that follows from two columns."""
+    n = F.col("id")
+    columns = {f"text{size}": (n % size).cast("string") for size in (2, 5, 31, 37)}
+    label = ((n % 2 == 0) & (n % 101 > 40)).cast("int")
+    return spark.range(2000).withColumns({**columns, "amount": n % 101 / 2, "label": label})
+
+
+@pytest.fixture(scope="module")
+def table_forest(accounts):
+    return TableForest.fit(accounts.where("id < 1500"), ["id"], "label", 2, n_trees=20)
+
+
+def test_a_forest_over_many_indicators_stays_distributed(accounts, table_forest):
+    trees = table_forest.forest.model
+    assert trees.rules.bins.n_words == 2 and len(trees.crown) == 20
+    guesses = rows_of(table_forest.predict(accounts.where("id >= 1500"), "guess"), "label", "guess")
+    assert len(guesses) == 500 and np.mean([label == guess for label, guess in guesses]) > 0.95
