@@ -11,6 +11,7 @@ from fitwright.models.bins import Bins, feature_entries, fit_bins
 from fitwright.models.classifiers import Forest
 from fitwright.models.forest_nodes import LEAF, TreeRules, left_child, root_of
 from fitwright.models.table_forest import TableForest
+from fitwright.sources.workspace import ResultFolder
 from tests import brute_force
 from tests.support import rows_of
 
@@ -123,3 +124,13 @@ def test_a_forest_over_many_indicators_stays_distributed(accounts, table_forest)
     assert trees.rules.bins.n_words == 2 and len(trees.crown) == 20
     guesses = rows_of(table_forest.predict(accounts.where("id >= 1500"), "guess"), "label", "guess")
     assert len(guesses) == 500 and np.mean([label == guess for label, guess in guesses]) > 0.95
+
+
+def test_a_saved_forest_is_read_as_a_table(spark, accounts, table_forest, tmp_path):
+    table_forest.save(ResultFolder(spark, str(tmp_path)))
+    reloaded = TableForest.load(ResultFolder(spark, str(tmp_path)))
+    files = reloaded.forest.model.subtrees.inputFiles()
+    assert files and all(f"{tmp_path}/forest/subtrees/" in path for path in files)
+    twice = accounts.where("id >= 1900").union(accounts.where("id >= 1900"))
+    before, after = (rows_of(own.probabilities(twice, "p")) for own in (table_forest, reloaded))
+    assert len(after) == 200 and after == before
