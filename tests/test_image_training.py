@@ -3,9 +3,11 @@
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fitwright.networks import convolutional
 from fitwright.networks.base import Pass
+from fitwright.operators.arrow_tasks import packed, unpacked
 from fitwright.operators.images import ImageShape
 
 
@@ -39,3 +41,16 @@ def test_the_first_maximum_of_each_pooling_window_takes_its_slope():
         expected[channel, 2 * row + down, 2 * column + right, image] += slope[place]
         assert maxima[place] == window.max()
     np.testing.assert_allclose(trip.go_back(slope), expected[:, 1:-1, 1:-1], atol=1e-12)
+
+
+def test_a_strided_step_does_not_copy_every_window():
+    assert peak_megabytes_of_a_step(convolutional.StridedClassifier) < 20
+
+
+def test_packed_rows_keep_their_partition_and_order(spark):
+    pixels = F.array_repeat(F.col("id").cast("smallint"), 2352)
+    images = spark.range(600, numPartitions=3).where("id >= 200").withColumn("pixels", pixels)
+    restored = packed(images).mapInArrow(unpacked, images.schema)
+    before, after = (df.withColumn("part", F.spark_partition_id()) for df in (images, restored))
+    assert after.collect() == before.collect()
+    assert 2 < packed(images).count() < 20
