@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 from operator import itemgetter
 
 import numpy as np
@@ -42,6 +42,8 @@ MAX_TASK_COUNTS = 10_000_000
 VISITS_PER_TASK = 2_000_000
 SUBTREES_PER_TASK = 80
 BLOCK_BYTES = 2**21
+# Scores can be as many as the rows, and a broadcast passes through the submitting process.
+MAX_BROADCAST_SCORES = 10_000
 
 _SUBTREE_SCHEMA = "node bigint, depth int, splits binary, counts binary"
 _CROWN_SCHEMA = "node bigint, feature int, last_bin int"
@@ -125,8 +127,12 @@ class ForestTrees:
             lambda batches: _count_votes(rules, crown, _records(batches)),
             "codes array<bigint>, shares array<double>",
         )
+        scores = materialize(scores).toDF(key, name)
         n_bytes = n_rows * (ROW_OVERHEAD_BYTES + 8 * (6 + rules.bins.n_words + rules.n_classes))
-        return lookup(coded, materialize(scores).toDF(key, name), key, n_bytes=n_bytes).drop(key)
+        if n_rows > MAX_BROADCAST_SCORES:
+            # Scores compress so well that without the hint Spark would broadcast them by itself.
+            scores, n_bytes = scores.hint("merge"), inf
+        return lookup(coded, scores, key, n_bytes=n_bytes).drop(key)
 
     def save(self, folder: ResultFolder) -> None:
         """Store the `subtrees`, the `crown` and the `rules`."""

@@ -13,7 +13,7 @@ from fitwright.models.forest_nodes import LEAF, TreeRules, left_child, root_of
 from fitwright.models.table_forest import TableForest
 from fitwright.sources.workspace import ResultFolder
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +126,22 @@ def test_a_forest_over_many_indicators_stays_distributed(accounts, table_forest)
     assert len(guesses) == 500 and np.mean([label == guess for label, guess in guesses]) > 0.95
 
 
+@pytest.fixture(scope="module")
+def many_accounts(spark):
+    """15,000 accounts that nearly all differ, and 3,000 more that are like the first."""
+    n = F.when(F.col("id") < 15_000, F.col("id")).otherwise(0)
+    columns = {f"text{size}": (n % size).cast("string") for size in (2, 5, 31, 37)}
+    return spark.range(18_000).withColumns({**columns, "amount": n % 101 / 2})
+
+
+def test_the_scores_of_many_rows_are_not_broadcast(many_accounts, table_forest):
+    scored = table_forest.probabilities(many_accounts, "p")
+    assert "BroadcastExchange" not in physical_plan(scored)
+    scores = rows_of(scored, "id", "p")
+    few = table_forest.probabilities(many_accounts.where("id % 100 = 0"), "p")
+    assert len(scores) == 18_000 and scores[::100] == rows_of(few, "id", "p")
+
+
 def test_a_saved_forest_is_read_as_a_table(spark, accounts, table_forest, tmp_path):
     table_forest.save(ResultFolder(spark, str(tmp_path)))
     reloaded = TableForest.load(ResultFolder(spark, str(tmp_path)))
