@@ -150,3 +150,13 @@ def test_a_saved_forest_is_read_as_a_table(spark, accounts, table_forest, tmp_pa
     twice = accounts.where("id >= 1900").union(accounts.where("id >= 1900"))
     before, after = (rows_of(own.probabilities(twice, "p")) for own in (table_forest, reloaded))
     assert len(after) == 200 and after == before
+
+
+def test_a_saved_forest_scores_many_rows_without_a_broadcast(
+    spark, many_accounts, table_forest, tmp_path, monkeypatch
+):
+    table_forest.save(ResultFolder(spark, str(tmp_path)))
+    scored = TableForest.load(ResultFolder(spark, str(tmp_path))).probabilities(many_accounts, "p")
+    assert "BroadcastExchange" not in physical_plan(scored)
+    monkeypatch.setattr(forest_trees, "MAX_BROADCAST_SCORES", 20_000)
+    assert rows_of(scored) == rows_of(table_forest.probabilities(many_accounts, "p"))
