@@ -4,6 +4,7 @@ import csv
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -48,6 +49,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark, work) -> list[int]:
+    """Run `work`, and give the number of rows that each of its stages read from files."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    ids = sorted({stage for job in jobs for stage in job.stageIds})
+    return [engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in ids]
+
+
 @contextmanager
 def settings_of(spark, settings: dict[str, str]):
     """Change session settings for a while."""
