@@ -56,11 +56,14 @@ def control_totals(loaded: DataFrame) -> DataFrame:
 
     The total sums numbers, counts trues, and sums the lengths of texts in code points.
     """
-    cells = [_cell(name, kind) for name, kind in loaded.dtypes]
-    counts = loaded.select(F.inline(F.array(*cells))).groupBy("column_name", "value", "amount")
+    cells = [_cell(number, name, kind) for number, (name, kind) in enumerate(loaded.dtypes)]
+    counts = loaded.select(F.inline(F.array(*cells))).groupBy("column_no", "value", "amount")
+    # One row without a count per column, so that a table without rows is described too.
+    columns = small_table(loaded.sparkSession, [(n,) for n in range(len(cells))], "column_no int")
     totals = (
         counts.agg(F.count("*").alias("n"))
-        .groupBy("column_name")
+        .unionByName(columns.coalesce(1), allowMissingColumns=True)
+        .groupBy("column_no")
         .agg(
             F.sum(F.when(F.col("amount").isNotNull(), F.col("n"))).alias("n_values"),
             F.sum(F.when(F.col("amount").isNull(), F.col("n"))).alias("n_missing"),
@@ -68,18 +71,21 @@ def control_totals(loaded: DataFrame) -> DataFrame:
             F.sum(F.col("amount") * F.col("n")).alias("control_total"),
         )
     )
-    schema = "column_name string, inferred_type string"
-    columns = small_table(loaded.sparkSession, loaded.dtypes, schema)
-    return columns.join(totals, "column_name", "left").fillna(0)
+    names, kinds = F.lit(loaded.columns), F.lit([kind for _, kind in loaded.dtypes])
+    return totals.select(
+        F.get(names, "column_no").alias("column_name"),
+        F.get(kinds, "column_no").alias("inferred_type"),
+        *totals.drop("column_no").columns,
+    ).fillna(0)
 
 
-def _cell(name: str, kind: str) -> Column:
+def _cell(number: int, name: str, kind: str) -> Column:
     """A value as its amount and, where that alone would not tell values apart, as text."""
     value = as_column(name)
     amount = F.length(value) if kind == "string" else value
     text = F.lit(None) if kind == "double" else value
     return F.struct(
-        F.lit(name).alias("column_name"),
+        F.lit(number).alias("column_no"),
         text.cast("string").alias("value"),
         amount.cast("double").alias("amount"),
     )
