quote_sentence_completion: complete sentences in fewer, larger steps

Symptom: Completing a sentence took 1.2 ms of CPU, nearly all of it in Python.
Evidence: 98,810 sentences took 120 Python seconds; each went through 19 one-word steps in batches of 32, also for its given words and when it was already full.
Fix: Sentences of similar length advance together, given words are encoded several at a time and full sentences are skipped; blocks keep their inputs instead of keys and values, so the larger batches need no more memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1494 -> 844 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 126 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7955 -> 3856 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 551 -> 293 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1420 -> 802 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 132 -> 65 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,7 @@ Every function returns the `keep` columns beside its results.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,9 @@ from fitwright.networks.transformer import Steps, Transformer
 from fitwright.operators.arrow_tasks import SOURCE_ROW, Arrays, map_chunks
 from fitwright.sources.weights import check_model_size
 
+# Sentences are grouped by length among this many rows.
+COMPLETION_ROWS = 1024
+
 
 def network_outputs(
     df: DataFrame, network: TabularNetwork | ImageClassifier, weights: Weights, keep: Sequence[str]
@@ -142,7 +146,10 @@ def complete_sentences(
         return {"filled": filled, "n_given": n_given, "log_probability": log_probability}
 
     outputs = "filled array<bigint>, n_given int, log_probability double"
-    completed = _apply(sentences, network, weights, compute, keep, outputs)
+    # Completion multiplies small matrices, which is faster with weights laid out by column.
+    dense = {name: np.asfortranarray(weights[name]) for name in weights if name.endswith(".weight")}
+    batched = replace(network, scoring_rows=COMPLETION_ROWS)
+    completed = _apply(sentences, batched, weights | dense, compute, keep, outputs)
     new_tokens = F.slice("filled", F.col("n_given") + 1, length).alias("new_tokens")
     return completed.select(*keep, new_tokens, "log_probability")
 
